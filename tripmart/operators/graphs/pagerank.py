@@ -1,14 +1,10 @@
-"""Weighted PageRank.
-
-Every jump lands uniformly, so the long-run shares are proportional to the visits that walkers
-starting once from each node make before they first jump. Summing those visits step by step
-needs no special case for nodes without a way out.
-"""
+"""Weighted PageRank by power iteration. A node without a way out always jumps."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tripmart.functions.measures import total
 from tripmart.functions.sql import fan_out, literal, named, record
 from tripmart.limits import TASK_ROWS
 from tripmart.operators.joins import attach
@@ -16,7 +12,10 @@ from tripmart.operators.materialize import collect_if_small, materialize, measur
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
-    """Each ``node`` with its ``out_weight`` and ``share``, from ``source, target, weight`` rows."""
+    """Each ``node`` with its ``out_weight`` and ``share``, from ``source, target, weight`` rows.
+
+    Iteration ends when one step moves the shares by less than ``tolerance`` in all.
+    """
     spark = edges.sparkSession
     small = collect_if_small(edges, TASK_ROWS.of(spark))
     if small is None:
@@ -32,32 +31,36 @@ def _in_memory(edges: pa.Table, damping: float, tolerance: float) -> pa.Table:
     np.add.at(out_weight, source, weight)
 
     chance = damping * weight / out_weight[source]
-    walking, visits = np.ones(len(nodes)), np.ones(len(nodes))
-    while walking.sum() > tolerance * visits.sum():
-        walking = np.bincount(target, walking[source] * chance, len(nodes))
-        visits += walking
-    return pa.table({"node": nodes, "out_weight": out_weight, "share": visits / visits.sum()})
+    uniform = np.ones(len(nodes)) / len(nodes)
+    share, change = uniform, np.inf
+    while change > tolerance:
+        followed = np.bincount(target, share[source] * chance, len(nodes))
+        updated = followed + (1 - followed.sum()) * uniform
+        share, change = updated, np.abs(updated - share).sum()
+    return pa.table({"node": nodes, "out_weight": out_weight, "share": share})
 
 
 def _with_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Iterates on ranks that average 1, so the first step needn't know the number of nodes."""
     ends = [record(node="source", weight="weight"), record(node="target", weight="0L")]
-    totals = {"walking": "sum(walking)", "visits": "sum(visits)"}
-    state = measure(
-        edges.select(fan_out(ends))
-        .groupBy("node")
-        .agg(*named(out_weight="sum(weight)", walking="1D", visits="1D")),
-        **totals,
+    following = f"{literal(damping)} * {total('if(out_weight > 0, rank, 0)')} / count(*)"
+    nodes = measure(
+        edges.select(fan_out(ends)).groupBy("node").agg(*named(out_weight="sum(weight)", rank="1D")),
+        following=following,
     )
     leaving = edges.withColumnRenamed("source", "node")
-    while state.figures["walking"] > tolerance * state.figures["visits"]:
-        flow = f"{literal(damping)} * walking * weight / out_weight"
-        arrivals = attach(leaving, state, ["node"]).selectExpr("target", "0L", flow, flow)
-        state = measure(
-            state.rows.selectExpr("node", "out_weight", "0D AS walking", "visits")
-            .union(arrivals)
+    while nodes.figures.get("change", np.inf) > tolerance:
+        arrivals = attach(leaving, nodes, ["node"]).selectExpr(
+            "target", "0L", "0D", f"{literal(damping)} * rank * weight / out_weight"
+        )
+        jumps = nodes.rows.selectExpr(
+            "node", "out_weight", "rank", f"1 - {literal(nodes.figures['following'])} AS gain"
+        )
+        nodes = measure(
+            jumps.union(arrivals)
             .groupBy("node")
-            .agg(*named(out_weight="sum(out_weight)", **totals)),
-            **totals,
+            .agg(*named(out_weight="sum(out_weight)", before="sum(rank)", rank="sum(gain)")),
+            following=following,
+            change="avg(abs(rank - before))",
         )
-    share = f"visits / {literal(state.figures['visits'])} AS share"
-    return state.rows.selectExpr("node", "out_weight", share)
+    return nodes.rows.selectExpr("node", "out_weight", f"rank / {nodes.count} AS share")
