@@ -132,11 +132,11 @@ def _repeating_records(rng: random.Random, count: int) -> list[dict]:
 def _feed(rng: random.Random) -> list[dict]:
     rows = []
     for number, record in enumerate(_repeating_records(rng, 300)):
-        published_at = datetime(2025, 12, 17) + timedelta(days=5 * (number // 15 + rng.randrange(3)))
+        delay = timedelta(days=5 * (number // 15 + rng.randrange(3)))
         row = {
             **record,
             "record_id": (number - 5) * 10**15 + number,
-            "published_at": published_at,
+            "published_at": datetime(2025, 12, 17) + delay,
             "pickup_centroid_location": {"type": "Point", "coordinates": [-87.6, 41.9]},
         }
         rows += [row] * rng.choice([1, 1, 1, 3])

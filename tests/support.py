@@ -1,9 +1,10 @@
 """Building small inputs, and comparing results with the SQL that defines them."""
 
+import io
 import math
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -26,6 +27,7 @@ CLUSTER_ROUTES = {
     limits.SMALL_TABLE_ROWS.setting: 0,
     limits.DATE_FOLDER_BYTES.setting: 0,
     limits.SMALL_FILE_BYTES.setting: 0,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
 }
 
 # A clean trip on a Wednesday morning, as the source would send it.
@@ -115,6 +117,13 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in places])
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
+        with redirect_stdout(io.StringIO()) as output:
+            frame.explain()
+    return output.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_FIELDS:

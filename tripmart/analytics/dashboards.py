@@ -45,6 +45,6 @@ def publish_dashboards(model: TripModel, folder: str, period: Period = REPORTING
     """Write every dashboard table as a CSV file, replacing the previous edition."""
     jobs = []
     for name, table in dashboard_tables(model, period).items():
-        dashboard, chart = name.split("/")
-        jobs.append(partial(write_csv, table, table.columns, f"{folder}/{dashboard}", f"{chart}.csv"))
+        parent, _, file = f"{folder}/{name}.csv".rpartition("/")
+        jobs.append(partial(write_csv, table, table.columns, parent, file))
     run_together(model.spark, jobs)

@@ -60,14 +60,15 @@ def taxi_shifts(trips: DataFrame, break_minutes: int = SHIFT_BREAK_MINUTES) -> D
         "trip_start_timestamp AS shift_start",
         "coalesce(trip_end_timestamp, trip_start_timestamp) AS shift_end",
     )
-    sums = {"total_trips": "1", "revenue": cents("trip_total"), "total_trip_seconds": "trip_seconds"}
-    return sessionize(spans, "taxi_id", "shift_start", "shift_end", break_minutes, **sums).selectExpr(
+    sums = {"total_trips": "1", "revenue": cents("trip_total"), "seconds": "trip_seconds"}
+    shifts = sessionize(spans, "taxi_id", "shift_start", "shift_end", break_minutes, **sums)
+    return shifts.selectExpr(
         "taxi_id",
         "shift_start",
         "shift_end",
         "total_trips",
         f"{as_money('revenue')} AS total_revenue",
-        "total_trip_seconds",
+        "seconds AS total_trip_seconds",
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.dates import week_start
-from tripmart.functions.measures import as_money, cents, metrics, money_rollup, total
+from tripmart.functions.measures import as_money, cents, metrics, total
 from tripmart.functions.sql import named, ratio
 from tripmart.functions.trips import CLEAN
 from tripmart.operators.dedup import top_per_group
@@ -86,7 +86,9 @@ def kpi_cube(trips: DataFrame) -> DataFrame:
     per_taxi = (
         trips.where(CLEAN)
         .groupBy(*named(week_start=week_start("trip_date")), "company", "payment_type", "taxi_id")
-        .agg(*named(trips="count(*)", revenue=total(cents("trip_total")), tips=total(cents("tips"))))
+        .agg(
+            *named(trips="count(*)", revenue=total(cents("trip_total")), tips=total(cents("tips")))
+        )
     )
     measures = {
         "total_trips": total("trips"),

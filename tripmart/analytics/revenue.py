@@ -38,7 +38,7 @@ def scorecards(trips: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame
 
 
 def daily_trend(trips: DataFrame) -> DataFrame:
-    """Revenue, mean fare and fleet size by date. The mart can't give the mean: fares may be null."""
+    """Revenue, mean fare and fleet size by date. The mart has no count of known fares."""
     return (
         trips.where(f"{CLEAN} AND trip_date IS NOT NULL")
         .groupBy("trip_date")

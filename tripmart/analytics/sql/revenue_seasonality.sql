@@ -8,7 +8,8 @@ trends AS (
 factors AS (
     SELECT *,
         (SELECT avg(total_revenue / trend) FROM trends AS alike
-            WHERE trend > 0 AND isodow(alike.trip_date) = isodow(trends.trip_date)) AS weekday_factor
+            WHERE trend > 0 AND isodow(alike.trip_date) = isodow(trends.trip_date)
+        ) AS weekday_factor
     FROM trends
 )
 SELECT *, total_revenue / nullif(weekday_factor, 0) AS adjusted_revenue FROM factors

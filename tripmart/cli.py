@@ -85,7 +85,7 @@ def _list(options: Namespace) -> None:
 
 def _warehouse(options: Namespace) -> Warehouse:
     spark = build_session()
-    credentials = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+    credentials = {key: os.environ[var] for key, var in _CREDENTIALS.items() if var in os.environ}
     return Warehouse(
         spark,
         options.root,

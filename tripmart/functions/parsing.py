@@ -20,38 +20,43 @@ _ZERO = r"r'\A[^1-9eE]*+(?:[eE]|\z)'"
 _ELEVEN_SIGNIFICANT_DIGITS = r"r'\A[^1-9eE]*+[1-9]\d{9,}[1-9]'"
 
 
-def parse_double(text: str) -> str:
-    """Any number that is finite as a double."""
+def _parse_number(text: str, short_form: str, sql_type: str, general: str) -> str:
+    """Cast the short form directly. For other numbers use ``general``, in which ``number`` is
+    the text's value as a double.
+
+    Binding it with a lambda also keeps the projection out of whole-stage code generation. That
+    would fuse fifteen parsers into a method too long for the JVM to compile, at a third of the
+    speed.
+    """
     return f"""CASE
-        WHEN {text} RLIKE {_SHORT_DECIMAL} THEN double({text})
-        WHEN {text} RLIKE {_NUMBER} THEN {finite(f"try_cast({text} AS double)")}
+        WHEN {text} RLIKE {short_form} THEN CAST({text} AS {sql_type})
+        WHEN {text} RLIKE {_NUMBER} THEN transform(array(double({text})), number -> {general})[0]
     END"""
 
 
+def parse_double(text: str) -> str:
+    """Any number that is finite as a double."""
+    return _parse_number(text, _SHORT_DECIMAL, "double", finite("number"))
+
+
 def parse_money(text: str) -> str:
     """A number that fits ``decimal(10,2)`` once rounded to cents, halves away from zero."""
-    # Judging the size as a double keeps huge exponents away from decimal arithmetic.
-    size = f"abs(try_cast({text} AS double))"
-    amount = f"try_cast({text} AS decimal(10,2))"
-    return f"""CASE
-        WHEN {text} RLIKE {_SHORT_DECIMAL} THEN {amount}
-        WHEN {text} RLIKE {_NUMBER} THEN
-            CASE WHEN {size} < 0.001 THEN 0.00 WHEN {size} < 1e9 THEN {amount} END
+    # Sizing it up as a double first keeps huge exponents away from decimal arithmetic.
+    general = f"""CASE
+        WHEN abs(number) < 0.001 THEN 0.00
+        WHEN abs(number) < 1e9 THEN try_cast({text} AS decimal(10,2))
     END"""
+    return _parse_number(text, _SHORT_DECIMAL, "decimal(10,2)", general)
 
 
 def parse_int(text: str) -> str:
     """A whole number that fits an int, however written: ``12.0`` and ``1.2E1`` but not ``12.5``."""
     # A double also looks whole when it underflows or loses digits, so those cases are ruled out.
-    value = f"try_cast({text} AS double)"
-    return f"""CASE
-        WHEN {text} RLIKE {_SHORT_INTEGER} THEN int({text})
-        WHEN {text} RLIKE {_NUMBER}
-            AND {value} = rint({value})
-            AND ({value} != 0 OR {text} RLIKE {_ZERO})
-            AND replace({text}, '.') NOT RLIKE {_ELEVEN_SIGNIFICANT_DIGITS}
-        THEN try_cast({value} AS int)
-    END"""
+    is_whole = f"""number = rint(number)
+        AND (number != 0 OR {text} RLIKE {_ZERO})
+        AND replace({text}, '.') NOT RLIKE {_ELEVEN_SIGNIFICANT_DIGITS}"""
+    general = f"if({is_whole}, try_cast(number AS int), NULL)"
+    return _parse_number(text, _SHORT_INTEGER, "int", general)
 
 
 def parse_timestamp(text: str) -> str:

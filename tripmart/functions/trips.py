@@ -16,6 +16,18 @@ NON_NEGATIVE_FIELDS = (
     "trip_seconds",
 )
 
+# The least that a trip needs for its derived fields to be computed.
+CORE_FIELDS = (
+    "trip_id",
+    "trip_start_timestamp",
+    "trip_end_timestamp",
+    "trip_seconds",
+    "trip_miles",
+    "fare",
+    "tips",
+    "trip_total",
+)
+
 # What the total holds beyond its listed parts, in exact decimals; null if one of them is.
 UNLISTED_CHARGE = "(trip_total - (fare + tips + tolls + extras))"
 

@@ -23,7 +23,7 @@ TASK_ROWS = Limit("spark.tripmart.taskRows", 50_000)
 BROADCAST_BYTES = Limit("spark.tripmart.broadcastBytes", 32 << 20)
 
 # Rows up to which it is cheaper to rewrite or shuffle a stored table than to narrow it first.
-SMALL_TABLE_ROWS = Limit("spark.tripmart.smallTableRows", 2_000_000)
+SMALL_TABLE_ROWS = Limit("spark.tripmart.smallTableRows", 10_000_000)
 
 # Estimated size from which a write gets one folder per date; below it that only makes tiny files.
 DATE_FOLDER_BYTES = Limit("spark.tripmart.dateFolderBytes", 1 << 30)

@@ -1 +1 @@
-"""Statistical models of trips. Each learns from earlier trips and is judged on later ones."""
+"""Statistical models of trips. Each learns from earlier trips and is tested on later ones."""

@@ -19,8 +19,8 @@ def k_means(points: DataFrame, k: int, weight: str) -> DataFrame:
     rows = materialize(points)
     few = rows.select("point").distinct().limit(k + 1).collect()
     if len(few) <= k:
-        centres = _array_of(sorted(row.point for row in few))
-        return rows.selectExpr("*", f"int(array_position({centres}, point)) cluster", "point centre")
+        place = f"int(array_position({_array_of(sorted(row.point for row in few))}, point))"
+        return rows.selectExpr("*", f"{place} AS cluster", "point AS centre")
 
     vectors = rows.withColumn("features", array_to_vector("point"))
     # Lloyd's algorithm can leave a cluster empty, rarely; another start then helps.

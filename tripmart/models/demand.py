@@ -18,7 +18,7 @@ from tripmart.operators.materialize import materialize
 from tripmart.settings import Period
 from tripmart.sources.inputs import read_trips
 
-# The reporting period without its last week, which the forecast is judged on.
+# The reporting period without its last week, which the forecast is tested on.
 TRAINING_PERIOD = Period(date(2025, 12, 3), date(2026, 1, 24))
 
 # The number of trips at which an area's own counts weigh as much as the city's rhythm.

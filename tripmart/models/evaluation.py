@@ -35,7 +35,9 @@ def evaluate(
     held_out: DataFrame, actual: str, predicted: str, baseline: str, power: int = 2
 ) -> Evaluation:
     """Log and return the mean absolute (``power`` 1) or squared (2) error of two expressions."""
-    errors = (f"avg(pow(abs({guess} - double({actual})), {power}))" for guess in (predicted, baseline))
+    errors = (
+        f"avg(pow(abs({guess} - double({actual})), {power}))" for guess in (predicted, baseline)
+    )
     result = Evaluation(*held_out.selectExpr(f"count({actual})", *errors).first())
     log.info(
         "%s has a mean %s error of %s on %d held-out rows; the baseline's is %s",

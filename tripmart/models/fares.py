@@ -83,5 +83,5 @@ def impute_fares(
 
 
 def fare_imputation_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated fares for trips that lack one and, to judge them by, for the held-out trips."""
+    """Estimated fares for trips that lack one and, as a test, for the held-out trips."""
     return impute_fares(read_trips(spark, data_dir), scratch_folder(spark, "fare-model"))

@@ -15,7 +15,7 @@ def pickup_hotspots(trips: DataFrame, stands: int = 12) -> DataFrame:
     """
     points = (
         trips.where(CLEAN)
-        .selectExpr("pickup_centroid_latitude AS latitude", "pickup_centroid_longitude AS longitude")
+        .select(*named(latitude="pickup_centroid_latitude", longitude="pickup_centroid_longitude"))
         .dropna()
         .groupBy("latitude", "longitude")
         .agg(*named(pickups="count(*)", point="array(latitude, longitude)"))

@@ -46,7 +46,7 @@ CANDIDATE_FIELDS = {
 
 
 def with_surcharge_label(trips: DataFrame) -> DataFrame:
-    """The trips whose total can be checked, with ``surcharged`` saying whether it has the charge."""
+    """The trips whose total can be checked, each marked as ``surcharged`` or not."""
     labelled = trips.selectExpr("*", f"{UNLISTED_CHARGE} = {SURCHARGE} AS surcharged")
     return labelled.where("surcharged IS NOT NULL")
 

@@ -20,8 +20,11 @@ _INSIDE = "value BETWEEN low AND high"
 
 
 def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: int = 3) -> DataFrame:
-    """Per key: the kept and removed counts, the passes that removed something, and the kept
-    values' ``mean``, sample ``deviation`` and ``maximum``."""
+    """Clip each key's values, and describe what is left.
+
+    Returns ``kept_count``, ``removed_count``, the ``passes`` that removed something, and the kept
+    values' ``mean``, sample ``deviation`` and ``maximum``.
+    """
     histogram = measure(
         rows.where(f"{value} IS NOT NULL")
         .groupBy(key, *named(value=value))
@@ -54,7 +57,7 @@ def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: int = 3) -> DataFr
 
 
 def allowed_range(count: int, total: int, squares: int, sigmas: int) -> tuple[int, int]:
-    """The whole numbers within ``sigmas`` sample deviations of the mean of values with these sums."""
+    """The whole numbers within ``sigmas`` sample deviations of the mean that these sums give."""
     reach = isqrt(sigmas**2 * count * (count * squares - total**2) // max(count - 1, 1))
     return -((reach - total) // count), (total + reach) // count
 

@@ -16,10 +16,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = _settled(edges.toDF("a", "b"))
     while links.count > TASK_ROWS.of(edges.sparkSession):
-        contracted = _small_star(_large_star(links.rows).rows)
-        if contracted.figures == links.figures and contracted.rows.subtract(links.rows).isEmpty():
-            return contracted.rows.toDF("node", "root")
-        links = contracted
+        shrunk = _small_star(_large_star(links.rows).rows)
+        if shrunk.figures == links.figures and shrunk.rows.subtract(links.rows).isEmpty():
+            return shrunk.rows.toDF("node", "root")
+        links = shrunk
     return _union_find(links.rows)
 
 

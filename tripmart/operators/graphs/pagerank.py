@@ -45,7 +45,9 @@ def _with_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame
     ends = [record(node="source", weight="weight"), record(node="target", weight="0L")]
     following = f"{literal(damping)} * {total('if(out_weight > 0, rank, 0)')} / count(*)"
     nodes = measure(
-        edges.select(fan_out(ends)).groupBy("node").agg(*named(out_weight="sum(weight)", rank="1D")),
+        edges.select(fan_out(ends))
+        .groupBy("node")
+        .agg(*named(out_weight="sum(weight)", rank="1D")),
         following=following,
     )
     leaving = edges.withColumnRenamed("source", "node")

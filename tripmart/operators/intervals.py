@@ -63,10 +63,11 @@ def sessionize(
 def spread_over_slots(spans: DataFrame, start: str, seconds: str, slot_minutes: int) -> DataFrame:
     """Repeat each row for every clock slot it runs in, as ``slot_start`` and ``slot_seconds``."""
     width, first_slot = slot_minutes * 60, floor_time(start, slot_minutes)
+    slots = f"int(ceil((_from + {seconds}) / {width}))"
     return (
         spans.where(f"{start} IS NOT NULL AND {seconds} > 0")
         .select("*", *named(_first=first_slot, _from=in_seconds(f"{start} - {first_slot}")))
-        .selectExpr("*", f"explode(sequence(0, int(ceil((_from + {seconds}) / {width})) - 1)) _slot")
+        .selectExpr("*", f"explode(sequence(0, {slots} - 1)) AS _slot")
         .selectExpr(
             *spans.columns,
             f"_first + make_dt_interval(0, 0, _slot * {slot_minutes}) AS slot_start",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.sql import named, names_where
 from tripmart.operators.dedup import keep_first
-from tripmart.plans.loads import first_versions
+from tripmart.operators.joins import narrow_to_keys
 from tripmart.schemas import FACT_TRIPS, LONG, TEXT, TRIP_FIELDS
 from tripmart.session import scratch_folder
 from tripmart.sources.inputs import read_loads, read_trips
@@ -43,13 +43,14 @@ def merge_corrections(table: StoredTable, loads: DataFrame) -> None:
 
 def ignored_corrections(trips: DataFrame, loads: DataFrame) -> DataFrame:
     """The loaded rows that differ from the version an insert-only fact table keeps."""
-    earliest = first_versions(loads).selectExpr("trip_id", f"{_VALUES} AS earliest")
-    original = trips.selectExpr("trip_id", f"{_VALUES} AS original")
+    loads = loads.where("trip_id IS NOT NULL")
+    stored = narrow_to_keys(trips, loads, ["trip_id"])
+    # No id repeats within a load, so this window holds at most one row per load.
+    earliest = f"first({_VALUES}) OVER (PARTITION BY trip_id ORDER BY load_no)"
     changes = {name: f"NOT {name} <=> stored.{name}" for name in _VALUE_FIELDS}
     return (
-        loads.join(earliest, "trip_id")
-        .join(original, "trip_id", "left")
-        .selectExpr("*", "coalesce(original, earliest) AS stored")
+        loads.join(stored.selectExpr("trip_id", f"{_VALUES} AS original"), "trip_id", "left")
+        .selectExpr("*", f"coalesce(original, {earliest}) AS stored")
         .select(
             "trip_id",
             "load_no",

@@ -28,7 +28,12 @@ log = logging.getLogger(__name__)
 
 RAW_RECORDS = TableSpec(
     "raw_records",
-    {"page_no": LONG, "position": INT, **dict.fromkeys(TEXT_FIELDS, TEXT), "extra_fields": TEXT_MAP},
+    {
+        "page_no": LONG,
+        "position": INT,
+        **dict.fromkeys(TEXT_FIELDS, TEXT),
+        "extra_fields": TEXT_MAP,
+    },
     ("page_no", "position"),
 )
 
@@ -102,7 +107,7 @@ def _write_records(
     figures = observation.get if written["rows"] else split.agg(*named(**_PAGE_FIGURES)).first()
     unreadable = sorted({*figures["unreadable"], *empty_pages})
     if unreadable:
-        log.warning("%d pages are unreadable and need fetching again: %s", len(unreadable), unreadable)
+        log.warning("these pages are unreadable and need fetching again: %s", unreadable)
     return {**written, "records": figures["records"], "unreadable": unreadable}
 
 

@@ -24,7 +24,7 @@ from tripmart.settings import (
     Period,
 )
 from tripmart.sources.files import Folder
-from tripmart.sources.inputs import read_loads
+from tripmart.sources.inputs import read_loads, read_trips
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +79,9 @@ def temporal_check() -> Check:
     return Check("temporal_coherence", f"{backwards} = 0", {"incoherent_count": backwards})
 
 
-def outlier_check(limits: OutlierLimits = OUTLIER_LIMITS, max_pct: float = MAX_OUTLIER_PCT) -> Check:
+def outlier_check(
+    limits: OutlierLimits = OUTLIER_LIMITS, max_pct: float = MAX_OUTLIER_PCT
+) -> Check:
     """The percentage of outliers, rounded to four places, must stay below ``max_pct``."""
     rate = f"rint(try_divide({total('is_outlier')} * 1e6, count(*))) / 1e4"
     overall = {"outlier_count": total("is_outlier"), "outlier_rate_pct": rate}
@@ -190,10 +192,22 @@ def _metric_rows(outcome: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return outcome.select(fan_out(rows))
 
 
+def summarize(trips: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
+    """One row per check with its verdict; every row also has the size and tally of the run."""
+    verdicts = (record(check_name=literal(c.name), passed=f"{c.name}.passed") for c in checks)
+    return evaluate(trips, checks).select(
+        fan_out(verdicts), *named(total_records="row_count", **_tally(checks))
+    )
+
+
+def _tally(checks: Sequence[Check]) -> dict[str, str]:
+    passed = " + ".join(f"int({check.name}.passed)" for check in checks)
+    return {"passed_checks": passed, "failed_checks": f"{len(checks)} - ({passed})"}
+
+
 def quality_by_load(loads: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The standard checks for each load on its own, so that a bad batch can be singled out."""
     checks = standard_checks(period)
-    passed = " + ".join(f"int({check.name}.passed)" for check in checks)
     return evaluate(loads, checks, by=["load_no"]).select(
         *named(
             load_no="load_no",
@@ -206,8 +220,7 @@ def quality_by_load(loads: DataFrame, period: Period = REPORTING_PERIOD) -> Data
             outliers_ok="outlier_flags.passed",
             inconsistent_count="total_consistency.metrics.inconsistent_count",
             date_range_ok="date_range.passed",
-            passed_checks=passed,
-            failed_checks=f"{len(checks)} - ({passed})",
+            **_tally(checks),
         )
     )
 
@@ -217,6 +230,11 @@ def quality_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_report(read_loads(spark, data_dir), scratch_folder(spark, "quality"))
 
 
+def quality_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the seven checks the stored trips pass, at a glance."""
+    return summarize(read_trips(spark, data_dir))
+
+
 def quality_by_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each waiting load's own verdict on the seven checks."""
     return quality_by_load(read_loads(spark, data_dir))

@@ -109,17 +109,35 @@ def version_history(feed: DataFrame) -> DataFrame:
     )
 
 
-def lag_by_company(feed: DataFrame) -> DataFrame:
-    """How long after their start each company's trips are first published."""
+def _first_lags(feed: DataFrame) -> DataFrame:
+    """Each trip's company, and the time from its start to its first publication."""
     lags = feed.where("trip_id IS NOT NULL").selectExpr(
         "trip_id", "record_id", "company", f"published_at - {VALID_START} AS lag"
     )
+    return keep_first(lags, ["trip_id"], ["record_id"]).where("lag IS NOT NULL")
+
+
+def lookback_coverage(feed: DataFrame) -> DataFrame:
+    """For each delay in days, rounded up: the trips published that late, and the share up to it."""
+    lag_days = f"int(greatest(ceil({in_seconds('lag')} / 86400), 0))"
+    # One row per day of delay is left, however large the source is.
+    share = "sum(trip_count) OVER (ORDER BY lag_days) / sum(trip_count) OVER ()"
+    return (
+        _first_lags(feed)
+        .groupBy(*named(lag_days=lag_days))
+        .agg(*named(trip_count="count(*)"))
+        .selectExpr("*", f"{share} AS covered_share")
+    )
+
+
+def lag_by_company(feed: DataFrame) -> DataFrame:
+    """How long after their start each company's trips are first published."""
 
     def hours(lag: str) -> str:
         return f"{in_seconds(lag)} / 3600"
 
     return (
-        cumulative_histogram(keep_first(lags, ["trip_id"], ["record_id"]), ["company"], "lag")
+        cumulative_histogram(_first_lags(feed), ["company"], "lag")
         .groupBy("company")
         .agg(
             *named(
@@ -157,3 +175,8 @@ def trip_version_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_lag_by_company_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's publication delay, which tells how far incremental runs must look back."""
     return lag_by_company(read_feed(spark, data_dir))
+
+
+def lookback_coverage_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of trips that the source has published so many days after their start."""
+    return lookback_coverage(read_feed(spark, data_dir))

@@ -161,5 +161,5 @@ def outliers_sigma_clipping_query(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_trip_quantiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usual and extreme fares, distances and durations by area, to hold the fixed limits against."""
+    """Usual and extreme fares, distances and durations by area, to review the fixed limits."""
     return approximate_quantiles(read_trips(spark, data_dir))

@@ -1,5 +1,6 @@
 """Why totals disagree: a trip's with its parts, and the marts' with the fact table."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 
@@ -11,9 +12,23 @@ from tripmart.functions.measures import money_rollup, money_sum, total
 from tripmart.functions.sql import named
 from tripmart.functions.trips import UNLISTED_CHARGE
 from tripmart.operators.materialize import measure
+from tripmart.plans.loads import daily_kpis_upsert_query, first_versions
 from tripmart.plans.marts import daily_kpis, hourly_kpis, payment_kpis
 from tripmart.settings import SURCHARGE, TOTAL_TOLERANCE
-from tripmart.sources.inputs import read_trips
+from tripmart.sources.inputs import read_loads, read_trips
+
+
+def inconsistent_totals(
+    trips: DataFrame, surcharge: Decimal = SURCHARGE, tolerance: Decimal = TOTAL_TOLERANCE
+) -> DataFrame:
+    """The trips whose total a flat surcharge doesn't explain, with the signed ``residual``.
+
+    A trip is ``overcorrected`` if its total is too low to hold the surcharge.
+    """
+    residual = f"CAST({UNLISTED_CHARGE} - {surcharge} AS decimal(20,2))"
+    return trips.select("*", *named(residual=residual, overcorrected=f"{residual} < 0")).where(
+        f"abs(residual) > {tolerance}"
+    )
 
 
 def reconcile_totals(
@@ -26,14 +41,12 @@ def reconcile_totals(
 
     Every row also says how many trips stay inconsistent, and for how many the surcharge overshoots.
     """
-    residuals = (
-        trips.selectExpr(f"{UNLISTED_CHARGE} - {surcharge} AS residual")
-        .where(f"abs(residual) > {tolerance}")
-        .groupBy(*named(abs_residual="CAST(abs(residual) AS decimal(20,2))"))
-        .agg(*named(trip_count="count(*)", overcorrected="count_if(residual < 0)"))
-    )
     table = measure(
-        residuals, inconsistent_trips=total("trip_count"), overcorrected_trips=total("overcorrected")
+        inconsistent_totals(trips, surcharge, tolerance)
+        .groupBy(*named(abs_residual="abs(residual)"))
+        .agg(*named(trip_count="count(*)", overcorrected="count_if(overcorrected)")),
+        inconsistent_trips=total("trip_count"),
+        overcorrected_trips=total("overcorrected"),
     )
     leaders = table.rows.orderBy(F.desc("trip_count"), "abs_residual").limit(top)
     return leaders.selectExpr(
@@ -90,18 +103,51 @@ def reconcile_marts(
             "trip_date", "total_trips payment_trips", "total_revenue payment_revenue"
         ),
     ]
+    return _side_by_side(sides, ["trip_date"]).selectExpr(
+        "*", "fact_trips - outlier_trips - payment_trips AS lost_trips"
+    )
+
+
+def mart_drift(stored: DataFrame, rebuilt: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys under which a stored mart has other trips or revenue than a rebuild from the facts.
+
+    Upserting a batch that covers a day only in part is the usual cause.
+    """
+    sides = [
+        mart.selectExpr(*key, f"total_trips AS {side}_trips", f"total_revenue AS {side}_revenue")
+        for side, mart in (("stored", stored), ("rebuilt", rebuilt))
+    ]
+    return _side_by_side(sides, key).where(
+        "stored_trips != rebuilt_trips OR stored_revenue != rebuilt_revenue"
+    )
+
+
+def _side_by_side(sides: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Total each side's trip and revenue columns by key; a side without the key gives 0."""
     figures = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)
     totals = {
         name: money_rollup(name) if name.endswith("_revenue") else total(name)
-        for name in figures.drop("trip_date").columns
+        for name in figures.columns
+        if name not in key
     }
-    return (
-        figures.groupBy("trip_date")
-        .agg(*named(**totals))
-        .selectExpr("*", "fact_trips - outlier_trips - payment_trips AS lost_trips")
+    return figures.groupBy(*key).agg(*named(**totals))
+
+
+def inconsistent_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips whose total is still off after allowing for a 0.50 surcharge, to follow up."""
+    return inconsistent_totals(read_trips(spark, data_dir)).selectExpr(
+        "trip_id", "company", "payment_type", "trip_total", "residual", "overcorrected"
     )
 
 
+def daily_mart_drift_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates on which upserting the loads leaves the daily mart at odds with the fact table."""
+    trips, loads = read_trips(spark, data_dir), read_loads(spark, data_dir)
+    added = first_versions(loads).join(trips.select("trip_id"), "trip_id", "left_anti")
+    rebuilt = daily_kpis(trips.unionByName(added.drop("load_no")))
+    return mart_drift(daily_kpis_upsert_query(spark, data_dir), rebuilt, ["trip_date"])
+
+
 def reconcile_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest gaps that remain in trip totals after allowing for a 0.50 surcharge."""
     return reconcile_totals(read_trips(spark, data_dir))

@@ -1,4 +1,5 @@
-SELECT trip_id, min(trip_id) OVER ride AS kept_trip_id, count(*) OVER ride AS ride_copies, trip_total
+SELECT trip_id, min(trip_id) OVER ride AS kept_trip_id, count(*) OVER ride AS ride_copies,
+    trip_total
 FROM $staged_trips
 WHERE taxi_id IS NOT NULL AND trip_start_timestamp IS NOT NULL
 WINDOW ride AS (

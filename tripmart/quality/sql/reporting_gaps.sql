@@ -7,7 +7,8 @@ missing AS (
     FROM (SELECT DISTINCT company FROM reported), range(60) AS calendar (days)
     EXCEPT SELECT * FROM reported
 )
-SELECT company, min(trip_date) AS gap_start, max(trip_date) AS gap_end, count(*)::int AS missing_days
+SELECT company, min(trip_date) AS gap_start, max(trip_date) AS gap_end,
+    count(*)::int AS missing_days
 FROM (
     SELECT *, trip_date - (row_number() OVER (PARTITION BY company ORDER BY trip_date))::int AS run
     FROM missing

@@ -5,7 +5,8 @@ WITH records AS (
 ),
 compared AS (
     SELECT *,
-        content IS DISTINCT FROM lag(content) OVER (PARTITION BY trip_id ORDER BY record_id) AS opens
+        content IS DISTINCT FROM lag(content) OVER (PARTITION BY trip_id ORDER BY record_id)
+            AS opens
     FROM records
 ),
 numbered AS (

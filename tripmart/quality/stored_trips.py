@@ -68,7 +68,7 @@ def _cell(place: int, column: StructField) -> str:
 
 def reporting_gaps(trips: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Each run of days in the period on which a company that does report has no trip."""
-    days = trips.where(f"company IS NOT NULL AND {starts_in(period)}").select("company", "trip_date")
+    days = trips.where(starts_in(period)).select("company", "trip_date").dropna()
     in_order = "OVER (PARTITION BY company ORDER BY trip_date)"
     neighbours = days.distinct().selectExpr(
         "*", f"lag(trip_date) {in_order} AS before", f"lead(trip_date) {in_order} AS after"

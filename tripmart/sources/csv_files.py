@@ -41,7 +41,7 @@ def write_csv(
         ordered = rows.coalesce(1).sortWithinPartitions(*terms)
     else:
         ordered = rows.orderBy(*terms)
-    breaks = [rf"{column.name} RLIKE r'[\r\n]'" for column in rows.schema if column.dataType == TEXT]
+    breaks = [rf"{field.name} RLIKE r'[\r\n]'" for field in rows.schema if field.dataType == TEXT]
     ordered, written = observed(
         ordered, count="count(*)", broken=f"count_if({any_of(['false', *breaks])})"
     )
@@ -52,8 +52,8 @@ def write_csv(
         parts = sorted(target.names(f"{work}/part-*"), key=_task_number)
         header = ",".join(rows.columns) + "\n"
         target.concatenate(name, header, [target / f"{work}/{part}" for part in parts])
-    found = written.get
-    return CsvFile(target / name, rows.schema, found["count"], target.size(name), found["broken"] > 0)
+    count, broken = written.get.values()
+    return CsvFile(target / name, rows.schema, count, target.size(name), broken > 0)
 
 
 def _task_number(part_name: str) -> int:

@@ -1,6 +1,8 @@
 """Raw page files: ``page_NNNN.json``, each holding one JSON array of records."""
 
+import fnmatch
 import logging
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -9,6 +11,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +25,8 @@ log = logging.getLogger(__name__)
 
 PAGE_FILES = "page_[0-9]*.json"
 
-# Hadoop's URI schemes for which Arrow has a client, with Arrow's name for each.
-_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+# Hadoop's URI schemes for which Arrow has a client, with the prefix that Arrow expects.
+_ARROW_SCHEMES = {"file": "", "hdfs": "hdfs:", "s3": "s3:", "s3a": "s3:", "gs": "gs:"}
 
 _END_MARK = "end of page 5f0c1d7e"
 
@@ -39,7 +42,7 @@ def page_name(page_no: int) -> str:
 
 
 def page_number(name: str) -> int:
-    return int(name.removeprefix("page_").removesuffix(".json"))
+    return int(re.match(r"page_([0-9]+)", name)[1])
 
 
 def write_pages(pieces: DataFrame, folder: str) -> Landing:
@@ -53,33 +56,39 @@ def write_pages(pieces: DataFrame, folder: str) -> Landing:
     pieces, landed = observed(pieces, pages="count_if(position = 1)", records=total("records"))
     ordered = pieces.sortWithinPartitions("page_no", "position").select("page_no", "text")
 
-    scheme, _, location = target.uri.partition(":")
-    if scheme in _ARROW_SCHEMES:
-        write = partial(_write_in_task, _ARROW_SCHEMES[scheme], location)
-        ordered.mapInArrow(write, "page_no long").write.save(format="noop", mode="append")
+    if uri := _arrow_uri(target):
+        written = ordered.mapInArrow(partial(_write_in_task, uri), "page_no long")
+        written.write.save(format="noop", mode="append")
     else:
         _write_and_rename(ordered, target)
     return Landing(**landed.get)
 
 
-def _write_in_task(
-    scheme: str, location: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _arrow_uri(folder: Folder) -> str | None:
+    """The folder's address for Arrow, if Arrow has a client for its file system."""
+    scheme, _, location = folder.uri.partition(":")
+    return _ARROW_SCHEMES[scheme] + location if scheme in _ARROW_SCHEMES else None
+
+
+def _write_in_task(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spark cannot name its output files, so tasks write them. A retry writes the same bytes."""
-    if scheme == "file":
-        filesystem, folder = fs.LocalFileSystem(), location
-    else:
-        filesystem, folder = fs.FileSystem.from_uri(f"{scheme}:{location}")
-    pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values()))
-    for page_no, page in groupby(pieces, key=itemgetter(0)):
+    filesystem, folder = fs.FileSystem.from_uri(uri)
+    chunks = (chunk for batch in batches for chunk in _join_by_page(batch))
+    for page_no, page in groupby(chunks, key=itemgetter(0)):
         draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-        with filesystem.open_output_stream(draft, buffer_size=1 << 20) as stream:
+        with filesystem.open_output_stream(draft) as stream:
             for _, text in page:
-                stream.write(text.encode())
+                stream.write(text.as_buffer())
         filesystem.move(draft, f"{folder}/{page_name(page_no)}")
         yield pa.record_batch({"page_no": [page_no]})
 
 
+def _join_by_page(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.StringScalar]]:
+    pages, texts = pc.run_end_encode(batch["page_no"]), batch["text"]
+    grouped = pa.ListArray.from_arrays([0, *pages.run_ends.to_pylist()], texts)
+    return zip(pages.values.to_pylist(), pc.binary_join(grouped, pa.scalar("", texts.type)))
+
+
 def _write_and_rename(ordered: DataFrame, target: Folder) -> None:
     """The slower way, for file systems that only Hadoop has a client for."""
     with target.workspace() as work:
@@ -102,7 +111,7 @@ def read_page_files(spark: SparkSession, folder: str, required: bool = True) ->
     Raises ``FileNotFoundError`` without the folder, or without any page if one is ``required``.
     """
     if Folder(spark, folder).exists():
-        files = spark.read.text(folder, wholetext=True, pathGlobFilter=PAGE_FILES)
+        files = spark.read.load(folder, "binaryFile", pathGlobFilter=PAGE_FILES)
         if not required or len(files._jdf.inputFiles()):
             return _numbered(files)
     raise FileNotFoundError(f"no page files in {folder}")
@@ -110,17 +119,25 @@ def read_page_files(spark: SparkSession, folder: str, required: bool = True) ->
 
 def stream_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``read_page_files``, as a stream of the files that land in the folder."""
-    return _numbered(spark.readStream.text(folder, wholetext=True, pathGlobFilter=PAGE_FILES))
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return _numbered(spark.readStream.load(folder, "binaryFile", schema, pathGlobFilter=PAGE_FILES))
 
 
 def empty_page_files(spark: SparkSession, folder: str) -> list[int]:
     """The numbers of pages without a single byte, which Spark's readers skip silently."""
-    return [page_number(name) for name in Folder(spark, folder).empty_files(PAGE_FILES)]
+    source = Folder(spark, folder)
+    if uri := _arrow_uri(source):
+        filesystem, path = fs.FileSystem.from_uri(uri)
+        entries = filesystem.get_file_info(fs.FileSelector(path))
+        names = fnmatch.filter((e.base_name for e in entries if e.size == 0), PAGE_FILES)
+    else:
+        names = source.empty_files(PAGE_FILES)
+    return sorted(map(page_number, names))
 
 
 def _numbered(files: DataFrame) -> DataFrame:
-    page_no = "bigint(regexp_extract(_metadata.file_name, '[0-9]+', 0))"
-    return files.select(*named(page_no=page_no, body="value"))
+    page_no = "bigint(regexp_extract(path, 'page_([0-9]+)[^/]*$'))"
+    return files.select(*named(page_no=page_no, body="string(content)"))
 
 
 def split_pages(pages: DataFrame) -> DataFrame:
@@ -133,18 +150,18 @@ def split_pages(pages: DataFrame) -> DataFrame:
     # body nested in an array before an end mark, either fault displaces or destroys the mark.
     nested = f"""concat('[', body, ',[{{"{_END_MARK}": ""}}]]')"""
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    readable = f"""coalesce(
-        size(_parsed) = 2
-        AND get(get(_parsed, 1), 0)[{literal(_END_MARK)}] = ''
-        AND forall(get(_parsed, 0), entry -> entry IS NOT NULL), false)"""
+    parsed = f"from_json({nested}, 'array<array<map<string,string>>>', {strict})"
+    readable = f"""size(parts) = 2
+        AND get(parts[1], 0)[{literal(_END_MARK)}] = ''
+        AND forall(parts[0], entry -> entry IS NOT NULL)"""
+    # As one expression, the parsed page is never copied. An unreadable one yields a null record.
+    records = f"transform(array({parsed}), parts -> if({readable}, parts[0], array(NULL)))[0]"
     carried = [name for name in pages.columns if name != "body"]
-    return (
-        pages.selectExpr(
-            *carried, f"from_json({nested}, 'array<array<map<string,string>>>', {strict}) _parsed"
-        )
-        .selectExpr(*carried, f"{readable} AS readable", "get(_parsed, 0) AS _records")
-        .selectExpr(*carried, "readable", "posexplode_outer(if(readable, _records, NULL))")
-        .selectExpr(*carried, "readable", "pos + 1 AS position", "col AS record")
+    return pages.selectExpr(*carried, f"posexplode_outer({records}) AS (pos, record)").selectExpr(
+        *carried,
+        "pos IS NULL OR record IS NOT NULL AS readable",
+        "if(record IS NULL, NULL, pos + 1) AS position",
+        "record",
     )
 
 

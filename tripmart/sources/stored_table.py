@@ -255,4 +255,8 @@ def _typed(schema: StructType, value: str | None = None) -> list[str]:
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """Catalyst's estimate, but at most the size of the inputs: it takes a join for a product."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    inputs = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    return min(int(plan.stats().sizeInBytes()), inputs)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripmart.functions.measures import as_money, cents, total
 from tripmart.functions.sql import fan_out, named, record
-from tripmart.functions.trips import CLEAN
+from tripmart.functions.trips import CLEAN, CORE_FIELDS
 from tripmart.operators.dedup import keep_first
 from tripmart.plans.model import refresh
 from tripmart.schemas import FACT_TRIPS, INT, LONG, PAYMENT_KPIS, TableSpec
@@ -77,6 +77,6 @@ def stream_payment_corrections_query(spark: SparkSession, data_dir: str) -> Data
     root = scratch_folder(spark, "stream")
     ledger, mart = StoredTable(spark, root, PAYMENT_LEDGER), StoredTable(spark, root, PAYMENT_KPIS)
     mart.create()
-    job = partial(track_payments, ledger=ledger, mart=mart)
-    replay(read_feed(spark, data_dir), "record_id", job, root)
+    feed = read_feed(spark, data_dir).select("record_id", "payment_type", "company", *CORE_FIELDS)
+    replay(feed, "record_id", partial(track_payments, ledger=ledger, mart=mart), root)
     return mart.read()

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripmart.functions.measures import metrics
 from tripmart.functions.sql import named
-from tripmart.functions.trips import CLEAN, PICKUP_AREA
-from tripmart.schemas import DATE, INT, LONG, MONEY_TOTAL, TEXT, TIME, TableSpec
+from tripmart.functions.trips import CLEAN, CORE_FIELDS, PICKUP_AREA
+from tripmart.schemas import DATE, INT, LONG, MONEY_TOTAL, ROUTE, TEXT, TIME, TableSpec
 from tripmart.session import scratch_folder
 from tripmart.sources.inputs import from_typed, read_input
 from tripmart.sources.stored_table import StoredTable
@@ -49,7 +49,7 @@ TAXI_STATE = TableSpec(
 )
 
 
-def zone_demand(trips: DataFrame, length: str = "60 minutes", step: str = "15 minutes") -> DataFrame:
+def zone_demand(trips: DataFrame, length: str = "1 hour", step: str = "15 minutes") -> DataFrame:
     """Clean pickups and revenue by area, in windows of ``length`` that begin every ``step``."""
     return (
         trips.where(CLEAN)
@@ -101,7 +101,7 @@ def _replayed_view(
     table = StoredTable(spark, root, spec)
     table.create()
     replay(
-        read_input(spark, data_dir, "trips"),
+        read_input(spark, data_dir, "trips").selectExpr("taxi_id", *ROUTE, *CORE_FIELDS),
         "xxhash64(trip_id)",
         lambda trips: upsert_changes(view(from_typed(trips)), table),
         root,

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tripmart.functions.dates import floor_time
 from tripmart.functions.measures import metrics
 from tripmart.functions.sql import named
-from tripmart.functions.trips import CLEAN
+from tripmart.functions.trips import CLEAN, CORE_FIELDS
 from tripmart.operators.dedup import keep_first
 from tripmart.operators.joins import narrow_to_keys
 from tripmart.plans.loads import first_versions
@@ -84,7 +84,9 @@ def hourly_activity(trips: DataFrame) -> DataFrame:
     )
 
 
-def track_hourly_activity(feed: DataFrame, seen: StoredTable, mart: StoredTable) -> DataStreamWriter:
+def track_hourly_activity(
+    feed: DataFrame, seen: StoredTable, mart: StoredTable
+) -> DataStreamWriter:
     """Count each trip of the raw feed once, recomputing the hours of the dates that gain one."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -121,6 +123,6 @@ def stream_hourly_kpis_query(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "stream")
     seen, mart = StoredTable(spark, root, HOURLY_TRIPS), StoredTable(spark, root, HOURLY_ACTIVITY)
     mart.create()
-    job = partial(track_hourly_activity, seen=seen, mart=mart)
-    replay(read_feed(spark, data_dir), "record_id", job, root)
+    feed = read_feed(spark, data_dir).selectExpr("record_id", "taxi_id", *CORE_FIELDS)
+    replay(feed, "record_id", partial(track_hourly_activity, seen=seen, mart=mart), root)
     return mart.read().drop("trip_date")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmart.functions.sql import any_of, literal, named
-from tripmart.functions.trips import NON_NEGATIVE_FIELDS
+from tripmart.functions.trips import CORE_FIELDS, NON_NEGATIVE_FIELDS
 from tripmart.operators.dedup import drop_copies
 from tripmart.operators.joins import attach
 from tripmart.operators.materialize import measure
@@ -136,8 +136,9 @@ def stream_quality_monitor_query(spark: SparkSession, data_dir: str) -> DataFram
     root = scratch_folder(spark, "stream")
     seen, figures = StoredTable(spark, root, RECORD_FAULTS), StoredTable(spark, root, FEED_QUALITY)
     figures.create()
-    job = partial(monitor_quality, seen=seen, figures=figures)
-    replay(read_feed(spark, data_dir), "record_id", job, root)
+    watched = ("record_id", "published_at", "tolls", "extras", *CORE_FIELDS)
+    feed = read_feed(spark, data_dir).selectExpr(*watched)
+    replay(feed, "record_id", partial(monitor_quality, seen=seen, figures=figures), root)
     return figures.read()
 
 

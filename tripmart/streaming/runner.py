@@ -30,14 +30,14 @@ def replay(table: DataFrame, order: str, job: Job, root: str, deliveries: int =
         return
     delivery = " + ".join(["0", *(f"int({order} > {literal(end)})" for end in ends[:-1])])
 
-    folder = Folder(table.sparkSession, f"{root}/replay")
-    table.selectExpr("*", f"{delivery} AS delivery").write.parquet(
-        folder / "waiting", partitionBy="delivery"
-    )
-    folder.create("inbox")
-    source = table.sparkSession.readStream.schema(table.schema)
-    writer = job(source.parquet(folder / "inbox", recursiveFileLookup=True))
-    for number in range(deliveries):
-        if folder.exists(f"waiting/delivery={number}"):
-            folder.move(f"waiting/delivery={number}", f"inbox/{number}")
-            catch_up(writer, folder / "checkpoint")
+    folder = Folder(table.sparkSession, root)
+    with folder.workspace() as work:
+        numbered = table.selectExpr("*", f"{delivery} AS delivery")
+        numbered.write.parquet(folder / f"{work}/waiting", partitionBy="delivery")
+        folder.create(f"{work}/inbox")
+        source = table.sparkSession.readStream.schema(table.schema)
+        writer = job(source.parquet(folder / f"{work}/inbox", recursiveFileLookup=True))
+        for number in range(deliveries):
+            if folder.exists(waiting := f"{work}/waiting/delivery={number}"):
+                folder.move(waiting, f"{work}/inbox/{number}")
+                catch_up(writer, folder / f"{work}/checkpoint")

@@ -5,4 +5,4 @@ SELECT taxi_id, count(*) OVER taxi AS total_trips,
     dropoff_community_area AS last_dropoff_area
 FROM $clean_trips WHERE taxi_id IS NOT NULL AND trip_start_timestamp IS NOT NULL
 WINDOW taxi AS (PARTITION BY taxi_id)
-QUALIFY row_number() OVER (PARTITION BY taxi_id ORDER BY trip_start_timestamp DESC, trip_id DESC) = 1
+QUALIFY row_number() OVER (taxi ORDER BY trip_start_timestamp DESC, trip_id DESC) = 1
