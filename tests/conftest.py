@@ -15,8 +15,12 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes any expression that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
+            # On tiny tables, warming up the JVM and writing checksum files take most of the time.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")

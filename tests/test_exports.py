@@ -15,7 +15,7 @@ PRICES = TableSpec("prices", {"name": TEXT, "note": TEXT, "price": MONEY}, ("nam
 
 
 @pytest.mark.parametrize("line_breaks", [False, True])
-def test_csv_is_one_sorted_file_in_which_text_survives(spark, tmp_path, cluster_routes, line_breaks):
+def test_csv_is_one_sorted_file_with_intact_text(spark, tmp_path, cluster_routes, line_breaks):
     texts = [*COMPANIES, "\ttab", '"', "ends in \\", "\r", "nul\0"]
     texts = [text for text in texts if line_breaks or not set(text) & set("\r\n")]
     rows = sorted(((text, n) for text in texts for n in range(3)), key=lambda r: (-r[1], r[0]))

@@ -45,9 +45,8 @@ def api_feed(spark, records, broken_offset=None) -> ApiFeed:
         def fetch(url, timeout):
             clauses = dict(parse_qsl(url.partition("?")[2]))
             low, high = map(datetime.fromisoformat, clauses["$where"].split("'")[1::2])
-            served = [
-                r for r in records if low <= datetime.fromisoformat(r["trip_start_timestamp"]) <= high
-            ]
+            starts = (datetime.fromisoformat(r["trip_start_timestamp"]) for r in records)
+            served = [r for r, start in zip(records, starts) if low <= start <= high]
             if "$select" in clauses:
                 # Too low, as if a record had been published after the count.
                 return json.dumps([{"records": str(len(served) - 1)}])

@@ -26,7 +26,7 @@ MONEY = {
     "0E+50": Decimal(0),
     "1e-999999999": Decimal(0),
 }
-INTEGERS = {
+INTS = {
     "12": 12,
     "12.0": 12,
     " +1.2E1 ": 12,
@@ -53,7 +53,7 @@ TIMES = {
 
 @pytest.mark.parametrize(
     ("parse", "valid"),
-    [(parse_double, DOUBLES), (parse_money, MONEY), (parse_int, INTEGERS), (parse_timestamp, TIMES)],
+    [(parse_double, DOUBLES), (parse_money, MONEY), (parse_int, INTS), (parse_timestamp, TIMES)],
 )
 def test_valid_text_is_typed_and_junk_becomes_null(spark, parse, valid):
     expected = {**NO_NUMBER, **valid}

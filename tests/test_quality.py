@@ -30,9 +30,13 @@ def test_report_file_has_every_check_with_its_details(spark, tmp_path):
     assert list(report) == ["generated_at", "total_records", "summary", "checks"]
     assert report["total_records"] == 3
     assert report["summary"] == {"total_checks": 7, "passed": 4, "failed": 3}
-    assert checks["nulls_in_critical_fields"]["detail"]["fare"] == {"null_count": 1, "passed": False}
+    assert checks["nulls_in_critical_fields"]["detail"] == {
+        "trip_id": {"null_count": 1, "passed": False},
+        "trip_start_timestamp": {"null_count": 0, "passed": True},
+        "fare": {"null_count": 1, "passed": False},
+    }
     assert checks["non_negative_values"]["detail"]["tips"] == {"negative_count": 0, "passed": True}
-    assert checks["trip_id_uniqueness"] == {"passed": False, "total": 3, "unique": 2, "duplicates": 1}
+    assert checks["trip_id_uniqueness"] == dict(passed=False, total=3, unique=2, duplicates=1)
     assert checks["temporal_coherence"] == {"passed": True, "incoherent_count": 0}
     assert checks["outlier_flags"] == {
         "passed": False,

@@ -3,7 +3,8 @@
 import pytest
 
 from tests.support import assert_same_rows, physical_plan, rows_of, settings
-from tripmart.operators.joins import attach
+from tripmart.limits import BROADCAST_BYTES
+from tripmart.operators.joins import attach, narrow_to_keys
 from tripmart.operators.materialize import collect_if_small, measure
 from tripmart.operators.ordering import (
     BLOCK,
@@ -79,6 +80,14 @@ def test_small_lookup_is_broadcast_and_the_rows_stay_put(spark, skewed):
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_narrowing_keeps_every_match_and_little_else(spark):
+    with settings(spark, {BROADCAST_BYTES.setting: 1_600}):
+        kept = narrow_to_keys(spark.range(20_000), spark.range(500), ["id"])
+    ids = {row.id for row in kept.collect()}
+    assert ids >= set(range(500))
+    assert len(ids) < 1_000
+
+
 def test_only_small_results_are_collected(spark):
     assert collect_if_small(spark.range(3), 3).num_rows == 3
     assert collect_if_small(spark.range(4), 3) is None

@@ -45,7 +45,8 @@ DERIVATIONS = [
 @pytest.fixture(scope="module")
 def derived(spark):
     records = [record(str(number), **change) for number, (change, _) in enumerate(DERIVATIONS)]
-    return {row.trip_id: row for row in from_text(input_table(spark, "trip_feed", records)).collect()}
+    trips = from_text(input_table(spark, "trip_feed", records))
+    return {row.trip_id: row for row in trips.collect()}
 
 
 @pytest.mark.parametrize("case", range(len(DERIVATIONS)), ids=lambda n: str(DERIVATIONS[n][0]))

@@ -24,7 +24,8 @@ def assert_keys_stand_for_values(resolved, trips) -> None:
 
 
 def test_keys_lead_back_to_each_trips_own_values(spark, awkward):
-    assert_keys_stand_for_values(star_schema_build_query(spark, awkward), read_trips(spark, awkward))
+    resolved = star_schema_build_query(spark, awkward)
+    assert_keys_stand_for_values(resolved, read_trips(spark, awkward))
 
 
 def test_colliding_hashes_get_distinct_keys_that_a_rebuild_repeats(spark, tmp_path):

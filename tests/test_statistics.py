@@ -38,11 +38,11 @@ def test_sigma_clipping_equals_clipping_the_raw_values(spark, either_route):
         # The two ends lie exactly three deviations from the mean, so they stay.
         3: [0] + [3] * 17 + [6],
     }
-    trips = [trip(pickup=area, trip_seconds=s) for area, values in durations.items() for s in values]
+    trips = [trip(pickup=area, trip_seconds=s) for area in durations for s in durations[area]]
 
     rows = rows_of(clipped_durations(staged(spark, *trips, trip(pickup=4, trip_seconds=None))))
 
-    assert rows == [pytest.approx((area or -1, *clip(values))) for area, values in durations.items()]
+    assert rows == [pytest.approx((area or -1, *clip(durations[area]))) for area in durations]
     assert rows[-1][2] == 0
 
 

@@ -51,7 +51,7 @@ def test_upsert_replaces_equal_keys_and_deletes_nothing(reopen, sales, either_ro
 
 
 @pytest.mark.parametrize("small_table_rows", [0, 100])
-def test_insert_new_keeps_stored_rows_and_skips_missing_keys(spark, reopen, sales, small_table_rows):
+def test_insert_new_skips_stored_and_missing_keys(spark, reopen, sales, small_table_rows):
     reopen().append(sales(*FIRST_ROWS))
     with settings(spark, {SMALL_TABLE_ROWS.setting: small_table_rows}):
         batch = sales((MONDAY, "a", 10), (TUESDAY, "b", 11), (TUESDAY, None, 12))
@@ -85,7 +85,7 @@ def test_second_writer_is_refused_instead_of_losing_a_commit(reopen, sales, monk
     assert rows_of(reopen().read()) == FIRST_ROWS
 
 
-def test_reading_some_dates_of_a_large_table_opens_only_their_folders(reopen, sales, cluster_routes):
+def test_reading_dates_of_a_large_table_opens_only_their_folders(reopen, sales, cluster_routes):
     reopen().append(sales(*FIRST_ROWS))
     assert "PartitionFilters: [isnotnull(day" in physical_plan(reopen().read([TUESDAY]))
 

@@ -106,8 +106,8 @@ def test_taxi_state_ignores_arrival_order_and_repeats(stream, table, second_batc
     assert rows_of(state.read()) == [("cab1", 2, 26, first, "late", last, None)]
 
 
-def test_cursor_survives_a_cut_among_records_published_together(stream, table, second_batch_repeats):
-    def published(record_id: int, day: int, start: str) -> dict:
+def test_cursor_survives_a_cut_within_one_publication_time(stream, table, second_batch_repeats):
+    def arrival(record_id: int, day: int, start: str) -> dict:
         at = datetime(2026, 2, day)
         return record(record_id=record_id, published_at=at, start=f"{start}T00:00:00")
 
@@ -115,8 +115,8 @@ def test_cursor_survives_a_cut_among_records_published_together(stream, table, s
     stream(
         partial(collect_late_records, backfill=backfill),
         "trip_feed",
-        [published(1, 1, "2026-01-10"), published(2, 1, "2036-01-01"), published(3, 2, "2026-01-30")],
-        [published(4, 2, "2026-01-01"), published(5, 2, "2025-12-26"), published(6, 3, "2026-01-01")],
+        [arrival(1, 1, "2026-01-10"), arrival(2, 1, "2036-01-01"), arrival(3, 2, "2026-01-30")],
+        [arrival(4, 2, "2026-01-01"), arrival(5, 2, "2025-12-26"), arrival(6, 3, "2026-01-01")],
     )
     assert rows_of(backfill.read(), "record_id", "cursor_at", "company") == [
         (5, datetime(2026, 1, 10), "Company 1"),

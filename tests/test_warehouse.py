@@ -5,13 +5,14 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_same_rows, record, rows_of, staged, trip, write_inputs
+from tests.support import assert_same_rows, record, rows_of, settings, staged, trip, write_inputs
 from tripmart.cli import main
+from tripmart.limits import SMALL_TABLE_ROWS
 from tripmart.plans.end_to_end import Warehouse
 from tripmart.plans.export import export_database_marts
 from tripmart.plans.loads import apply_loads, pending_commits
 from tripmart.plans.marts import MARTS
-from tripmart.plans.model import TripModel, create_model_tables_query
+from tripmart.plans.model import TripModel, create_model_tables_query, refresh
 from tripmart.sources.database import Database
 
 
@@ -67,6 +68,24 @@ def test_life_of_a_warehouse(spark, tmp_path, capsys):
     assert csv_files(root / "dashboards")["by_hour"] == "trip_hour,total_trips\n8,3\n9,1\n"
 
 
+def test_large_zone_mart_stays_right_through_appends_loads_and_compaction(spark, tmp_path):
+    model, mart = TripModel(spark, str(tmp_path)), MARTS["zone_kpis"]
+    zones = model.marts["zone_kpis"]
+
+    def append_and_refresh(trip_id: str, taxi_id: str) -> list[tuple]:
+        model.fact.append(staged(spark, trip(trip_id, taxi_id=taxi_id)))
+        with settings(spark, {SMALL_TABLE_ROWS.setting: 0}):
+            refresh(zones, model.fact, mart.build, mart.extend)
+        return rows_of(zones.read(), "total_trips", "active_taxis")
+
+    assert append_and_refresh("a", "cab1") == [(1, 1)]
+    assert append_and_refresh("b", "cab1") == [(2, 1)]
+    model.load(staged(spark, trip("c", taxi_id="cab2")), ["fact_trips", "zone_kpis"])
+    assert append_and_refresh("d", "cab2") == [(4, 2)]
+    model.fact.compact()
+    assert append_and_refresh("e", "cab3") == [(5, 3)]
+
+
 def test_stage_that_raises_stops_the_run(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="staging"):
         Warehouse(spark, str(tmp_path)).run(["export", "load", "schema"])

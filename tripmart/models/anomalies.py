@@ -36,7 +36,7 @@ def anomaly_scores(trips: DataFrame) -> DataFrame:
     """
     gaps = _gaps_from_route(trips)
     rough = _covariance(gaps)
-    covariance = _covariance(gaps.where(f"{_squared_distance(rough)} <= {INLIER_LIMIT}"))
+    covariance = _covariance(gaps, only=f"{_squared_distance(rough)} <= {INLIER_LIMIT}")
     strays = ", ".join(
         f"if({gap} IS NULL, NULL, struct(abs({gap}) / {literal(spread)} AS size, '{name}' AS name))"
         for name, gap, spread in zip(MEASURES, _GAPS, np.sqrt(covariance.diagonal()))
@@ -72,9 +72,13 @@ def _gaps_from_route(trips: DataFrame) -> DataFrame:
     )
 
 
-def _covariance(gaps: DataFrame) -> np.ndarray:
-    products = (f"coalesce(avg({a} * {b}), {int(a == b)})" for a in _GAPS for b in _GAPS)
-    moments = np.reshape(gaps.dropna(subset=_GAPS).selectExpr(*products).first(), (len(_GAPS), -1))
+def _covariance(gaps: DataFrame, only: str = "true") -> np.ndarray:
+    """The covariance over the trips that have all measures, kept invertible."""
+    flagged = gaps.selectExpr(*_GAPS, f"{' + '.join(_GAPS)} IS NOT NULL AND {only} AS used")
+    products = (
+        f"coalesce(avg(if(used, {a} * {b}, NULL)), {int(a == b)})" for a in _GAPS for b in _GAPS
+    )
+    moments = np.reshape(flagged.selectExpr(*products).first(), (len(_GAPS), -1))
     return moments + 1e-6 * np.eye(len(_GAPS))
 
 

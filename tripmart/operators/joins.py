@@ -1,4 +1,4 @@
-"""Joins that pick their strategy from measured sizes."""
+"""Joins that spare the large side its shuffle, broadcasting only what is known to be small."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.sql import named
 from tripmart.limits import BROADCAST_BYTES
-from tripmart.operators.materialize import Measured, measure, size_of
+from tripmart.operators.materialize import Measured, measure
 from tripmart.operators.skew import PIECES, find_heavy_groups
 
 
@@ -41,13 +41,15 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> D
 
 
 def narrow_to_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop stored rows that cannot match the batch, if that is possible without a shuffle.
+    """Drop nearly all stored rows that share no key with the batch, without shuffling any.
 
-    It is when the batch's keys are small enough to broadcast. A join with the batch then
-    shuffles only the matches instead of the whole stored table.
+    A join with the batch then shuffles little more than the matches. The batch's keys are
+    broadcast as a Bloom filter: each sets three bits in one of a fixed number of words. That
+    number bounds the broadcast; a batch too large for it only lets more rows through.
     """
-    wanted = batch.select(*keys)
-    size = wanted.agg(*named(size=size_of(wanted.schema))).first()["size"]
-    if size > BROADCAST_BYTES.of(batch.sparkSession):
-        return stored
-    return stored.join(F.broadcast(wanted), list(keys), "left_semi")
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({key_hash}, {max(BROADCAST_BYTES.of(batch.sparkSession) // 16, 1)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {n}) & 63))" for n in (40, 46, 52))
+    bloom_filter = batch.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+    may_match = F.expr(f"{word} = _word AND (_bits | {bits}) = _bits")
+    return stored.join(F.broadcast(bloom_filter), may_match, "left_semi")

@@ -3,7 +3,6 @@
 import logging
 import time
 from collections import defaultdict
-from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.functions.sql import literal, named, one_of
 from tripmart.operators.dedup import keep_first
 from tripmart.operators.materialize import from_records
-from tripmart.plans.marts import daily_kpis, hourly_kpis, payment_kpis
+from tripmart.plans.marts import Aggregation, daily_kpis, hourly_kpis, payment_kpis
 from tripmart.plans.model import TripModel, refresh
 from tripmart.schemas import (
     DAILY_KPIS,
@@ -96,9 +95,7 @@ def insert_loads_logged(fact: StoredTable, loads: DataFrame, run_log: StoredTabl
         run_log.append(from_records(fact.spark, [entry], RUN_LOG.schema))
 
 
-def upsert_loads(
-    mart: StoredTable, build: Callable[[DataFrame], DataFrame], loads: DataFrame
-) -> None:
+def upsert_loads(mart: StoredTable, build: Aggregation, loads: DataFrame) -> None:
     """Aggregate each load alone and upsert it, marking the rows with the load that wrote them.
 
     A load replaces the figures of every key it covers, even if it covers it only in part.
@@ -169,7 +166,7 @@ def hourly_kpis_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _upserted_mart(
-    spark: SparkSession, data_dir: str, spec: TableSpec, build: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, data_dir: str, spec: TableSpec, build: Aggregation
 ) -> DataFrame:
     mart = StoredTable(spark, scratch_folder(spark, "upsert"), spec.with_fields(load_no=LONG))
     mart.upsert(build(read_trips(spark, data_dir)).selectExpr("*", "NULL AS load_no"))

@@ -8,16 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tripmart.functions.measures import METRIC_NAMES, metrics, money_rollup, total
 from tripmart.functions.sql import fan_out, named, record
 from tripmart.functions.trips import CLEAN, DROPOFF_AREA, PICKUP_AREA
+from tripmart.operators.joins import narrow_to_keys
 from tripmart.schemas import (
     DAILY_KPIS,
     HOURLY_KPIS,
     PAYMENT_KPIS,
+    ROUTE,
     ZONE_COORDS,
     ZONE_KPIS,
     TableSpec,
 )
+from tripmart.settings import OUTSIDE_CITY
 from tripmart.sources.inputs import read_trips
 
+Aggregation = Callable[[DataFrame], DataFrame]
+Extension = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+
 TRIP_ENDS = ("pickup", "dropoff")
 
 
@@ -59,6 +65,33 @@ def zone_kpis(trips: DataFrame) -> DataFrame:
     )
 
 
+def extend_zone_kpis(mart: DataFrame, earlier: DataFrame, added: DataFrame) -> DataFrame:
+    """Add trips to the zone mart of the ``earlier`` ones, which are scanned but not shuffled.
+
+    Every measure simply grows, except that a taxi counts only if it is new to the route.
+    """
+    key = [*ROUTE, "taxi_id"]
+    before, now = (
+        trips.where(CLEAN).select(*key).fillna(OUTSIDE_CITY, ROUTE) for trips in (earlier, added)
+    )
+    newcomers = (
+        now.distinct()
+        .join(narrow_to_keys(before, now, key).distinct(), key, "left_anti")
+        .selectExpr(*ROUTE, "bigint(taxi_id IS NOT NULL) AS active_taxis")
+    )
+    sums = {
+        name: f"CAST(sum({name}) AS {kind.simpleString()})"
+        for name, kind in ZONE_KPIS.fields.items()
+        if name not in ROUTE
+    }
+    return (
+        mart.unionByName(zone_kpis(added).drop("active_taxis"), allowMissingColumns=True)
+        .unionByName(newcomers, allowMissingColumns=True)
+        .groupBy(*ROUTE)
+        .agg(*named(**sums))
+    )
+
+
 def zone_coords(trips: DataFrame) -> DataFrame:
     """Each area's mean position over both ends of all trips, so weighted by traffic."""
     ends = (
@@ -105,9 +138,12 @@ def _metrics_of(spec: TableSpec, only: str | None = None) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Mart:
+    """A mart without dates may have a way to ``extend`` it that is cheaper than a rebuild."""
+
     spec: TableSpec
-    build: Callable[[DataFrame], DataFrame]
+    build: Aggregation
     export_order: tuple[str, ...]
+    extend: Extension | None = None
 
 
 MARTS = {
@@ -115,7 +151,7 @@ MARTS = {
     for mart in (
         Mart(DAILY_KPIS, daily_kpis, DAILY_KPIS.key),
         Mart(HOURLY_KPIS, hourly_kpis, HOURLY_KPIS.key),
-        Mart(ZONE_KPIS, zone_kpis, ("total_trips DESC", *ZONE_KPIS.key)),
+        Mart(ZONE_KPIS, zone_kpis, ("total_trips DESC", *ZONE_KPIS.key), extend_zone_kpis),
         Mart(ZONE_COORDS, zone_coords, ZONE_COORDS.key),
         Mart(PAYMENT_KPIS, payment_kpis, PAYMENT_KPIS.key),
     )

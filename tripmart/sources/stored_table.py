@@ -98,9 +98,12 @@ class StoredTable:
 
     def snapshot(self) -> Snapshot:
         """The latest committed state; its version is 0 if the table doesn't exist."""
-        version = self._latest.version
-        while self.folder.exists(_commit_name(version + 1)):
-            version += 1
+        version, stride = self._latest.version, 1
+        while stride:
+            if self.folder.exists(_commit_name(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
         if version > self._latest.version:
             self._latest = Snapshot.from_json(self.folder.read_text(_commit_name(version)))
         return self._latest
@@ -112,10 +115,22 @@ class StoredTable:
             raise FileNotFoundError(f"no table at {self.folder.path}")
         return self._scan(snapshot, dates)
 
+    def split_at(self, version: int) -> tuple[DataFrame, DataFrame] | None:
+        """An append-only table's rows as of a version, and those added since.
+
+        ``None`` if the table had no rows then, or has been compacted in the meantime.
+        """
+        snapshot = self.snapshot()
+        earlier = tuple(segment for segment in snapshot.segments if segment.version <= version)
+        if not earlier:
+            return None
+        added = snapshot.segments[len(earlier) :]
+        return tuple(self._scan(replace(snapshot, segments=part)) for part in (earlier, added))
+
     def read_for(self, batch: DataFrame, keys: Collection[str] | None = None) -> DataFrame:
         """At least the stored rows that share a key with the batch, ready to be joined to it."""
         snapshot = self.snapshot()
-        if self._is_small(snapshot):
+        if self.is_small():
             return self._scan(snapshot)
         return narrow_to_keys(self._scan(snapshot), batch, list(keys or snapshot.key))
 
@@ -162,7 +177,7 @@ class StoredTable:
         base = self.snapshot()
         if not base.segments:
             return self.replace(rows, notes)
-        if self.spec.date_column is None or self._is_small(base):
+        if self.spec.date_column is None or self.is_small():
             return self.replace(overlay(self._scan(base), rows, base.key), notes)
         rows = materialize(rows)
         dates = distinct_dates(rows, self.spec.date_column)
@@ -177,8 +192,9 @@ class StoredTable:
         used = {segment.folder for segment in self.snapshot().segments}
         return [self.folder / name for name in self.folder.names("segment=*") if name not in used]
 
-    def _is_small(self, snapshot: Snapshot) -> bool:
-        return snapshot.written_rows <= SMALL_TABLE_ROWS.of(self.spark)
+    def is_small(self) -> bool:
+        """Whether processing the whole table costs less than finding the part that matters."""
+        return self.snapshot().written_rows <= SMALL_TABLE_ROWS.of(self.spark)
 
     def _scan(self, snapshot: Snapshot, dates: Dates | None = None) -> DataFrame:
         alike = defaultdict(list)
