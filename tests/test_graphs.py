@@ -19,13 +19,12 @@ from tripmart.analytics.network import (
 from tripmart.operators.graphs.components import connected_components
 from tripmart.operators.graphs.pagerank import pagerank
 from tripmart.operators.materialize import from_records
-from tripmart.schemas import LONG, struct
+from tripmart.schemas import LONG, ROUTE, struct
 
 
 def legs_in(data_dir: str) -> list[tuple]:
-    sql = f"""SELECT pickup_community_area, dropoff_community_area, trip_seconds
-        FROM ({catalog.definition("clean_trips")})"""
-    legs = (tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist())
+    trips = run_sql(catalog.definition("clean_trips"), data_dir).select([*ROUTE, "trip_seconds"])
+    legs = (tuple(row.values()) for row in trips.to_pylist())
     return [leg for leg in legs if None not in leg[:2]]
 
 

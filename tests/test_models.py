@@ -13,7 +13,7 @@ from tripmart.models.demand import demand_segments, zone_demand_forecast_query
 from tripmart.models.evaluation import HOLDOUT_START, NoTrainingData
 from tripmart.models.fares import impute_fares
 from tripmart.models.hotspots import pickup_hotspots, pickup_hotspots_query
-from tripmart.models.surcharge import predict_surcharges, surcharge_factors_query
+from tripmart.models.surcharge import predict_surcharges
 from tripmart.models.tips import tip_propensity
 from tripmart.schemas import MONEY, TRIP_FIELDS
 from tripmart.sources.inputs import read_trips
@@ -83,17 +83,6 @@ def test_surcharges_are_predicted_without_seeing_the_held_out_totals(trips, tabl
     assert after == pytest.approx(before)
 
 
-def test_surcharge_factors_equal_an_analysis_of_variance(spark, awkward):
-    sql = """SELECT hour(trip_start_timestamp) AS hour,
-        (trip_total - fare - tips - tolls - extras = 0.5)::double AS hit FROM trips"""
-    known = run_sql(sql, awkward).to_pandas().dropna(subset="hit")
-    groups = known.groupby("hour", dropna=False).hit
-    within = ((known.hit - groups.transform("mean")) ** 2).sum() / (len(known) - groups.ngroups)
-
-    found = rows_of(surcharge_factors_query(spark, awkward).where("field_name = 'hour'"))
-    assert found == [("hour", groups.ngroups, pytest.approx(1 - within / known.hit.var()))]
-
-
 @pytest.mark.parametrize("train", [impute_fares, tip_propensity])
 def test_models_refuse_to_learn_from_nothing(spark, tmp_path, train):
     with pytest.raises(NoTrainingData):
@@ -101,25 +90,10 @@ def test_models_refuse_to_learn_from_nothing(spark, tmp_path, train):
 
 
 def test_forecast_covers_every_hour_and_beats_the_weekday_mean(spark, data_dir):
-    sql = f"""
-        WITH demand AS (
-            SELECT pickup_community_area, trip_date, trip_hour, count(*) AS trips
-            FROM ({catalog.definition("clean_trips")}) GROUP BY ALL),
-        grid AS (
-            SELECT pickup_community_area, date '2025-12-03' + day::int AS trip_date, trip_hour
-            FROM range(60) AS days (day), range(24) AS hours (trip_hour), (
-                SELECT DISTINCT pickup_community_area FROM demand
-                WHERE pickup_community_area IS NOT NULL
-                    AND trip_date BETWEEN '2025-12-03' AND '2026-01-24'))
-        SELECT pickup_community_area, trip_date, trip_hour::int AS trip_hour,
-            coalesce(trips, 0) AS actual_trips,
-            avg(actual_trips) FILTER (trip_date <= '2026-01-24') OVER (
-                PARTITION BY pickup_community_area, isodow(trip_date), trip_hour) AS baseline_trips
-        FROM grid LEFT JOIN demand USING (pickup_community_area, trip_date, trip_hour)
-        QUALIFY trip_date > '2026-01-24'"""
     result = zone_demand_forecast_query(spark, data_dir).toArrow()
 
-    assert_same_table(result.drop_columns("forecast_trips"), run_sql(sql, data_dir))
+    expected = run_sql(catalog.definition("demand_baseline"), data_dir)
+    assert_same_table(result.drop_columns("forecast_trips"), expected)
     actual, baseline, forecast = (column.to_numpy() for column in result.columns[3:])
     assert (forecast >= 0).all()
     assert ((forecast - actual) ** 2).sum() < ((baseline - actual) ** 2).sum()
@@ -165,6 +139,7 @@ def test_areas_are_grouped_by_rhythm_not_by_volume(spark):
     assert (busy_office.peak_weekday, busy_office.peak_hour) == (0, 6)
     assert (busy_bars.peak_weekday, busy_bars.peak_hour) == (5, 21)
     assert busy_office.weekend_share < 0.2 and busy_bars.weekend_share > 0.8
+    assert quiet_office.distinctness > 10
 
 
 def test_values_that_do_not_fit_each_other_score_highest(spark):

@@ -8,6 +8,7 @@ from statistics import mean, stdev, variance
 import pytest
 
 from tests.support import assert_same_table, rows_of, run_sql, staged, trip
+from tripmart import catalog
 from tripmart.analytics.sketches import (
     active_taxis_from_sketches,
     approx_active_taxis_query,
@@ -91,11 +92,5 @@ def test_merged_sketches_count_a_large_fleet_closely(many_trips):
 
 
 def test_sketches_of_a_small_fleet_are_exact(spark, awkward):
-    sql = """
-        SELECT grain, date_trunc(grain, trip_start_timestamp)::date AS period_start,
-            coalesce(pickup_community_area, -1) AS pickup_community_area,
-            count(*) AS trip_count, count(DISTINCT taxi_id) AS active_taxis
-        FROM trips, (VALUES ('day'), ('week'), ('month')) AS grains (grain)
-        WHERE taxi_id IS NOT NULL AND trip_start_timestamp IS NOT NULL
-        GROUP BY 1, 2, 3"""
-    assert_same_table(approx_active_taxis_query(spark, awkward).toArrow(), run_sql(sql, awkward))
+    expected = run_sql(catalog.definition("exact_active_taxis"), awkward)
+    assert_same_table(approx_active_taxis_query(spark, awkward).toArrow(), expected)

@@ -64,6 +64,9 @@ def test_life_of_a_warehouse(spark, tmp_path, capsys):
     assert rows_of(model.fact.read(), "trip_id", "tips") == [(name, 2) for name in "abcd"]
     assert_marts_match_fact(model)
 
+    main(["sql", "SELECT sum(total_revenue) FROM daily_kpis", "--root", str(root)])
+    assert "52.00" in capsys.readouterr().out
+
     main(["dashboards", "--root", str(root)])
     assert csv_files(root / "dashboards")["by_hour"] == "trip_hour,total_trips\n8,3\n9,1\n"
 

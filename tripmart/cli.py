@@ -6,7 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import catalog
 from tripmart.analytics.dashboards import publish_dashboards
@@ -57,6 +57,13 @@ def _dashboards(options: Namespace) -> None:
     publish_dashboards(warehouse.model, f"{warehouse.root}/dashboards", warehouse.period)
 
 
+def _sql(options: Namespace) -> None:
+    """Run a SQL query on the model's six tables."""
+    warehouse = _warehouse(options)
+    warehouse.model.register_views()
+    _deliver(warehouse.spark.sql(options.statement), options)
+
+
 def _compact(options: Namespace) -> None:
     """Merge the model's small files, and print the folders that are no longer needed."""
     warehouse = _warehouse(options)
@@ -70,11 +77,7 @@ def _compact(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    result = catalog.queries()[options.name](build_session(), options.data)
-    if options.output:
-        result.write.save(options.output, options.format, header=True)
-    else:
-        result.show(options.rows, truncate=False)
+    _deliver(catalog.queries()[options.name](build_session(), options.data), options)
 
 
 def _list(options: Namespace) -> None:
@@ -83,6 +86,13 @@ def _list(options: Namespace) -> None:
         print(f"{name:28} {query.__doc__}")
 
 
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.save(options.output, options.format, header=True)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def _warehouse(options: Namespace) -> Warehouse:
     spark = build_session()
     credentials = {key: os.environ[var] for key, var in _CREDENTIALS.items() if var in os.environ}
@@ -118,6 +128,11 @@ def _parser() -> ArgumentParser:
     warehouse.add_argument("--page-size", type=int, default=PAGE_SIZE, help="records per page")
     warehouse.add_argument("--jdbc-url", help="database to load as well")
 
+    output = ArgumentParser(add_help=False)
+    output.add_argument("--output", help="new folder for the whole result, instead of showing it")
+    output.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+    output.add_argument("--rows", type=int, default=20, help="rows to show")
+
     parser = ArgumentParser(prog="tripmart", description="Load, check and analyse taxi trips.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -132,12 +147,10 @@ def _parser() -> ArgumentParser:
     update.add_argument("--lookback-days", type=int, default=SOURCE_LAG.days)
     add("load-new-pages", _load_new_pages, warehouse)
     add("dashboards", _dashboards, warehouse)
+    add("sql", _sql, warehouse, output).add_argument("statement")
     add("compact", _compact, warehouse)
     add("list", _list)
-    query = add("query", _query)
+    query = add("query", _query, output)
     query.add_argument("name", choices=catalog.queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of the input tables")
-    query.add_argument("--output", help="new folder for the whole result, instead of showing it")
-    query.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
-    query.add_argument("--rows", type=int, default=20, help="rows to show")
     return parser

@@ -1,40 +1,57 @@
-"""Weighted k-means that always fills all of its clusters."""
+"""Weighted clustering of rows by their array column ``point``.
 
-from pyspark.ml.clustering import KMeans
+Both methods add ``cluster`` (from 1) and its ``centre``. With ``k`` distinct points or fewer,
+each is a cluster of its own.
+"""
+
+from collections.abc import Callable, Iterable
+
+from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from tripmart.functions.sql import literal
 from tripmart.operators.materialize import materialize
 
-MAX_ITERATIONS = 300
 MAX_ATTEMPTS = 20
 
 
 def k_means(points: DataFrame, k: int, weight: str) -> DataFrame:
-    """Cluster rows by the array column ``point``; add ``cluster`` (from 1) and its ``centre``.
+    """Exactly ``k`` clusters, in which every point has the nearest centre."""
+
+    def fit(vectors: DataFrame) -> KMeansModel:
+        # Lloyd's algorithm can leave a cluster empty, rarely; another start then helps.
+        for seed in range(MAX_ATTEMPTS):
+            model = KMeans(k=k, weightCol=weight, seed=seed, tol=1e-9, maxIter=300).fit(vectors)
+            if sum(size > 0 for size in model.summary.clusterSizes) == k:
+                return model
+        raise RuntimeError(f"k-means found fewer than {k} clusters in {MAX_ATTEMPTS} attempts")
+
+    return _cluster(points, k, fit)
+
 
-    With ``k`` distinct points or fewer, each is a cluster of its own.
-    """
+def bisect(points: DataFrame, k: int, weight: str) -> DataFrame:
+    """Up to ``k`` clusters by repeated halving, which doesn't spend any on lone noisy points."""
+    return _cluster(points, k, BisectingKMeans(k=k, weightCol=weight, seed=0, maxIter=8).fit)
+
+
+def _cluster(
+    points: DataFrame, k: int, fit: Callable[[DataFrame], KMeansModel | BisectingKMeansModel]
+) -> DataFrame:
     rows = materialize(points)
-    few = rows.select("point").distinct().limit(k + 1).collect()
+    few = rows.select("point").distinct().take(k + 1)
     if len(few) <= k:
         place = f"int(array_position({_array_of(sorted(row.point for row in few))}, point))"
         return rows.selectExpr("*", f"{place} AS cluster", "point AS centre")
 
     vectors = rows.withColumn("features", array_to_vector("point"))
-    # Lloyd's algorithm can leave a cluster empty, rarely; another start then helps.
-    for seed in range(MAX_ATTEMPTS):
-        learner = KMeans(k=k, weightCol=weight, seed=seed, tol=1e-9, maxIter=MAX_ITERATIONS)
-        model = learner.fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            centres = _array_of(model.clusterCenters())
-            return model.transform(vectors).selectExpr(
-                *rows.columns, "prediction + 1 AS cluster", f"{centres}[prediction] AS centre"
-            )
-    raise RuntimeError(f"k-means found fewer than {k} clusters in {MAX_ATTEMPTS} attempts")
-
-
-def _array_of(points: list) -> str:
+    model = fit(vectors)
+    centre = f"{_array_of(model.clusterCenters())}[prediction]"
+    return model.transform(vectors).selectExpr(
+        *rows.columns, "prediction + 1 AS cluster", f"{centre} AS centre"
+    )
+
+
+def _array_of(points: Iterable[Iterable[float]]) -> str:
     arrays = (f"array({', '.join(literal(float(x)) for x in point)})" for point in points)
     return f"CAST(array({', '.join(arrays)}) AS array<array<double>>)"

@@ -10,9 +10,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.dates import on_days
-from tripmart.functions.sql import literal, named
+from tripmart.functions.sql import literal, named, ratio
 from tripmart.functions.trips import CLEAN, starts_in
-from tripmart.models.clustering import k_means
+from tripmart.models.clustering import bisect
 from tripmart.models.evaluation import evaluate
 from tripmart.operators.materialize import materialize
 from tripmart.settings import Period
@@ -93,15 +93,18 @@ def demand_segments(trips: DataFrame, segments: int = 4) -> DataFrame:
     """Group areas by how their pickups spread over the week, whatever their volume.
 
     Rhythms are compared by Hellinger distance. ``distance`` (0 to 1) says how well the segment's
-    plan fits the area; the peak and the weekend share describe the segment.
+    plan fits the area; the peak and the weekend share describe the segment. ``distinctness`` is
+    near 1 for an area that differs from the city by chance alone, and so needs no special plan.
     """
     blocks = 24 // BLOCK_HOURS
     grid = _weekly_grid(trips, f"trip_weekday * {blocks} + trip_hour div {BLOCK_HOURS}", 7 * blocks)
     prior = PRIOR_TRIPS * 7
     share = f"(seen + {prior} * city_share) / (area_trips + {prior})"
+    expected = "area_trips * city_share"
     rhythms = grid.groupBy(_AREA).agg(
         *named(
             total_trips="sum(seen)",
+            distinctness=f"avg({ratio(f'pow(seen - {expected}, 2)', expected)})",
             trust="sqrt(sum(seen))",
             point=f"sort_array(collect_list(struct(slot, sqrt({share}) AS root))).root",
         )
@@ -111,11 +114,12 @@ def demand_segments(trips: DataFrame, segments: int = 4) -> DataFrame:
     def sum_of_squares(values: str) -> str:
         return f"aggregate({values}, 0D, (sum, x) -> sum + x * x)"
 
-    return k_means(rhythms, segments, "trust").selectExpr(
+    return bisect(rhythms, segments, "trust").selectExpr(
         _AREA,
         "total_trips",
         "cluster AS segment",
         f"sqrt({sum_of_squares('zip_with(point, centre, (a, b) -> a - b)')} / 2) AS distance",
+        "distinctness",
         f"int({peak} div {blocks}) AS peak_weekday",
         f"int({peak} % {blocks} * {BLOCK_HOURS}) AS peak_hour",
         f"{sum_of_squares(f'slice(centre, {5 * blocks + 1}, {2 * blocks})')}"

@@ -56,13 +56,14 @@ def first_versions(loads: DataFrame) -> DataFrame:
     return keep_first(loads.where("trip_id IS NOT NULL"), ["trip_id"], ["load_no"])
 
 
-def insert_loads(fact: StoredTable, loads: DataFrame) -> int:
-    """Append the unseen trips of all loads in one commit; return their number."""
+def insert_loads(fact: StoredTable, loads: DataFrame) -> tuple[int, int]:
+    """Append the unseen trips of all loads in one commit; return the rows inserted and skipped."""
     written, offered = run_together(
         fact.spark, [lambda: fact.insert_new(first_versions(loads)), loads.count]
     )
-    log.info("inserted %d rows and skipped %d", written["rows"], offered - written["rows"])
-    return written["rows"]
+    inserted, skipped = written["rows"], offered - written["rows"]
+    log.info("inserted %d rows and skipped %d", inserted, skipped)
+    return inserted, skipped
 
 
 def insert_loads_logged(fact: StoredTable, loads: DataFrame, run_log: StoredTable) -> None:
