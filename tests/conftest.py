@@ -37,6 +37,12 @@ def awkward(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture
+def folder_of(tmp_path_factory):
+    """Makes a data folder whose stored trips are the given ones."""
+    return lambda *trips: write_inputs(tmp_path_factory.mktemp("data"), trips=list(trips))
+
+
 @pytest.fixture
 def cluster_routes(spark):
     with settings(spark, CLUSTER_ROUTES):

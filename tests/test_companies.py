@@ -2,8 +2,8 @@ import random
 from collections import Counter
 
 from tests.awkward_data import COMPANIES
-from tests.support import rows_of, staged, trip
-from tripmart.analytics.companies import name_clusters, name_variants
+from tests.support import rows_of, trip
+from tripmart.analytics.companies import company_name_clusters_query, company_name_variants_query
 from tripmart.operators.similarity import MAX_PATTERN_LENGTH
 
 
@@ -23,7 +23,7 @@ def with_typos(rng: random.Random, name: str, typos: int) -> str:
     return name
 
 
-def test_clusters_equal_those_of_all_pairs(spark):
+def test_clusters_equal_those_of_all_pairs(spark, folder_of):
     rng = random.Random(3)
     # Made-up names of all lengths, and chains of misspellings of them.
     lengths = (3, 6, 12, 25, MAX_PATTERN_LENGTH, MAX_PATTERN_LENGTH + 30)
@@ -46,14 +46,14 @@ def test_clusters_equal_those_of_all_pairs(spark):
     )
 
     outliers = [trip(company=name, fare=-1) for name in counts]
-    trips = staged(spark, *(trip(company=name) for name in [*names, None]), *outliers)
-    assert rows_of(name_clusters(trips)) == expected
+    data_dir = folder_of(*(trip(company=name) for name in [*names, None]), *outliers)
+    assert rows_of(company_name_clusters_query(spark, data_dir)) == expected
 
 
-def test_variants_share_the_commonest_spelling(spark):
+def test_variants_share_the_commonest_spelling(spark, folder_of):
     spellings = ["Véga Cab", "VEGA  CAB.", "Véga Cab", "VEGA  CAB.", "Vegas", "", "--", None]
-    trips = staged(spark, *(trip(company=name, fare=-1) for name in spellings))
-    assert rows_of(name_variants(trips)) == [
+    data_dir = folder_of(*(trip(company=name, fare=-1) for name in spellings))
+    assert rows_of(company_name_variants_query(spark, data_dir)) == [
         ("", "", 1, "", 2),
         ("--", "", 1, "", 2),
         ("VEGA  CAB.", "vega cab", 2, "VEGA  CAB.", 4),

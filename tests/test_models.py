@@ -4,17 +4,18 @@ import random
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, rows_of, run_sql, sample_dir, staged, trip
+from tests.support import assert_same_table, rows_of, run_sql, sample_dir, trip, write_inputs
 from tripmart import catalog
-from tripmart.models.anomalies import anomaly_scores
-from tripmart.models.demand import demand_segments, zone_demand_forecast_query
+from tripmart.models.anomalies import trip_anomaly_scores_query
+from tripmart.models.demand import zone_demand_forecast_query, zone_demand_segments_query
 from tripmart.models.evaluation import HOLDOUT_START, NoTrainingData
-from tripmart.models.fares import impute_fares
-from tripmart.models.hotspots import pickup_hotspots, pickup_hotspots_query
-from tripmart.models.surcharge import predict_surcharges
-from tripmart.models.tips import tip_propensity
+from tripmart.models.fares import fare_imputation_model_query
+from tripmart.models.hotspots import pickup_hotspots_query
+from tripmart.models.surcharge import predict_surcharges, surcharge_model_query
+from tripmart.models.tips import tip_propensity_model_query
 from tripmart.schemas import MONEY, TRIP_FIELDS
 from tripmart.sources.inputs import read_trips
 
@@ -26,13 +27,14 @@ ODD_TRIPS = [
 
 
 @pytest.fixture(scope="module")
-def data_dir() -> str:
-    return sample_dir("sf0.01")
+def data_dir(tmp_path_factory) -> str:
+    sample = pq.read_table(f"{sample_dir('sf0.01')}/trips.parquet").to_pylist()
+    return write_inputs(tmp_path_factory.mktemp("models"), trips=sample + ODD_TRIPS)
 
 
 @pytest.fixture(scope="module")
 def trips(spark, data_dir):
-    return read_trips(spark, data_dir).unionByName(staged(spark, *ODD_TRIPS).drop("load_no"))
+    return read_trips(spark, data_dir)
 
 
 @pytest.fixture(scope="module")
@@ -42,11 +44,11 @@ def table(trips):
     return table.astype(money).assign(early=table.trip_start_timestamp < HOLDOUT_START)
 
 
-def test_fares_are_estimated_far_better_than_by_the_median(trips, table, tmp_path):
+def test_fares_are_estimated_far_better_than_by_the_median(spark, data_dir, table):
     clean = table[table.is_outlier == 0]
     is_training = clean.early & clean.fare.notna()
 
-    result = impute_fares(trips, str(tmp_path / "model")).toPandas().astype({"fare": float})
+    result = fare_imputation_model_query(spark, data_dir).toPandas().astype({"fare": float})
 
     assert sorted(result.trip_id) == sorted(clean[~is_training].trip_id)
     assert np.isfinite(result.predicted_fare).all() and (result.predicted_fare >= 0).all()
@@ -63,15 +65,15 @@ def assert_beats_the_usual_share(result, used, outcome, factor: float) -> None:
     assert ((chances - outcomes) ** 2).mean() < factor * baseline
 
 
-def test_tips_are_predicted_better_than_by_the_usual_share(trips, table, tmp_path):
+def test_tips_are_predicted_better_than_by_the_usual_share(spark, data_dir, table):
     used = table[(table.is_outlier == 0) & table.tips.notna()]
-    result = tip_propensity(trips, str(tmp_path / "model"))
+    result = tip_propensity_model_query(spark, data_dir)
     assert_beats_the_usual_share(result, used, used.tips > 0, factor=0.5)
 
 
-def test_surcharges_are_predicted_without_seeing_the_held_out_totals(trips, table):
+def test_surcharges_are_predicted_without_the_held_out_totals(spark, data_dir, trips, table):
     used = table.dropna(subset="gap")
-    result = predict_surcharges(trips)
+    result = surcharge_model_query(spark, data_dir)
     assert_beats_the_usual_share(result, used, used.gap == 0.5, factor=0.4)
 
     other_totals = f"if(trip_date < '{HOLDOUT_START.date()}', trip_total, trip_total + 0.5)"
@@ -83,10 +85,10 @@ def test_surcharges_are_predicted_without_seeing_the_held_out_totals(trips, tabl
     assert after == pytest.approx(before)
 
 
-@pytest.mark.parametrize("train", [impute_fares, tip_propensity])
-def test_models_refuse_to_learn_from_nothing(spark, tmp_path, train):
+@pytest.mark.parametrize("query", [fare_imputation_model_query, tip_propensity_model_query])
+def test_models_refuse_to_learn_from_nothing(spark, folder_of, query):
     with pytest.raises(NoTrainingData):
-        train(staged(spark, *ODD_TRIPS), str(tmp_path / "model"))
+        query(spark, folder_of(*ODD_TRIPS))
 
 
 def test_forecast_covers_every_hour_and_beats_the_weekday_mean(spark, data_dir):
@@ -113,36 +115,37 @@ def test_hotspots_are_a_tight_fixed_point_of_weighted_k_means(spark, sample):
     assert distances.min(axis=1) @ weights < 0.15 * overall @ weights
 
 
-def test_few_points_get_a_stand_each(spark):
+def test_few_points_get_a_stand_each(spark, folder_of):
     places = [41, 41, 42, None, "nan"]
-    trips = staged(spark, *(trip(pickup_centroid_latitude=p) for p in places), trip(fare=-1))
-    found = rows_of(pickup_hotspots(trips), "hotspot", "pickups", "centre_latitude")
+    data_dir = folder_of(*(trip(pickup_centroid_latitude=p) for p in places), trip(fare=-1))
+    found = rows_of(pickup_hotspots_query(spark, data_dir), "hotspot", "pickups", "centre_latitude")
     assert found == [(1, 2, 41.0), (2, 1, 42.0)]
 
 
-def test_areas_are_grouped_by_rhythm_not_by_volume(spark):
+def test_areas_are_grouped_by_rhythm_not_by_volume(spark, folder_of, either_route):
     rng = random.Random(2)
     monday = datetime(2025, 12, 8)
-    commutes = [monday + timedelta(days=day, hours=8) for day in (0, 0, 1, 2, 3, 4)]
-    nights_out = [monday + timedelta(days=day, hours=22) for day in (5, 5, 5, 6)]
-    areas = {1: (commutes, 1500), 2: (commutes, 400), 3: (nights_out, 1500), 4: (nights_out, 400)}
+    # Weekdays and hour of each rhythm's pickups; its first weekday is the busiest.
+    rhythms = [((0, 0, 1, 2, 3, 4), 6), ((4, 4, 4, 3), 6), ((5, 5, 5, 6), 21), ((6, 6, 6, 5), 21)]
     trips = [
-        trip(pickup=area, start=start)
-        for area, (times, count) in areas.items()
-        for start in rng.choices(times, k=count)
+        trip(pickup=2 * number + size, start=monday + timedelta(days=day, hours=hour))
+        for number, (days, hour) in enumerate(rhythms)
+        for size, count in enumerate([900, 2700])
+        for day in rng.choices(days, k=count)
     ]
+    data_dir = folder_of(*trips, trip(pickup=None), trip(start=None))
 
-    result = demand_segments(staged(spark, *trips, trip(pickup=None), trip(start=None)), segments=2)
+    rows = sorted(zone_demand_segments_query(spark, data_dir).collect())
 
-    busy_office, quiet_office, busy_bars, quiet_bars = sorted(result.collect())
-    assert busy_office.segment == quiet_office.segment != busy_bars.segment == quiet_bars.segment
-    assert (busy_office.peak_weekday, busy_office.peak_hour) == (0, 6)
-    assert (busy_bars.peak_weekday, busy_bars.peak_hour) == (5, 21)
-    assert busy_office.weekend_share < 0.2 and busy_bars.weekend_share > 0.8
-    assert quiet_office.distinctness > 10
+    assert len({row.segment for row in rows}) == 4
+    for (days, hour), quiet, busy in zip(rhythms, rows[::2], rows[1::2], strict=True):
+        assert quiet.segment == busy.segment
+        assert (busy.peak_weekday, busy.peak_hour) == (days[0], hour)
+        assert (busy.weekend_share > 0.5) == (days[0] >= 5)
+        assert quiet.distinctness > 10
 
 
-def test_values_that_do_not_fit_each_other_score_highest(spark):
+def test_values_that_do_not_fit_each_other_score_highest(spark, folder_of):
     rng = random.Random(4)
 
     def ride(name: str, miles: float, **changes) -> dict:
@@ -155,7 +158,7 @@ def test_values_that_do_not_fit_each_other_score_highest(spark):
     ordinary = [ride(f"usual {n}", rng.uniform(1, 10)) for n in range(300)]
     # Both values are common on the route, but not on the same trip.
     planted = [ride("overcharged", 1.5, fare=25), ride("crawl", 1.2, trip_seconds=1900, fare=None)]
-    rows = anomaly_scores(staged(spark, *ordinary, *planted, ODD_TRIPS[0])).collect()
+    rows = trip_anomaly_scores_query(spark, folder_of(*ordinary, *planted, ODD_TRIPS[0])).collect()
 
     ranked = sorted(rows, key=lambda row: -row.anomaly_score)
     assert len(ranked) == 303

@@ -4,10 +4,11 @@ from datetime import date
 import pytest
 
 from tests.support import input_table, record, rows_of
-from tripmart.plans.staging import StagingReport, stage_folder
+from tripmart.plans.staging import StagingReport, stage_folder, unreadable_pages
 from tripmart.schemas import STAGING
 from tripmart.settings import OutlierLimits
 from tripmart.sources.inputs import from_text
+from tripmart.sources.pages import read_page_files
 from tripmart.sources.stored_table import StoredTable
 
 # A change to the standard record, and what staging must derive from it.
@@ -60,7 +61,7 @@ def test_outlier_limits_are_parameters(spark):
     assert rows_of(trips, "is_outlier") == [(1,)]
 
 
-def test_staging_keeps_first_records_and_reports_the_rest(spark, tmp_path):
+def test_staging_keeps_first_records_and_reports_the_rest(spark, tmp_path, caplog):
     raw = tmp_path / "raw"
     raw.mkdir()
     # The last two bodies are made up to look like failed downloads.
@@ -78,7 +79,9 @@ def test_staging_keeps_first_records_and_reports_the_rest(spark, tmp_path):
 
     report = stage_folder(str(raw), staging)
 
-    assert report == StagingReport(records=6, trips=3, outliers=1, unreadable_pages=[4, 5])
+    assert report == StagingReport(records=6, unreadable_pages=2, trips=3, outliers=1)
+    assert "need fetching again: [4, 5]" in caplog.text
+    assert rows_of(unreadable_pages(read_page_files(spark, str(raw)))) == [(4,), (5,)]
     assert report.duplicates_removed == 3
     stored = staging.read().selectExpr("trip_id", "tips", "extra_fields['note']")
     assert rows_of(stored) == [(None, 2, None), ("a", 2, "kept"), ("b", 2, None)]
@@ -87,7 +90,7 @@ def test_staging_keeps_first_records_and_reports_the_rest(spark, tmp_path):
 def test_staging_reports_even_if_no_page_is_readable(spark, tmp_path):
     (tmp_path / "page_0001.json").write_text('{"error": true}')
     report = stage_folder(str(tmp_path), StoredTable(spark, str(tmp_path / "_out"), STAGING))
-    assert report == StagingReport(records=0, trips=0, outliers=0, unreadable_pages=[1])
+    assert report == StagingReport(records=0, unreadable_pages=1, trips=0, outliers=0)
 
 
 @pytest.mark.parametrize("folder", [".", "absent"])

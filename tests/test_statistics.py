@@ -7,15 +7,14 @@ from statistics import mean, stdev, variance
 
 import pytest
 
-from tests.support import assert_same_table, rows_of, run_sql, staged, trip
+from tests.support import assert_same_table, rows_of, run_sql, trip, write_inputs
 from tripmart import catalog
-from tripmart.analytics.sketches import (
-    active_taxis_from_sketches,
-    approx_active_taxis_query,
-    heavy_taxis,
-    sketch_taxis,
+from tripmart.analytics.sketches import approx_active_taxis_query, approx_heavy_taxis_query
+from tripmart.quality.outliers import (
+    PERCENTS,
+    approx_trip_quantiles_query,
+    outliers_sigma_clipping_query,
 )
-from tripmart.quality.outliers import PERCENTS, approximate_quantiles, clipped_durations
 
 
 def clip(values: list[int]) -> tuple:
@@ -30,7 +29,7 @@ def clip(values: list[int]) -> tuple:
     return len(kept), len(values) - len(kept), passes, float(mean(kept)), deviation, int(max(kept))
 
 
-def test_sigma_clipping_equals_clipping_the_raw_values(spark, either_route):
+def test_sigma_clipping_equals_clipping_the_raw_values(spark, folder_of, either_route):
     rng = random.Random(5)
     durations = {
         None: [rng.randrange(300, 1500) for _ in range(60)] + [9_000, 80_000, 2**31 - 1, -(2**31)],
@@ -40,54 +39,63 @@ def test_sigma_clipping_equals_clipping_the_raw_values(spark, either_route):
         3: [0] + [3] * 17 + [6],
     }
     trips = [trip(pickup=area, trip_seconds=s) for area in durations for s in durations[area]]
+    data_dir = folder_of(*trips, trip(pickup=4, trip_seconds=None))
 
-    rows = rows_of(clipped_durations(staged(spark, *trips, trip(pickup=4, trip_seconds=None))))
+    rows = rows_of(outliers_sigma_clipping_query(spark, data_dir))
 
     assert rows == [pytest.approx((area or -1, *clip(durations[area]))) for area in durations]
     assert rows[-1][2] == 0
 
 
-@pytest.fixture
-def many_trips(spark):
+@pytest.fixture(scope="module")
+def many_trips() -> list[dict]:
     """Enough distinct values for the sketches to stop being exact."""
-    return spark.range(60_000, numPartitions=6).selectExpr(
-        "CASE WHEN id % 3 = 0 THEN '' WHEN id % 50 = 1 THEN 'busy' WHEN id % 500 = 2 THEN 'brisk'"
-        " WHEN id % 50 != 4 THEN string(id) END AS taxi_id",
-        "DATE'2026-01-30' + int(id % 5) AS trip_date",
-        "nullif(int(id % 2), 0) AS pickup_community_area",
-        "CAST(nullif(id % 7, 0) AS decimal(10,2)) AS fare",
-        "exp(hash(id) / 1e9) AS trip_miles",
-        "if(id % 2 = 0, int(id), NULL) AS trip_seconds",
-    )
-
-
-def test_quantiles_are_values_of_nearly_the_right_rank(many_trips):
-    table = many_trips.toPandas().fillna({"pickup_community_area": -1})
-    rows = rows_of(approximate_quantiles(many_trips))
-
-    assert len(rows) == 5
-    for area, measure, count, *estimates in rows:
-        values = table[table.pickup_community_area == area][measure].dropna().astype(float)
-        assert count == len(values)
+    rng = random.Random(6)
+    return [
+        trip(
+            str(number),
+            taxi_id=rng.choices(["", "busy", "brisk", None, str(number)], [330, 20, 4, 20, 626])[0],
+            start=rng.choice(["2026-01-30", "2026-01-31", "2026-02-01", "2026-02-02", None]),
+            pickup=number % 2 or None,
+            fare=rng.choice([None, -1, 5, 5, 7]),
+            trip_miles=rng.lognormvariate(1, 1),
+            trip_seconds=None if number % 2 else number,
+        )
+        for number in range(40_000)
+    ]
+
+
+@pytest.fixture(scope="module")
+def large_dir(tmp_path_factory, many_trips) -> str:
+    return write_inputs(tmp_path_factory.mktemp("large"), trips=many_trips)
+
+
+def test_quantiles_are_values_of_nearly_the_right_rank(spark, large_dir):
+    table = run_sql(catalog.definition("measurements"), large_dir).to_pandas()
+    groups = table.groupby(["pickup_community_area", "measure"]).value
+    rows = rows_of(approx_trip_quantiles_query(spark, large_dir))
+
+    assert {row[:2]: row[2] for row in rows} == groups.size().to_dict()
+    for area, measure, _, *estimates in rows:
+        values = groups.get_group((area, measure))
         for percent, estimate in zip(PERCENTS, estimates):
             assert (values == estimate).any()
             assert (values < estimate).mean() <= percent / 100 + 0.001
             assert (values <= estimate).mean() >= percent / 100 - 0.001
 
 
-def test_heavy_taxis_are_found_and_counted_exactly(many_trips):
-    counts = Counter(many_trips.toArrow()["taxi_id"].drop_null().to_pylist())
+def test_heavy_taxis_are_found_and_counted_exactly(spark, large_dir, many_trips):
+    counts = Counter(row["taxi_id"] for row in many_trips if row["taxi_id"] is not None)
     expected = [(taxi, counts[taxi], counts.total()) for taxi in ("", "busy")]
-    assert rows_of(heavy_taxis(many_trips)) == expected
+    assert rows_of(approx_heavy_taxis_query(spark, large_dir)) == expected
 
 
-def test_merged_sketches_count_a_large_fleet_closely(many_trips):
-    months = active_taxis_from_sketches(sketch_taxis(many_trips)).where("grain = 'month'")
-    table = many_trips.toPandas().fillna({"pickup_community_area": -1})
-    month = table.trip_date.map(lambda day: day.replace(day=1))
-    exact = table.groupby([month, "pickup_community_area"]).taxi_id.nunique().to_dict()
+def test_merged_sketches_count_a_large_fleet_closely(spark, large_dir):
+    def taxis_by_period(table) -> dict:
+        return {tuple(row.values())[:-1]: row["active_taxis"] for row in table.to_pylist()}
 
-    estimates = {(start, area): taxis for _, start, area, _, taxis in rows_of(months)}
+    exact = taxis_by_period(run_sql(catalog.definition("exact_active_taxis"), large_dir))
+    estimates = taxis_by_period(approx_active_taxis_query(spark, large_dir).toArrow())
     assert estimates == pytest.approx(exact, rel=0.03)
 
 

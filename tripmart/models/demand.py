@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.functions.dates import on_days
 from tripmart.functions.sql import literal, named, ratio
 from tripmart.functions.trips import CLEAN, starts_in
-from tripmart.models.clustering import bisect
+from tripmart.models.clustering import ward
 from tripmart.models.evaluation import evaluate
 from tripmart.operators.materialize import materialize
 from tripmart.settings import Period
@@ -105,7 +105,6 @@ def demand_segments(trips: DataFrame, segments: int = 4) -> DataFrame:
         *named(
             total_trips="sum(seen)",
             distinctness=f"avg({ratio(f'pow(seen - {expected}, 2)', expected)})",
-            trust="sqrt(sum(seen))",
             point=f"sort_array(collect_list(struct(slot, sqrt({share}) AS root))).root",
         )
     )
@@ -114,7 +113,7 @@ def demand_segments(trips: DataFrame, segments: int = 4) -> DataFrame:
     def sum_of_squares(values: str) -> str:
         return f"aggregate({values}, 0D, (sum, x) -> sum + x * x)"
 
-    return bisect(rhythms, segments, "trust").selectExpr(
+    return ward(rhythms, segments, "total_trips").selectExpr(
         _AREA,
         "total_trips",
         "cluster AS segment",

@@ -1,9 +1,8 @@
 """From landed pages to typed, flagged and deduplicated trips."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +14,8 @@ from tripmart.schemas import INT, LONG, STAGING, TEXT, TEXT_FIELDS, TEXT_MAP, Ta
 from tripmart.session import scratch_folder
 from tripmart.settings import OUTLIER_LIMITS, OutlierLimits
 from tripmart.sources.inputs import from_text, read_page_archive
-from tripmart.sources.pages import (
-    empty_page_files,
-    raw_records,
-    read_page_files,
-    split_pages,
-    unpack_archive,
-)
-from tripmart.sources.stored_table import StoredTable
+from tripmart.sources.pages import raw_records, read_page_files, split_pages, unpack_archive
+from tripmart.sources.stored_table import Figures, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -37,44 +30,48 @@ RAW_RECORDS = TableSpec(
     ("page_no", "position"),
 )
 
+# The log names this many unreadable pages; ``unreadable_pages`` lists all of them.
+LOGGED_PAGES = 200
+
 _PAGE_FIGURES = {
     "records": "count(position)",
-    "unreadable": "collect_set(if(readable, NULL, page_no))",
+    "unreadable": "count_if(NOT readable)",
+    "examples": f"approx_top_k(if(readable, NULL, page_no), {LOGGED_PAGES + 1}).item",
 }
 
 
 @dataclass(frozen=True)
 class StagingReport:
-    """What staging met. ``records`` may count some twice if Spark had to repeat a task."""
+    """What staging met. Records and pages may count twice if Spark had to repeat a task."""
 
     records: int
+    unreadable_pages: int
     trips: int
     outliers: int
-    unreadable_pages: list[int]
 
     @property
     def duplicates_removed(self) -> int:
         return self.records - self.trips
 
 
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """The numbers of the pages that give no records because they are broken."""
+    return split_pages(pages).where("NOT readable").select("page_no")
+
+
 def stage_records(records: DataFrame, limits: OutlierLimits = OUTLIER_LIMITS) -> DataFrame:
     """Keep each trip's first record in page order, then type and flag it."""
     return from_text(keep_first(records, ["trip_id"], ["page_no", "position"]), limits)
 
 
 def stage_pages(
-    pages: DataFrame,
-    write: Callable[..., dict[str, Any]],
-    limits: OutlierLimits = OUTLIER_LIMITS,
-    empty_pages: Iterable[int] = (),
+    pages: DataFrame, write: Callable[..., Figures], limits: OutlierLimits = OUTLIER_LIMITS
 ) -> StagingReport:
     """Stage pages in a single pass, handing the trips to a writing method of a stored table."""
     found = _write_records(
-        pages,
-        lambda records: write(stage_records(records, limits), outliers=total("is_outlier")),
-        empty_pages,
+        pages, lambda records: write(stage_records(records, limits), outliers=total("is_outlier"))
     )
-    report = StagingReport(found["records"], found["rows"], found["outliers"], found["unreadable"])
+    report = StagingReport(found["records"], found["unreadable"], found["rows"], found["outliers"])
     log.info(
         "staged %d trips: %d duplicates removed, %d outliers flagged",
         report.trips,
@@ -88,27 +85,25 @@ def stage_folder(
     folder: str, staging: StoredTable, limits: OutlierLimits = OUTLIER_LIMITS
 ) -> StagingReport:
     """Replace the staging table by the trips in a folder of page files. Raises without pages."""
-    pages = read_page_files(staging.spark, folder)
-    return stage_pages(pages, staging.replace, limits, empty_page_files(staging.spark, folder))
+    return stage_pages(read_page_files(staging.spark, folder), staging.replace, limits)
 
 
-def compact_pages(pages: DataFrame, raw: StoredTable) -> list[int]:
-    """Replace a ``RAW_RECORDS`` table by the pages' records; return the unreadable pages."""
+def compact_pages(pages: DataFrame, raw: StoredTable) -> int:
+    """Replace a ``RAW_RECORDS`` table by the pages' records; return how many pages were broken."""
     return _write_records(pages, raw.replace)["unreadable"]
 
 
-def _write_records(
-    pages: DataFrame, write: Callable[[DataFrame], dict[str, Any]], empty_pages: Iterable[int] = ()
-) -> dict[str, Any]:
+def _write_records(pages: DataFrame, write: Callable[[DataFrame], Figures]) -> Figures:
+    """Write the pages' records, and report the unreadable pages met on the way."""
     split = split_pages(pages)
     watched, observation = observed(split, **_PAGE_FIGURES)
     written = write(raw_records(watched))
     # Spark drops the observations of a stage that yields no rows, so then the pages are asked.
-    figures = observation.get if written["rows"] else split.agg(*named(**_PAGE_FIGURES)).first()
-    unreadable = sorted({*figures["unreadable"], *empty_pages})
-    if unreadable:
-        log.warning("these pages are unreadable and need fetching again: %s", unreadable)
-    return {**written, "records": figures["records"], "unreadable": unreadable}
+    found = observation.get if written["rows"] else split.agg(*named(**_PAGE_FIGURES)).first()
+    if found["unreadable"]:
+        examples = sorted(set(found["examples"]) - {None})
+        log.warning("%d unreadable pages need fetching again: %s", found["unreadable"], examples)
+    return {**written, "records": found["records"], "unreadable": found["unreadable"]}
 
 
 def stage_raw_pages_query(spark: SparkSession, data_dir: str) -> DataFrame:

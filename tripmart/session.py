@@ -20,6 +20,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Writes learn their row counts from listener events, so those must not be dropped.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Recording a Python call site for every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loads and micro-batches repeat the same plans, so keep their generated code.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.measures import total
 from tripmart.functions.sql import literal, named, one_of
-from tripmart.operators.materialize import observed
+from tripmart.operators.materialize import from_records, observed
 from tripmart.schemas import DECLARED_FIELDS, TEXT_FIELDS
 from tripmart.sources.files import Folder
 
@@ -106,33 +106,35 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
 
 
 def read_page_files(spark: SparkSession, folder: str, required: bool = True) -> DataFrame:
-    """One row of ``page_no`` and ``body`` per non-empty page file.
+    """One row of ``page_no`` and ``body`` per page file.
 
     Raises ``FileNotFoundError`` without the folder, or without any page if one is ``required``.
     """
-    if Folder(spark, folder).exists():
-        files = spark.read.load(folder, "binaryFile", pathGlobFilter=PAGE_FILES)
-        if not required or len(files._jdf.inputFiles()):
-            return _numbered(files)
-    raise FileNotFoundError(f"no page files in {folder}")
+    source = Folder(spark, folder)
+    if not source.exists():
+        raise FileNotFoundError(f"no folder of pages at {folder}")
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=PAGE_FILES)
+    if required and not len(files._jdf.inputFiles()):
+        raise FileNotFoundError(f"no page files in {folder}")
+    pages = _numbered(files)
+    if empty := [{"page_no": page_number(name), "body": ""} for name in _empty_files(source)]:
+        return pages.union(from_records(spark, empty, pages.schema))
+    return pages
 
 
 def stream_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_page_files``, as a stream of the files that land in the folder."""
+    """Like ``read_page_files``, as a stream of the non-empty files that land in the folder."""
     schema = "path string, modificationTime timestamp, length long, content binary"
     return _numbered(spark.readStream.load(folder, "binaryFile", schema, pathGlobFilter=PAGE_FILES))
 
 
-def empty_page_files(spark: SparkSession, folder: str) -> list[int]:
-    """The numbers of pages without a single byte, which Spark's readers skip silently."""
-    source = Folder(spark, folder)
+def _empty_files(source: Folder) -> list[str]:
+    """The pages without a single byte, which Spark's readers skip silently."""
     if uri := _arrow_uri(source):
         filesystem, path = fs.FileSystem.from_uri(uri)
         entries = filesystem.get_file_info(fs.FileSelector(path))
-        names = fnmatch.filter((e.base_name for e in entries if e.size == 0), PAGE_FILES)
-    else:
-        names = source.empty_files(PAGE_FILES)
-    return sorted(map(page_number, names))
+        return fnmatch.filter((entry.base_name for entry in entries if entry.size == 0), PAGE_FILES)
+    return source.empty_files(PAGE_FILES)
 
 
 def _numbered(files: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ from tripmart.sources.files import Folder
 
 Dates = Collection[date | None]
 Notes = Mapping[str, Any]
+Figures = dict[str, Any]
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,7 @@ class StoredTable:
 
     def snapshot(self) -> Snapshot:
         """The latest committed state; its version is 0 if the table doesn't exist."""
+        # Commits are numbered without gaps, so galloping finds the last one without a listing.
         version, stride = self._latest.version, 1
         while stride:
             if self.folder.exists(_commit_name(version + stride)):
@@ -143,36 +145,28 @@ class StoredTable:
         """Start over with the declared schema, and without rows or notes."""
         self._commit(Snapshot(self.snapshot().version, self.spec.schema, self.spec.key), [], None)
 
-    def append(
-        self, rows: DataFrame, notes: Notes | None = None, **figures: str
-    ) -> dict[str, Any]:
+    def append(self, rows: DataFrame, notes: Notes | None = None, **figures: str) -> Figures:
         base = self.snapshot()
         return self._write(base, base.segments, rows, notes, figures)
 
-    def insert_new(
-        self, rows: DataFrame, notes: Notes | None = None, **figures: str
-    ) -> dict[str, Any]:
+    def insert_new(self, rows: DataFrame, notes: Notes | None = None, **figures: str) -> Figures:
         """Append the rows whose key is complete and not stored yet. Keys must not repeat."""
-        key = list(self.spec.key)
+        base, key = self.snapshot(), list(self.spec.key)
         rows = rows.dropna(subset=key)
-        if self.snapshot().segments:
+        if base.segments:
             rows = rows.join(self.read_for(rows).select(*key), key, "left_anti")
-        return self.append(rows, notes, **figures)
+        return self._write(base, base.segments, rows, notes, figures)
 
-    def replace(
-        self, rows: DataFrame, notes: Notes | None = None, **figures: str
-    ) -> dict[str, Any]:
+    def replace(self, rows: DataFrame, notes: Notes | None = None, **figures: str) -> Figures:
         return self._write(self.snapshot(), (), rows, notes, figures)
 
-    def replace_dates(
-        self, rows: DataFrame, dates: Dates, notes: Notes | None = None
-    ) -> dict[str, Any]:
+    def replace_dates(self, rows: DataFrame, dates: Dates, notes: Notes | None = None) -> Figures:
         """Make ``rows`` the whole content of the given dates, leaving other dates untouched."""
         base = self.snapshot()
         masked = [replace(s, replaced=s.replaced | (s.dates & set(dates))) for s in base.segments]
         return self._write(base, [s for s in masked if s.replaced != s.dates], rows, notes, {})
 
-    def upsert(self, rows: DataFrame, notes: Notes | None = None) -> dict[str, Any]:
+    def upsert(self, rows: DataFrame, notes: Notes | None = None) -> Figures:
         """Insert new keys and replace stored ones. Of a large table, rewrite touched dates only."""
         base = self.snapshot()
         if not base.segments:
@@ -183,7 +177,7 @@ class StoredTable:
         dates = distinct_dates(rows, self.spec.date_column)
         return self.replace_dates(overlay(self._scan(base, dates), rows, base.key), dates, notes)
 
-    def compact(self) -> dict[str, Any]:
+    def compact(self) -> Figures:
         """Rewrite the table as one folder of evenly sized files."""
         return self.replace(self.read().hint("rebalance"))
 
@@ -225,7 +219,7 @@ class StoredTable:
         rows: DataFrame,
         notes: Notes | None,
         figures: dict[str, str],
-    ) -> dict[str, Any]:
+    ) -> Figures:
         day = self.spec.date_column
         rows = rows.selectExpr(*_typed(base.schema))
         date_folders = (
