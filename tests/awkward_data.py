@@ -46,7 +46,20 @@ MOMENTS = [
 JUNK = ["", "n/a", "NaN", "-Infinity", "7,5", "$12.50", "1e999", "12d", "0x1F", "12\n", "١٢"]
 UNUSUAL_NUMBERS = [" 4.2 ", "+3.5", "1.2E+01", "12.0", "12.5", ".5", "5.", "-0", "0.005", "1e8"]
 BAD_TIMES = ["", "2025-12-28", "2025-02-30T08:00:00", "2025-12-28 08:00:00", "2025-12-28T08:00:00Z"]
-BROKEN_BODIES = ["", "null", '{"error": true}', '[{"trip_id": "cut', "[null]", "[] []", "[1]", "[]"]
+BODIES_WITHOUT_RECORDS = [
+    "[]",
+    "",
+    "null",
+    '{"error": true}',
+    '[{"trip_id": "cut',
+    "[{'trip_id': 'single quotes'}]",
+    "[{}] [{}]",
+    "[{}], [{}]",
+    "[{}, null]",
+    "[{}, 1]",
+    '[{}, "{}"]',
+    r'[{}, "\u007B}"]',
+]
 
 
 def awkward_tables() -> dict[str, list[dict]]:
@@ -146,8 +159,8 @@ def _feed(rng: random.Random) -> list[dict]:
 
 def _pages(rng: random.Random) -> list[dict]:
     records = _repeating_records(rng, 200)
-    extras = [{}, {}, {"note": "a, b"}, {"Note": None, "é": {"fare": "1"}}, {"fare": 12.5}]
-    bodies = list(BROKEN_BODIES)
+    extras = [{}, {}, {"note": "{a, b}"}, {"Note": None, "é": {"fare": "1"}}, {"fare": 12.5}]
+    bodies = list(BODIES_WITHOUT_RECORDS)
     for first in range(0, len(records), 20):
         page = [
             {**{k: v for k, v in record.items() if rng.random() < 0.97}, **rng.choice(extras)}

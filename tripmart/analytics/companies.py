@@ -7,7 +7,7 @@ from tripmart.functions.sql import named
 from tripmart.functions.text import folded_name
 from tripmart.functions.trips import CLEAN
 from tripmart.operators.graphs.components import connected_components
-from tripmart.operators.joins import attach
+from tripmart.operators.joins import attach, shuffle_join
 from tripmart.operators.materialize import materialize, measure
 from tripmart.operators.similarity import near_match_links
 from tripmart.sources.inputs import read_trips
@@ -41,7 +41,7 @@ def name_clusters(trips: DataFrame) -> DataFrame:
     )
     texts = spellings.rows.selectExpr("node AS id", "text")
     roots = connected_components(near_match_links(texts, spellings.figures["longest"]))
-    members = spellings.rows.join(roots, "node", "left").selectExpr(
+    members = shuffle_join(spellings.rows, roots, ["node"], "left").selectExpr(
         "company", "trip_count", "total_revenue", "coalesce(root, node) AS cluster"
     )
     clusters = members.groupBy("cluster").agg(

@@ -40,6 +40,14 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> D
     return joined.drop(*renamed.values())
 
 
+def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join two tables that both grow with the data and have few rows per key.
+
+    Catalyst takes any text for 20 bytes, so left alone it may broadcast hundreds of megabytes.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def narrow_to_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop nearly all stored rows that share no key with the batch, without shuffling any.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.sql import named, names_where
 from tripmart.operators.dedup import keep_first
-from tripmart.operators.joins import narrow_to_keys
+from tripmart.operators.joins import narrow_to_keys, shuffle_join
 from tripmart.schemas import FACT_TRIPS, LONG, TEXT, TRIP_FIELDS
 from tripmart.session import scratch_folder
 from tripmart.sources.inputs import read_loads, read_trips
@@ -23,10 +23,8 @@ def merge_corrections(table: StoredTable, loads: DataFrame) -> None:
     are rewritten. A load older than the one a stored row came from leaves that row alone.
     """
     loads = loads.where("trip_id IS NOT NULL")
-    stored_dates = table.read_for(loads).join(loads.select("trip_id"), "trip_id", "left_semi")
-    dates = distinct_dates(
-        loads.select("trip_date").union(stored_dates.select("trip_date")), "trip_date"
-    )
+    known = shuffle_join(table.read_for(loads), loads, ["trip_id"], "left_semi")
+    dates = distinct_dates(loads.select("trip_date").union(known.select("trip_date")), "trip_date")
 
     stored = table.read(dates).selectExpr("trip_id", "struct(*) AS old", f"{_VALUES} AS old_values")
     latest = keep_first(loads, ["trip_id"], ["load_no DESC"])
@@ -37,19 +35,19 @@ def merge_corrections(table: StoredTable, loads: DataFrame) -> None:
     END"""
     winner = f"""if(load_no IS NULL OR load_no <= old.load_no,
         old, struct({incoming}, {action} AS merge_action))"""
-    merged = stored.join(latest, "trip_id", "full").select(*named(winner=winner))
+    merged = shuffle_join(stored, latest, ["trip_id"], "full").select(*named(winner=winner))
     table.replace_dates(merged.select("winner.*"), dates)
 
 
 def ignored_corrections(trips: DataFrame, loads: DataFrame) -> DataFrame:
     """The loaded rows that differ from the version an insert-only fact table keeps."""
     loads = loads.where("trip_id IS NOT NULL")
-    stored = narrow_to_keys(trips, loads, ["trip_id"])
+    stored = narrow_to_keys(trips.selectExpr("trip_id", f"{_VALUES} original"), loads, ["trip_id"])
     # No id repeats within a load, so this window holds at most one row per load.
     earliest = f"first({_VALUES}) OVER (PARTITION BY trip_id ORDER BY load_no)"
     changes = {name: f"NOT {name} <=> stored.{name}" for name in _VALUE_FIELDS}
     return (
-        loads.join(stored.selectExpr("trip_id", f"{_VALUES} AS original"), "trip_id", "left")
+        shuffle_join(loads, stored, ["trip_id"], "left")
         .selectExpr("*", f"coalesce(original, {earliest}) AS stored")
         .select(
             "trip_id",

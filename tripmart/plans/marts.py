@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tripmart.functions.measures import METRIC_NAMES, metrics, money_rollup, total
 from tripmart.functions.sql import fan_out, named, record
 from tripmart.functions.trips import CLEAN, DROPOFF_AREA, PICKUP_AREA
-from tripmart.operators.joins import narrow_to_keys
+from tripmart.operators.joins import narrow_to_keys, shuffle_join
 from tripmart.schemas import (
     DAILY_KPIS,
     HOURLY_KPIS,
@@ -74,10 +74,9 @@ def extend_zone_kpis(mart: DataFrame, earlier: DataFrame, added: DataFrame) -> D
     before, now = (
         trips.where(CLEAN).select(*key).fillna(OUTSIDE_CITY, ROUTE) for trips in (earlier, added)
     )
-    newcomers = (
-        now.distinct()
-        .join(narrow_to_keys(before, now, key).distinct(), key, "left_anti")
-        .selectExpr(*ROUTE, "bigint(taxi_id IS NOT NULL) AS active_taxis")
+    regulars = narrow_to_keys(before, now, key).distinct()
+    newcomers = shuffle_join(now.distinct(), regulars, key, "left_anti").selectExpr(
+        *ROUTE, "bigint(taxi_id IS NOT NULL) AS active_taxis"
     )
     sums = {
         name: f"CAST(sum({name}) AS {kind.simpleString()})"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tripmart.functions.parsing import parse_timestamp
 from tripmart.functions.sql import literal, named
 from tripmart.operators.dedup import drop_copies
+from tripmart.operators.joins import shuffle_join
 from tripmart.operators.materialize import measure
 from tripmart.operators.ordering import OrderedGroups, sum_before
 
@@ -68,4 +69,5 @@ class TableFeed:
             text=f"concat(if({position} = 1, '[', ','), _json, if({closes_page}, ']', ''))",
             records="1",
         )
-        return documents.join(offsets.rows(), "record_id").select(*pieces).repartition("page_no")
+        placed = shuffle_join(documents, offsets.rows(), ["record_id"], "inner")
+        return placed.select(*pieces).repartition("page_no")

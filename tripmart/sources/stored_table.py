@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tripmart.functions.sql import one_of
 from tripmart.limits import DATE_FOLDER_BYTES, SMALL_TABLE_ROWS
 from tripmart.operators.dedup import overlay
-from tripmart.operators.joins import narrow_to_keys
+from tripmart.operators.joins import narrow_to_keys, shuffle_join
 from tripmart.operators.materialize import materialize, observed
 from tripmart.schemas import TableSpec
 from tripmart.sources.files import Folder
@@ -154,7 +154,7 @@ class StoredTable:
         base, key = self.snapshot(), list(self.spec.key)
         rows = rows.dropna(subset=key)
         if base.segments:
-            rows = rows.join(self.read_for(rows).select(*key), key, "left_anti")
+            rows = shuffle_join(rows, self.read_for(rows), key, "left_anti")
         return self._write(base, base.segments, rows, notes, figures)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None, **figures: str) -> Figures:

@@ -14,6 +14,7 @@ from tripmart.functions.measures import as_money, cents, total
 from tripmart.functions.sql import fan_out, named, record
 from tripmart.functions.trips import CLEAN, CORE_FIELDS
 from tripmart.operators.dedup import keep_first
+from tripmart.operators.joins import shuffle_join
 from tripmart.plans.model import refresh
 from tripmart.schemas import FACT_TRIPS, INT, LONG, PAYMENT_KPIS, TableSpec
 from tripmart.session import scratch_folder
@@ -42,7 +43,7 @@ def postings(versions: DataFrame, ledger: DataFrame) -> DataFrame:
         record(**{name: f"old.{name}" for name in _VERSION_FIELDS}, sign="-1"),
     ]
     return (
-        latest.join(posted.selectExpr("trip_id", "struct(*) AS old"), "trip_id", "left")
+        shuffle_join(latest, posted.selectExpr("trip_id", "struct(*) AS old"), ["trip_id"], "left")
         .where("old IS NULL OR old.record_id < record_id")
         .select(fan_out(entries))
         .where("record_id IS NOT NULL")

@@ -14,7 +14,7 @@ from tripmart.functions.measures import metrics
 from tripmart.functions.sql import named
 from tripmart.functions.trips import CLEAN, CORE_FIELDS
 from tripmart.operators.dedup import keep_first
-from tripmart.operators.joins import narrow_to_keys
+from tripmart.operators.joins import narrow_to_keys, shuffle_join
 from tripmart.plans.loads import first_versions
 from tripmart.plans.model import TripModel, refresh
 from tripmart.plans.staging import stage_pages
@@ -69,7 +69,7 @@ def append_new_trips(
         trips = first_versions(batch)
         if history is not None:
             known = narrow_to_keys(history.select("trip_id"), batch, ["trip_id"])
-            trips = trips.join(known, "trip_id", "left_anti")
+            trips = shuffle_join(trips, known, ["trip_id"], "left_anti")
         table.insert_new(from_typed(trips))
 
     return loads.writeStream.foreachBatch(append)
