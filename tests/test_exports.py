@@ -53,6 +53,9 @@ def test_database_upsert_tells_keys_apart_by_case_and_trailing_spaces(spark, dat
     database.upsert(PRICES, prices(spark, ("a", "new", 4)))
     assert rows_of(database.read(PRICES)) == [("A", "é", 3), ("a", "new", 4), ("a ", "", 2)]
 
+    database.create(PRICES, keep_existing=False)
+    assert database.read(PRICES).isEmpty()
+
 
 def test_database_load_survives_tasks_that_write_twice(spark, database, monkeypatch):
     write = DataFrameWriter.jdbc

@@ -36,6 +36,14 @@ def test_day_without_fares_sums_to_zero_and_day_of_outliers_has_no_row(spark):
     assert rows_of(daily_kpis(trips), *figures) == [(DAY, 1, 1, 0, 1)]
 
 
+@pytest.mark.parametrize(
+    ("miles", "total"), [((0.1, 0.2), 0.3), ((1e-9, None), 1e-9), ((-1e308, 5), -1e308)]
+)
+def test_distances_add_up_without_rounding_noise(spark, miles, total):
+    trips = staged(spark, *(trip(trip_miles=value) for value in miles))
+    assert rows_of(zone_kpis(trips), "total_trip_miles") == [(total,)]
+
+
 def test_trip_without_start_or_area_counts_only_in_the_zone_mart(spark):
     trips = staged(spark, trip(start=None, pickup=None))
     assert [row[:3] for row in rows_of(zone_kpis(trips))] == [(-1, 32, 1)]

@@ -9,7 +9,6 @@ from tests.support import assert_same_rows, record, rows_of, settings, staged, t
 from tripmart.cli import main
 from tripmart.limits import SMALL_TABLE_ROWS
 from tripmart.plans.end_to_end import Warehouse
-from tripmart.plans.export import export_database_marts
 from tripmart.plans.loads import apply_loads, pending_commits
 from tripmart.plans.marts import MARTS
 from tripmart.plans.model import TripModel, create_model_tables_query, refresh
@@ -46,15 +45,14 @@ def test_life_of_a_warehouse(spark, tmp_path, capsys):
     assert exported.keys() == MARTS.keys()
     assert exported["daily_kpis"].splitlines()[1].startswith("2025-12-03,1,1,13.00,10.00,2.00,")
     assert json.loads((root / "quality/report.json").read_text())["summary"]["failed"] == 1
-    export_database_marts(database, str(tmp_path / "from database"))
-    assert csv_files(tmp_path / "from database") == exported
 
     main(["run", "--root", str(root), "--data", data])
     assert csv_files(root / "exports") == exported
     assert rows_of(model.fact.read(), "trip_id") == [("a",), ("b",)]
 
     later = feed_folder(tmp_path / "later", *first, record("c", taxi_id="cab2"))
-    main(["update", "--root", str(root), "--data", later])
+    main(["update", "--root", str(root), "--data", later, "--jdbc-url", database.url])
+    assert_same_rows(database.read(model.fact.spec), model.fact.read())
     assert csv_files(root / "exports")["daily_kpis"].splitlines()[1].startswith("2025-12-03,2,2,")
 
     (root / "raw/page_0002.json").write_text(json.dumps([record("a", tips="9"), record("d")]))

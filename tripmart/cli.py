@@ -21,6 +21,8 @@ from tripmart.sources.pages import stream_page_files
 from tripmart.streaming.loading import load_pages
 from tripmart.streaming.runner import catch_up
 
+Command = Callable[[Namespace], None]
+
 # Credentials come from the environment, where other users' process lists don't show them.
 _CREDENTIALS = {"user": "TRIPMART_DB_USER", "password": "TRIPMART_DB_PASSWORD"}
 
@@ -49,6 +51,7 @@ def _load_new_pages(options: Namespace) -> None:
     warehouse = _warehouse(options)
     pages = stream_page_files(warehouse.spark, warehouse.raw_folder)
     catch_up(load_pages(pages, warehouse.model), f"{warehouse.root}/checkpoint")
+    warehouse.mirror()
 
 
 def _dashboards(options: Namespace) -> None:
@@ -136,7 +139,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tripmart", description="Load, check and analyse taxi trips.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Callable[[Namespace], None], *parents: ArgumentParser):
+    def add(name: str, command: Command, *parents: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, parents=parents, help=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser

@@ -29,6 +29,12 @@ def money_rollup(subtotal: str) -> str:
     return f"CAST({total(subtotal)} AS decimal(20,2))"
 
 
+def distance_sum(miles: str) -> str:
+    """Sum doubles so that metered values, which have two decimals, add up exactly in any order."""
+    hundredths = f"if(abs({miles}) < 1e9, rint({miles} * 100), 0)"
+    return f"({total(hundredths)} / 100 + {total(f'{miles} - {hundredths} / 100')})"
+
+
 def _count(value: str) -> str:
     return f"count({value})"
 
@@ -46,7 +52,7 @@ _METRICS = {
     "total_tips": (money_sum, "tips"),
     "total_tolls": (money_sum, "tolls"),
     "total_extras": (money_sum, "extras"),
-    "total_trip_miles": (total, "trip_miles"),
+    "total_trip_miles": (distance_sum, "trip_miles"),
     "total_trip_seconds": (total, "trip_seconds"),
     "avg_fare": (money_mean, "fare"),
 }

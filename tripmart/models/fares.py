@@ -18,19 +18,14 @@ from tripmart.sources.inputs import read_trips
 
 _MILES = "greatest(trip_miles, 0)"
 _MINUTES = "greatest(trip_seconds, 0) / 60"
-# The distance between the two ends in degrees, limited so that a wrong coordinate does no harm.
-_BEELINE = """least(1, coalesce(hypot(
-    pickup_centroid_latitude - dropoff_centroid_latitude,
-    pickup_centroid_longitude - dropoff_centroid_longitude), 0))"""
 
-# A meter charges by distance and time. Where it recorded only one of them, or neither, the rest
-# gets weights of its own.
+# A meter charges by distance and time. Where it recorded only one of them, that one gets a
+# tariff of its own.
 FEATURES = (
     _MILES,
     _MINUTES,
-    *(f"if({_MILES} = 0, {term}, 0)" for term in ("1", _MINUTES, _BEELINE)),
+    *(f"if({_MILES} = 0, {term}, 0)" for term in ("1", _MINUTES)),
     *(f"if({_MINUTES} = 0, {term}, 0)" for term in ("1", _MILES)),
-    f"if({_MILES} = 0 AND {_BEELINE} = 0, {_MINUTES}, 0)",
     "int(dropoff_community_area IS NULL)",
 )
 

@@ -5,11 +5,17 @@ import time
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.plans.export import export_marts, load_database
+from tripmart.plans.export import (
+    create_database_tables,
+    export_database_marts,
+    export_marts,
+    load_database,
+)
 from tripmart.plans.incremental import IncrementalIngest, Run
 from tripmart.plans.ingest import ingest_window
 from tripmart.plans.model import TripModel
@@ -42,7 +48,8 @@ class Warehouse:
     """Everything that is kept under ``root``: raw, staging, model, quality and exports.
 
     The stages share nothing but those files, so each can also run alone, in a session of its
-    own. Only fetching needs a ``feed``. With a ``database``, loading fills that as well.
+    own. Only fetching needs a ``feed``. With a ``database``, the model is mirrored there after
+    every load, and exported from there.
     """
 
     spark: SparkSession
@@ -57,11 +64,11 @@ class Warehouse:
     def raw_folder(self) -> str:
         return f"{self.root}/raw"
 
-    @property
+    @cached_property
     def staged(self) -> StoredTable:
         return StoredTable(self.spark, self.root, STAGING)
 
-    @property
+    @cached_property
     def model(self) -> TripModel:
         return TripModel(self.spark, f"{self.root}/model")
 
@@ -78,6 +85,8 @@ class Warehouse:
 
     def schema(self) -> None:
         self.model.create()
+        if self.database:
+            create_database_tables(self.database)
 
     def ingest(self) -> Landing:
         return ingest_window(self._source, self.raw_folder, self.period, self.page_size)
@@ -86,10 +95,8 @@ class Warehouse:
         return stage_folder(self.raw_folder, self.staged, self.limits)
 
     def load(self) -> dict[str, int]:
-        staging = self.staged.read()
-        written = self.model.load(staging)
-        if self.database:
-            load_database(self.database, staging)
+        written = self.model.load(self.staged.read())
+        self.mirror()
         return written
 
     def quality(self) -> DataFrame:
@@ -97,16 +104,25 @@ class Warehouse:
         return write_report(self.staged.read(), f"{self.root}/quality", checks)
 
     def export(self) -> dict[str, CsvFile]:
-        return export_marts(self.model, f"{self.root}/exports")
+        folder = f"{self.root}/exports"
+        if self.database:
+            return export_database_marts(self.database, folder)
+        return export_marts(self.model, folder)
 
     def update(self, lookback: timedelta = SOURCE_LAG) -> Run:
         """The daily job: fetch from the cursor on, then rebuild what the new trips affect."""
-        model = self.model
-        ingest = IncrementalIngest(model.fact, self.root, self.period, lookback, self.limits)
+        ingest = IncrementalIngest(self.model.fact, self.root, self.period, lookback, self.limits)
         run = ingest.run(self._source)
-        model.refresh_marts()
+        self.model.refresh_marts()
+        self.mirror()
         return run
 
+    def mirror(self) -> None:
+        """Bring the database, if there is one, up to date with the stored model."""
+        if self.database:
+            marts = {name: table.read() for name, table in self.model.marts.items()}
+            load_database(self.database, self.model.fact.read(), marts)
+
     @property
     def _source(self) -> Feed:
         if self.feed is None:

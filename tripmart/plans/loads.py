@@ -10,8 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.sql import literal, named, one_of
 from tripmart.operators.dedup import keep_first
-from tripmart.operators.materialize import from_records
-from tripmart.plans.marts import Aggregation, daily_kpis, hourly_kpis, payment_kpis
+from tripmart.operators.joins import narrow_to_keys, shuffle_join
+from tripmart.operators.materialize import from_records, materialize
+from tripmart.plans.marts import (
+    Aggregation,
+    daily_kpis,
+    extend_zone_kpis,
+    hourly_kpis,
+    payment_kpis,
+    zone_kpis,
+)
 from tripmart.plans.model import TripModel, refresh
 from tripmart.schemas import (
     DAILY_KPIS,
@@ -21,6 +29,7 @@ from tripmart.schemas import (
     LONG,
     PAYMENT_KPIS,
     TIME,
+    ZONE_KPIS,
     TableSpec,
 )
 from tripmart.session import run_together, scratch_folder
@@ -56,6 +65,12 @@ def first_versions(loads: DataFrame) -> DataFrame:
     return keep_first(loads.where("trip_id IS NOT NULL"), ["trip_id"], ["load_no"])
 
 
+def unseen_trips(loads: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first versions of the trips that ``stored`` doesn't have."""
+    known = narrow_to_keys(stored.select("trip_id"), loads, ["trip_id"])
+    return shuffle_join(first_versions(loads), known, ["trip_id"], "left_anti")
+
+
 def insert_loads(fact: StoredTable, loads: DataFrame) -> tuple[int, int]:
     """Append the unseen trips of all loads in one commit; return the rows inserted and skipped."""
     written, offered = run_together(
@@ -166,6 +181,16 @@ def hourly_kpis_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read().select("*", *named(date_changed=one_of("trip_date", changed)))
 
 
+def zone_kpis_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored zone mart extended by the loads' new trips, with its taxi counts still exact."""
+    trips = read_trips(spark, data_dir)
+    mart = StoredTable(spark, scratch_folder(spark, "refresh"), ZONE_KPIS)
+    mart.replace(zone_kpis(trips))
+    added = materialize(unseen_trips(read_loads(spark, data_dir), trips))
+    mart.replace(extend_zone_kpis(mart.read(), trips, added))
+    return mart.read()
+
+
 def _upserted_mart(
     spark: SparkSession, data_dir: str, spec: TableSpec, build: Aggregation
 ) -> DataFrame:

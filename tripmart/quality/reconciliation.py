@@ -11,9 +11,8 @@ from tripmart.functions.dates import week_start
 from tripmart.functions.measures import money_rollup, money_sum, total
 from tripmart.functions.sql import named
 from tripmart.functions.trips import UNLISTED_CHARGE
-from tripmart.operators.joins import shuffle_join
 from tripmart.operators.materialize import measure
-from tripmart.plans.loads import daily_kpis_upsert_query, first_versions
+from tripmart.plans.loads import daily_kpis_upsert_query, unseen_trips
 from tripmart.plans.marts import daily_kpis, hourly_kpis, payment_kpis
 from tripmart.settings import SURCHARGE, TOTAL_TOLERANCE
 from tripmart.sources.inputs import read_loads, read_trips
@@ -144,8 +143,7 @@ def inconsistent_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_mart_drift_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which upserting the loads leaves the daily mart at odds with the fact table."""
     trips, loads = read_trips(spark, data_dir), read_loads(spark, data_dir)
-    added = shuffle_join(first_versions(loads), trips, ["trip_id"], "left_anti")
-    rebuilt = daily_kpis(trips.unionByName(added.drop("load_no")))
+    rebuilt = daily_kpis(trips.unionByName(unseen_trips(loads, trips).drop("load_no")))
     return mart_drift(daily_kpis_upsert_query(spark, data_dir), rebuilt, ["trip_date"])
 
 

@@ -14,8 +14,7 @@ from tripmart.functions.measures import metrics
 from tripmart.functions.sql import named
 from tripmart.functions.trips import CLEAN, CORE_FIELDS
 from tripmart.operators.dedup import keep_first
-from tripmart.operators.joins import narrow_to_keys, shuffle_join
-from tripmart.plans.loads import first_versions
+from tripmart.plans.loads import first_versions, unseen_trips
 from tripmart.plans.model import TripModel, refresh
 from tripmart.plans.staging import stage_pages
 from tripmart.schemas import DATE, FACT_TRIPS, LONG, MONEY_TOTAL, TIME, TableSpec
@@ -66,10 +65,7 @@ def append_new_trips(
     """Append each trip of the arriving loads once, unless ``history`` has it already."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        trips = first_versions(batch)
-        if history is not None:
-            known = narrow_to_keys(history.select("trip_id"), batch, ["trip_id"])
-            trips = shuffle_join(trips, known, ["trip_id"], "left_anti")
+        trips = first_versions(batch) if history is None else unseen_trips(batch, history)
         table.insert_new(from_typed(trips))
 
     return loads.writeStream.foreachBatch(append)
