@@ -24,6 +24,9 @@ SIZE_DEPENDENT = [
     "overlapping_trips",
     "payment_kpis_upsert",
     "stream_late_records",
+    "stream_pages_refresh",
+    "stream_payment_corrections",
+    "stream_quality_monitor",
     "trip_version_history",
 ]
 

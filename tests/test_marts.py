@@ -6,7 +6,6 @@ from tests.support import assert_same_rows, rows_of, staged, trip
 from tripmart.plans.marts import (
     MARTS,
     daily_kpis,
-    extend_zone_kpis,
     hourly_kpis,
     payment_kpis,
     roll_up,
@@ -65,10 +64,11 @@ def test_trips_without_company_are_kept_only_on_request(spark):
     assert rows_of(payment_kpis(trips, keep_null_company=True), "total_trips") == [(2,)]
 
 
-def test_extending_the_zone_mart_equals_rebuilding_it(spark, awkward):
-    trips = read_trips(spark, awkward)
+@pytest.mark.parametrize("name", [name for name, mart in MARTS.items() if mart.extend])
+def test_extending_a_mart_equals_rebuilding_it(spark, awkward, name):
+    mart, trips = MARTS[name], read_trips(spark, awkward)
     earlier, added = trips.where("trip_id < 't2'"), trips.where("trip_id >= 't2'")
-    assert_same_rows(extend_zone_kpis(zone_kpis(earlier), earlier, added), zone_kpis(trips))
+    assert_same_rows(mart.extend(mart.build(earlier), earlier, added), mart.build(trips))
 
 
 def test_hours_add_up_to_their_day(spark, awkward):

@@ -1,5 +1,7 @@
+import math
+import random
 from datetime import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 
@@ -61,6 +63,33 @@ def test_valid_text_is_typed_and_junk_becomes_null(spark, parse, valid):
     assert dict(texts.repartition(1).selectExpr("text", parse("text")).collect()) == expected
 
 
+def exactly(text: str) -> tuple:
+    try:
+        value = Decimal(text)
+    except InvalidOperation:
+        return None, None, None
+    is_small = value.copy_abs() < 10**10
+    cents = value.quantize(Decimal("0.01"), ROUND_HALF_UP) if is_small else None
+    return (
+        float(value) if math.isfinite(float(value)) else None,
+        cents if is_small and abs(cents) < 10**8 else None,
+        int(value) if is_small and value == int(value) and -(2**31) <= value < 2**31 else None,
+    )
+
+
+def test_random_number_texts_are_typed_as_exact_arithmetic_would(spark):
+    rng = random.Random(8)
+    texts = {
+        "".join(rng.choices("0000001459999..eE+- ", k=rng.randint(1, 14))) for _ in range(20_000)
+    }
+    table = from_records(spark, [{"text": text} for text in texts], struct({"text": TEXT}))
+    parsers = (parse("text") for parse in (parse_double, parse_money, parse_int))
+
+    typed = {row[0]: row[1:] for row in table.repartition(2).selectExpr("text", *parsers).collect()}
+
+    assert typed == {text: exactly(text) for text in texts}
+
+
 @pytest.mark.parametrize(
     ("name", "folded"),
     [

@@ -1,5 +1,7 @@
 import json
 from datetime import date
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 
@@ -8,7 +10,7 @@ from tripmart.plans.staging import StagingReport, stage_folder, unreadable_pages
 from tripmart.schemas import STAGING
 from tripmart.settings import OutlierLimits
 from tripmart.sources.inputs import from_text
-from tripmart.sources.pages import read_page_files
+from tripmart.sources.pages import read_page_files, split_pages
 from tripmart.sources.stored_table import StoredTable
 
 # A change to the standard record, and what staging must derive from it.
@@ -87,6 +89,30 @@ def test_staging_keeps_first_records_and_reports_the_rest(spark, tmp_path, caplo
     assert rows_of(stored) == [(None, 2, None), ("a", 2, "kept"), ("b", 2, None)]
 
 
+def test_damaged_pages_are_readable_exactly_if_they_are_still_json_records(spark):
+    # Every way to cut a made-up page short, or to drop, add or change one character of it.
+    page = '[{"trip_id": "a\\n", "at": {"xy": [1.5, null]}, "n": true}, {}, {"trip_id": "b"}]'
+    bodies = [page[:end] for end in range(len(page))] + [
+        page[:place] + damage + page[place + removed :]
+        for place in range(len(page) + 1)
+        for removed in (0, 1)
+        for damage in ["", *"[]{}\"',:\\ x0\n\0/"]
+    ]
+
+    def trip_ids(body: str) -> list | None:
+        try:
+            return [entry.get("trip_id") for entry in json.loads(body)]
+        except (ValueError, AttributeError):
+            return None
+
+    rows = [{"page_no": number, "body": body} for number, body in enumerate(bodies)]
+    split = split_pages(input_table(spark, "raw_pages", rows)).where("readable")
+    found = dict.fromkeys(bodies)
+    by_page = groupby(rows_of(split.select("page_no", "position", "record.trip_id")), itemgetter(0))
+    found.update({bodies[number]: [row[2] for row in records] for number, records in by_page})
+    assert found == {body: trip_ids(body) for body in bodies}
+
+
 def test_staging_reports_even_if_no_page_is_readable(spark, tmp_path):
     (tmp_path / "page_0001.json").write_text('{"error": true}')
     report = stage_folder(str(tmp_path), StoredTable(spark, str(tmp_path / "_out"), STAGING))

@@ -1,7 +1,8 @@
 """The five marts behind the dashboards, each a function of staged trips."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -21,7 +22,10 @@ from tripmart.schemas import (
 from tripmart.settings import OUTSIDE_CITY
 from tripmart.sources.inputs import read_trips
 
+# Builds a mart from rows.
 Aggregation = Callable[[DataFrame], DataFrame]
+
+# Given a mart, the rows it was built from and further rows, gives the mart of all of them.
 Extension = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
 TRIP_ENDS = ("pickup", "dropoff")
@@ -78,17 +82,7 @@ def extend_zone_kpis(mart: DataFrame, earlier: DataFrame, added: DataFrame) -> D
     newcomers = shuffle_join(now.distinct(), regulars, key, "left_anti").selectExpr(
         *ROUTE, "bigint(taxi_id IS NOT NULL) AS active_taxis"
     )
-    sums = {
-        name: f"CAST(sum({name}) AS {kind.simpleString()})"
-        for name, kind in ZONE_KPIS.fields.items()
-        if name not in ROUTE
-    }
-    return (
-        mart.unionByName(zone_kpis(added).drop("active_taxis"), allowMissingColumns=True)
-        .unionByName(newcomers, allowMissingColumns=True)
-        .groupBy(*ROUTE)
-        .agg(*named(**sums))
-    )
+    return add_up(ZONE_KPIS.key, mart, zone_kpis(added).drop("active_taxis"), newcomers)
 
 
 def zone_coords(trips: DataFrame) -> DataFrame:
@@ -124,6 +118,18 @@ def payment_kpis(trips: DataFrame, keep_null_company: bool = False) -> DataFrame
     )
 
 
+def extend_payment_kpis(mart: DataFrame, earlier: DataFrame, added: DataFrame) -> DataFrame:
+    """Add trips to the payment mart. It holds only sums, so the earlier trips aren't needed."""
+    return add_up(PAYMENT_KPIS.key, mart, payment_kpis(added))
+
+
+def add_up(key: Sequence[str], *parts: DataFrame) -> DataFrame:
+    """Sum the other columns of several tables by key; a column that a table lacks counts as 0."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    sums = {name: f"CAST({total(name)} AS {kind})" for name, kind in rows.dtypes if name not in key}
+    return rows.groupBy(*key).agg(*named(**sums))
+
+
 def roll_up(mart: DataFrame, *keys: str | Column) -> DataFrame:
     """A mart's trips and revenue at a coarser grain. Its taxi counts cannot be added up."""
     return mart.groupBy(*keys).agg(
@@ -137,8 +143,6 @@ def _metrics_of(spec: TableSpec, only: str | None = None) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Mart:
-    """A mart without dates may have a way to ``extend`` it that is cheaper than a rebuild."""
-
     spec: TableSpec
     build: Aggregation
     export_order: tuple[str, ...]
@@ -152,7 +156,7 @@ MARTS = {
         Mart(HOURLY_KPIS, hourly_kpis, HOURLY_KPIS.key),
         Mart(ZONE_KPIS, zone_kpis, ("total_trips DESC", *ZONE_KPIS.key), extend_zone_kpis),
         Mart(ZONE_COORDS, zone_coords, ZONE_COORDS.key),
-        Mart(PAYMENT_KPIS, payment_kpis, PAYMENT_KPIS.key),
+        Mart(PAYMENT_KPIS, payment_kpis, PAYMENT_KPIS.key, extend_payment_kpis),
     )
 }
 

@@ -2,18 +2,17 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import week_start
-from tripmart.functions.measures import money_rollup, money_sum, total
+from tripmart.functions.measures import money_sum, total
 from tripmart.functions.sql import named
 from tripmart.functions.trips import UNLISTED_CHARGE
 from tripmart.operators.materialize import measure
 from tripmart.plans.loads import daily_kpis_upsert_query, unseen_trips
-from tripmart.plans.marts import daily_kpis, hourly_kpis, payment_kpis
+from tripmart.plans.marts import add_up, daily_kpis, hourly_kpis, payment_kpis
 from tripmart.settings import SURCHARGE, TOTAL_TOLERANCE
 from tripmart.sources.inputs import read_loads, read_trips
 
@@ -103,7 +102,7 @@ def reconcile_marts(
             "trip_date", "total_trips payment_trips", "total_revenue payment_revenue"
         ),
     ]
-    return _side_by_side(sides, ["trip_date"]).selectExpr(
+    return add_up(["trip_date"], *sides).selectExpr(
         "*", "fact_trips - outlier_trips - payment_trips AS lost_trips"
     )
 
@@ -117,22 +116,11 @@ def mart_drift(stored: DataFrame, rebuilt: DataFrame, key: Sequence[str]) -> Dat
         mart.selectExpr(*key, f"total_trips AS {side}_trips", f"total_revenue AS {side}_revenue")
         for side, mart in (("stored", stored), ("rebuilt", rebuilt))
     ]
-    return _side_by_side(sides, key).where(
+    return add_up(key, *sides).where(
         "stored_trips != rebuilt_trips OR stored_revenue != rebuilt_revenue"
     )
 
 
-def _side_by_side(sides: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Total each side's trip and revenue columns by key; a side without the key gives 0."""
-    figures = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)
-    totals = {
-        name: money_rollup(name) if name.endswith("_revenue") else total(name)
-        for name in figures.columns
-        if name not in key
-    }
-    return figures.groupBy(*key).agg(*named(**totals))
-
-
 def inconsistent_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips whose total is still off after allowing for a 0.50 surcharge, to follow up."""
     return inconsistent_totals(read_trips(spark, data_dir)).selectExpr(

@@ -23,7 +23,8 @@ from tripmart.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-PAGE_FILES = "page_[0-9]*.json"
+PAGE_FILES = "page_[-0-9]*.json"
+_PAGE_NUMBER = "page_(-?[0-9]+)"
 
 # Hadoop's URI schemes for which Arrow has a client, with the prefix that Arrow expects.
 _ARROW_SCHEMES = {"file": "", "hdfs": "hdfs:", "s3": "s3:", "s3a": "s3:", "gs": "gs:"}
@@ -42,7 +43,7 @@ def page_name(page_no: int) -> str:
 
 
 def page_number(name: str) -> int:
-    return int(re.match(r"page_([0-9]+)", name)[1])
+    return int(re.match(_PAGE_NUMBER, name)[1])
 
 
 def write_pages(pieces: DataFrame, folder: str) -> Landing:
@@ -65,9 +66,17 @@ def write_pages(pieces: DataFrame, folder: str) -> Landing:
 
 
 def _arrow_uri(folder: Folder) -> str | None:
-    """The folder's address for Arrow, if Arrow has a client for its file system."""
+    """An existing folder's address for Arrow, if Arrow has the client and the access to see it."""
     scheme, _, location = folder.uri.partition(":")
-    return _ARROW_SCHEMES[scheme] + location if scheme in _ARROW_SCHEMES else None
+    if scheme not in _ARROW_SCHEMES:
+        return None
+    uri = _ARROW_SCHEMES[scheme] + location
+    try:
+        filesystem, path = fs.FileSystem.from_uri(uri)
+        return uri if filesystem.get_file_info(path).type == fs.FileType.Directory else None
+    except (OSError, pa.ArrowException) as error:
+        log.info("using Hadoop for %s, which Arrow cannot reach: %s", uri, error)
+        return None
 
 
 def _write_in_task(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +99,7 @@ def _join_by_page(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.StringScalar]
 
 
 def _write_and_rename(ordered: DataFrame, target: Folder) -> None:
-    """The slower way, for file systems that only Hadoop has a client for."""
+    """The slower way, for folders that only Hadoop can reach."""
     with target.workspace() as work:
         ordered.write.partitionBy("page_no").text(target / work)
         for partition in target.names(f"{work}/page_no=*"):
@@ -138,7 +147,7 @@ def _empty_files(source: Folder) -> list[str]:
 
 
 def _numbered(files: DataFrame) -> DataFrame:
-    page_no = "bigint(regexp_extract(path, 'page_([0-9]+)[^/]*$'))"
+    page_no = f"bigint(regexp_extract(path, '{_PAGE_NUMBER}[^/]*$'))"
     return files.select(*named(page_no=page_no, body="string(content)"))
 
 

@@ -15,6 +15,7 @@ from tripmart.functions.sql import fan_out, named, record
 from tripmart.functions.trips import CLEAN, CORE_FIELDS
 from tripmart.operators.dedup import keep_first
 from tripmart.operators.joins import shuffle_join
+from tripmart.plans.marts import add_up
 from tripmart.plans.model import refresh
 from tripmart.schemas import FACT_TRIPS, INT, LONG, PAYMENT_KPIS, TableSpec
 from tripmart.session import scratch_folder
@@ -52,13 +53,20 @@ def postings(versions: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def balances(ledger: DataFrame) -> DataFrame:
     """The payment mart that the postings add up to; a group without trips left has no row."""
+    return _movements(ledger).where("total_trips > 0")
+
+
+def _carry_forward(mart: DataFrame, earlier: DataFrame, added: DataFrame) -> DataFrame:
+    return add_up(PAYMENT_KPIS.key, mart, _movements(added)).where("total_trips > 0")
+
+
+def _movements(ledger: DataFrame) -> DataFrame:
     sums = {name: as_money(total(f"sign * {cents(field)}")) for name, field in _AMOUNTS.items()}
     return (
         ledger.where(CLEAN)
         .dropna(subset=PAYMENT_KPIS.key)
         .groupBy(*PAYMENT_KPIS.key)
         .agg(*named(total_trips=total("sign"), **sums))
-        .where("total_trips > 0")
     )
 
 
@@ -67,7 +75,7 @@ def track_payments(feed: DataFrame, ledger: StoredTable, mart: StoredTable) -> D
 
     def post(batch: DataFrame, batch_id: int) -> None:
         ledger.append(postings(batch, ledger.read_for(batch, ["trip_id"])))
-        refresh(mart, ledger, balances)
+        refresh(mart, ledger, balances, _carry_forward)
 
     versions = from_text(feed.where("trip_id IS NOT NULL")).selectExpr(*_VERSION_FIELDS)
     return versions.writeStream.foreachBatch(post)

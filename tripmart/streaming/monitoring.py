@@ -13,6 +13,7 @@ from tripmart.operators.dedup import drop_copies
 from tripmart.operators.joins import attach
 from tripmart.operators.materialize import measure
 from tripmart.operators.ordering import OrderedGroups, max_before
+from tripmart.plans.marts import add_up
 from tripmart.plans.model import refresh
 from tripmart.schemas import BOOLEAN, DATE, LONG, TIME, TableSpec
 from tripmart.session import scratch_folder
@@ -31,6 +32,8 @@ FAULTS = {
     "outlier_count": "is_outlier = 1",
 }
 
+_ALERT = f"100 * outlier_count >= {MAX_OUTLIER_PCT} * record_count AS alert"
+
 RECORD_FAULTS = TableSpec(
     "record_faults",
     {"record_id": LONG, "published_date": DATE, **dict.fromkeys(FAULTS, BOOLEAN)},
@@ -52,19 +55,21 @@ BACKFILL = TableSpec("backfill", {**INPUT_FIELDS["trip_feed"], "cursor_at": TIME
 def feed_quality(faults: DataFrame) -> DataFrame:
     """Each publication day's records and faults, with an alert for too many outliers."""
     counts = {name: f"count_if({name})" for name in FAULTS}
-    return (
-        faults.groupBy("published_date")
-        .agg(*named(record_count="count(*)", **counts))
-        .selectExpr("*", f"100 * outlier_count >= {MAX_OUTLIER_PCT} * record_count AS alert")
-    )
+    days = faults.groupBy("published_date").agg(*named(record_count="count(*)", **counts))
+    return days.selectExpr("*", _ALERT)
+
+
+def _add_faults(figures: DataFrame, earlier: DataFrame, added: DataFrame) -> DataFrame:
+    counts = (days.drop("alert") for days in (figures, feed_quality(added)))
+    return add_up(FEED_QUALITY.key, *counts).selectExpr("*", _ALERT)
 
 
 def monitor_quality(feed: DataFrame, seen: StoredTable, figures: StoredTable) -> DataStreamWriter:
-    """Note each record's faults once, and recount the publication days that gain a record."""
+    """Note each record's faults once, and update the publication days that gain a record."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
         seen.insert_new(drop_copies(batch, "record_id"))
-        refresh(figures, seen, feed_quality)
+        refresh(figures, seen, feed_quality, _add_faults)
 
     faults = from_text(feed).select(
         "record_id", *named(published_date="date(published_at)", **FAULTS)
