@@ -90,6 +90,12 @@ def test_reading_dates_of_a_large_table_opens_only_their_folders(reopen, sales,
     assert "PartitionFilters: [isnotnull(day" in physical_plan(reopen().read([TUESDAY]))
 
 
+def test_dates_that_are_centuries_off_can_be_read_by_date(reopen, sales, either_route):
+    days = [date.min, date(1582, 10, 10), date.max]
+    reopen().append(sales(*((day, "a", 1) for day in days)))
+    assert rows_of(reopen().read(days), "day") == [(day,) for day in days]
+
+
 def test_refresh_rebuilds_only_dates_that_gained_rows(spark, tmp_path, reopen, sales):
     source, mart = reopen(), StoredTable(spark, str(tmp_path), TOTALS)
 

@@ -6,6 +6,7 @@ from tripmart.settings import OUTLIER_LIMITS, OUTSIDE_CITY, OutlierLimits, Perio
 
 CLEAN = "is_outlier = 0"
 
+# The amounts and measures that can never be below zero.
 NON_NEGATIVE_FIELDS = (
     "fare",
     "tips",

@@ -30,3 +30,9 @@ DATE_FOLDER_BYTES = Limit("spark.tripmart.dateFolderBytes", 1 << 30)
 
 # Size up to which a text file is read by one task.
 SMALL_FILE_BYTES = Limit("spark.tripmart.smallFileBytes", 16 << 20)
+
+
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a large shuffle."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)

@@ -14,10 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tripmart.functions.sql import literal, named, ratio
-from tripmart.limits import TASK_ROWS
+from tripmart.limits import TASK_ROWS, parallelism
 from tripmart.operators.joins import attach
 from tripmart.operators.materialize import Measured, materialize, measure
-from tripmart.operators.skew import PIECES, find_heavy_groups
+from tripmart.operators.skew import PIECES, PIECES_PER_TASK, find_heavy_groups
 
 BLOCK = "_block"
 
@@ -166,7 +166,7 @@ class OrderedGroups:
 
 def _cut_into_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     # Range boundaries come from sampling, so the numbered blocks are stored before they are used.
-    ranged = rows.repartitionByRange(*order)
+    ranged = rows.repartitionByRange(PIECES_PER_TASK * parallelism(rows.sparkSession), *order)
     return materialize(ranged.selectExpr("*", f"spark_partition_id() AS {BLOCK}"))
 
 

@@ -9,6 +9,7 @@ at a cost that is linear in the number of texts even if most of them are alike.
 from pyspark.sql import DataFrame
 
 from tripmart.functions.sql import named
+from tripmart.limits import parallelism
 
 MAX_EDITS = 2
 
@@ -33,12 +34,12 @@ def _links_by_pattern(texts: DataFrame) -> DataFrame:
     # Hole h lies after h div 2 characters, and covers the next one if h is odd.
     holes = "sequence(0, 2 * char_length({0}))"
     before, after = "left({0}, hole div 2)", "substr({0}, (hole + 1) div 2 + 1)"
-    tasks = texts.sparkSession.sparkContext.defaultParallelism
     first_hole = (
         texts.selectExpr("id", "text", f"explode({holes.format('text')}) AS hole")
-        .repartition(tasks, "id", "hole")
+        .repartition(parallelism(texts.sparkSession), "id", "hole")
         .selectExpr("id", f"{before.format('text')} AS head", f"{after.format('text')} AS rest")
     )
+    # A pattern travels as a 128-bit hash of its three fixed parts.
     parts = f"head, {before.format('rest')}, {after.format('rest')}"
     patterns = first_hole.selectExpr("*", f"explode({holes.format('rest')}) AS hole").selectExpr(
         "id", f"xxhash64({parts}) AS high_bits", f"xxhash64(1, {parts}) AS low_bits"

@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.sql import named
-from tripmart.limits import TASK_ROWS
+from tripmart.limits import TASK_ROWS, parallelism
 from tripmart.operators.materialize import observed
 
 PIECES = "_pieces"
 
+# Pieces reach their tasks by hash, which evens out only if there are several for each task.
+PIECES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class HeavyGroups:
@@ -38,15 +41,17 @@ class HeavyGroups:
 def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | None:
     """Count rows by key, shuffling only pre-aggregated hashes; ``None`` if no key is heavy."""
     spark = rows.sparkSession
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
+    partitions = parallelism(spark)
     sizes, overall = observed(rows.groupBy(*_key_hash(keys)).count(), total="sum(count)")
     largest = sizes.where(f"count > {TASK_ROWS.of(spark)}").orderBy(F.desc("count"))
+    candidates = largest.limit(partitions).collect()
+    if not candidates:
+        return None
+    fair_share = overall.get["total"] / partitions
     heavy = [
-        {"_key_hash": key_hash, PIECES: 4 * size * partitions // overall.get["total"]}
-        for key_hash, size in largest.limit(partitions).collect()
-        if size * partitions > overall.get["total"]
+        {"_key_hash": key_hash, PIECES: int(PIECES_PER_TASK * size / fair_share)}
+        for key_hash, size in candidates
+        if size > fair_share
     ]
     return HeavyGroups(keys, spark.createDataFrame(pa.Table.from_pylist(heavy))) if heavy else None
 

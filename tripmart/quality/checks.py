@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 
 REPORT_FILE = "report.json"
 
+# The fields without which a trip cannot be identified, dated or billed.
 CRITICAL_FIELDS = ("trip_id", "trip_start_timestamp", "fare")
 
 # Checks may use this column. It is counted apart, because a distinct count among the other

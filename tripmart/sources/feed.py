@@ -7,9 +7,11 @@ from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.functions.parsing import parse_timestamp
 from tripmart.functions.sql import literal, named
+from tripmart.limits import parallelism
 from tripmart.operators.dedup import drop_copies
 from tripmart.operators.joins import shuffle_join
 from tripmart.operators.materialize import measure
@@ -70,4 +72,6 @@ class TableFeed:
             records="1",
         )
         placed = shuffle_join(documents, offsets.rows(), ["record_id"], "inner")
-        return placed.select(*pieces).repartition("page_no")
+        # Pages are dealt out in turn; hashing so few keys would load the tasks unevenly.
+        tasks = min(keys.count // page_size + 1, parallelism(window.sparkSession))
+        return placed.select(*pieces).repartitionById(tasks, F.expr("int(page_no)"))

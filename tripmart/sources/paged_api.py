@@ -20,6 +20,7 @@ from tripmart.operators.materialize import materialize
 from tripmart.settings import PAGE_SIZE
 from tripmart.sources.pages import raw_records, split_pages
 
+# How long one request may take, and how many the source is asked to serve at once.
 TIMEOUT_SECONDS = 60
 CONNECTIONS = 16
 

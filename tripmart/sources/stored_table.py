@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import reduce
@@ -74,7 +74,7 @@ class Snapshot:
         content = json.loads(text)
         for segment in content["segments"]:
             for name in ("dates", "replaced"):
-                segment[name] = frozenset(day and date.fromisoformat(day) for day in segment[name])
+                segment[name] = _parse_dates(segment[name])
         return cls(
             content["version"],
             StructType.fromJson(content["schema"]),
@@ -207,10 +207,15 @@ class StoredTable:
             else:
                 part = reader.parquet(*paths)
             if replaced:
-                part = part.where(f"NOT {one_of(self.spec.date_column, replaced)}")
+                part = part.where(f"NOT {self._on_dates(replaced)}")
             parts.append(part)
         rows = reduce(DataFrame.union, parts)
-        return rows if dates is None else rows.where(one_of(self.spec.date_column, dates))
+        return rows if dates is None else rows.where(self._on_dates(dates))
+
+    def _on_dates(self, dates: Dates) -> str:
+        # Day numbers prune date folders too, and unlike dates aren't shifted by pushdown.
+        numbers = (day and (day - date(1970, 1, 1)).days for day in dates)
+        return one_of(f"unix_date({self.spec.date_column})", numbers)
 
     def _write(
         self,
@@ -231,7 +236,9 @@ class StoredTable:
             # Unlike repartitioning, rebalancing spreads a busy date over many tasks.
             rows = rows.hint("rebalance", day)
         if day is not None:
-            figures = {**figures, "_dates": f"collect_set(struct({day}))"}
+            # As text: dates leave Spark through a calendar that lacks ten days of 1582.
+            dates_written = f"CAST(collect_set(struct({day})) AS array<struct<day: string>>)"
+            figures = {**figures, "_dates": dates_written}
         rows, observation = observed(rows, _rows="count(*)", **figures)
 
         folder = f"segment=v{base.version + 1}-{uuid.uuid4().hex[:12]}"
@@ -239,7 +246,7 @@ class StoredTable:
 
         found = observation.get
         count = found.pop("_rows")
-        dates = frozenset(row[0] for row in found.pop("_dates", []))
+        dates = _parse_dates(row.day for row in found.pop("_dates", []))
         added = [Segment(folder, base.version + 1, count, date_folders, dates)] if count else []
         self._commit(base, [*kept, *added], notes)
         return {"rows": count, **found}
@@ -256,6 +263,10 @@ def distinct_dates(rows: DataFrame, day: str) -> list[date | None]:
     return [row[0] for row in rows.selectExpr(day).distinct().collect()]
 
 
+def _parse_dates(texts: Iterable[str | None]) -> frozenset[date | None]:
+    return frozenset(text and date.fromisoformat(text) for text in texts)
+
+
 def _commit_name(version: int) -> str:
     return f"_commit-{version:06d}.json"
 

@@ -101,12 +101,13 @@ def collect_late_records(
 
     def collect(batch: DataFrame, batch_id: int) -> None:
         notes = backfill.snapshot().notes
-        if batch_id <= notes.get("batch_id", -1):
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if notes.get("batch") == [stream_id, batch_id]:
             return
         saved = _Progress(*(time and datetime.fromisoformat(time) for time in notes.get("at", ())))
         late, progress = _find_late(batch, saved, lookback)
         times = [time and time.isoformat() for time in astuple(progress)]
-        backfill.insert_new(late, {"batch_id": batch_id, "at": times})
+        backfill.insert_new(late, {"batch": [stream_id, batch_id], "at": times})
 
     return feed.selectExpr("*", f"{VALID_START} AS start").writeStream.foreachBatch(collect)
 

@@ -22,7 +22,7 @@ def replay(table: DataFrame, order: str, job: Job, root: str, deliveries: int =
     """Backfill a streaming job from a table, in consecutive ranges of the ``order`` expression.
 
     The ranges land one by one in a folder that the job watches. It stops after each and resumes
-    from its checkpoint for the next, as it would when run on a schedule.
+    from its checkpoint under ``root`` for the next, as it would when run on a schedule.
     """
     shares = ", ".join(literal(step / deliveries) for step in range(1, deliveries + 1))
     (ends,) = table.selectExpr(f"approx_percentile({order}, array({shares}), 100)").first()
@@ -40,4 +40,4 @@ def replay(table: DataFrame, order: str, job: Job, root: str, deliveries: int =
         for number in range(deliveries):
             if folder.exists(waiting := f"{work}/waiting/delivery={number}"):
                 folder.move(waiting, f"{work}/inbox/{number}")
-                catch_up(writer, folder / f"{work}/checkpoint")
+                catch_up(writer, folder / "checkpoint")
