@@ -1,8 +1,8 @@
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import CLUSTER_ROUTES, sample_dir, settings, write_inputs
-from tripmart.session import build_session
+from tests.support import CLUSTER_ROUTES, sample_dir, write_inputs
+from tripmart.session import build_session, settings
 
 
 @pytest.fixture(scope="session")

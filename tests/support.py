@@ -3,8 +3,7 @@
 import io
 import math
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -18,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tripmart import limits
 from tripmart.operators.materialize import from_records
 from tripmart.schemas import LONG, MONEY, TIME, TRIP_FIELDS, struct
+from tripmart.session import settings
 from tripmart.sources.inputs import INPUT_FIELDS, from_typed
 
 # Limits under which a few hundred rows take the routes that are meant for billions.
@@ -148,18 +148,3 @@ def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -1,10 +1,12 @@
 import random
 from collections import Counter
 
+import pytest
+
 from tests.awkward_data import COMPANIES
 from tests.support import rows_of, trip
 from tripmart.analytics.companies import company_name_clusters_query, company_name_variants_query
-from tripmart.operators.similarity import MAX_PATTERN_LENGTH
+from tripmart.operators import similarity
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -23,10 +25,12 @@ def with_typos(rng: random.Random, name: str, typos: int) -> str:
     return name
 
 
-def test_clusters_equal_those_of_all_pairs(spark, folder_of):
+@pytest.mark.parametrize("max_bucket", [0, 3, 1_000], ids=["patterns", "both", "comparison"])
+def test_clusters_equal_those_of_all_pairs(spark, folder_of, monkeypatch, max_bucket):
+    monkeypatch.setattr(similarity, "MAX_BUCKET", max_bucket)
     rng = random.Random(3)
     # Made-up names of all lengths, and chains of misspellings of them.
-    lengths = (3, 6, 12, 25, MAX_PATTERN_LENGTH, MAX_PATTERN_LENGTH + 30)
+    lengths = (3, 6, 12, 25, 130, 160)
     names = list(COMPANIES)
     for name in ("".join(rng.choices("abc ", k=length)) for length in lengths):
         for _ in range(7):

@@ -5,8 +5,9 @@ from functools import cache
 
 import pytest
 
-from tests.support import CLUSTER_ROUTES, assert_same_table, run_sql, settings
+from tests.support import CLUSTER_ROUTES, assert_same_table, run_sql
 from tripmart import catalog
+from tripmart.session import settings
 
 DEFINED = [name for name in catalog.queries() if catalog.has_definition(name)]
 

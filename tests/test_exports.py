@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.awkward_data import COMPANIES
-from tests.support import rows_of, settings
+from tests.support import rows_of
 from tripmart.operators.materialize import from_records
 from tripmart.schemas import LONG, MONEY, TEXT, TableSpec, struct
+from tripmart.session import settings
 from tripmart.sources.csv_files import read_numbered_csv, write_csv
 from tripmart.sources.database import Database
 

@@ -11,7 +11,7 @@ from tests.support import assert_same_table, rows_of, run_sql, sample_dir, trip,
 from tripmart import catalog
 from tripmart.models.anomalies import trip_anomaly_scores_query
 from tripmart.models.demand import zone_demand_forecast_query, zone_demand_segments_query
-from tripmart.models.evaluation import HOLDOUT_START, NoTrainingData
+from tripmart.models.evaluation import HOLDOUT_START, NoTrainingData, evaluate
 from tripmart.models.fares import fare_imputation_model_query
 from tripmart.models.hotspots import pickup_hotspots_query
 from tripmart.models.surcharge import predict_surcharges, surcharge_model_query
@@ -80,11 +80,17 @@ def test_surcharges_are_predicted_without_the_held_out_totals(spark, data_dir, t
     altered = trips.selectExpr("* EXCEPT (trip_total)", f"{other_totals} AS trip_total")
     before, after = (
         dict(rows_of(scored, "trip_id", "surcharge_probability"))
-        for scored in (result, predict_surcharges(altered))
+        for scored in (result, predict_surcharges(altered).rows)
     )
     assert after == pytest.approx(before)
 
 
+def test_errors_are_reported_over_the_rows_with_a_known_outcome(spark):
+    rows = spark.sql("VALUES (1, 2), (5, 2), (NULL, 9) AS scored (actual, guess)")
+    result = evaluate(rows, "actual", "guess", baseline="0")
+    assert (result.tested, result.model_error, result.baseline_error) == (2, 5, 13)
+
+
 @pytest.mark.parametrize("query", [fare_imputation_model_query, tip_propensity_model_query])
 def test_models_refuse_to_learn_from_nothing(spark, folder_of, query):
     with pytest.raises(NoTrainingData):

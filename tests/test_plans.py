@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import physical_plan
 from tripmart import catalog
+from tripmart.schemas import TRIP_FIELDS
 
 
 @pytest.fixture
@@ -13,8 +14,8 @@ def plan(spark, sample):
     return lambda name: physical_plan(catalog.queries()[name](spark, sample))
 
 
-def columns_read(plan: str) -> set[str]:
-    return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
+def columns_read(plan: str) -> list[str]:
+    return re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan)))
 
 
 @pytest.mark.parametrize(
@@ -27,7 +28,6 @@ def columns_read(plan: str) -> set[str]:
         ("payment_kpis", 1),
         ("outlier_trips", 0),
         ("cast_trip_fields", 1),
-        ("column_profile", 2),
         ("raw_page_audit", 2),
         ("taxi_shifts", 2),
     ],
@@ -39,6 +39,10 @@ def test_one_scan_few_shuffles_and_no_python(plan, name, shuffles):
     assert not re.search("Python|Arrow|Join", text)
 
 
+def test_profile_reads_each_column_once(plan):
+    assert sorted(columns_read(plan("column_profile"))) == sorted(TRIP_FIELDS)
+
+
 def test_pages_are_parsed_once(plan):
     assert plan("raw_page_audit").count("from_json") == 1
 
@@ -48,7 +52,7 @@ def test_period_reaches_the_scan(plan):
 
 
 def test_report_on_a_mart_computes_only_the_measures_it_needs(plan):
-    assert columns_read(plan("trips_by_hour")).isdisjoint({"taxi_id", "trip_total", "company"})
+    assert {"taxi_id", "trip_total", "company"}.isdisjoint(columns_read(plan("trips_by_hour")))
     assert "fare" in columns_read(plan("trips_by_hour"))
 
 

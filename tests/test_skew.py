@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, physical_plan, rows_of, settings
+from tests.support import assert_same_rows, physical_plan, rows_of
 from tripmart.limits import BROADCAST_BYTES
 from tripmart.operators.joins import attach, narrow_to_keys
 from tripmart.operators.materialize import collect_if_small, measure
@@ -16,6 +16,7 @@ from tripmart.operators.ordering import (
     sum_before,
     with_rank,
 )
+from tripmart.session import settings
 
 ROWS = 900
 

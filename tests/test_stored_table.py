@@ -3,11 +3,12 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import physical_plan, rows_of, settings
+from tests.support import physical_plan, rows_of
 from tripmart.limits import SMALL_TABLE_ROWS
 from tripmart.operators.materialize import from_records
 from tripmart.plans.model import refresh
 from tripmart.schemas import DATE, LONG, TEXT, TableSpec
+from tripmart.session import settings
 from tripmart.sources.stored_table import StoredTable
 
 SALES = TableSpec("sales", {"day": DATE, "shop": TEXT, "amount": LONG}, ("day", "shop"), "day")

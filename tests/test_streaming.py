@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import input_table, record, rows_of, trip
+from tripmart.limits import SHUFFLE_PARTITIONS
 from tripmart.schemas import FACT_TRIPS, PAYMENT_KPIS
+from tripmart.session import settings
 from tripmart.sources.inputs import from_typed
 from tripmart.sources.stored_table import StoredTable
 from tripmart.streaming import runner
@@ -34,12 +36,12 @@ def stream(spark, tmp_path, monkeypatch):
     """Runs a job on explicit batches, restarting it from its checkpoint after an interruption."""
     catch_up = runner.catch_up
 
-    def restarting(writer, checkpoint):
+    def restarting(*arguments):
         try:
-            catch_up(writer, checkpoint)
+            catch_up(*arguments)
         except StreamingQueryException as error:
             assert "InterruptedError" in str(error)
-            catch_up(writer, checkpoint)
+            catch_up(*arguments)
 
     def run(job, name: str, *batches: list[dict]) -> None:
         first, *others = (
@@ -106,6 +108,17 @@ def test_taxi_state_ignores_arrival_order_and_repeats(stream, table, second_batc
     assert rows_of(state.read()) == [("cab1", 2, 26, first, "late", last, None)]
 
 
+def test_small_replay_gets_few_state_partitions(spark, stream, table, tmp_path):
+    def job(trips):
+        return upsert_changes(taxi_state(from_typed(trips)), table(TAXI_STATE))
+
+    with settings(spark, {SHUFFLE_PARTITIONS: 2_000}):
+        stream(job, "trips", [trip()])
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "2000"
+    partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
 def test_cursor_survives_a_cut_within_one_publication_time(stream, table, second_batch_repeats):
     def arrival(record_id: int, day: int, start: str) -> dict:
         at = datetime(2026, 2, day)

@@ -5,13 +5,14 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_same_rows, record, rows_of, settings, staged, trip, write_inputs
+from tests.support import assert_same_rows, record, rows_of, staged, trip, write_inputs
 from tripmart.cli import main
 from tripmart.limits import SMALL_TABLE_ROWS
 from tripmart.plans.end_to_end import Warehouse
 from tripmart.plans.loads import apply_loads, pending_commits
 from tripmart.plans.marts import MARTS
 from tripmart.plans.model import TripModel, create_model_tables_query, refresh
+from tripmart.session import settings
 from tripmart.sources.database import Database
 
 
@@ -93,9 +94,15 @@ def test_stage_that_raises_stops_the_run(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["model"]
 
 
-def test_unknown_stage_is_refused(spark, tmp_path):
-    with pytest.raises(ValueError, match="unknown stages"):
-        Warehouse(spark, str(tmp_path)).run(["update"])
+@pytest.mark.parametrize(
+    ("stage", "complaint"), [("update", "unknown stages"), ("ingest", "needs a feed")]
+)
+def test_run_that_cannot_work_is_refused_before_it_changes_anything(
+    spark, tmp_path, stage, complaint
+):
+    with pytest.raises(ValueError, match=complaint):
+        Warehouse(spark, str(tmp_path)).run(["schema", stage])
+    assert not any(tmp_path.iterdir())
 
 
 def test_queries_can_be_listed_and_saved(spark, sample, tmp_path, capsys):

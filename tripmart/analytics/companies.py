@@ -8,7 +8,7 @@ from tripmart.functions.text import folded_name
 from tripmart.functions.trips import CLEAN
 from tripmart.operators.graphs.components import connected_components
 from tripmart.operators.joins import attach, shuffle_join
-from tripmart.operators.materialize import materialize, measure
+from tripmart.operators.materialize import materialize
 from tripmart.operators.similarity import near_match_links
 from tripmart.sources.inputs import read_trips
 
@@ -31,17 +31,14 @@ def name_variants(trips: DataFrame) -> DataFrame:
 
 def name_clusters(trips: DataFrame) -> DataFrame:
     """Join spellings through chains of up to two typos, ignoring case, and total each cluster."""
-    spellings = measure(
+    spellings = materialize(
         trips.where("company != ''")
         .groupBy("company")
         .agg(*named(trip_count="count(*)", **metrics("total_revenue", only=CLEAN)))
-        .sortWithinPartitions("company")
-        .selectExpr("*", "lower(company) AS text", "monotonically_increasing_id() AS node"),
-        longest="coalesce(max(char_length(text)), 0)",
+        .selectExpr("*", "lower(company) AS text", "monotonically_increasing_id() AS node")
     )
-    texts = spellings.rows.selectExpr("node AS id", "text")
-    roots = connected_components(near_match_links(texts, spellings.figures["longest"]))
-    members = shuffle_join(spellings.rows, roots, ["node"], "left").selectExpr(
+    roots = connected_components(near_match_links(spellings.selectExpr("node AS id", "text")))
+    members = shuffle_join(spellings, roots, ["node"], "left").selectExpr(
         "company", "trip_count", "total_revenue", "coalesce(root, node) AS cluster"
     )
     clusters = members.groupBy("cluster").agg(

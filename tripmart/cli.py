@@ -5,6 +5,7 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +51,7 @@ def _load_new_pages(options: Namespace) -> None:
     """Load the page files that have landed in the raw folder since the last time."""
     warehouse = _warehouse(options)
     pages = stream_page_files(warehouse.spark, warehouse.raw_folder)
-    catch_up(load_pages(pages, warehouse.model), f"{warehouse.root}/checkpoint")
+    catch_up(pages, partial(load_pages, model=warehouse.model), f"{warehouse.root}/checkpoint")
     warehouse.mirror()
 
 

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -34,5 +36,5 @@ SMALL_FILE_BYTES = Limit("spark.tripmart.smallFileBytes", 16 << 20)
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a large shuffle."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return max(partitions, spark.sparkContext.defaultParallelism)

@@ -13,7 +13,7 @@ from tripmart.functions.dates import on_days
 from tripmart.functions.sql import literal, named, ratio
 from tripmart.functions.trips import CLEAN, starts_in
 from tripmart.models.clustering import ward
-from tripmart.models.evaluation import evaluate
+from tripmart.models.evaluation import Predictions, evaluate
 from tripmart.operators.materialize import materialize
 from tripmart.settings import Period
 from tripmart.sources.inputs import read_trips
@@ -56,7 +56,7 @@ def _weekly_grid(trips: DataFrame, slot: str, slots: int, is_known: str = "true"
     )
 
 
-def forecast_demand(trips: DataFrame, training: Period = TRAINING_PERIOD) -> DataFrame:
+def forecast_demand(trips: DataFrame, training: Period = TRAINING_PERIOD) -> Predictions:
     """Forecast each area's hourly pickups for the week after ``training``, beside the outcome.
 
     The baseline is the plain mean of the same hour and weekday.
@@ -85,8 +85,7 @@ def forecast_demand(trips: DataFrame, training: Period = TRAINING_PERIOD) -> Dat
             f"{expected} * {lift} / {weeks} AS forecast_trips",
         )
     )
-    evaluate(forecast, "actual_trips", "forecast_trips", "baseline_trips")
-    return forecast
+    return evaluate(forecast, "actual_trips", "forecast_trips", "baseline_trips")
 
 
 def demand_segments(trips: DataFrame, segments: int = 4) -> DataFrame:
@@ -128,7 +127,7 @@ def demand_segments(trips: DataFrame, segments: int = 4) -> DataFrame:
 
 def zone_demand_forecast_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """A week of hourly pickups forecast for each area, beside what really happened."""
-    return forecast_demand(read_trips(spark, data_dir))
+    return forecast_demand(read_trips(spark, data_dir)).rows
 
 
 def zone_demand_segments_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,11 @@ class NoTrainingData(ValueError):
 
 
 @dataclass(frozen=True)
-class Evaluation:
-    """Mean errors over the held-out rows; ``None`` without any."""
+class Predictions:
+    """Scored rows, and the mean errors over the ``tested`` ones whose outcome is known."""
 
-    rows: int
+    rows: DataFrame
+    tested: int
     model_error: float | None
     baseline_error: float | None
 
@@ -32,19 +33,19 @@ def starts_before(moment: datetime) -> str:
 
 
 def evaluate(
-    held_out: DataFrame, actual: str, predicted: str, baseline: str, power: int = 2
-) -> Evaluation:
-    """Log and return the mean absolute (``power`` 1) or squared (2) error of two expressions."""
+    rows: DataFrame, actual: str, predicted: str, baseline: str, power: int = 2
+) -> Predictions:
+    """Measure and log the mean absolute (``power`` 1) or squared (2) error of two expressions."""
     errors = (
         f"avg(pow(abs({guess} - double({actual})), {power}))" for guess in (predicted, baseline)
     )
-    result = Evaluation(*held_out.selectExpr(f"count({actual})", *errors).first())
+    result = Predictions(rows, *rows.selectExpr(f"count({actual})", *errors).first())
     log.info(
         "%s has a mean %s error of %s on %d held-out rows; the baseline's is %s",
         predicted,
         "absolute" if power == 1 else "squared",
         result.model_error,
-        result.rows,
+        result.tested,
         result.baseline_error,
     )
     return result

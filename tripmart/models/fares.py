@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.sql import literal
 from tripmart.functions.trips import CLEAN
-from tripmart.models.evaluation import HOLDOUT_START, NoTrainingData, evaluate, starts_before
+from tripmart.models.evaluation import (
+    HOLDOUT_START,
+    NoTrainingData,
+    Predictions,
+    evaluate,
+    starts_before,
+)
 from tripmart.session import scratch_folder
 from tripmart.sources.inputs import read_trips
 
@@ -62,7 +68,7 @@ def _with_features(trips: DataFrame) -> DataFrame:
 
 def impute_fares(
     trips: DataFrame, model_path: str, holdout_start: datetime = HOLDOUT_START
-) -> DataFrame:
+) -> Predictions:
     """Learn from the earlier clean trips with a fare, save the model, and score all the others."""
     clean = trips.where(CLEAN)
     is_training = f"fare IS NOT NULL AND {starts_before(holdout_start)}"
@@ -73,10 +79,10 @@ def impute_fares(
 
     FareModel.fit(training).save(model_path)
     scored = FareModel.load(model_path).predict(clean.where(f"({is_training}) IS NOT TRUE"))
-    evaluate(scored, "fare", "predicted_fare", literal(median_fare), power=1)
-    return scored.select("trip_id", "fare", "predicted_fare")
+    scored = scored.select("trip_id", "fare", "predicted_fare")
+    return evaluate(scored, "fare", "predicted_fare", literal(median_fare), power=1)
 
 
 def fare_imputation_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated fares for trips that lack one and, as a test, for the held-out trips."""
-    return impute_fares(read_trips(spark, data_dir), scratch_folder(spark, "fare-model"))
+    return impute_fares(read_trips(spark, data_dir), scratch_folder(spark, "fare-model")).rows

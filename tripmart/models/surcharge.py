@@ -17,7 +17,7 @@ from tripmart.functions.dates import week_start
 from tripmart.functions.measures import total
 from tripmart.functions.sql import fan_out, literal, named, ratio, record
 from tripmart.functions.trips import UNLISTED_CHARGE
-from tripmart.models.evaluation import HOLDOUT_START, evaluate, starts_before
+from tripmart.models.evaluation import HOLDOUT_START, Predictions, evaluate, starts_before
 from tripmart.operators.joins import attach
 from tripmart.operators.materialize import Measured, measure
 from tripmart.session import run_together
@@ -112,7 +112,7 @@ def surcharge_factors(labelled: DataFrame) -> DataFrame:
     )
 
 
-def predict_surcharges(trips: DataFrame, holdout_start: datetime = HOLDOUT_START) -> DataFrame:
+def predict_surcharges(trips: DataFrame, holdout_start: datetime = HOLDOUT_START) -> Predictions:
     """Learn from the earlier trips, log what decides the surcharge, and score the later ones."""
     labelled = with_surcharge_label(trips)
     training = labelled.where(starts_before(holdout_start))
@@ -124,13 +124,13 @@ def predict_surcharges(trips: DataFrame, holdout_start: datetime = HOLDOUT_START
     log.info("variance explained by field: %s", sorted(explained.items(), key=lambda f: -f[1]))
 
     scored = model.predict(labelled.where(f"NOT {starts_before(holdout_start)}"))
-    evaluate(scored, "surcharged", "surcharge_probability", literal(model.overall_rate))
-    return scored.select("trip_id", "surcharged", "surcharge_probability")
+    scored = scored.select("trip_id", "surcharged", "surcharge_probability")
+    return evaluate(scored, "surcharged", "surcharge_probability", literal(model.overall_rate))
 
 
 def surcharge_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out trip's chance of carrying the unlisted 0.50."""
-    return predict_surcharges(read_trips(spark, data_dir))
+    return predict_surcharges(read_trips(spark, data_dir)).rows
 
 
 def surcharge_factors_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.functions.measures import total
 from tripmart.functions.sql import literal, named
 from tripmart.functions.trips import CLEAN
-from tripmart.models.evaluation import HOLDOUT_START, NoTrainingData, evaluate, starts_before
+from tripmart.models.evaluation import (
+    HOLDOUT_START,
+    NoTrainingData,
+    Predictions,
+    evaluate,
+    starts_before,
+)
 from tripmart.operators.materialize import Measured, measure
 from tripmart.session import scratch_folder
 from tripmart.sources.inputs import read_trips
@@ -73,7 +79,7 @@ def _hashed(rows: DataFrame) -> DataFrame:
 
 def tip_propensity(
     trips: DataFrame, model_path: str, holdout_start: datetime = HOLDOUT_START
-) -> DataFrame:
+) -> Predictions:
     """Learn from the earlier clean trips, save the model, and score the held-out ones."""
     known = trips.where(f"{CLEAN} AND tips IS NOT NULL")
     outcomes = count_outcomes(known.where(starts_before(holdout_start)))
@@ -83,10 +89,9 @@ def tip_propensity(
     scored = TipModel.load(model_path).predict(held_out)
     scored = scored.selectExpr("trip_id", "tips > 0 AS tipped", "tip_probability")
     usual_share = outcomes.figures["tipped"] / outcomes.figures["trips"]
-    evaluate(scored, "tipped", "tip_probability", literal(usual_share))
-    return scored
+    return evaluate(scored, "tipped", "tip_probability", literal(usual_share))
 
 
 def tip_propensity_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out trip's chance of a tip, to put a value on moving riders away from cash."""
-    return tip_propensity(read_trips(spark, data_dir), scratch_folder(spark, "tip-model"))
+    return tip_propensity(read_trips(spark, data_dir), scratch_folder(spark, "tip-model")).rows

@@ -1,33 +1,71 @@
-"""Linking texts that are at most two edits apart, without comparing them pair by pair.
+"""Linking texts that are at most two edits apart, at a cost linear in the number of texts.
 
-Think of a pattern with two holes, each of which stands for one character or none. Two texts are
-within two edits exactly if some pattern fits both. So every text lists the patterns that fit it,
-and links to the lowest text under each. That spans the same clusters as all near pairs would,
-at a cost that is linear in the number of texts even if most of them are alike.
+Two edits leave one third of a text intact, so near matches meet in a bucket for that third. The
+few texts of a small bucket are compared directly.
+
+A crowded bucket, such as that of a common ending, is never paired up. Think of a pattern with two
+holes, each of which stands for one character or none: two texts are within two edits exactly if
+some pattern fits both. Each of the bucket's texts lists the patterns that fit it, and links to
+the lowest text under each. That spans the same clusters as all near pairs would.
 """
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 
-from tripmart.functions.sql import named
-from tripmart.limits import parallelism
+from tripmart.functions.sql import fan_out, named, record
+from tripmart.operators.joins import attach, shuffle_join
+from tripmart.operators.materialize import measure
 
 MAX_EDITS = 2
 
-# A text of n characters has about 2n² patterns. Longer ones are matched by their thirds instead.
-MAX_PATTERN_LENGTH = 130
+# The largest bucket whose texts are compared directly. A text of n characters has 2n² patterns.
+MAX_BUCKET = 64
+
+
+def near_match_links(texts: DataFrame) -> DataFrame:
+    """Pairs of ``id`` that connect every ``text`` to those a chain of near matches leads to."""
+    entries = _bucket_entries(texts)
+    buckets = measure(
+        entries.groupBy("bucket")
+        .agg(*named(size="count(*)", owned="bool_or(is_own)"))
+        .where("owned AND size > 1")
+        .selectExpr("bucket", f"size > {MAX_BUCKET} AS crowded"),
+        crowded="count_if(crowded)",
+    )
+    shared = attach(entries, buckets, ["bucket"])
+    links = _links_by_comparison(shared.where("NOT crowded"))
+    if not buckets.figures["crowded"]:
+        return links
+    return links.union(_links_by_pattern(shared.where("crowded").select("id", "text").distinct()))
 
 
-def near_match_links(texts: DataFrame, longest: int) -> DataFrame:
-    """Pairs of ``id`` that connect all texts joined by chains of near matches.
+def _bucket_entries(texts: DataFrame) -> DataFrame:
+    """Each text's own thirds, and its pieces that could be a third of a near match.
 
-    ``texts`` has the columns ``id`` and ``text``, and no text longer than ``longest``.
+    The match may differ in length by ``growth``, and its third lie ``shift`` places away; the
+    edits before and after the third must account for both.
     """
-    short = texts.where(f"char_length(text) <= {MAX_PATTERN_LENGTH}")
-    links = _links_by_pattern(short)
-    if longest > MAX_PATTERN_LENGTH:
-        long = texts.where(f"char_length(text) > {MAX_PATTERN_LENGTH - MAX_EDITS}")
-        links = links.union(_links_by_thirds(long))
-    return links
+    nearby = range(-MAX_EDITS, MAX_EDITS + 1)
+    alignments = (
+        record(third=str(third), growth=str(growth), shift=str(shift))
+        for third, growth, shift in product(range(3), nearby, nearby)
+        if abs(shift) + abs(growth + shift) <= MAX_EDITS
+    )
+    length = "(char_length(text) + growth)"
+    begin, end = f"{length} * third div 3", f"{length} * (third + 1) div 3"
+    piece = f"substr(text, {begin} + shift + 1, {end} - {begin})"
+    columns = named(bucket=f"xxhash64({length}, third, {piece})", is_own="growth = 0 AND shift = 0")
+    return texts.select("id", "text", fan_out(alignments)).select("id", "text", *columns)
+
+
+def _links_by_comparison(entries: DataFrame) -> DataFrame:
+    owners = entries.where("is_own").selectExpr("bucket", "id AS other", "text AS other_text")
+    return (
+        shuffle_join(entries, owners, ["bucket"], "inner")
+        .where(f"id < other AND levenshtein(text, other_text, {MAX_EDITS}) >= 0")
+        .select("id", "other")
+    )
 
 
 def _links_by_pattern(texts: DataFrame) -> DataFrame:
@@ -36,7 +74,7 @@ def _links_by_pattern(texts: DataFrame) -> DataFrame:
     before, after = "left({0}, hole div 2)", "substr({0}, (hole + 1) div 2 + 1)"
     first_hole = (
         texts.selectExpr("id", "text", f"explode({holes.format('text')}) AS hole")
-        .repartition(parallelism(texts.sparkSession), "id", "hole")
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism, "id", "hole")
         .selectExpr("id", f"{before.format('text')} AS head", f"{after.format('text')} AS rest")
     )
     # A pattern travels as a 128-bit hash of its three fixed parts.
@@ -45,29 +83,3 @@ def _links_by_pattern(texts: DataFrame) -> DataFrame:
         "id", f"xxhash64({parts}) AS high_bits", f"xxhash64(1, {parts}) AS low_bits"
     )
     return patterns.selectExpr("id", "min(id) OVER (PARTITION BY high_bits, low_bits) AS other")
-
-
-def _links_by_thirds(texts: DataFrame) -> DataFrame:
-    """Two edits leave one third of a text intact, at most two places from where it was."""
-
-    def third(length: str, shift: str) -> str:
-        begin, end = (f"{length} * {part} div 3" for part in ("third", "(third + 1)"))
-        return f"xxhash64({length}, third, substr(text, {begin} + {shift} + 1, {end} - {begin}))"
-
-    nearby = f"explode(sequence(-{MAX_EDITS}, {MAX_EDITS}))"
-    thirds = texts.selectExpr("*", "explode(sequence(0, 2)) AS third")
-    own = thirds.selectExpr("id", "text", f"{third('char_length(text)', '0')} AS piece")
-    sought = (
-        thirds.selectExpr("*", f"{nearby} AS growth")
-        .selectExpr("*", f"{nearby} AS shift")
-        .select(
-            *named(
-                other="id", other_text="text", piece=third("(char_length(text) + growth)", "shift")
-            )
-        )
-    )
-    return (
-        own.join(sought, "piece")
-        .where(f"id < other AND levenshtein(text, other_text, {MAX_EDITS}) >= 0")
-        .select("id", "other")
-    )

@@ -76,6 +76,8 @@ class Warehouse:
         """Run the stages in their natural order, stopping at an error; return their reports."""
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
+        if "ingest" in stages:
+            self._require_feed()
         reports = {}
         for stage in sorted(stages, key=STAGES.index):
             began = time.monotonic()
@@ -89,7 +91,7 @@ class Warehouse:
             create_database_tables(self.database)
 
     def ingest(self) -> Landing:
-        return ingest_window(self._source, self.raw_folder, self.period, self.page_size)
+        return ingest_window(self._require_feed(), self.raw_folder, self.period, self.page_size)
 
     def staging(self) -> StagingReport:
         return stage_folder(self.raw_folder, self.staged, self.limits)
@@ -112,7 +114,7 @@ class Warehouse:
     def update(self, lookback: timedelta = SOURCE_LAG) -> Run:
         """The daily job: fetch from the cursor on, then rebuild what the new trips affect."""
         ingest = IncrementalIngest(self.model.fact, self.root, self.period, lookback, self.limits)
-        run = ingest.run(self._source)
+        run = ingest.run(self._require_feed())
         self.model.refresh_marts()
         self.mirror()
         return run
@@ -123,8 +125,7 @@ class Warehouse:
             marts = {name: table.read() for name, table in self.model.marts.items()}
             load_database(self.database, self.model.fact.read(), marts)
 
-    @property
-    def _source(self) -> Feed:
+    def _require_feed(self) -> Feed:
         if self.feed is None:
             raise ValueError("fetching needs a feed")
         return self.feed

@@ -1,7 +1,10 @@
 """Faults in stored trips that the standard checks cannot see, and a profile of their columns."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import NumericType, StringType, TimestampNTZType
 
 from tripmart.functions.measures import total
 from tripmart.functions.sql import fan_out, literal, named, record
@@ -9,7 +12,7 @@ from tripmart.functions.trips import starts_in
 from tripmart.operators.intervals import count_overlaps
 from tripmart.operators.joins import attach
 from tripmart.operators.materialize import materialize
-from tripmart.schemas import ROUTE, TEXT, TIME, TRIP_FIELDS
+from tripmart.schemas import ROUTE, TRIP_FIELDS
 from tripmart.settings import REPORTING_PERIOD, Period
 from tripmart.sources.inputs import read_trips
 
@@ -24,45 +27,43 @@ RIDE_FIELDS = (
     "trip_total",
 )
 
+# For each kind of column: the type that its values are compared in, and the extremes reported.
+_PROFILES = {
+    NumericType: ("double", {"min_number": "min(value)", "max_number": "max(value)"}),
+    TimestampNTZType: ("timestamp_ntz", {"min_time": "min(value)", "max_time": "max(value)"}),
+    StringType: ("string", {"max_length": "max(char_length(value))"}),
+}
+
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Nulls, exact distinct values and extremes of every text, number and time column.
-
-    One scan counts each column's values; the figures are then taken from those counts.
-    """
-    cells = table.select(fan_out(_cell(place, c) for place, c in enumerate(table.schema)))
-    counts = cells.groupBy(*cells.columns).count()
-    every_column = table.sparkSession.range(len(table.columns), numPartitions=1)
-    names = ", ".join(map(literal, table.columns))
+    """Nulls, exact distinct values and extremes of every number, time and text column."""
+    parts = [
+        _profile(table, names, common_type, extremes)
+        for kind, (common_type, extremes) in _PROFILES.items()
+        if (names := [column.name for column in table.schema if isinstance(column.dataType, kind)])
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _profile(
+    table: DataFrame, names: Sequence[str], common_type: str, extremes: dict[str, str]
+) -> DataFrame:
+    """Count the values of like columns in one scan, and take their figures from those counts."""
+    values = ", ".join(f"CAST({name} AS {common_type})" for name in names)
+    cells = table.selectExpr(f"posexplode(array({values})) AS (place, value)")
+    every_column = table.sparkSession.range(len(names), numPartitions=1)
     return (
-        counts.unionByName(every_column.selectExpr("int(id) AS place"), allowMissingColumns=True)
-        .selectExpr("*", "text IS NULL AND number IS NULL AND time IS NULL AS is_null")
-        .groupBy("place")
+        cells.groupBy("place", "value")
+        .count()
+        .union(every_column.selectExpr("int(id)", "NULL", "0L"))
+        .groupBy(*named(column_name=f"array({', '.join(map(literal, names))})[place]"))
         .agg(
             *named(
-                column_name=f"array({names})[place]",
-                null_count=total("if(is_null, count, 0)"),
-                distinct_count="count_if(NOT is_null)",
-                min_number="min(number)",
-                max_number="max(number)",
-                min_time="min(time)",
-                max_time="max(time)",
-                max_length="max(char_length(text))",
+                null_count=total("if(value IS NULL, count, 0)"),
+                distinct_count="count(value)",
+                **extremes,
             )
         )
-        .drop("place")
-    )
-
-
-def _cell(place: int, column: StructField) -> str:
-    is_number = isinstance(column.dataType, NumericType)
-    if not is_number and column.dataType not in (TEXT, TIME):
-        raise TypeError(f"cannot profile {column.name}, which is {column.dataType.simpleString()}")
-    return record(
-        place=str(place),
-        text=f"string({column.name if column.dataType == TEXT else 'NULL'})",
-        number=f"double({column.name if is_number else 'NULL'})",
-        time=f"CAST({column.name if column.dataType == TIME else 'NULL'} AS timestamp_ntz)",
     )
 
 

@@ -1,21 +1,36 @@
 """Running a streaming job until it has caught up, and feeding it from a table."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmart.functions.sql import literal
+from tripmart.limits import SHUFFLE_PARTITIONS
+from tripmart.session import settings
 from tripmart.sources.files import Folder
 
 Job = Callable[[DataFrame], DataStreamWriter]
 
 DELIVERIES = 3
 
+_starting = threading.Lock()
 
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process whatever has arrived since the checkpoint, then stop."""
-    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+
+def catch_up(source: DataFrame, job: Job, checkpoint: str, max_tasks: int | None = None) -> None:
+    """Run a job on whatever has arrived in a stream since the checkpoint, then stop.
+
+    Spark never merges the partitions of streaming state, and commits each one in every batch.
+    ``max_tasks`` keeps a small stream from getting as many as the session's largest shuffle.
+    """
+    spark, writer = source.sparkSession, job(source).trigger(availableNow=True)
+    with _starting:
+        too_many = max_tasks is not None and max_tasks < int(spark.conf.get(SHUFFLE_PARTITIONS))
+        # A stream copies the session's settings when it starts.
+        with settings(spark, {SHUFFLE_PARTITIONS: max_tasks} if too_many else {}):
+            query = writer.start(checkpointLocation=checkpoint)
+    query.awaitTermination()
 
 
 def replay(table: DataFrame, order: str, job: Job, root: str, deliveries: int = DELIVERIES) -> None:
@@ -24,20 +39,26 @@ def replay(table: DataFrame, order: str, job: Job, root: str, deliveries: int =
     The ranges land one by one in a folder that the job watches. It stops after each and resumes
     from its checkpoint under ``root`` for the next, as it would when run on a schedule.
     """
+    spark = table.sparkSession
     shares = ", ".join(literal(step / deliveries) for step in range(1, deliveries + 1))
-    (ends,) = table.selectExpr(f"approx_percentile({order}, array({shares}), 100)").first()
+    ends, splits = (
+        table.selectExpr(f"{order} AS place", "spark_partition_id() AS split")
+        .selectExpr(f"approx_percentile(place, array({shares}), 100)", "max(split) + 1")
+        .first()
+    )
     if ends is None:
         return
     delivery = " + ".join(["0", *(f"int({order} > {literal(end)})" for end in ends[:-1])])
+    max_tasks = max(splits, spark.sparkContext.defaultParallelism)
 
-    folder = Folder(table.sparkSession, root)
+    folder = Folder(spark, root)
     with folder.workspace() as work:
         numbered = table.selectExpr("*", f"{delivery} AS delivery")
         numbered.write.parquet(folder / f"{work}/waiting", partitionBy="delivery")
-        folder.create(f"{work}/inbox")
-        source = table.sparkSession.readStream.schema(table.schema)
-        writer = job(source.parquet(folder / f"{work}/inbox", recursiveFileLookup=True))
+        folder.create(inbox := f"{work}/inbox")
+        reader = spark.readStream.schema(table.schema)
+        source = reader.parquet(folder / inbox, recursiveFileLookup=True)
         for number in range(deliveries):
             if folder.exists(waiting := f"{work}/waiting/delivery={number}"):
-                folder.move(waiting, f"{work}/inbox/{number}")
-                catch_up(writer, folder / "checkpoint")
+                folder.move(waiting, f"{inbox}/{number}")
+                catch_up(source, job, folder / "checkpoint", max_tasks)
