@@ -84,6 +84,7 @@ def test_second_writer_is_refused_instead_of_losing_a_commit(reopen, sales, monk
     with pytest.raises(FileExistsError):
         late.append(sales((TUESDAY, "z", 0)))
     assert rows_of(reopen().read()) == FIRST_ROWS
+    assert late.folder.names("_draft-*") == []
 
 
 def test_reading_dates_of_a_large_table_opens_only_their_folders(reopen, sales, cluster_routes):

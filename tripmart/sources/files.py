@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -46,11 +46,8 @@ class Folder:
         return self._fs.getFileStatus(self._at(name)).getLen()
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._at(name))
-        try:
+        with closing(self._fs.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, name: str, text: str, replace: bool = True) -> None:
         with self._publishing(name, replace) as stream:
@@ -62,11 +59,8 @@ class Folder:
         with self._publishing(name, replace=True) as stream:
             stream.write(header.encode())
             for part in map(self._path_class, parts):
-                source = part.getFileSystem(self._configuration).open(part)
-                try:
+                with closing(self._fs.open(part)) as source:
                     copy(source, stream, _COPY_BUFFER_BYTES)
-                finally:
-                    source.close()
 
     def move(self, old_name: str, new_name: str, replace: bool = False) -> None:
         old, new = self._at(old_name), self._at(new_name)
@@ -94,12 +88,13 @@ class Folder:
     @contextmanager
     def _publishing(self, name: str, replace: bool) -> Iterator[JavaObject]:
         draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._at(draft), False)
         try:
-            yield stream
-        finally:
-            stream.close()
-        self.move(draft, name, replace)
+            with closing(self._fs.create(self._at(draft), False)) as stream:
+                yield stream
+            self.move(draft, name, replace)
+        except Exception:
+            self._fs.delete(self._at(draft), False)
+            raise
 
     def _entries(self, pattern: str) -> Iterable[JavaObject]:
         return self._fs.globStatus(self._at(pattern)) or []
