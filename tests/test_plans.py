@@ -43,8 +43,10 @@ def test_profile_reads_each_column_once(plan):
     assert sorted(columns_read(plan("column_profile"))) == sorted(TRIP_FIELDS)
 
 
-def test_pages_are_parsed_once(plan):
-    assert plan("raw_page_audit").count("from_json") == 1
+def test_pages_are_split_once_and_their_records_parsed_once(plan):
+    text = plan("raw_page_audit")
+    assert text.count("from_json(ArrayType(ArrayType") == 1
+    assert text.count("from_json(StructField") == 1
 
 
 def test_period_reaches_the_scan(plan):

@@ -10,7 +10,7 @@ from tripmart.plans.staging import StagingReport, stage_folder, unreadable_pages
 from tripmart.schemas import STAGING
 from tripmart.settings import OutlierLimits
 from tripmart.sources.inputs import from_text
-from tripmart.sources.pages import read_page_files, split_pages
+from tripmart.sources.pages import read_page_files, split_pages, with_fields
 from tripmart.sources.stored_table import StoredTable
 
 # A change to the standard record, and what staging must derive from it.
@@ -108,7 +108,7 @@ def test_damaged_pages_are_readable_exactly_if_they_are_still_json_records(spark
     rows = [{"page_no": number, "body": body} for number, body in enumerate(bodies)]
     split = split_pages(input_table(spark, "raw_pages", rows)).where("readable")
     found = dict.fromkeys(bodies)
-    by_page = groupby(rows_of(split.select("page_no", "position", "record.trip_id")), itemgetter(0))
+    by_page = groupby(rows_of(with_fields(split.drop("readable"), "trip_id")), itemgetter(0))
     found.update({bodies[number]: [row[2] for row in records] for number, records in by_page})
     assert found == {body: trip_ids(body) for body in bodies}
 

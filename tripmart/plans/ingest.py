@@ -9,7 +9,7 @@ from tripmart.session import scratch_folder
 from tripmart.settings import PAGE_SIZE, REPORTING_PERIOD, Period
 from tripmart.sources.feed import VALID_START, Feed, TableFeed
 from tripmart.sources.inputs import read_feed
-from tripmart.sources.pages import Landing, read_page_files, split_pages, write_pages
+from tripmart.sources.pages import Landing, read_page_files, split_pages, with_fields, write_pages
 
 log = logging.getLogger(__name__)
 
@@ -50,15 +50,9 @@ def ingest_window_pages_query(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "raw")
     ingest_window(TableFeed(read_feed(spark, data_dir)), folder)
     shown = ("trip_id", "trip_start_timestamp", "fare", "company")
-    return (
-        split_pages(read_page_files(spark, folder, required=False))
-        .where("position IS NOT NULL")
-        .selectExpr(
-            "bigint(record['record_id']) AS record_id",
-            "page_no",
-            "position",
-            *(f"record['{name}'] AS {name}" for name in shown),
-        )
+    landed = split_pages(read_page_files(spark, folder, required=False))
+    return with_fields(landed, "record_id", *shown).selectExpr(
+        "bigint(record_id) AS record_id", "page_no", "position", *shown
     )
 
 

@@ -3,27 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.measures import total
-from tripmart.functions.parsing import parse_timestamp
 from tripmart.functions.sql import named, one_of
 from tripmart.operators.materialize import measure
 from tripmart.schemas import DECLARED_FIELDS
+from tripmart.sources.feed import VALID_START
 from tripmart.sources.inputs import read_page_archive
-from tripmart.sources.pages import split_pages
+from tripmart.sources.pages import split_pages, with_entries, with_fields
 
 
 def audit_pages(pages: DataFrame) -> DataFrame:
     """Each page's size, time span and faults: unreadable, ids missing, ids seen before."""
-    records = split_pages(pages.selectExpr("*", "bigint(octet_length(body)) AS body_bytes")).select(
-        *named(
-            page="page_no",
-            page_no="page_no",
-            readable="readable",
-            body_bytes="body_bytes",
-            position="position",
-            trip="record['trip_id']",
-            trip_id="record['trip_id']",
-            start=parse_timestamp("record['trip_start_timestamp']"),
-        )
+    split = split_pages(pages.selectExpr("*", "bigint(octet_length(body)) AS body_bytes"))
+    records = with_fields(split, "trip_id", "trip_start_timestamp").select(
+        "*", *named(page="page_no", trip="trip_id", start=VALID_START)
     )
     # Grouping by page and by trip at once parses the pages once. Each trip's row is then credited
     # to the first page that has the trip; all other records with an id are repeats.
@@ -58,10 +50,10 @@ def audit_pages(pages: DataFrame) -> DataFrame:
 def field_inventory(pages: DataFrame) -> DataFrame:
     """Every top-level key in the records: how often it is filled, null or absent, and where."""
     # Each record also yields one null key, whose row ends up counting the records.
-    keys = split_pages(pages).selectExpr(
+    keys = with_entries(split_pages(pages)).selectExpr(
         "page_no",
-        "explode(array_append(transform(array_distinct(map_keys(record)), "
-        "key -> struct(key, record[key] IS NOT NULL AS filled)), NULL)) AS entry",
+        "explode(array_append(transform(array_distinct(map_keys(entries)), "
+        "key -> struct(key, entries[key] IS NOT NULL AS filled)), NULL)) AS entry",
     )
     fields = keys.groupBy(*named(field_name="entry.key")).agg(
         *named(

@@ -152,20 +152,23 @@ def _numbered(files: DataFrame) -> DataFrame:
 
 
 def split_pages(pages: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``readable``, ``position`` (from 1) and ``record`` (a map of text).
+    """Replace ``body`` by ``readable``, ``position`` (from 1) and ``record`` (its JSON text).
 
     A page is readable if its whole body is one JSON array of objects. A page without records,
-    readable or not, keeps one row whose position and record are null.
+    readable or not, keeps one row whose position and record are null. Fields are left for later:
+    those of a full page would take several hundred megabytes of heap at once.
     """
-    # On its own, from_json takes a lone object for an array and ignores trailing text. With the
-    # body nested in an array before an end mark, either fault displaces or destroys the mark.
-    nested = f"""concat('[', body, ',[{{"{_END_MARK}": ""}}]]')"""
+    # On its own, from_json ignores trailing text. With the body nested in an array before an end
+    # mark, anything but exactly one array displaces or destroys the mark.
+    nested = f"""concat('[', body, ',["{_END_MARK}"]]')"""
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    parsed = f"from_json({nested}, 'array<array<map<string,string>>>', {strict})"
-    readable = f"""size(parts) = 2
-        AND get(parts[1], 0)[{literal(_END_MARK)}] = ''
-        AND forall(parts[0], entry -> entry IS NOT NULL)"""
-    # As one expression, the parsed page is never copied. An unreadable one yields a null record.
+    parsed = f"from_json({nested}, 'array<array<string>>', {strict})"
+    # A string that begins with a brace would pass for an object, so such a page gets a second look.
+    has_lookalike = r"""contains(body, '"{') OR contains(body, r'"\u007')"""
+    readable = f"""size(parts) = 2 AND parts[1] = array({literal(_END_MARK)})
+        AND forall(parts[0], entry -> startswith(entry, '{{'))
+        AND (NOT ({has_lookalike}) OR from_json(body, 'array<struct<_: string>>') IS NOT NULL)"""
+    # An unreadable page yields one null record.
     records = f"transform(array({parsed}), parts -> if({readable}, parts[0], array(NULL)))[0]"
     carried = [name for name in pages.columns if name != "body"]
     return pages.selectExpr(*carried, f"posexplode_outer({records}) AS (pos, record)").selectExpr(
@@ -176,12 +179,26 @@ def split_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def with_fields(split: DataFrame, *names: str) -> DataFrame:
+    """Replace ``record`` by the text of a few of its fields, skipping over the others."""
+    wanted = ", ".join(f"{name} string" for name in names)
+    parsed = split.selectExpr("* EXCEPT (record)", f"from_json(record, '{wanted}') AS fields")
+    return parsed.selectExpr("* EXCEPT (fields)", "fields.*")
+
+
+def with_entries(split: DataFrame) -> DataFrame:
+    """The records of split pages, each as a map ``entries`` from its keys to their text."""
+    return split.where("record IS NOT NULL").selectExpr(
+        "page_no", "position", "from_json(record, 'map<string,string>') AS entries"
+    )
+
+
 def raw_records(split: DataFrame) -> DataFrame:
     """Lay the records of split pages out as text columns, plus a map of the undeclared fields."""
-    undeclared = f"map_filter(record, (key, value) -> NOT {one_of('key', DECLARED_FIELDS)})"
-    return split.where("position IS NOT NULL").selectExpr(
+    undeclared = f"map_filter(entries, (key, value) -> NOT {one_of('key', DECLARED_FIELDS)})"
+    return with_entries(split).selectExpr(
         "page_no",
         "position",
-        *(f"record['{name}'] AS {name}" for name in TEXT_FIELDS),
+        *(f"entries['{name}'] AS {name}" for name in TEXT_FIELDS),
         f"{undeclared} AS extra_fields",
     )
