@@ -6,7 +6,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tripmart.functions.measures import total
 from tripmart.functions.sql import named
@@ -44,19 +44,20 @@ def measure(rows: DataFrame, **figures: str) -> Measured:
 
 
 def size_of(schema: StructType) -> str:
-    """An aggregate for the bytes that rows of numbers, text and structs take in memory."""
-    return total(_row_bytes(schema, ""))
-
-
-def _row_bytes(schema: StructType, parent: str) -> str:
-    terms = [str(16 * len(schema))]
-    for column in schema:
-        path = f"{parent}`{column.name}`"
-        if isinstance(column.dataType, StructType):
-            terms.append(_row_bytes(column.dataType, f"{path}."))
-        elif isinstance(column.dataType, StringType):
-            terms.append(f"coalesce(octet_length({path}), 0)")
-    return " + ".join(terms)
+    """An aggregate for the bytes that rows of numbers, text, structs and arrays take in memory."""
+    return total(" + ".join(_value_bytes(column.dataType, f"`{column.name}`") for column in schema))
+
+
+def _value_bytes(kind: DataType, value: str) -> str:
+    if isinstance(kind, StructType):
+        parts = (_value_bytes(part.dataType, f"{value}.`{part.name}`") for part in kind)
+        return " + ".join(["16", *parts])
+    if isinstance(kind, ArrayType):
+        item = _value_bytes(kind.elementType, "item")
+        return f"16 + coalesce(aggregate({value}, 0L, (bytes, item) -> bytes + {item}), 0)"
+    if isinstance(kind, StringType | BinaryType):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    return "16"
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
