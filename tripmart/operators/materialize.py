@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from tripmart.functions.measures import total
 from tripmart.functions.sql import named
-from tripmart.session import shared_folder
+from tripmart.session import scratch_folder, shared_folder
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table in the shared folder.
+
+    That is smaller, lets readers skip columns, and resets the size estimates, which every join
+    of an iteration would otherwise square.
+    """
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def observed(rows: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
     """Have the next action on the returned rows compute some aggregates on the side."""
     observation = Observation()
