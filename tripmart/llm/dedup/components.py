@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tripmart.functions.sql import named
 from tripmart.operators.joins import shuffle_join
-from tripmart.session import scratch_folder
+from tripmart.operators.materialize import store
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -15,9 +15,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     neighbour, and skips ahead to that neighbour's own smallest. The steps needed grow about
     logarithmically with the longest chain. Adaptive execution splits the joins on a popular root.
     """
-    links = _stored(links.distinct())
+    links = store(links.distinct())
     while True:
-        parents = _stored(links.groupBy("node").agg(*named(parent="min(root)")))
+        parents = store(links.groupBy("node").agg(*named(parent="min(root)")))
         handed_over = (
             shuffle_join(links, parents, ["node"], "inner")
             .where("root != parent")
@@ -27,13 +27,6 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         skipped = shuffle_join(parents, ancestors, ["parent"], "left").selectExpr(
             "node", "coalesce(ancestor, parent) AS root", "ancestor IS NOT NULL AS moved"
         )
-        links = _stored(handed_over.distinct().union(skipped))
+        links = store(handed_over.distinct().union(skipped))
         if links.where("moved").isEmpty():
             return links.drop("moved")
-
-
-def _stored(rows: DataFrame) -> DataFrame:
-    """A written table. Unlike a checkpoint, it forgets size estimates, which each join squares."""
-    path = scratch_folder(rows.sparkSession, "links")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
