@@ -3,6 +3,7 @@
 import io
 import math
 import os
+from collections.abc import Iterable
 from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
@@ -11,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -62,7 +64,10 @@ _SHORT_NAMES = {
 
 
 def sample_dir(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(folder) / scale)
 
 
 def record(trip_id: str | None = "t1", **changes) -> dict:
@@ -124,9 +129,9 @@ def physical_plan(frame: DataFrame) -> str:
     return output.getvalue()
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = INPUT_FIELDS) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in INPUT_FIELDS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 
