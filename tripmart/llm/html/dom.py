@@ -11,12 +11,15 @@ _MARKUP = re.compile(
     rf"<(/?)([a-zA-Z][^\s/>]*+)({_TAG_BODY})>?|<!--(?:-?>|.*?(?:-->|\Z))|<[!?/][^>]*+>?", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DIGITS = re.compile(r"\d+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Kinds of elements, as the HTML standard renders and parses them.
 _UNRENDERED = "script style title textarea template noscript iframe noframes".split()
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_WRAPPERS = {"html", "head", "body"}
 _PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre address caption figcaption summary".split())
 _CONTAINERS = set(
     "article aside blockquote center details dialog div dl fieldset figure footer form header "
@@ -41,6 +44,8 @@ _FURNITURE_WORDS = set(
 )
 # With one of these, a class only describes its element, as "has-sidebar" does.
 _QUALIFIERS = set("has with no without tag category".split())
+# A header with one of these in its name, or inside the article, holds the article's title.
+_ARTICLE_WORDS = set("article entry post story".split())
 
 # Deeper elements are read as part of their ancestor.
 _MAX_DEPTH = 200
@@ -55,6 +60,9 @@ class Branch:
     furniture: bool = False
     # The nearest element at or above this one that declares itself the article or main content.
     declared: "Branch | None" = None
+    # Whether a top-level heading lies at or below it.
+    titled: bool = False
+    is_section: bool = False
     # The labels of its child elements in order, which make up its presentation style.
     style: list[str] = field(default_factory=list)
     label_counts: dict[str, int] = field(default_factory=dict)
@@ -71,6 +79,8 @@ class Page:
         self._open = [("", self.branches[0])]
         self._pieces: list[str] = []
         self._in_link = False
+        # The tag of a piece of inline furniture, once for each time that it is open.
+        self._muted: list[str] = []
 
         position = 0
         while markup := _MARKUP.search(html, position):
@@ -90,11 +100,14 @@ class Page:
         self._finish_block()
 
     def _text(self, text: str) -> None:
+        if self._muted:
+            return
         self._pieces.append(unescape(text))
         if self._in_link:
             self._open[-1][1].link_chars += len(text.strip())
 
     def _finish_block(self) -> None:
+        self._muted.clear()
         if self._pieces:
             text = " ".join("".join(self._pieces).split())
             self._pieces.clear()
@@ -109,17 +122,35 @@ class Page:
             while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS_SIBLINGS.get(tag, ()):
                 self._open.pop()
             self._enter(tag, attributes)
+            if tag == "h1":
+                self._mark_titled(self._open[-1][1])
         elif tag in _CONTROLS and not attributes.endswith("/"):
             self._finish_block()
             self._enter(tag, attributes)
-        elif tag == "a":
-            self._in_link = "href" in attributes.lower()
         elif tag == "br":
             self._pieces.append(" ")
         elif tag == "hr":
             self._finish_block()
+        elif tag not in _VOID and tag not in _WRAPPERS:
+            self._in_link |= tag == "a" and "href" in attributes.lower()
+            if tag in self._muted[:1] if self._muted else self._is_inline_furniture(attributes):
+                self._muted.append(tag)
+
+    def _is_inline_furniture(self, attributes: str) -> bool:
+        """In a code listing, a class such as "comment" only colours the text."""
+        if self._open[-1][0] == "pre" or not _TELLING_ATTRIBUTE.search(attributes):
+            return False
+        names, hidden = _names(attributes)
+        return hidden or _is_furniture("span", names, in_article=True)
+
+    @staticmethod
+    def _mark_titled(branch: Branch | None) -> None:
+        while branch and not branch.furniture and not branch.titled:
+            branch.titled, branch = True, branch.parent
 
     def _end(self, tag: str) -> None:
+        if tag in self._muted[:1]:
+            self._muted.pop()
         if tag == "a":
             self._in_link = False
         elif tag in _PARAGRAPHS or tag in _CONTAINERS or tag in _CONTROLS:
@@ -140,8 +171,9 @@ class Page:
             # Anonymous containers differ only by their place; named ones of one name are merged.
             place = parent.label_counts[label] = parent.label_counts.get(label, 0) + (not names)
             path = xxhash.xxh3_64_intdigest(f"{label} {place}".encode(), parent.path) >> 1
-            furniture = hidden or _is_furniture(tag, names) or tag == "header" and not parent.declared
+            furniture = hidden or _is_furniture(tag, names, in_article=bool(parent.declared))
             branch = Branch(path, parent, parent.furniture or furniture, parent.declared)
+            branch.is_section = tag == "section"
             if tag == "main" or "role=main" in names:
                 branch.furniture, branch.declared = hidden, branch
             elif tag == "article":
@@ -159,9 +191,11 @@ def _names(attributes: str) -> tuple[list[str], bool]:
     return sorted(names), "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
 
 
-def _is_furniture(tag: str, names: list[str]) -> bool:
+def _is_furniture(tag: str, names: list[str], in_article: bool) -> bool:
+    words = {tag} if tag == "header" else set()
     for name in names:
-        words = [word.lower() for word in _NAME_PART.findall(name)]
-        if _FURNITURE_WORDS.intersection(words) and not _QUALIFIERS.intersection(words[:-1]):
-            return True
-    return tag in _FURNITURE_TAGS
+        parts = [part.lower() for part in _NAME_PART.findall(name)]
+        if _QUALIFIERS.isdisjoint(parts[:-1]):
+            words.update(parts)
+    heads_the_site = "header" in words and not in_article and words.isdisjoint(_ARTICLE_WORDS)
+    return tag in _FURNITURE_TAGS or heads_the_site or not words.isdisjoint(_FURNITURE_WORDS)

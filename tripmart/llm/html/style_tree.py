@@ -104,51 +104,58 @@ def html_extraction_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main_text(page: Page, tree: StyleTree) -> str:
-    """Prune a page from the root down, sparing its *core*: the branch with most important text."""
+    """Prune a page from the top of its article down, sparing the way to its core.
+
+    The top is the declared article around the core, or else the nearest branch with a title.
+    """
     own, composite = _importance(page, tree)
+    spine = [_core(page, own)]
+    while spine[-1].parent:
+        spine.append(spine[-1].parent)
+    core, on_spine = spine[0], set(spine)
+    top = core.declared or next((b for b in spine if b.titled and not b.is_section), spine[-1])
+    # If even the core is no news, the host has nothing but copies, and its entropy says nothing.
+    noise = NOISE_LEVEL if own[core] > NOISE_LEVEL else 0
+
+    standing = {top}
+    for branch in page.branches:
+        if branch.parent in standing and (branch in on_spine or composite[branch] > noise):
+            standing.add(branch)
+    standing -= {branch for branch in spine if own[branch] <= noise}
+    return "\n\n".join(text for branch, text in page.blocks if branch in standing)
+
+
+def _core(page: Page, own: dict[Branch, float]) -> Branch:
+    """The branch with the most important text of its own. Noise is a last resort."""
 
-    def weight(branch: Branch) -> tuple[float, bool]:
-        declared = bool(branch.declared) and not branch.furniture
-        return branch.chars * own[branch] * (_DECLARED_WEIGHT if declared else 1), declared
+    def weight(branch: Branch) -> float:
+        return branch.chars * own[branch] * (_DECLARED_WEIGHT if branch.declared else 1)
 
     important = [b for b in page.branches if b.chars and own[b] > NOISE_LEVEL]
     declared = [b for b in page.branches if b.declared and not b.furniture]
-    core = max(important + declared or page.branches, key=weight)
-    spine, ancestor = set(), core
-    while ancestor:
-        spine.add(ancestor)
-        ancestor = ancestor.parent
-
-    standing = {core.declared or page.branches[0]}
-    for branch in page.branches:
-        if branch.parent in standing and (branch in spine or composite[branch] > NOISE_LEVEL):
-            standing.add(branch)
-    # If even the core is no news, the host has nothing but copies, and its entropy says nothing.
-    if own[core] <= NOISE_LEVEL:
-        standing.update(b for b in page.branches if b.declared and b.declared is core.declared)
-    else:
-        standing.difference_update(branch for branch in spine if own[branch] <= NOISE_LEVEL)
-    return "\n\n".join(text for b, text in page.blocks if b in standing and not b.furniture)
+    return max(important + declared or page.branches, key=weight)
 
 
 def _importance(page: Page, tree: StyleTree) -> tuple[dict[Branch, float], dict[Branch, float]]:
-    """For each branch, the importance of its own text and of all the text at and below it."""
-    own, composite = {}, {}
-    chars_below, worth_below = Counter(), Counter()
+    """For each branch, the importance of its own text, and of all the text at and below it.
+
+    Both blend the importance of the branch's presentation with that of the text, averaged by its
+    length. Furniture has none, and neither has the text of links outside a declared article.
+    """
+    own, composite = dict.fromkeys(page.branches, 0.0), dict.fromkeys(page.branches, 0.0)
+    chars, worth = Counter(), Counter()
     for branch in reversed(page.branches):
         if branch.furniture:
-            own[branch] = composite[branch] = 0.0
             continue
         styles, presentation, content = tree.get(branch.path, _UNSEEN)
         share = ATTENUATION**styles
         prose = 1.0 if branch.declared else max(1 - branch.link_chars / (branch.chars or 1), 0)
         own[branch] = ((1 - share) * presentation + share * content) * prose
-
-        chars = branch.chars + chars_below[branch]
-        below = (1 - share) * presentation * chars_below[branch] + share * worth_below[branch]
-        composite[branch] = (own[branch] * branch.chars + below) / (chars or 1)
-        chars_below[branch.parent] += chars
-        worth_below[branch.parent] += max(below, worth_below[branch]) + own[branch] * branch.chars
+        below = (1 - share) * presentation * chars[branch] + share * worth[branch]
+        all_chars, own_worth = chars[branch] + branch.chars, own[branch] * branch.chars
+        composite[branch] = (own_worth + below) / (all_chars or 1)
+        chars[branch.parent] += all_chars
+        worth[branch.parent] += worth[branch] + own_worth
     return own, composite
 
 
