@@ -144,10 +144,9 @@ class _Join:
             "most_reach": "max(if(reach >= size, reach, NULL))",
         }
         # A rare shingle's rows are few and need one shuffle; a common one's are summed up first.
-        windows = {name: f"{figure} OVER (PARTITION BY shingle)" for name, figure in hosts.items()}
-        met = rare.select("*", *named(**windows)).unionByName(
-            attach(common, common.groupBy("shingle").agg(*named(**hosts)), ["shingle"])
-        )
+        by_band = {name: f"{it} OVER (PARTITION BY shingle, band)" for name, it in hosts.items()}
+        met = attach(common, common.groupBy("shingle").agg(*named(**hosts)), ["shingle"])
+        met = met.unionByName(_size_bands(rare).select(*rare.columns, *named(**by_band)))
         members = (
             met.where("doc_id != anchor AND least_size <= reach AND size <= most_reach")
             .selectExpr("anchor", "explode(array(anchor, doc_id)) AS doc_id")
@@ -208,6 +207,17 @@ class _Join:
         )
 
 
+def _size_bands(entries: DataFrame) -> DataFrame:
+    """Line a shingle's holders up by size, and start a new ``band`` where no earlier one reaches."""
+    by_size = "PARTITION BY shingle ORDER BY size, doc_id ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return (
+        entries.select("*", *named(holders="count(*) OVER (PARTITION BY shingle)"))
+        .where("holders > 1")
+        .select("*", *named(beyond_reach=f"max(reach) OVER ({by_size} 1 PRECEDING) < size"))
+        .select("*", *named(band=f"count_if(beyond_reach) OVER ({by_size} CURRENT ROW)"))
+    )
+
+
 def _join_in_tree(members: list[dict], order: ShingleOrder, threshold: Fraction) -> list[tuple]:
     sets = shingle_sets(pa.array([member["text"] for member in members]), order.width)
     keys, items, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
