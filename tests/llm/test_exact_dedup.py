@@ -78,7 +78,7 @@ def test_snapshot_is_written_once_and_its_texts_are_never_shuffled(spark, tmp_pa
         Snapshot.seal(documents(spark, [(2, "other")]), str(tmp_path))
 
     snapshot = Snapshot.open(spark, str(tmp_path))
-    found = snapshot.look_up(spark.sql("SELECT unhex(sha2('stored', 256)) digest, 'stored' text"))
+    found = snapshot.look_up(exact._digested(documents(spark, [(3, "STORED"), (4, "new")])))
 
     assert rows_of(snapshot.texts, "doc_id") == rows_of(found, "doc_id") == [(1,)]
     assert "Exchange" not in physical_plan(found).partition("Bucketed: true")[0]
