@@ -8,7 +8,7 @@ from statistics import median_low
 import numpy as np
 import pytest
 
-from tests.support import rows_of, run_sql, staged, trip
+from tests.support import CLUSTER_ROUTES, rows_of, run_sql, staged, trip
 from tripmart import catalog
 from tripmart.analytics.network import (
     dispatch_districts,
@@ -20,6 +20,7 @@ from tripmart.operators.graphs.components import connected_components
 from tripmart.operators.graphs.pagerank import pagerank
 from tripmart.operators.materialize import from_records
 from tripmart.schemas import LONG, ROUTE, struct
+from tripmart.session import settings
 
 
 def legs_in(data_dir: str) -> list[tuple]:
@@ -120,6 +121,18 @@ def test_two_neighbourhoods_with_one_bridge_become_two_districts(spark, either_r
     assert rows[0].modularity == pytest.approx(modularity(pairs, found))
 
 
+def test_districts_do_not_depend_on_the_route(spark):
+    rng = random.Random(5)
+    pairs = [rng.sample(range(1, 11), 2) for _ in range(40)]
+    trips = staged(spark, *(trip(pickup=a, dropoff=b) for a, b in pairs))
+
+    in_memory = rows_of(dispatch_districts(trips))
+
+    assert 1 < len({district for _, _, district, _ in in_memory}) < 6
+    with settings(spark, CLUSTER_ROUTES):
+        assert rows_of(dispatch_districts(trips)) == in_memory
+
+
 def test_components_follow_long_chains_and_stars(spark, either_route):
     chain = random.Random(1).sample(range(10, 22), 12)
     edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(40, 46)), (60, 60)]

@@ -7,7 +7,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, rows_of, run_sql, sample_dir, trip, write_inputs
+from tests.support import (
+    CLUSTER_ROUTES,
+    assert_same_table,
+    rows_of,
+    run_sql,
+    sample_dir,
+    trip,
+    write_inputs,
+)
 from tripmart import catalog
 from tripmart.models.anomalies import trip_anomaly_scores_query
 from tripmart.models.demand import zone_demand_forecast_query, zone_demand_segments_query
@@ -17,6 +25,7 @@ from tripmart.models.hotspots import pickup_hotspots_query
 from tripmart.models.surcharge import predict_surcharges, surcharge_model_query
 from tripmart.models.tips import tip_propensity_model_query
 from tripmart.schemas import MONEY, TRIP_FIELDS
+from tripmart.session import settings
 from tripmart.sources.inputs import read_trips
 
 UNKNOWN = {name: None for name, kind in TRIP_FIELDS.items() if kind != MONEY and name != "trip_id"}
@@ -151,6 +160,42 @@ def test_areas_are_grouped_by_rhythm_not_by_volume(spark, folder_of, either_rout
         assert quiet.distinctness > 10
 
 
+@pytest.mark.parametrize(("night_areas", "segments"), [([], 1), ([2, 3, 4], 2)])
+def test_areas_that_differ_by_chance_share_one_segment(spark, folder_of, night_areas, segments):
+    rng = random.Random(3)
+
+    def start(area: int) -> datetime:
+        hour = 22 if area in night_areas else rng.randrange(24)
+        return datetime(2025, 12, 8 + rng.randrange(7), hour)
+
+    sizes = {1: 3, 2: 70, 3: 70, 4: 70, **dict.fromkeys(range(5, 25), 400)}
+    trips = [trip(pickup=area, start=start(area)) for area, n in sizes.items() for _ in range(n)]
+
+    result = zone_demand_segments_query(spark, folder_of(*trips))
+
+    found = rows_of(result, "pickup_community_area", "segment")
+    assert found == [(area, int(area in night_areas)) for area in sizes]
+    assert len({segment for _, segment in found}) == segments
+
+
+@pytest.mark.parametrize("query", [zone_demand_segments_query, pickup_hotspots_query])
+def test_clusters_do_not_depend_on_the_limits(spark, query):
+    usual = query(spark, sample_dir("sf0.01")).toArrow()
+    with settings(spark, CLUSTER_ROUTES):
+        assert_same_table(query(spark, sample_dir("sf0.01")).toArrow(), usual)
+
+
+@pytest.mark.parametrize(
+    ("module", "query"),
+    [("clustering", pickup_hotspots_query), ("tips", tip_propensity_model_query)],
+)
+def test_fit_that_does_not_settle_is_an_error(spark, sample, monkeypatch, module, query):
+    monkeypatch.setattr(f"tripmart.models.{module}.MAX_ITERATIONS", 1)
+    monkeypatch.setattr("tripmart.models.clustering.MAX_ATTEMPTS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        query(spark, sample)
+
+
 def test_values_that_do_not_fit_each_other_score_highest(spark, folder_of):
     rng = random.Random(4)
 

@@ -1,96 +1,48 @@
-"""Weighted clustering of rows by their array column ``point``.
-
-Both methods add ``cluster`` (from 1) and its ``centre``.
-"""
+"""Weighted clustering of rows by their array column ``point``."""
 
 from collections.abc import Iterable
-from math import isqrt
-from typing import NamedTuple
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tripmart.functions.sql import literal
-from tripmart.limits import TASK_ROWS
-from tripmart.operators.materialize import from_records, materialize, measure
-from tripmart.schemas import DOUBLE, INT, LONG, struct
+from tripmart.operators.materialize import materialize, measure
 
 MAX_ATTEMPTS = 20
+MAX_ITERATIONS = 300
 
-_LABELS = struct({"part": LONG, "cluster": INT, "centre": ArrayType(DOUBLE)})
+_POINTS_PER_TASK = 100_000
 
 
 def k_means(points: DataFrame, k: int, weight: str) -> DataFrame:
-    """Give every point the nearest of ``k`` centres; fewer points get a cluster each."""
-    rows = materialize(points)
-    few = rows.select("point").distinct().take(k + 1)
+    """Add each point's nearest of ``k`` centres, as ``cluster`` (from 1) and ``centre``.
+
+    Fewer points get a cluster each. Raises if no attempt settles on ``k`` clusters.
+    """
+    table = measure(points)
+    few = table.rows.select("point").distinct().take(k + 1)
     if len(few) <= k:
         place = f"int(array_position({_array_of(sorted(row.point for row in few))}, point))"
-        return rows.selectExpr("*", f"{place} AS cluster", "point AS centre")
+        return table.rows.selectExpr("*", f"{place} AS cluster", "point AS centre")
 
-    vectors = rows.withColumn("features", array_to_vector("point"))
-    # Lloyd's algorithm can leave a cluster empty, rarely; another start then helps.
+    # The random start depends on where each point lies, so nothing but the points may decide that.
+    dealt = table.rows.repartition(table.count // _POINTS_PER_TASK + 1, "point")
+    vectors = materialize(dealt.sortWithinPartitions("point", weight))
+    vectors = vectors.withColumn("features", array_to_vector("point"))
+    # Lloyd's algorithm can leave a cluster empty or be slow to settle; another start then helps.
     for seed in range(MAX_ATTEMPTS):
-        model = KMeans(k=k, weightCol=weight, seed=seed, tol=1e-9, maxIter=300).fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+        learner = KMeans(k=k, weightCol=weight, seed=seed, tol=1e-9, maxIter=MAX_ITERATIONS)
+        model = learner.fit(vectors)
+        settled = model.summary.numIter < MAX_ITERATIONS
+        if settled and sum(size > 0 for size in model.summary.clusterSizes) == k:
             centre = f"{_array_of(model.clusterCenters())}[prediction]"
             return model.transform(vectors).selectExpr(
-                *rows.columns, "prediction + 1 AS cluster", f"{centre} AS centre"
+                *points.columns, "prediction + 1 AS cluster", f"{centre} AS centre"
             )
-    raise RuntimeError(f"k-means found fewer than {k} clusters in {MAX_ATTEMPTS} attempts")
+    raise RuntimeError(f"k-means did not settle on {k} clusters in {MAX_ATTEMPTS} attempts")
 
 
 def _array_of(points: Iterable[Iterable[float]]) -> str:
     arrays = (f"array({', '.join(literal(float(x)) for x in point)})" for point in points)
     return f"CAST(array({', '.join(arrays)}) AS array<array<double>>)"
-
-
-def ward(points: DataFrame, k: int, weight: str) -> DataFrame:
-    """Merge points into ``k`` clusters by Ward's method, numbering them from the heaviest.
-
-    Unlike k-means it has no random start, which in many dimensions wastes clusters on lone noisy
-    points. Merging works on a bounded number of parts; k-means first reduces more points to that.
-    """
-    spark = points.sparkSession
-    max_parts = max(k, isqrt(TASK_ROWS.of(spark)))
-    table = measure(points.selectExpr("*", "monotonically_increasing_id() part", "point centre"))
-    parts = table.rows
-    if table.count > max_parts:
-        parts = k_means(parts.drop("part", "centre"), max_parts, weight)
-        parts = parts.withColumnRenamed("cluster", "part")
-
-    summary = sorted(parts.groupBy("centre", "part").sum(weight).collect())
-    groups = [_Group([part], np.array(centre), mass) for centre, part, mass in summary]
-    while len(groups) > k:
-        groups = _merge_closest(groups)
-    labels = [
-        {"part": part, "cluster": number, "centre": group.centre.tolist()}
-        for number, group in enumerate(sorted(groups, key=lambda group: -group.mass), start=1)
-        for part in group.parts
-    ]
-    labelled = parts.drop("centre").join(F.broadcast(from_records(spark, labels, _LABELS)), "part")
-    return labelled.drop("part")
-
-
-class _Group(NamedTuple):
-    parts: list[int]
-    centre: np.ndarray
-    mass: float
-
-
-def _merge_closest(groups: list[_Group]) -> list[_Group]:
-    """Merge the two groups whose union adds least to the weighted sum of squared distances."""
-    centres, masses = np.array([g.centre for g in groups]), np.array([g.mass for g in groups])
-    costs = ((centres[:, None] - centres) ** 2).sum(axis=2) / np.add.outer(1 / masses, 1 / masses)
-    np.fill_diagonal(costs, np.inf)
-    pair = list(np.unravel_index(costs.argmin(), costs.shape))
-    merged = _Group(
-        [part for place in pair for part in groups[place].parts],
-        np.average(centres[pair], axis=0, weights=masses[pair]),
-        masses[pair].sum(),
-    )
-    return [merged, *(group for place, group in enumerate(groups) if place not in pair)]

@@ -7,14 +7,15 @@ towards what the city's rhythm predicts for an area of its size.
 from collections import Counter
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tripmart.functions.dates import on_days
 from tripmart.functions.sql import literal, named, ratio
 from tripmart.functions.trips import CLEAN, starts_in
-from tripmart.models.clustering import ward
+from tripmart.models.clustering import k_means
 from tripmart.models.evaluation import Predictions, evaluate
-from tripmart.operators.materialize import materialize
+from tripmart.operators.joins import attach
+from tripmart.operators.materialize import materialize, measure
 from tripmart.settings import Period
 from tripmart.sources.inputs import read_trips
 
@@ -26,7 +27,13 @@ PRIOR_TRIPS = 20
 
 BLOCK_HOURS = 3
 
+# Standard deviations by which an area must differ from a rhythm for that not to be chance.
+CHANCE_LIMIT = 4
+
+CITY_SEGMENT = 0
+
 _AREA = "pickup_community_area"
+_BLOCKS = 24 // BLOCK_HOURS
 
 
 def _weekly_grid(trips: DataFrame, slot: str, slots: int, is_known: str = "true") -> DataFrame:
@@ -88,40 +95,65 @@ def forecast_demand(trips: DataFrame, training: Period = TRAINING_PERIOD) -> Pre
     return evaluate(forecast, "actual_trips", "forecast_trips", "baseline_trips")
 
 
-def demand_segments(trips: DataFrame, segments: int = 4) -> DataFrame:
+def demand_segments(trips: DataFrame, max_segments: int = 4) -> DataFrame:
     """Group areas by how their pickups spread over the week, whatever their volume.
 
-    Rhythms are compared by Hellinger distance. ``distance`` (0 to 1) says how well the segment's
-    plan fits the area; the peak and the weekend share describe the segment. ``distinctness`` is
-    near 1 for an area that differs from the city by chance alone, and so needs no special plan.
+    ``distinctness`` is near 1 for an area that differs from the city by chance alone. All such
+    areas form ``CITY_SEGMENT``. The others are clustered by Hellinger distance into as few segments
+    as leave only chance unexplained, and ``max_segments`` at most. ``distance`` (0 to 1) says how
+    well the segment's plan fits the area; the peak and the weekend share describe the segment.
     """
-    blocks = 24 // BLOCK_HOURS
-    grid = _weekly_grid(trips, f"trip_weekday * {blocks} + trip_hour div {BLOCK_HOURS}", 7 * blocks)
+    slot = f"trip_weekday * {_BLOCKS} + trip_hour div {BLOCK_HOURS}"
     prior = PRIOR_TRIPS * 7
-    share = f"(seen + {prior} * city_share) / (area_trips + {prior})"
-    expected = "area_trips * city_share"
-    rhythms = grid.groupBy(_AREA).agg(
-        *named(
-            total_trips="sum(seen)",
-            distinctness=f"avg({ratio(f'pow(seen - {expected}, 2)', expected)})",
-            point=f"sort_array(collect_list(struct(slot, sqrt({share}) AS root))).root",
-        )
-    )
-    peak = "(array_position(centre, array_max(centre)) - 1)"
-
-    def sum_of_squares(values: str) -> str:
-        return f"aggregate({values}, 0D, (sum, x) -> sum + x * x)"
-
-    return ward(rhythms, segments, "total_trips").selectExpr(
+    root = f"sqrt((seen + {prior} * city_share) / (area_trips + {prior})) AS root"
+    grid = materialize(_weekly_grid(trips, slot, 7 * _BLOCKS).selectExpr("*", root))
+    point = named(point="sort_array(collect_list(struct(slot, root))).root")
+    areas = materialize(_compare(grid, "city_share", *point))
+    usual = areas.where("NOT differs").selectExpr(_AREA, f"{CITY_SEGMENT} AS segment")
+    distinct = areas.where("differs")
+
+    clusters = distinct.selectExpr("*", "1 AS cluster")
+    for segments in range(1, max_segments + 1):
+        if segments > 1:
+            clusters = k_means(distinct, segments, "total_trips")
+        members = usual.union(clusters.select(_AREA, "cluster"))
+        misfits = f"count_if(differs AND segment != {CITY_SEGMENT})"
+        fit = measure(_fit_to_segments(attach(grid, members, [_AREA])), misfits=misfits)
+        if not fit.figures["misfits"]:
+            break
+    return attach(fit.rows, areas.select(_AREA, "distinctness"), [_AREA]).selectExpr(
         _AREA,
         "total_trips",
-        "cluster AS segment",
-        f"sqrt({sum_of_squares('zip_with(point, centre, (a, b) -> a - b)')} / 2) AS distance",
+        "segment",
+        "distance",
         "distinctness",
-        f"int({peak} div {blocks}) AS peak_weekday",
-        f"int({peak} % {blocks} * {BLOCK_HOURS}) AS peak_hour",
-        f"{sum_of_squares(f'slice(centre, {5 * blocks + 1}, {2 * blocks})')}"
-        f" / {sum_of_squares('centre')} AS weekend_share",
+        f"int(peak div {_BLOCKS}) AS peak_weekday",
+        f"int(peak % {_BLOCKS} * {BLOCK_HOURS}) AS peak_hour",
+        "weekend_share",
+    )
+
+
+def _fit_to_segments(grid: DataFrame) -> DataFrame:
+    """Compare each area with the pooled rhythm of its ``segment``, and describe that rhythm."""
+    pooled = "OVER (PARTITION BY segment, slot)"
+    shares = grid.selectExpr("*", f"sum(seen) {pooled} / sum(area_trips) {pooled} AS share")
+    figures = named(
+        segment="first(segment)",
+        distance="sqrt(sum(pow(root - sqrt(share), 2)) / 2)",
+        peak="max_by(slot, struct(share, -slot))",
+        weekend_share=f"sum(if(slot >= {5 * _BLOCKS}, share, 0))",
+    )
+    return _compare(shares, "share", *figures).drop("distinctness")
+
+
+def _compare(grid: DataFrame, share: str, *figures: Column) -> DataFrame:
+    """Test each area against a rhythm by chi-square, whose variance is greater for few trips."""
+    expected = f"(area_trips * {share})"
+    surprise = ratio(f"pow(seen - {expected}, 2)", expected)
+    spread = f"sqrt(sum(2 + {ratio('1', expected)}))"
+    differs = f"sum(seen) >= count(*) AND sum({surprise} - 1) > {CHANCE_LIMIT} * {spread}"
+    return grid.groupBy(_AREA).agg(
+        *named(total_trips="sum(seen)", distinctness=f"avg({surprise})", differs=differs), *figures
     )
 
 

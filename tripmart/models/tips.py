@@ -33,6 +33,8 @@ FEATURES = {
     "leaves_city": "dropoff_community_area IS NULL",
 }
 
+MAX_ITERATIONS = 500
+
 
 def count_outcomes(trips: DataFrame) -> Measured:
     """Trips by features and outcome, with the overall ``trips`` and ``tipped`` as figures."""
@@ -52,8 +54,13 @@ class TipModel:
             raise NoTrainingData("no trip to learn tipping from")
         # The penalty fades as trips accumulate, like a fixed prior.
         penalty = 1e-3 + 5 / outcomes.figures["trips"]
-        learner = LogisticRegression(weightCol="count", regParam=penalty, maxIter=30, tol=1e-4)
-        return cls(learner.fit(_hashed(outcomes.rows)))
+        learner = LogisticRegression(
+            weightCol="count", regParam=penalty, maxIter=MAX_ITERATIONS, tol=1e-4
+        )
+        regression = learner.fit(_hashed(outcomes.rows))
+        if regression.summary.totalIterations >= MAX_ITERATIONS:
+            raise RuntimeError(f"the tip model did not settle in {MAX_ITERATIONS} iterations")
+        return cls(regression)
 
     @classmethod
     def load(cls, path: str) -> TipModel:

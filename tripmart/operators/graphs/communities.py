@@ -1,115 +1,144 @@
-"""Communities of high modularity, by greedy merging (Clauset, Newman and Moore, 2004)."""
+"""Communities of high modularity, by greedy merging (Clauset, Newman and Moore, 2004).
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+Each step merges the two communities that raise the modularity most. A graph with hundreds of them
+takes its best few pairs at once, one for every hundred. The steps are the same, to the last bit,
+whether the graph is held in memory or in a table.
+"""
+
+from collections import Counter
+from dataclasses import dataclass
+from heapq import nsmallest
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.sql import fan_out, literal, named, record
 from tripmart.limits import TASK_ROWS
 from tripmart.operators.joins import attach
-from tripmart.operators.materialize import Measured, collect_if_small, materialize, measure
+from tripmart.operators.materialize import from_records, measure, store
+from tripmart.schemas import DOUBLE, LONG, struct
+
+_COMMUNITIES_PER_PAIR = 100
+_MOST_PAIRS = 1000
 
-_MIN_GAIN = 1e-12
+_RESULT = struct({"node": LONG, "degree": LONG, "community": LONG, "modularity": DOUBLE})
+
+Pair = tuple[int, int]
 
 
 def find_communities(edges: DataFrame) -> DataFrame:
     """Group the nodes of ``source, target, weight`` rows, whose direction is ignored.
 
     Returns each ``node`` with its ``degree``, its ``community`` (named by the lowest member) and
-    the ``modularity`` of the whole grouping.
+    the ``modularity`` of the whole grouping. Of equally good pairs, the lowest goes first.
     """
-    spark = edges.sparkSession
     both_ways = [record(a="source", b="target"), record(a="target", b="source")]
-    links = _summed(edges.select(fan_out(both_ways), "weight"))
-    small = collect_if_small(links, TASK_ROWS.of(spark))
-    if small is not None and len(small["a"].unique()) ** 2 <= TASK_ROWS.of(spark):
-        return spark.createDataFrame(_in_memory(small))
-    return _with_joins(materialize(links))
+    links = measure(_summed(edges.select(fan_out(both_ways), "weight")), ends="sum(weight)")
+    ends = float(links.figures["ends"] or 0)
+    fits = links.count <= TASK_ROWS.of(edges.sparkSession)
+    graph = (_InMemory if fits else _InTables).of(links.rows, ends)
+
+    communities = graph.size()
+    while pairs := graph.best_pairs(min(communities // _COMMUNITIES_PER_PAIR, _MOST_PAIRS) or 1):
+        targets: dict[int, int] = {}
+        for kept, merged in pairs:
+            if kept not in targets and merged not in targets:
+                targets[kept] = targets[merged] = kept
+        graph.merge(targets)
+        communities -= len(targets) // 2
+    kind = edges.schema["source"].dataType.simpleString()
+    return graph.result(edges.sparkSession).selectExpr(
+        f"CAST(node AS {kind})", "degree", f"CAST(community AS {kind})", "modularity"
+    )
 
 
 def _summed(links: DataFrame) -> DataFrame:
     return links.groupBy("a", "b").agg(*named(weight="sum(weight)"))
 
 
-def _in_memory(links: pa.Table) -> pa.Table:
-    ends = np.stack([links["a"].to_numpy(), links["b"].to_numpy()])
-    nodes, places = np.unique(ends, return_inverse=True)
-    weights = np.zeros((len(nodes), len(nodes)), np.int64)
-    weights[tuple(places)] = links["weight"].to_numpy()
-    degrees = weights.sum(axis=1)
-    shares = degrees / max(degrees.sum(), 1)
-    surplus = weights / max(degrees.sum(), 1) - np.outer(shares, shares)
-
-    labels = _move_nodes(surplus, _merge_greedily(surplus))
-    _, lowest, group = np.unique(labels, return_index=True, return_inverse=True)
-    modularity = surplus[labels[:, None] == labels].sum()
-    return pa.table(
-        {
-            "node": nodes,
-            "degree": degrees,
-            "community": nodes[lowest[group]],
-            "modularity": np.full(len(nodes), modularity),
-        }
-    )
+@dataclass
+class _InMemory:
+    """The weight between each two communities, both ways, and each node's degree and community."""
+
+    links: Counter[Pair]
+    members: dict[int, tuple[int, int]]
+    ends: float
 
+    @classmethod
+    def of(cls, links: DataFrame, ends: float) -> "_InMemory":
+        graph = cls(Counter({(a, b): weight for a, b, weight in links.collect()}), {}, ends)
+        graph.members = {node: (degree, node) for node, degree in graph._degrees().items()}
+        return graph
 
-def _merge_greedily(surplus: np.ndarray) -> np.ndarray:
-    """``surplus`` is the share of weight between two nodes beyond what their degrees predict."""
-    labels, gains = np.arange(len(surplus)), surplus.copy()
-    np.fill_diagonal(gains, -np.inf)
-    while gains.max(initial=0) > _MIN_GAIN:
-        kept, merged = np.unravel_index(gains.argmax(), gains.shape)
-        labels[labels == merged] = kept
-        gains[kept] = gains[:, kept] = gains[kept] + gains[merged]
-        gains[merged] = gains[:, merged] = -np.inf
-    return labels
-
-
-def _move_nodes(surplus: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Undo early mistakes of merging by moving single nodes for as long as that helps."""
-    moved = True
-    while moved:
-        moved = False
-        for node, row in enumerate(surplus):
-            pull = np.bincount(labels, row, len(labels))
-            pull[labels[node]] -= row[node]
-            if pull.max() > pull[labels[node]] + _MIN_GAIN:
-                labels[node], moved = pull.argmax(), True
-    return labels
-
-
-def _with_joins(links: DataFrame) -> DataFrame:
-    """Merge, all at once, the communities that are each other's best partner, until none are."""
-
-    def degrees_of(current: DataFrame) -> DataFrame:
-        return current.groupBy("a").agg(*named(degree="sum(weight)"))
-
-    nodes = measure(degrees_of(links), ends="sum(degree)")
-    ends = literal(float(nodes.figures["ends"]))
-    members = nodes.rows.selectExpr("a AS node", "degree", "a AS community")
-    while True:
-        degrees = materialize(degrees_of(links))
-        scored = attach(attach(links, degrees, ["a"]), degrees.toDF("b", "degree_b"), ["b"])
-        choices = (
-            scored.selectExpr("a", "b", f"weight - degree / {ends} * degree_b AS gain")
-            .where("a != b AND gain > 0")
-            .groupBy("a")
-            .agg(*named(best="max(struct(gain, least(a, b) AS kept, greatest(a, b) AS merged))"))
+    def size(self) -> int:
+        return len(self.members)
+
+    def best_pairs(self, count: int) -> list[Pair]:
+        degrees = self._degrees()
+        losses = (
+            (float(degrees[a]) * degrees[b] - weight * self.ends, a, b)
+            for (a, b), weight in self.links.items()
+            if a < b
         )
-        mutual = choices.groupBy("best.kept", "best.merged").count().where("count = 2")
-        merges = measure(mutual.drop("count"))
-        if not merges.count:
-            break
-        members = materialize(_relabel(members, "community", merges))
-        links = materialize(_summed(_relabel(_relabel(links, "a", merges), "b", merges)))
-
-    inside = f"sum(if(a = b, weight, 0)) / {ends} - pow(sum(weight) / {ends}, 2)"
-    (modularity,) = links.groupBy("a").agg(*named(part=inside)).selectExpr("sum(part)").first()
-    return members.selectExpr("*", f"{literal(modularity)} AS modularity")
-
-
-def _relabel(rows: DataFrame, column: str, merges: Measured) -> DataFrame:
-    matched = attach(rows.selectExpr("*", f"{column} AS merged"), merges, ["merged"], "left")
-    return matched.selectExpr(
-        *(f"coalesce(kept, {name}) AS {name}" if name == column else name for name in rows.columns)
-    )
+        return [(a, b) for loss, a, b in nsmallest(count, losses) if loss < 0]
+
+    def merge(self, targets: dict[int, int]) -> None:
+        links, self.links = self.links, Counter()
+        for (a, b), weight in links.items():
+            self.links[targets.get(a, a), targets.get(b, b)] += weight
+        self.members = {n: (degree, targets.get(c, c)) for n, (degree, c) in self.members.items()}
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        inside = sum(weight for (a, b), weight in self.links.items() if a == b)
+        modularity = _modularity(inside, sum(d * d for d in self._degrees().values()), self.ends)
+        rows = [(node, *member, modularity) for node, member in self.members.items()]
+        return from_records(spark, [dict(zip(_RESULT.names, row)) for row in rows], _RESULT)
+
+    def _degrees(self) -> Counter[int]:
+        degrees = Counter()
+        for (a, _), weight in self.links.items():
+            degrees[a] += weight
+        return degrees
+
+
+@dataclass
+class _InTables:
+    """Like ``_InMemory``, for a graph of any size."""
+
+    links: DataFrame
+    members: DataFrame
+    ends: float
+
+    @classmethod
+    def of(cls, links: DataFrame, ends: float) -> "_InTables":
+        degrees = links.groupBy(*named(node="a")).agg(*named(degree="sum(weight)"))
+        return cls(links, store(degrees.selectExpr("*", "node AS community")), ends)
+
+    def size(self) -> int:
+        return self.members.count()
+
+    def best_pairs(self, count: int) -> list[Pair]:
+        degrees = self._degrees()
+        pairs = attach(self.links.where("a < b"), degrees.toDF("a", "degree_a"), ["a"])
+        pairs = attach(pairs, degrees.toDF("b", "degree_b"), ["b"])
+        loss = f"double(degree_a) * degree_b - weight * {literal(self.ends)}"
+        gainful = pairs.selectExpr(f"{loss} AS loss", "a", "b").where("loss < 0")
+        return [(a, b) for _, a, b in gainful.orderBy("loss", "a", "b").take(count)]
+
+    def merge(self, targets: dict[int, int]) -> None:
+        lookup = f"map({', '.join(f'{old}L, {new}L' for old, new in targets.items())})"
+        moved = f"coalesce(try_element_at({lookup}, {{0}}), {{0}}) AS {{0}}".format
+        self.links = store(_summed(self.links.selectExpr(moved("a"), moved("b"), "weight")))
+        self.members = store(self.members.selectExpr("node", "degree", moved("community")))
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        (inside,) = self.links.selectExpr("sum(if(a = b, weight, 0))").first()
+        (squares,) = self._degrees().selectExpr("sum(CAST(degree AS decimal(18)) * degree)").first()
+        modularity = _modularity(inside, int(squares), self.ends)
+        return self.members.selectExpr("*", f"{literal(modularity)} AS modularity")
+
+    def _degrees(self) -> DataFrame:
+        return self.members.groupBy("community").agg(*named(degree="sum(degree)"))
+
+
+def _modularity(inside: int, squared_degrees: int, ends: float) -> float:
+    return inside / ends - squared_degrees / ends**2 if ends else 0.0
