@@ -6,8 +6,6 @@ from tripmart.functions.measures import metrics, money_rollup, total
 from tripmart.functions.sql import fan_out, literal, named, ratio, record
 from tripmart.functions.trips import CLEAN, PICKUP_AREA, starts_in
 from tripmart.operators.dedup import top_per_group
-from tripmart.operators.materialize import measure
-from tripmart.operators.ordering import with_rank
 from tripmart.plans.marts import TRIP_ENDS, roll_up, zone_coords, zone_kpis
 from tripmart.schemas import ROUTE
 from tripmart.settings import REPORTING_PERIOD, Period
@@ -17,13 +15,18 @@ from tripmart.sources.inputs import read_trips
 def revenue_by_pickup_zone(trips: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Pickup areas ranked by revenue. It starts from trips, as the zone mart has no dates."""
     areas = roll_up(zone_kpis(trips.where(starts_in(period))), "pickup_community_area")
-    return with_rank(measure(areas.drop("total_trips")), "total_revenue", "revenue_rank")
+    return _ranked(areas.drop("total_trips"), "total_revenue", "revenue_rank")
 
 
 def trips_by_dropoff_zone(trips: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Dropoff areas ranked by the trips that start in the period and end there."""
     areas = roll_up(zone_kpis(trips.where(starts_in(period))), "dropoff_community_area")
-    return with_rank(measure(areas.drop("total_revenue")), "total_trips", "trips_rank")
+    return _ranked(areas.drop("total_revenue"), "total_trips", "trips_rank")
+
+
+def _ranked(areas: DataFrame, value: str, name: str) -> DataFrame:
+    """One row per area is left however many trips there are, so a single window will do."""
+    return areas.selectExpr("*", f"rank() OVER (ORDER BY {value} DESC) AS {name}")
 
 
 def avg_fare_by_zone_hour(trips: DataFrame) -> DataFrame:
