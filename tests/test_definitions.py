@@ -13,7 +13,9 @@ DEFINED = [name for name in catalog.queries() if catalog.has_definition(name)]
 
 # Between them, these take every route that only large data would otherwise reach.
 SIZE_DEPENDENT = [
+    "backfill_period",
     "company_market_share",
+    "database_keyed_sync",
     "duplicate_rides",
     "empty_moves_by_zone",
     "export_marts_csv",

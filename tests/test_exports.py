@@ -2,15 +2,16 @@ import csv
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from tests.awkward_data import COMPANIES
 from tests.support import rows_of
 from tripmart.operators.materialize import from_records
-from tripmart.schemas import LONG, MONEY, TEXT, TableSpec, struct
+from tripmart.schemas import DOUBLE, LONG, MONEY, TEXT, TableSpec, struct
 from tripmart.session import settings
-from tripmart.sources.csv_files import read_numbered_csv, write_csv
-from tripmart.sources.database import Database
+from tripmart.sources.csv_files import read_csv, read_numbered_csv, write_csv
+from tripmart.sources.database import END_MARK, Database
 
 PRICES = TableSpec("prices", {"name": TEXT, "note": TEXT, "price": MONEY}, ("name",))
 
@@ -36,6 +37,18 @@ def test_csv_is_one_sorted_file_with_intact_text(spark, tmp_path, cluster_routes
     assert numbered == [(line_no, *row) for line_no, row in enumerate(rows, start=1)]
 
 
+def test_csv_spells_doubles_out_in_full(spark, tmp_path):
+    cells = ["-12345678.25", "-0.00012", "0.0", "0.00000001", "41.5", "10000000.0", "12345678.0"]
+    cells += ["12345678.25", "15" + "0" * 299 + ".0"]
+    values = [{"miles": float(cell)} for cell in cells]
+    table = from_records(spark, values, struct({"miles": DOUBLE}))
+
+    file = write_csv(table, ["miles"], str(tmp_path), "out.csv")
+
+    assert (tmp_path / "out.csv").read_text().split() == ["miles", *cells]
+    assert rows_of(read_csv(spark, file)) == rows_of(table)
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     database = Database.embedded(spark, str(tmp_path / "database"))
@@ -65,3 +78,17 @@ def test_database_load_survives_tasks_that_write_twice(spark, database, monkeypa
     assert database.insert_new(PRICES, prices(spark, ("a", None, 1), (None, "no key", 2))) == 1
     assert database.insert_new(PRICES, prices(spark, ("a", "later", 3), ("b", "", 4))) == 1
     assert rows_of(database.read(PRICES)) == [("a", None, 1), ("b", "", 4)]
+
+
+def test_database_insert_takes_the_first_of_a_repeated_key(spark, database):
+    names = ["a", "a ", f"a {END_MARK}", ""]
+    batch = prices(spark, *((name, "", price) for name in names for price in (2, 1, 3)))
+    assert database.insert_new(PRICES, batch, order=["price"]) == 4
+    assert rows_of(database.read(PRICES)) == [(name, "", 1) for name in sorted(names)]
+
+
+@pytest.mark.parametrize("name", ["'a'", "NULL"])
+def test_database_itself_refuses_a_repeated_or_null_key(spark, database, name):
+    database.insert_new(PRICES, prices(spark, ("a", None, 1)))
+    with pytest.raises(Py4JJavaError, match="IntegrityConstraint"), database._transaction() as sql:
+        sql.execute(f"INSERT INTO prices VALUES ({name}, 'again', 2)")

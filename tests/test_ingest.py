@@ -5,9 +5,11 @@ from urllib.parse import parse_qsl
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import input_table, record, rows_of
-from tripmart.plans.incremental import CURSOR_FILE, TRACED_FACT_TRIPS, IncrementalIngest
+from tests.support import input_table, physical_plan, record, rows_of
+from tripmart.plans.incremental import CURSOR_FILE, TRACED_FACT_TRIPS, Cursor, IncrementalIngest
 from tripmart.plans.ingest import ingest_window
+from tripmart.settings import REPORTING_PERIOD
+from tripmart.sources import feed as feed_module
 from tripmart.sources import pages
 from tripmart.sources.feed import TableFeed
 from tripmart.sources.paged_api import ApiFeed, PagedApiSource
@@ -39,43 +41,89 @@ def table_feed(spark, records) -> TableFeed:
     return TableFeed(input_table(spark, "trip_feed", rows + rows[2:4]))
 
 
-def api_feed(spark, records, broken_offset=None) -> ApiFeed:
+def api_feed(spark, records, broken_offset=None, late_records=()) -> ApiFeed:
+    """A source that publishes one of the ``late_records`` after each page that it serves."""
+    records, waiting = list(records), list(late_records)
+
+    def start_of(fields: dict) -> datetime:
+        return datetime.fromisoformat(fields["trip_start_timestamp"])
+
     class StubSource(PagedApiSource):
         @staticmethod
         def fetch(url, timeout):
             clauses = dict(parse_qsl(url.partition("?")[2]))
             low, high = map(datetime.fromisoformat, clauses["$where"].split("'")[1::2])
-            starts = (datetime.fromisoformat(r["trip_start_timestamp"]) for r in records)
-            served = [r for r, start in zip(records, starts) if low <= start <= high]
-            if "$select" in clauses:
-                # Too low, as if a record had been published after the count.
-                return json.dumps([{"records": str(len(served) - 1)}])
+            assert ">=" in clauses["$where"] and "<=" not in clauses["$where"]
             offset = int(clauses["$offset"])
             if offset == broken_offset:
                 return '{"error": true}'
-            return json.dumps(served[offset : offset + int(clauses["$limit"])])
+            served = sorted((r for r in records if low <= start_of(r) < high), key=start_of)
+            page = served[offset : offset + int(clauses["$limit"])]
+            if page and waiting:
+                records.append(waiting.pop())
+            return json.dumps(page)
 
     # The address is made up; the stub never opens it.
-    return ApiFeed(spark, "https://source.invalid/trips.json", source=StubSource)
+    return ApiFeed(spark, "https://source.invalid/trips.json", connections=4, source=StubSource)
 
 
 def landed(folder) -> dict[str, list[dict]]:
-    return {path.name: json.loads(path.read_text()) for path in sorted(folder.glob("[!.]*"))}
+    paths = sorted(folder.glob("[!.]*"), key=lambda path: int(path.stem.removeprefix("page_")))
+    return {path.name: json.loads(path.read_text()) for path in paths}
 
 
 def landed_ids(folder) -> dict[str, list[str]]:
     return {name: [r["trip_id"] for r in page] for name, page in landed(folder).items()}
 
 
-@pytest.mark.parametrize("make_feed", [table_feed, api_feed])
-def test_window_lands_unchanged_on_numbered_pages(spark, tmp_path, make_feed):
-    landing = ingest_window(make_feed(spark, RECORDS), str(tmp_path), page_size=2)
+def test_window_lands_unchanged_on_numbered_pages(spark, tmp_path, either_route):
+    landing = ingest_window(table_feed(spark, RECORDS), str(tmp_path), page_size=2)
 
     assert landing == Landing(pages=3, records=5)
     assert landed_ids(tmp_path) == PAGES
     assert landed(tmp_path)["page_0001.json"][0].items() >= RECORDS[1].items()
 
 
+def test_records_are_shuffled_once_and_only_straddling_pages_again(
+    spark, cluster_routes, monkeypatch
+):
+    stored_plans, materialize = [], feed_module.materialize
+
+    def recording(rows):
+        stored_plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(feed_module, "materialize", recording)
+    feed = table_feed(spark, [record(str(number)) for number in range(500)])
+
+    pieces = feed.pages(REPORTING_PERIOD.start, REPORTING_PERIOD.end, page_size=7)
+
+    assert [plan.count("Exchange") for plan in stored_plans] == [1]
+    _, moved_again = physical_plan(pieces).split("Exchange")
+    assert "Filter" in moved_again and "Join" not in moved_again
+    placed = set(pieces.selectExpr("page_no", "spark_partition_id()").collect())
+    assert sorted(page_no for page_no, _ in placed) == list(range(1, 73))
+
+
+def test_download_lands_each_day_on_pages_of_its_own_in_order_of_time(spark, tmp_path):
+    landing = ingest_window(api_feed(spark, RECORDS), str(tmp_path), page_size=2)
+
+    assert landing == Landing(pages=4, records=5)
+    assert [*landed_ids(tmp_path).values()] == [["first"], ["tie 1", "tie 2"], ["tie 3"], ["last"]]
+    assert landed(tmp_path)["page_0001.json"] == [RECORDS[1]]
+
+
+def test_trips_published_during_a_download_displace_no_record(spark, tmp_path):
+    held = [record(f"held {hour}", start=f"2025-12-20T{hour}:00:00") for hour in range(10, 19)]
+    late = [record(f"late {number}", start="2025-12-20T00:00:00") for number in range(3)]
+
+    ingest_window(api_feed(spark, held, late_records=late), str(tmp_path), page_size=2)
+
+    ids = [trip_id for page in landed_ids(tmp_path).values() for trip_id in page]
+    assert set(ids) == {fields["trip_id"] for fields in held}
+    assert len(ids) == len(held) + len(late)
+
+
 @pytest.mark.parametrize("arrow_schemes", [pages._ARROW_SCHEMES, {}], ids=["tasks", "renaming"])
 def test_rerun_replaces_pages_by_number(spark, tmp_path, monkeypatch, arrow_schemes):
     monkeypatch.setattr(pages, "_ARROW_SCHEMES", arrow_schemes)
@@ -101,7 +149,7 @@ def test_stopped_incremental_run_is_repeated_without_duplicates(spark, tmp_path,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(IncrementalIngest, "_save_state", stop)
+        patch.setattr(Cursor, "advance", stop)
         ingest.run(feed)
     assert not (tmp_path / CURSOR_FILE).exists()
 

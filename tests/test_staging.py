@@ -1,16 +1,17 @@
 import json
-from datetime import date
+from datetime import date, datetime
 from itertools import groupby
 from operator import itemgetter
 
 import pytest
 
-from tests.support import input_table, record, rows_of
-from tripmart.plans.staging import StagingReport, stage_folder, unreadable_pages
+from tests.support import input_table, record, rows_of, write_inputs
+from tripmart import catalog
+from tripmart.plans.staging import UNREADABLE_PAGES, StagingReport, stage_folder
 from tripmart.schemas import STAGING
 from tripmart.settings import OutlierLimits
 from tripmart.sources.inputs import from_text
-from tripmart.sources.pages import read_page_files, split_pages, with_fields
+from tripmart.sources.pages import raw_records, split_pages, with_fields
 from tripmart.sources.stored_table import StoredTable
 
 # A change to the standard record, and what staging must derive from it.
@@ -52,6 +53,12 @@ def derived(spark):
     return {row.trip_id: row for row in trips.collect()}
 
 
+@pytest.fixture
+def tables(spark, tmp_path):
+    """The staging table, and that of unreadable pages."""
+    return [StoredTable(spark, str(tmp_path / "_out"), s) for s in (STAGING, UNREADABLE_PAGES)]
+
+
 @pytest.mark.parametrize("case", range(len(DERIVATIONS)), ids=lambda n: str(DERIVATIONS[n][0]))
 def test_derived_fields(derived, case):
     _, expected = DERIVATIONS[case]
@@ -63,7 +70,7 @@ def test_outlier_limits_are_parameters(spark):
     assert rows_of(trips, "is_outlier") == [(1,)]
 
 
-def test_staging_keeps_first_records_and_reports_the_rest(spark, tmp_path, caplog):
+def test_staging_keeps_first_records_and_reports_the_rest(tables, tmp_path, caplog):
     raw = tmp_path / "raw"
     raw.mkdir()
     # The last two bodies are made up to look like failed downloads.
@@ -77,13 +84,13 @@ def test_staging_keeps_first_records_and_reports_the_rest(spark, tmp_path, caplo
     for page_no, body in bodies.items():
         (raw / f"page_{page_no:04d}.json").write_text(body)
     (raw / "notes.json").write_text(json.dumps([record("no page")]))
-    staging = StoredTable(spark, str(tmp_path), STAGING)
+    staging, unreadable = tables
 
-    report = stage_folder(str(raw), staging)
+    report = stage_folder(str(raw), staging, unreadable)
 
-    assert report == StagingReport(records=6, unreadable_pages=2, trips=3, outliers=1)
-    assert "need fetching again: [4, 5]" in caplog.text
-    assert rows_of(unreadable_pages(read_page_files(spark, str(raw)))) == [(4,), (5,)]
+    assert report == StagingReport(6, 2, 3, 1, latest_start=datetime(2025, 12, 3, 8, 15))
+    assert f"2 unreadable pages need fetching again; see {unreadable.folder.path}" in caplog.text
+    assert rows_of(unreadable.read()) == [(4,), (5,)]
     assert report.duplicates_removed == 3
     stored = staging.read().selectExpr("trip_id", "tips", "extra_fields['note']")
     assert rows_of(stored) == [(None, 2, None), ("a", 2, "kept"), ("b", 2, None)]
@@ -113,13 +120,39 @@ def test_damaged_pages_are_readable_exactly_if_they_are_still_json_records(spark
     assert found == {body: trip_ids(body) for body in bodies}
 
 
-def test_staging_reports_even_if_no_page_is_readable(spark, tmp_path):
+@pytest.mark.parametrize("name", ["stage_raw_pages", "compact_raw_pages", "stream_pages_refresh"])
+def test_every_unreadable_page_is_stored(spark, tmp_path, monkeypatch, name):
+    # Made-up downloads that were cut off, and one whole page.
+    broken = [{"page_no": 50 * number, "body": '[{"trip_id": "a'} for number in range(700)]
+    write_inputs(tmp_path, raw_pages=[*broken, {"page_no": 16_384, "body": json.dumps([record()])}])
+    query, root = catalog.queries()[name], str(tmp_path / "root")
+    monkeypatch.setattr(f"{query.__module__}.scratch_folder", lambda *_: root)
+
+    assert query(spark, str(tmp_path)).count() == 1
+
+    stored = rows_of(StoredTable(spark, root, UNREADABLE_PAGES).read())
+    assert stored == [(page["page_no"],) for page in broken]
+
+
+def test_values_that_are_not_strings_keep_their_json_text(spark):
+    values = ["12.50", "1.2E+01", "17031081500.0", "1.10", "1.1", "-0", "1e999", "7", "true"]
+    values += ['{"a":1.50,"b":"2.50"}', '["x",1.50]']
+    note = r'"says \": 1.50, and \\"'
+    bodies = [f'[{{"company": {note}, "trip_id" : {value} }}]' for value in values]
+    pages = [{"page_no": number, "body": body} for number, body in enumerate(bodies)]
+    split = split_pages(input_table(spark, "raw_pages", pages))
+
+    expected = [(number, value, json.loads(note)) for number, value in enumerate(values)]
+    for records in (raw_records(split), with_fields(split, "trip_id", "company")):
+        assert rows_of(records, "page_no", "trip_id", "company") == expected
+
+
+def test_staging_reports_even_if_no_page_is_readable(tables, tmp_path):
     (tmp_path / "page_0001.json").write_text('{"error": true}')
-    report = stage_folder(str(tmp_path), StoredTable(spark, str(tmp_path / "_out"), STAGING))
-    assert report == StagingReport(records=0, unreadable_pages=1, trips=0, outliers=0)
+    assert stage_folder(str(tmp_path), *tables) == StagingReport(0, 1, 0, 0, latest_start=None)
 
 
 @pytest.mark.parametrize("folder", [".", "absent"])
-def test_staging_fails_without_pages(spark, tmp_path, folder):
+def test_staging_fails_without_pages(tables, tmp_path, folder):
     with pytest.raises(FileNotFoundError):
-        stage_folder(str(tmp_path / folder), StoredTable(spark, str(tmp_path), STAGING))
+        stage_folder(str(tmp_path / folder), *tables)

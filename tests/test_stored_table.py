@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import physical_plan, rows_of
 from tripmart.limits import SMALL_TABLE_ROWS
+from tripmart.operators.joins import shuffle_join
 from tripmart.operators.materialize import from_records
 from tripmart.plans.model import refresh
 from tripmart.schemas import DATE, LONG, TEXT, TableSpec
@@ -13,6 +14,7 @@ from tripmart.sources.stored_table import StoredTable
 
 SALES = TableSpec("sales", {"day": DATE, "shop": TEXT, "amount": LONG}, ("day", "shop"), "day")
 TOTALS = TableSpec("totals", {"day": DATE, "count": LONG}, ("day",), "day", calendar_sized=True)
+SHOPS = TableSpec("shops", SALES.fields, ("shop",))
 MONDAY, TUESDAY = date(2026, 1, 5), date(2026, 1, 6)
 FIRST_ROWS = [(MONDAY, "a", 1), (MONDAY, "b", 2), (TUESDAY, "a", 3)]
 
@@ -62,6 +64,42 @@ def test_insert_new_skips_stored_and_missing_keys(spark, reopen, sales, small_ta
     assert rows_of(reopen().read()) == [*FIRST_ROWS, (TUESDAY, "b", 11)]
 
 
+def test_insert_new_takes_the_first_of_a_key_that_repeats_in_its_batch(reopen, sales):
+    reopen().insert_new(sales(*((MONDAY, "a", amount) for amount in (2, 1, 3))), order=["amount"])
+    assert rows_of(reopen().read()) == [(MONDAY, "a", 1)]
+
+
+def test_large_table_finds_stored_keys_without_shuffling_them(spark, tmp_path, sales):
+    def shops(*names: str):
+        return sales(*((MONDAY, name, 1) for name in names))
+
+    table = StoredTable(spark, str(tmp_path / "with space"), SHOPS)
+    with settings(spark, {SMALL_TABLE_ROWS.setting: 0}):
+        inserted = [table.insert_new(shops(*names))["rows"] for names in ("ab", "bc", "ab", "acd")]
+        joined = shuffle_join(shops("d", "e"), table.look_up(shops("d")), ["shop"], "left_anti")
+        assert (inserted, rows_of(joined, "shop")) == ([2, 1, 0, 1], [("e",)])
+        plan = physical_plan(joined).split("== Initial Plan ==")[-1]
+        stored_side = plan[: plan.index("Bucketed: true")].rpartition("Sort [")[2]
+        assert "Exchange" not in stored_side
+
+        table.replace(shops("a"))
+        assert table.insert_new(shops("a", "b"))["rows"] == 1
+    assert not spark.catalog.listTables(pattern="buckets_*")
+
+
+def test_upsert_into_a_large_undated_table_writes_only_its_batch(spark, tmp_path, sales):
+    table = StoredTable(spark, str(tmp_path), SHOPS)
+    table.append(sales(*((None, name, 0) for name in "abcde")))
+    written = []
+    with settings(spark, {SMALL_TABLE_ROWS.setting: 0}):
+        for amount, name in enumerate("aaf", start=1):
+            written.append(table.upsert(sales((None, name, amount)))["rows"])
+            assert (None, name, amount) in rows_of(table.read())
+
+    assert written == [1, 1, 6]
+    assert rows_of(table.read(), "shop", "amount") == [*zip("abcdef", [2, 0, 0, 0, 0, 3])]
+
+
 def test_failed_write_changes_nothing_and_open_readers_keep_their_version(reopen, sales):
     reopen().append(sales(*FIRST_ROWS), {"load_no": 1})
     opened = reopen().read()
@@ -113,3 +151,7 @@ def test_refresh_rebuilds_only_dates_that_gained_rows(spark, tmp_path, reopen, s
 
     assert [segment.rows for segment in mart.snapshot().segments] == [2, 1]
     assert rows_of(mart.read()) == [(MONDAY, 2), (TUESDAY, 3)]
+
+    source.replace_dates(sales(), [MONDAY])
+    assert catch_up() == {MONDAY}
+    assert rows_of(mart.read()) == [(TUESDAY, 3)]

@@ -1,14 +1,25 @@
 """Streaming results don't depend on how the input is cut, or on batches being repeated."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from functools import partial, reduce
+from threading import local
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import input_table, record, rows_of, trip
+from tests.support import (
+    assert_same_table,
+    input_table,
+    physical_plan,
+    record,
+    rows_of,
+    run_sql,
+    trip,
+)
+from tripmart import catalog
 from tripmart.limits import SHUFFLE_PARTITIONS
 from tripmart.schemas import FACT_TRIPS, PAYMENT_KPIS
 from tripmart.session import settings
@@ -23,7 +34,9 @@ from tripmart.streaming.loading import (
     append_new_trips,
     track_hourly_activity,
 )
-from tripmart.streaming.monitoring import BACKFILL, collect_late_records
+from tripmart.streaming.monitoring import BACKFILL, RECORD_FAULTS, collect_late_records
+
+STREAMS = [name for name in catalog.queries() if name.startswith("stream_")]
 
 
 @pytest.fixture
@@ -156,3 +169,48 @@ def test_mart_catches_up_after_a_stop_between_two_commits(stream, table, monkeyp
     )
     assert len(attempts) == 3
     assert rows_of(mart.read(), "total_trips", "active_taxis", "total_revenue") == [(2, 1, 26)]
+
+
+def test_monitor_checks_a_batch_against_its_own_days_only(spark, table, cluster_routes):
+    def faults(days: range) -> DataFrame:
+        rows = spark.range(days.start, days.stop).selectExpr("id", "date'2026-02-01' + int(id)")
+        return rows.toDF("record_id", "published_date").to(RECORD_FAULTS.schema)
+
+    seen = table(RECORD_FAULTS)
+    seen.insert_new(faults(range(5)))
+    plan = physical_plan(seen.look_up(faults(range(4, 6))))
+    assert "PartitionFilters: [isnotnull(published_date" in plan
+    assert seen.insert_new(faults(range(4, 6)))["rows"] == 1
+
+
+@pytest.fixture(scope="module")
+def resumed(spark, sample, tmp_path_factory):
+    """Each stream's result if it stops after its first delivery, and just before its last."""
+    catch_up, current, folder = runner.catch_up, local(), tmp_path_factory.mktemp("resumed")
+
+    def stopping(*arguments):
+        step = next(current.steps)
+        if step != "stop before":
+            catch_up(*arguments)
+        if step != "go":
+            raise InterruptedError
+
+    def run(name: str):
+        current.root = str(folder / name)
+        current.steps = iter(["stop after", "go", "go", "stop before", "go"])
+        for _ in range(2):
+            with pytest.raises(InterruptedError):
+                catalog.queries()[name](spark, sample)
+        return catalog.queries()[name](spark, sample).toArrow()
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(runner, "catch_up", stopping)
+        for name in STREAMS:
+            module = catalog.queries()[name].__module__
+            patch.setattr(f"{module}.scratch_folder", lambda *_: current.root)
+        return {name: pool.submit(run, name) for name in STREAMS}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stopped_stream_resumes_to_the_result_of_an_unbroken_one(resumed, sample, name):
+    assert_same_table(resumed[name].result(), run_sql(catalog.definition(name), sample))

@@ -1,28 +1,34 @@
 """The model and the jobs around it, mostly through the command line."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_same_rows, record, rows_of, staged, trip, write_inputs
+from tests.support import assert_same_rows, input_table, record, rows_of, staged, trip, write_inputs
 from tripmart.cli import main
 from tripmart.limits import SMALL_TABLE_ROWS
+from tripmart.plans.backfill import backfill
 from tripmart.plans.end_to_end import Warehouse
+from tripmart.plans.export import mirror_model
 from tripmart.plans.loads import apply_loads, pending_commits
 from tripmart.plans.marts import MARTS
-from tripmart.plans.model import TripModel, create_model_tables_query, refresh
+from tripmart.plans.model import TripModel, create_model_tables_query
 from tripmart.session import settings
 from tripmart.sources.database import Database
+from tripmart.sources.feed import TableFeed
 
 
-def feed_folder(folder, *records) -> str:
-    folder.mkdir()
-    rows = [
+def published(*records) -> list[dict]:
+    return [
         {**fields, "record_id": number, "published_at": datetime(2026, 2, 1)}
         for number, fields in enumerate(records)
     ]
-    return write_inputs(folder, trip_feed=rows)
+
+
+def feed_folder(folder, *records) -> str:
+    folder.mkdir()
+    return write_inputs(folder, trip_feed=published(*records))
 
 
 def csv_files(folder) -> dict[str, str]:
@@ -52,7 +58,8 @@ def test_life_of_a_warehouse(spark, tmp_path, capsys):
     assert rows_of(model.fact.read(), "trip_id") == [("a",), ("b",)]
 
     later = feed_folder(tmp_path / "later", *first, record("c", taxi_id="cab2"))
-    main(["update", "--root", str(root), "--data", later, "--jdbc-url", database.url])
+    reaching_back = ["--lookback-days", "60", "--jdbc-url", database.url]
+    main(["update", "--root", str(root), "--data", later, *reaching_back])
     assert_same_rows(database.read(model.fact.spec), model.fact.read())
     assert csv_files(root / "exports")["daily_kpis"].splitlines()[1].startswith("2025-12-03,2,2,")
 
@@ -69,23 +76,119 @@ def test_life_of_a_warehouse(spark, tmp_path, capsys):
     main(["dashboards", "--root", str(root)])
     assert csv_files(root / "dashboards")["by_hour"] == "trip_hour,total_trips\n8,3\n9,1\n"
 
+    corrected = feed_folder(tmp_path / "corrected", record("a", trip_total="20"))
+    main(["backfill", "--root", str(root), "--data", corrected])
+    assert csv_files(root / "exports")["daily_kpis"].splitlines()[1].startswith("2025-12-03,3,2,46.")
+
+
+def test_updates_go_on_from_the_first_load_and_past_its_period(spark, tmp_path, monkeypatch):
+    def warehouse(*records) -> Warehouse:
+        feed = TableFeed(input_table(spark, "trip_feed", published(*records)))
+        return Warehouse(spark, str(tmp_path), feed)
+
+    def stop(*_):
+        raise InterruptedError
+
+    first = record("first", start="2026-01-20T09:00:00")
+    warehouse(first).run()
+    starts = {
+        "behind the lookback": "2026-01-06T08:59:59",
+        "in the lookback": "2026-01-06T09:00:00",
+        "next month": "2026-02-25T00:00:00",
+        "in the future": "2036-01-01T00:00:00",
+    }
+    later = warehouse(first, *(record(name, start=start) for name, start in starts.items()))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "export", stop)
+        later.update(datetime(2026, 3, 1))
+
+    update = later.update(datetime(2026, 3, 1))
+
+    assert (update.staging.records, update.inserted_trips) == (3, 0)
+    assert (update.cursor.runs, update.cursor.latest_start) == (2, datetime(2026, 2, 25))
+    stored = rows_of(later.model.fact.read(), "trip_id")
+    assert stored == [("first",), ("in the lookback",), ("next month",)]
+    assert update.exports["daily_kpis"].rows == 3
+
+
+def test_page_that_is_fetched_again_is_loaded_once(spark, tmp_path):
+    warehouse, raw = Warehouse(spark, str(tmp_path)), tmp_path / "raw"
+    raw.mkdir()
+    whole = json.dumps([record("b")])
+    # The last two bodies are made up to look like failed downloads.
+    for number, body in enumerate([json.dumps([record("a")]), whole[:-9], ""], start=1):
+        (raw / f"page_000{number}.json").write_text(body)
+
+    assert warehouse.load_new_pages() == 3
+    assert rows_of(warehouse.unreadable.read()) == [(2,), (3,)]
+
+    (raw / "page_0002.json").write_text(whole)
+    assert [warehouse.load_new_pages(), warehouse.load_new_pages()] == [1, 0]
+    assert rows_of(warehouse.unreadable.read()) == [(3,)]
+    assert rows_of(warehouse.model.fact.read(), "trip_id") == [("a",), ("b",)]
+    assert rows_of(warehouse.model.marts["daily_kpis"].read(), "total_trips") == [(2,)]
+
+
+def test_backfill_restates_the_marts_and_their_mirror(spark, tmp_path, either_route):
+    model = TripModel(spark, str(tmp_path / "model"))
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    stored = [
+        trip("same"),
+        trip("moves out", start="2025-12-10 08:00", pickup=1, company="Gone"),
+        trip("outside", start="2025-11-01 08:00"),
+        trip("undated", start=None),
+    ]
+    for trips in (stored[:3], stored):
+        model.fact.insert_new(staged(spark, *trips))
+        model.refresh_marts()
+        sent = mirror_model(model, database)
+    assert (sent["fact_trips"], sent["daily_kpis"]) == (1, 0)
+    versions = published(
+        record("same"),
+        record("moves out", start="2026-03-01T08:00:00", fare="-1"),
+        record("outside", start="2025-11-01T08:00:00", trip_total="99"),
+        record("undated"),
+        record("missed", trip_total="1"),
+        record("missed", taxi_id="cab2", trip_total="5"),
+        record(None),
+    )
+    records = input_table(spark, "trip_feed", versions)
+
+    assert rows_of(backfill(model, records)) == [
+        (date(2025, 11, 1), 0, 0, 1, 1, 1, 1, 13, 13),
+        (date(2025, 12, 3), 1, 1, 1, 3, 1, 2, 13, 31),
+        (date(2025, 12, 10), 0, 0, 1, 0, 1, 0, 13, 0),
+        (date(2026, 3, 1), 0, 1, 0, 0, 0, 0, 0, 0),
+    ]
+    assert_marts_match_fact(model)
+    mirror_model(model, database)
+    for table in model.tables.values():
+        assert_same_rows(database.read(table.spec), table.read())
+
+    backfill(model, records)
+    assert not any(mirror_model(model, database).values())
 
-def test_large_zone_mart_stays_right_through_appends_loads_and_compaction(spark, tmp_path):
-    model, mart = TripModel(spark, str(tmp_path)), MARTS["zone_kpis"]
-    zones = model.marts["zone_kpis"]
 
-    def append_and_refresh(trip_id: str, taxi_id: str) -> list[tuple]:
-        model.fact.append(staged(spark, trip(trip_id, taxi_id=taxi_id)))
-        with settings(spark, {SMALL_TABLE_ROWS.setting: 0}):
-            refresh(zones, model.fact, mart.build, mart.extend)
-        return rows_of(zones.read(), "total_trips", "active_taxis")
+def test_large_zone_marts_stay_right_through_appends_loads_and_compaction(spark, tmp_path):
+    model = TripModel(spark, str(tmp_path))
 
-    assert append_and_refresh("a", "cab1") == [(1, 1)]
-    assert append_and_refresh("b", "cab1") == [(2, 1)]
-    model.load(staged(spark, trip("c", taxi_id="cab2")), ["fact_trips", "zone_kpis"])
-    assert append_and_refresh("d", "cab2") == [(4, 2)]
+    def append_and_refresh(trip_id: str, taxi_id: str, latitude: int) -> tuple:
+        new = trip(trip_id, taxi_id=taxi_id, pickup_centroid_latitude=latitude)
+        model.fact.append(staged(spark, new))
+        with settings(spark, {SMALL_TABLE_ROWS.setting: 0}):
+            model.refresh_marts()
+        [route] = rows_of(model.marts["zone_kpis"].read(), "total_trips", "active_taxis")
+        return *route, rows_of(model.marts["zone_coords"].read())[0][1]
+
+    assert append_and_refresh("a", "cab1", 10) == (1, 1, 10)
+    assert append_and_refresh("b", "cab1", 20) == (2, 1, 15)
+    assert append_and_refresh("c", "cab2", 30) == (3, 2, 20)
+    assert rows_of(model.summaries["zone_coords"].read(), "points") == [(2,), (2,)]
+    model.load(staged(spark, trip("d", taxi_id="cab3", pickup_centroid_latitude=40)))
+    assert append_and_refresh("e", "cab3", 50) == (5, 3, 30)
     model.fact.compact()
-    assert append_and_refresh("e", "cab3") == [(5, 3)]
+    assert append_and_refresh("f", "cab4", 60) == (6, 4, 35)
+    assert append_and_refresh("g", "cab2", 70) == (7, 4, 40)
 
 
 def test_stage_that_raises_stops_the_run(spark, tmp_path):

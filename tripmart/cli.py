@@ -4,8 +4,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
-from functools import partial
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,9 +17,6 @@ from tripmart.sources.database import Database
 from tripmart.sources.feed import Feed, TableFeed
 from tripmart.sources.inputs import read_feed
 from tripmart.sources.paged_api import ApiFeed
-from tripmart.sources.pages import stream_page_files
-from tripmart.streaming.loading import load_pages
-from tripmart.streaming.runner import catch_up
 
 Command = Callable[[Namespace], None]
 
@@ -41,18 +37,19 @@ def _run(options: Namespace) -> None:
 
 
 def _update(options: Namespace) -> None:
-    """Fetch what is new since the last update, refresh the marts and export them."""
+    """Fetch what is new since the last run, load and check it, and export the marts."""
+    _warehouse(options).update(options.now, timedelta(days=options.lookback_days))
+
+
+def _backfill(options: Namespace) -> None:
+    """Fetch the period again, apply missed trips and corrections, and show what changed."""
     warehouse = _warehouse(options)
-    warehouse.update(timedelta(days=options.lookback_days))
-    warehouse.export()
+    _deliver(warehouse.backfill().orderBy("trip_date"), options)
 
 
 def _load_new_pages(options: Namespace) -> None:
-    """Load the page files that have landed in the raw folder since the last time."""
-    warehouse = _warehouse(options)
-    pages = stream_page_files(warehouse.spark, warehouse.raw_folder)
-    catch_up(pages, partial(load_pages, model=warehouse.model), f"{warehouse.root}/checkpoint")
-    warehouse.mirror()
+    """Load the page files that have landed in the raw folder, or changed, since the last time."""
+    _warehouse(options).load_new_pages()
 
 
 def _dashboards(options: Namespace) -> None:
@@ -149,6 +146,8 @@ def _parser() -> ArgumentParser:
     run.add_argument("stages", nargs="*", choices=STAGES, help="default: all")
     update = add("update", _update, warehouse)
     update.add_argument("--lookback-days", type=int, default=SOURCE_LAG.days)
+    update.add_argument("--now", type=datetime.fromisoformat, help="last start to fetch")
+    add("backfill", _backfill, warehouse, output)
     add("load-new-pages", _load_new_pages, warehouse)
     add("dashboards", _dashboards, warehouse)
     add("sql", _sql, warehouse, output).add_argument("statement")

@@ -3,25 +3,29 @@
 import logging
 import time
 from collections.abc import Collection
-from dataclasses import dataclass
-from datetime import timedelta
-from functools import cached_property
+from dataclasses import astuple, dataclass
+from datetime import datetime, timedelta
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.functions.sql import literal, named
+from tripmart.operators.joins import attach, shuffle_join
+from tripmart.operators.materialize import materialize, measure
+from tripmart.plans.backfill import backfill
 from tripmart.plans.export import (
     create_database_tables,
     export_database_marts,
     export_marts,
-    load_database,
+    mirror_model,
 )
-from tripmart.plans.incremental import IncrementalIngest, Run
+from tripmart.plans.incremental import Cursor
 from tripmart.plans.ingest import ingest_window
 from tripmart.plans.model import TripModel
-from tripmart.plans.staging import StagingReport, stage_folder
+from tripmart.plans.staging import UNREADABLE_PAGES, StagingReport, stage_folder, stage_pages
 from tripmart.quality.checks import standard_checks, write_report
-from tripmart.schemas import DAILY_KPIS, STAGING
+from tripmart.schemas import DAILY_KPIS, LONG, STAGING, TableSpec
 from tripmart.session import scratch_folder
 from tripmart.settings import (
     OUTLIER_LIMITS,
@@ -34,14 +38,38 @@ from tripmart.settings import (
 from tripmart.sources.csv_files import CsvFile, read_csv
 from tripmart.sources.database import Database
 from tripmart.sources.feed import Feed, TableFeed
+from tripmart.sources.files import Folder
 from tripmart.sources.inputs import read_feed
-from tripmart.sources.pages import Landing
+from tripmart.sources.pages import Landing, PageFiles, read_page_files, write_pages
 from tripmart.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
 STAGES = ("schema", "ingest", "staging", "load", "quality", "export")
 
+# Each page file as it was when it was loaded. A page that lands again differs in time or size.
+LOADED_PAGES = TableSpec(
+    "loaded_pages", {"page_no": LONG, "modified": LONG, "bytes": LONG}, ("page_no",)
+)
+
+# The night after the reporting period, the next one, and two later ones.
+UPDATE_TIMES = (
+    datetime(2026, 2, 1),
+    datetime(2026, 2, 2),
+    datetime(2026, 2, 16),
+    datetime(2026, 4, 1),
+)
+
+
+@dataclass(frozen=True)
+class Update:
+    """What one run of the daily job did."""
+
+    staging: StagingReport
+    inserted_trips: int
+    exports: dict[str, CsvFile]
+    cursor: Cursor
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -68,12 +96,20 @@ class Warehouse:
     def staged(self) -> StoredTable:
         return StoredTable(self.spark, self.root, STAGING)
 
+    @cached_property
+    def unreadable(self) -> StoredTable:
+        """The pages of the raw folder that need fetching again."""
+        return StoredTable(self.spark, self.root, UNREADABLE_PAGES)
+
     @cached_property
     def model(self) -> TripModel:
         return TripModel(self.spark, f"{self.root}/model")
 
     def run(self, stages: Collection[str] = STAGES) -> dict[str, Any]:
-        """Run the stages in their natural order, stopping at an error; return their reports."""
+        """Run the stages in their natural order, stopping at an error; return their reports.
+
+        A run that loads trips ends by saving the cursor from which ``update`` goes on.
+        """
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
         if "ingest" in stages:
@@ -83,6 +119,11 @@ class Warehouse:
             began = time.monotonic()
             reports[stage] = getattr(self, stage)()
             log.info("stage %s took %.1f s", stage, time.monotonic() - began)
+        if "load" in stages:
+            loaded = self.staged.read().where(f"trip_start_timestamp <= {literal(self.period.end)}")
+            (latest_start,) = loaded.selectExpr("max(trip_start_timestamp)").first()
+            folder = Folder(self.spark, self.root)
+            Cursor.load(folder, self.period).advance(folder, latest_start)
         return reports
 
     def schema(self) -> None:
@@ -94,15 +135,15 @@ class Warehouse:
         return ingest_window(self._require_feed(), self.raw_folder, self.period, self.page_size)
 
     def staging(self) -> StagingReport:
-        return stage_folder(self.raw_folder, self.staged, self.limits)
+        return stage_folder(self.raw_folder, self.staged, self.unreadable, self.limits)
 
     def load(self) -> dict[str, int]:
         written = self.model.load(self.staged.read())
         self.mirror()
         return written
 
-    def quality(self) -> DataFrame:
-        checks = standard_checks(self.period, self.limits)
+    def quality(self, period: Period | None = None) -> DataFrame:
+        checks = standard_checks(period or self.period, self.limits)
         return write_report(self.staged.read(), f"{self.root}/quality", checks)
 
     def export(self) -> dict[str, CsvFile]:
@@ -111,19 +152,59 @@ class Warehouse:
             return export_database_marts(self.database, folder)
         return export_marts(self.model, folder)
 
-    def update(self, lookback: timedelta = SOURCE_LAG) -> Run:
-        """The daily job: fetch from the cursor on, then rebuild what the new trips affect."""
-        ingest = IncrementalIngest(self.model.fact, self.root, self.period, lookback, self.limits)
-        run = ingest.run(self._require_feed())
+    def update(self, now: datetime | None = None, lookback: timedelta = SOURCE_LAG) -> Update:
+        """The daily job: land, stage, load, check and export what is new at the source.
+
+        It fetches the starts from ``lookback`` before the saved cursor up to ``now``, or the period
+        if there is no cursor yet. The cursor is saved last, so a stopped run is simply repeated.
+        """
+        feed, folder = self._require_feed(), Folder(self.spark, self.root)
+        cursor, now = Cursor.load(folder, self.period), now or datetime.now()
+        start = max(self.period.start, cursor.latest_start - lookback)
+        end = now if cursor.runs else self.period.end
+
+        landing = folder / f"updates/{cursor.runs + 1:05d}-{now:%Y%m%dT%H%M%S}"
+        write_pages(feed.pages(start, end, self.page_size), f"{landing}/raw")
+        pages = read_page_files(self.spark, f"{landing}/raw", required=False)
+        unreadable = StoredTable(self.spark, landing, UNREADABLE_PAGES)
+        report = stage_pages(pages, self.staged.replace, unreadable, self.limits)
+
+        inserted = self.model.fact.insert_new(self.staged.read())["rows"]
         self.model.refresh_marts()
         self.mirror()
-        return run
+        self.quality(Period(start.date(), max(start, end).date()))
+        exports = self.export()
+        return Update(report, inserted, exports, cursor.advance(folder, report.latest_start))
+
+    def backfill(self) -> DataFrame:
+        """Fetch the period again and restate the model and its exports; return what changed."""
+        records = self._require_feed().records(self.period.start, self.period.end)
+        restated = backfill(self.model, records, self.period, self.limits)
+        self.mirror()
+        self.export()
+        return restated
+
+    def load_new_pages(self) -> int:
+        """Load the raw pages that have landed, or landed again, since the last call; count them."""
+        files = PageFiles(self.spark, self.raw_folder)
+        loaded = StoredTable(self.spark, self.root, LOADED_PAGES)
+        loaded.create()
+        fresh = measure(
+            shuffle_join(files.stamps(), loaded.read(), LOADED_PAGES.fields, "left_anti"),
+            oldest="min(if(bytes > 0, modified, unix_millis(now())))",
+        )
+        if fresh.count:
+            pages = attach(files.read(fresh.figures["oldest"]), fresh, ["page_no"])
+            stage_pages(pages, self.model.fact.insert_new, self.unreadable, self.limits)
+            self.model.refresh_marts()
+            self.mirror()
+            loaded.upsert(fresh.rows)
+        return fresh.count
 
     def mirror(self) -> None:
         """Bring the database, if there is one, up to date with the stored model."""
         if self.database:
-            marts = {name: table.read() for name, table in self.model.marts.items()}
-            load_database(self.database, self.model.fact.read(), marts)
+            mirror_model(self.model, self.database)
 
     def _require_feed(self) -> Feed:
         if self.feed is None:
@@ -136,3 +217,16 @@ def run_end_to_end_query(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = TableFeed(read_feed(spark, data_dir))
     reports = Warehouse(spark, scratch_folder(spark, "warehouse"), feed).run()
     return read_csv(spark, reports["export"][DAILY_KPIS.name])
+
+
+def run_daily_updates_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four scheduled updates from the saved cursor, and the daily mart that each one exported."""
+    root, feed = scratch_folder(spark, "warehouse"), TableFeed(read_feed(spark, data_dir))
+    exported = []
+    for now in UPDATE_TIMES:
+        update = Warehouse(spark, root, feed.as_of(now)).update(now)
+        run_no, cursor_after = map(literal, astuple(update.cursor))
+        # The next update replaces the file, so it is read now.
+        daily = materialize(read_csv(spark, update.exports[DAILY_KPIS.name]))
+        exported.append(daily.select(*named(run_no=run_no, cursor_after=cursor_after), "*"))
+    return reduce(DataFrame.union, exported)

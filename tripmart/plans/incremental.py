@@ -8,7 +8,6 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators.dedup import keep_first
 from tripmart.operators.materialize import from_records
 from tripmart.schemas import FACT_TRIPS, INT, LONG, TIME, struct
 from tripmart.session import run_together, scratch_folder
@@ -46,6 +45,28 @@ _RUN_SCHEMA = struct(
 )
 
 
+@dataclass(frozen=True)
+class Cursor:
+    """How many runs have finished, and the latest start that any of them has fetched."""
+
+    runs: int
+    latest_start: datetime
+
+    @classmethod
+    def load(cls, folder: Folder, period: Period) -> "Cursor":
+        if not folder.exists(CURSOR_FILE):
+            return cls(0, period.start)
+        state = json.loads(folder.read_text(CURSOR_FILE))
+        return cls(state["runs"], datetime.fromisoformat(state["cursor"]))
+
+    def advance(self, folder: Folder, latest_start: datetime | None) -> "Cursor":
+        """Save the cursor after one more run. It never moves back."""
+        moved = Cursor(self.runs + 1, max(self.latest_start, latest_start or self.latest_start))
+        state = {"runs": moved.runs, "cursor": moved.latest_start.isoformat()}
+        folder.write_text(CURSOR_FILE, json.dumps(state))
+        return moved
+
+
 @dataclass(frozen=True)
 class Run:
     run_no: int
@@ -72,24 +93,26 @@ class IncrementalIngest:
 
     def run(self, feed: Feed) -> Run:
         """Fetch, insert, and only then move the cursor: a stopped run is simply repeated."""
-        runs, cursor = self._saved_state()
-        records = feed.records(max(self.period.start, cursor - self.lookback), self.period.end)
-        firsts = keep_first(records.where("trip_id IS NOT NULL"), ["trip_id"], ["record_id"])
-        trips = from_text(firsts, self.limits).selectExpr("*", f"{runs + 1} AS run_no")
+        folder = Folder(self.fact.spark, self.state_folder)
+        cursor = Cursor.load(folder, self.period)
+        start = max(self.period.start, cursor.latest_start - self.lookback)
+        records = feed.records(start, self.period.end)
+        trips = from_text(records, self.limits).selectExpr("*", f"{cursor.runs + 1} AS run_no")
         fetched = records.selectExpr("count(DISTINCT record_id)", f"max({VALID_START})")
 
         written, (record_count, latest_start) = run_together(
-            self.fact.spark, [lambda: self.fact.insert_new(trips), fetched.first]
+            self.fact.spark,
+            [lambda: self.fact.insert_new(trips, order=["record_id"]), fetched.first],
         )
+        moved = cursor.advance(folder, latest_start)
         run = Run(
-            run_no=runs + 1,
-            cursor_before=cursor,
-            cursor_after=max(cursor, latest_start or cursor),
+            run_no=moved.runs,
+            cursor_before=cursor.latest_start,
+            cursor_after=moved.latest_start,
             fetched_records=record_count,
             inserted_trips=written["rows"],
             stored_trips=self.fact.snapshot().written_rows,
         )
-        self._save_state(run)
         log.info("%s", run)
         return run
 
@@ -97,17 +120,6 @@ class IncrementalIngest:
         """Run against the source as it stood at past times, to see what a schedule catches."""
         return [self.run(feed.as_of(moment)) for moment in run_times]
 
-    def _saved_state(self) -> tuple[int, datetime]:
-        folder = Folder(self.fact.spark, self.state_folder)
-        if not folder.exists(CURSOR_FILE):
-            return 0, self.period.start
-        state = json.loads(folder.read_text(CURSOR_FILE))
-        return state["runs"], datetime.fromisoformat(state["cursor"])
-
-    def _save_state(self, run: Run) -> None:
-        state = {"runs": run.run_no, "cursor": run.cursor_after.isoformat()}
-        Folder(self.fact.spark, self.state_folder).write_text(CURSOR_FILE, json.dumps(state))
-
 
 def _new_ingest(spark: SparkSession, lookback: timedelta) -> IncrementalIngest:
     root = scratch_folder(spark, "incremental")

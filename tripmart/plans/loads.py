@@ -18,6 +18,7 @@ from tripmart.plans.marts import (
     extend_zone_kpis,
     hourly_kpis,
     payment_kpis,
+    route_taxis,
     zone_kpis,
 )
 from tripmart.plans.model import TripModel, refresh
@@ -28,6 +29,7 @@ from tripmart.schemas import (
     HOURLY_KPIS,
     LONG,
     PAYMENT_KPIS,
+    ROUTE_TAXIS,
     TIME,
     ZONE_KPIS,
     TableSpec,
@@ -74,7 +76,7 @@ def unseen_trips(loads: DataFrame, stored: DataFrame) -> DataFrame:
 def insert_loads(fact: StoredTable, loads: DataFrame) -> tuple[int, int]:
     """Append the unseen trips of all loads in one commit; return the rows inserted and skipped."""
     written, offered = run_together(
-        fact.spark, [lambda: fact.insert_new(first_versions(loads)), loads.count]
+        fact.spark, [lambda: fact.insert_new(loads, order=["load_no"]), loads.count]
     )
     inserted, skipped = written["rows"], offered - written["rows"]
     log.info("inserted %d rows and skipped %d", inserted, skipped)
@@ -187,7 +189,8 @@ def zone_kpis_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = StoredTable(spark, scratch_folder(spark, "refresh"), ZONE_KPIS)
     mart.replace(zone_kpis(trips))
     added = materialize(unseen_trips(read_loads(spark, data_dir), trips))
-    mart.replace(extend_zone_kpis(mart.read(), trips, added))
+    regulars = narrow_to_keys(route_taxis(trips), route_taxis(added), ROUTE_TAXIS.key).distinct()
+    mart.replace(extend_zone_kpis(mart.read(), added, regulars))
     return mart.read()
 
 

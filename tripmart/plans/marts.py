@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tripmart.functions.measures import METRIC_NAMES, metrics, money_rollup, total
 from tripmart.functions.sql import fan_out, named, record
 from tripmart.functions.trips import CLEAN, DROPOFF_AREA, PICKUP_AREA
-from tripmart.operators.joins import narrow_to_keys, shuffle_join
+from tripmart.operators.joins import shuffle_join
 from tripmart.schemas import (
     DAILY_KPIS,
     HOURLY_KPIS,
     PAYMENT_KPIS,
     ROUTE,
+    ROUTE_TAXIS,
     ZONE_COORDS,
     ZONE_KPIS,
+    ZONE_POINT_SUMS,
     TableSpec,
 )
 from tripmart.settings import OUTSIDE_CITY
@@ -25,8 +27,8 @@ from tripmart.sources.inputs import read_trips
 # Builds a mart from rows.
 Aggregation = Callable[[DataFrame], DataFrame]
 
-# Given a mart, the rows it was built from and further rows, gives the mart of all of them.
-Extension = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+# Given a mart and further rows, gives the mart of all its rows.
+Extension = Callable[[DataFrame, DataFrame], DataFrame]
 
 TRIP_ENDS = ("pickup", "dropoff")
 
@@ -69,24 +71,34 @@ def zone_kpis(trips: DataFrame) -> DataFrame:
     )
 
 
-def extend_zone_kpis(mart: DataFrame, earlier: DataFrame, added: DataFrame) -> DataFrame:
-    """Add trips to the zone mart of the ``earlier`` ones, which are scanned but not shuffled.
+def route_taxis(trips: DataFrame) -> DataFrame:
+    """The route and the taxi of each clean trip that names its taxi."""
+    known = trips.where(f"{CLEAN} AND taxi_id IS NOT NULL")
+    return known.select(*ROUTE_TAXIS.key).fillna(OUTSIDE_CITY, ROUTE)
+
+
+def extend_zone_kpis(mart: DataFrame, added: DataFrame, regulars: DataFrame) -> DataFrame:
+    """Add trips to the zone mart, given the distinct ``route_taxis`` of its earlier trips.
 
     Every measure simply grows, except that a taxi counts only if it is new to the route.
     """
-    key = [*ROUTE, "taxi_id"]
-    before, now = (
-        trips.where(CLEAN).select(*key).fillna(OUTSIDE_CITY, ROUTE) for trips in (earlier, added)
-    )
-    regulars = narrow_to_keys(before, now, key).distinct()
-    newcomers = shuffle_join(now.distinct(), regulars, key, "left_anti").selectExpr(
-        *ROUTE, "bigint(taxi_id IS NOT NULL) AS active_taxis"
-    )
-    return add_up(ZONE_KPIS.key, mart, zone_kpis(added).drop("active_taxis"), newcomers)
+    newcomers = shuffle_join(route_taxis(added).distinct(), regulars, ROUTE_TAXIS.key, "left_anti")
+    counted = newcomers.selectExpr(*ROUTE, "1L AS active_taxis")
+    return add_up(ZONE_KPIS.key, mart, zone_kpis(added).drop("active_taxis"), counted)
 
 
 def zone_coords(trips: DataFrame) -> DataFrame:
     """Each area's mean position over both ends of all trips, so weighted by traffic."""
+    return mean_positions(zone_point_sums(trips))
+
+
+def mean_positions(point_sums: DataFrame) -> DataFrame:
+    means = named(avg_latitude="latitudes / points", avg_longitude="longitudes / points")
+    return point_sums.select("community_area", *means)
+
+
+def zone_point_sums(trips: DataFrame) -> DataFrame:
+    """Each area's trip ends, counted and summed. Unlike means, these can be added up."""
     ends = (
         record(
             community_area=f"{end}_community_area",
@@ -99,7 +111,7 @@ def zone_coords(trips: DataFrame) -> DataFrame:
         trips.select(fan_out(ends))
         .dropna()
         .groupBy("community_area")
-        .agg(*named(avg_latitude="avg(latitude)", avg_longitude="avg(longitude)"))
+        .agg(*named(points="count(*)", latitudes="sum(latitude)", longitudes="sum(longitude)"))
     )
 
 
@@ -118,7 +130,7 @@ def payment_kpis(trips: DataFrame, keep_null_company: bool = False) -> DataFrame
     )
 
 
-def extend_payment_kpis(mart: DataFrame, earlier: DataFrame, added: DataFrame) -> DataFrame:
+def extend_payment_kpis(mart: DataFrame, added: DataFrame) -> DataFrame:
     """Add trips to the payment mart. It holds only sums, so the earlier trips aren't needed."""
     return add_up(PAYMENT_KPIS.key, mart, payment_kpis(added))
 
@@ -146,7 +158,6 @@ class Mart:
     spec: TableSpec
     build: Aggregation
     export_order: tuple[str, ...]
-    extend: Extension | None = None
 
 
 MARTS = {
@@ -154,9 +165,9 @@ MARTS = {
     for mart in (
         Mart(DAILY_KPIS, daily_kpis, DAILY_KPIS.key),
         Mart(HOURLY_KPIS, hourly_kpis, HOURLY_KPIS.key),
-        Mart(ZONE_KPIS, zone_kpis, ("total_trips DESC", *ZONE_KPIS.key), extend_zone_kpis),
+        Mart(ZONE_KPIS, zone_kpis, ("total_trips DESC", *ZONE_KPIS.key)),
         Mart(ZONE_COORDS, zone_coords, ZONE_COORDS.key),
-        Mart(PAYMENT_KPIS, payment_kpis, PAYMENT_KPIS.key, extend_payment_kpis),
+        Mart(PAYMENT_KPIS, payment_kpis, PAYMENT_KPIS.key),
     )
 }
 

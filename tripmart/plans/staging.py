@@ -3,16 +3,19 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.measures import total
-from tripmart.functions.sql import named
+from tripmart.functions.sql import named, one_of
 from tripmart.operators.dedup import keep_first
+from tripmart.operators.joins import shuffle_join
 from tripmart.operators.materialize import observed
 from tripmart.schemas import INT, LONG, STAGING, TEXT, TEXT_FIELDS, TEXT_MAP, TableSpec
 from tripmart.session import scratch_folder
 from tripmart.settings import OUTLIER_LIMITS, OutlierLimits
+from tripmart.sources.feed import VALID_START
 from tripmart.sources.inputs import from_text, read_page_archive
 from tripmart.sources.pages import raw_records, read_page_files, split_pages, unpack_archive
 from tripmart.sources.stored_table import Figures, StoredTable
@@ -30,24 +33,22 @@ RAW_RECORDS = TableSpec(
     ("page_no", "position"),
 )
 
-# The log names this many unreadable pages; ``unreadable_pages`` lists all of them.
-LOGGED_PAGES = 200
+# The pages that need fetching again. A page leaves the table when it next comes readable.
+UNREADABLE_PAGES = TableSpec("unreadable_pages", {"page_no": LONG}, ("page_no",))
 
-_PAGE_FIGURES = {
-    "records": "count(position)",
-    "unreadable": "count_if(NOT readable)",
-    "examples": f"approx_top_k(if(readable, NULL, page_no), {LOGGED_PAGES + 1}).item",
-}
+# Staging notes which of these groups hold a broken page, and only those are parsed a second time.
+_PAGE_GROUP = "pmod(page_no, 16384)"
 
 
 @dataclass(frozen=True)
 class StagingReport:
-    """What staging met. Records and pages may count twice if Spark had to repeat a task."""
+    """What staging met. Records may count twice if Spark had to repeat a task."""
 
     records: int
     unreadable_pages: int
     trips: int
     outliers: int
+    latest_start: datetime | None
 
     @property
     def duplicates_removed(self) -> int:
@@ -65,13 +66,18 @@ def stage_records(records: DataFrame, limits: OutlierLimits = OUTLIER_LIMITS) ->
 
 
 def stage_pages(
-    pages: DataFrame, write: Callable[..., Figures], limits: OutlierLimits = OUTLIER_LIMITS
+    pages: DataFrame,
+    write: Callable[..., Figures],
+    unreadable: StoredTable,
+    limits: OutlierLimits = OUTLIER_LIMITS,
 ) -> StagingReport:
-    """Stage pages in a single pass, handing the trips to a writing method of a stored table."""
-    found = _write_records(
-        pages, lambda records: write(stage_records(records, limits), outliers=total("is_outlier"))
-    )
-    report = StagingReport(found["records"], found["unreadable"], found["rows"], found["outliers"])
+    """Hand the pages' trips to a writing method of a stored table, and list the broken pages."""
+
+    def write_trips(records: DataFrame) -> Figures:
+        return write(stage_records(records, limits), outliers=total("is_outlier"))
+
+    found = _write_records(pages, write_trips, unreadable)
+    report = StagingReport(trips=found.pop("rows"), **found)
     log.info(
         "staged %d trips: %d duplicates removed, %d outliers flagged",
         report.trips,
@@ -82,28 +88,51 @@ def stage_pages(
 
 
 def stage_folder(
-    folder: str, staging: StoredTable, limits: OutlierLimits = OUTLIER_LIMITS
+    folder: str,
+    staging: StoredTable,
+    unreadable: StoredTable,
+    limits: OutlierLimits = OUTLIER_LIMITS,
 ) -> StagingReport:
     """Replace the staging table by the trips in a folder of page files. Raises without pages."""
-    return stage_pages(read_page_files(staging.spark, folder), staging.replace, limits)
+    return stage_pages(read_page_files(staging.spark, folder), staging.replace, unreadable, limits)
 
 
-def compact_pages(pages: DataFrame, raw: StoredTable) -> int:
-    """Replace a ``RAW_RECORDS`` table by the pages' records; return how many pages were broken."""
-    return _write_records(pages, raw.replace)["unreadable"]
+def compact_pages(pages: DataFrame, raw: StoredTable, unreadable: StoredTable) -> int:
+    """Replace a ``RAW_RECORDS`` table by the pages' records; return how many pages are broken."""
+    return _write_records(pages, raw.replace, unreadable)["unreadable_pages"]
 
 
-def _write_records(pages: DataFrame, write: Callable[[DataFrame], Figures]) -> Figures:
-    """Write the pages' records, and report the unreadable pages met on the way."""
+def _write_records(
+    pages: DataFrame, write: Callable[[DataFrame], Figures], unreadable: StoredTable
+) -> Figures:
+    """Write the pages' records in a single pass, taking figures of both on the way."""
+    of_pages = {"groups": f"collect_set(if(readable, NULL, {_PAGE_GROUP}))"}
+    of_records = {"records": "count(*)", "latest_start": f"max({VALID_START})"}
     split = split_pages(pages)
-    watched, observation = observed(split, **_PAGE_FIGURES)
-    written = write(raw_records(watched))
+    watched, page_figures = observed(split, **of_pages)
+    records, record_figures = observed(raw_records(watched), **of_records)
+    written = write(records)
     # Spark drops the observations of a stage that yields no rows, so then the pages are asked.
-    found = observation.get if written["rows"] else split.agg(*named(**_PAGE_FIGURES)).first()
-    if found["unreadable"]:
-        examples = sorted(set(found["examples"]) - {None})
-        log.warning("%d unreadable pages need fetching again: %s", found["unreadable"], examples)
-    return {**written, "records": found["records"], "unreadable": found["unreadable"]}
+    if written["rows"]:
+        found, groups = record_figures.get, page_figures.get["groups"]
+        suspects = pages.where(one_of(_PAGE_GROUP, groups)) if groups else None
+    else:
+        found, suspects = raw_records(split).agg(*named(**of_records)).first().asDict(), pages
+    return {**written, **found, "unreadable_pages": _list_unreadable(pages, suspects, unreadable)}
+
+
+def _list_unreadable(pages: DataFrame, suspects: DataFrame | None, table: StoredTable) -> int:
+    """Bring the table up to date on these pages, of which only ``suspects`` can be broken."""
+    table.create()
+    if suspects is None and not table.snapshot().segments:
+        return 0
+    listed = shuffle_join(table.read(), pages, ["page_no"], "left_anti")
+    if suspects is not None:
+        listed = listed.union(unreadable_pages(suspects))
+    count = table.replace(listed.hint("rebalance"))["rows"]
+    if count:
+        log.warning("%d unreadable pages need fetching again; see %s", count, table.folder.path)
+    return count
 
 
 def stage_raw_pages_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,13 +140,14 @@ def stage_raw_pages_query(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "staging")
     unpack_archive(read_page_archive(spark, data_dir), f"{root}/raw")
     staging = StoredTable(spark, root, STAGING)
-    stage_folder(f"{root}/raw", staging)
+    stage_folder(f"{root}/raw", staging, StoredTable(spark, root, UNREADABLE_PAGES))
     return staging.read().drop("extra_fields")
 
 
 def compact_raw_pages_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed records as one columnar table, untyped, with the page and place of each."""
-    raw = StoredTable(spark, scratch_folder(spark, "raw"), RAW_RECORDS)
-    compact_pages(read_page_archive(spark, data_dir), raw)
+    root = scratch_folder(spark, "raw")
+    raw, unreadable = (StoredTable(spark, root, spec) for spec in (RAW_RECORDS, UNREADABLE_PAGES))
+    compact_pages(read_page_archive(spark, data_dir), raw, unreadable)
     extra_keys = "array_join(sort_array(array_distinct(map_keys(extra_fields))), ',')"
     return raw.read().select("*", *named(extra_keys=extra_keys)).drop("extra_fields")

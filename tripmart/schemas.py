@@ -90,7 +90,8 @@ class TableSpec:
     """What a stored table is called, what it holds and how its rows are addressed.
 
     With a ``date_column``, rows can be read and replaced date by date. A table that is
-    ``calendar_sized`` has a few rows per date however many trips there are.
+    ``calendar_sized`` has a few rows per date however many trips there are. ``looked_up_by``
+    names the fields by which batches fetch whole rows, where they don't just test for the key.
     """
 
     name: str
@@ -98,6 +99,7 @@ class TableSpec:
     key: tuple[str, ...]
     date_column: str | None = None
     calendar_sized: bool = False
+    looked_up_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -180,6 +182,16 @@ ZONE_COORDS = TableSpec(
     ("community_area",),
 )
 
+# What the two zone marts must remember of past trips in order to take in new ones.
+ROUTE_TAXIS = TableSpec(
+    "route_taxis", {**dict.fromkeys(ROUTE, INT), "taxi_id": TEXT}, (*ROUTE, "taxi_id")
+)
+ZONE_POINT_SUMS = TableSpec(
+    "zone_point_sums",
+    {"community_area": INT, "points": LONG, "latitudes": DOUBLE, "longitudes": DOUBLE},
+    ("community_area",),
+)
+
 PAYMENT_KPIS = TableSpec(
     "payment_kpis",
     {

@@ -25,7 +25,7 @@ def write_buckets(rows: DataFrame, path: str, keys: Sequence[str], buckets: int)
 def read_buckets(
     spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int
 ) -> DataFrame:
-    """Read a folder that ``write_buckets`` made with the same ``keys`` and ``buckets``."""
+    """Read a folder, or a glob of folders, written with the same ``keys`` and ``buckets``."""
     with _catalog_entry(spark) as name:
         location = Folder(spark, path).uri.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(

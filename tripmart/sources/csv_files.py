@@ -11,7 +11,7 @@ from tripmart.functions.sql import any_of
 from tripmart.limits import SMALL_FILE_BYTES, TASK_ROWS
 from tripmart.operators.materialize import observed
 from tripmart.operators.ordering import BLOCK, OrderedGroups, sum_before
-from tripmart.schemas import TEXT
+from tripmart.schemas import DOUBLE, TEXT
 from tripmart.sources.files import Folder
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -45,10 +45,11 @@ def write_csv(
     ordered, written = observed(
         ordered, count="count(*)", broken=f"count_if({any_of(['false', *breaks])})"
     )
+    cells = [_plain_notation(f.name) if f.dataType == DOUBLE else f.name for f in rows.schema]
 
     target = Folder(spark, folder)
     with target.workspace() as work:
-        ordered.write.csv(target / work, lineSep="\n", **_DIALECT)
+        ordered.selectExpr(*cells).write.csv(target / work, lineSep="\n", **_DIALECT)
         parts = sorted(target.names(f"{work}/part-*"), key=_task_number)
         header = ",".join(rows.columns) + "\n"
         target.concatenate(name, header, [target / f"{work}/{part}" for part in parts])
@@ -56,6 +57,18 @@ def write_csv(
     return CsvFile(target / name, rows.schema, count, target.size(name), broken > 0)
 
 
+def _plain_notation(column: str) -> str:
+    """A double's usual digits, with the point moved where Spark would write an exponent."""
+    text = f"string({column})"
+    digits = f"regexp_replace({text}, '[-.]|0*E.*', '')"
+    point = f"(int(substring_index({text}, 'E', -1)) + 1)"
+    small = f"concat('0.', repeat('0', -{point}), {digits})"
+    fraction = f"if(length({digits}) > {point}, substr({digits}, {point} + 1), '0')"
+    large = f"concat(rpad({digits}, {point}, '0'), '.', {fraction})"
+    moved = f"concat(if({column} < 0, '-', ''), if({point} > 0, {large}, {small}))"
+    return f"if(contains({text}, 'E'), {moved}, {text}) AS {column}"
+
+
 def _task_number(part_name: str) -> int:
     return int(part_name.split("-")[1])
 

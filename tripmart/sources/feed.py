@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import accumulate
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.parsing import parse_timestamp
-from tripmart.functions.sql import literal, named
-from tripmart.limits import parallelism
-from tripmart.operators.dedup import drop_copies
-from tripmart.operators.joins import shuffle_join
-from tripmart.operators.materialize import measure
-from tripmart.operators.ordering import OrderedGroups, sum_before
+from tripmart.functions.sql import literal, named, one_of
+from tripmart.operators.dedup import keep_first
+from tripmart.operators.materialize import materialize
 
 VALID_START = parse_timestamp("trip_start_timestamp")
 
 _JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Spark's increasing ids hold the row's number within its partition in so many low bits.
+_ROW_BITS = 33
+
 
 class Feed(Protocol):
     """Serves the records whose trips start between two times, both included."""
@@ -52,26 +53,41 @@ class TableFeed:
     def pages(self, start: datetime, end: datetime, page_size: int) -> DataFrame:
         """Answer all offset-and-limit requests at once, by giving every record its offset.
 
-        Only the sort keys are numbered. Ties go by ``record_id``, so no record can be skipped
-        or repeated at the edge of a page.
+        One range shuffle sorts the records into blocks, whose sizes give the offsets. Only a page
+        that straddles two blocks has to move again. Ties go by ``record_id``, so no record can be
+        skipped or repeated at the edge of a page.
         """
-        window = self.records(start, end)
-        keys = measure(window.selectExpr(f"{VALID_START} AS _start", "record_id").distinct())
-        offsets = OrderedGroups.of(keys, [], ["_start", "record_id"]).scan(_offset=sum_before("1"))
-
-        time_format = f"map('timestampNTZFormat', {literal(_JSON_TIME_FORMAT)})"
-        documents = drop_copies(window, "record_id").selectExpr(
-            "record_id", f"to_json(struct(*), {time_format}) AS _json"
+        # Range boundaries come from sampling, so the blocks are stored before they are counted.
+        blocks = materialize(self._sorted_blocks(start, end))
+        sizes = dict(blocks.groupBy("block").count().collect())
+        lengths = [sizes.get(block, 0) for block in range(max(sizes, default=0) + 1)]
+        *firsts, count = accumulate(lengths, initial=0)
+
+        first_offset = f"array({', '.join(f'{first}L' for first in firsts)})[block]"
+        position = f"offset % {page_size} + 1"
+        closes_page = f"{position} = {page_size} OR offset = {count - 1}"
+        pieces = blocks.selectExpr("json", f"{first_offset} + place AS offset").select(
+            *named(
+                page_no=f"offset div {page_size} + 1",
+                position=position,
+                text=f"concat(if({position} = 1, '[', ','), json, if({closes_page}, ']', ''))",
+                records="1",
+            )
         )
-        position = f"_offset % {page_size} + 1"
-        closes_page = f"{position} = {page_size} OR _offset = {keys.count - 1}"
-        pieces = named(
-            page_no=f"_offset div {page_size} + 1",
-            position=position,
-            text=f"concat(if({position} = 1, '[', ','), _json, if({closes_page}, ']', ''))",
-            records="1",
+        straddling = one_of("page_no", {n // page_size + 1 for n in firsts if n % page_size})
+        moved = pieces.where(straddling).repartition("page_no")
+        return pieces.where(f"NOT {straddling}").union(moved)
+
+    def _sorted_blocks(self, start: datetime, end: datetime) -> DataFrame:
+        """Each record once, as ``json``, with its ``block`` and its ``place`` there from 0."""
+        order = ["_start", "record_id"]
+        ranged = self.records(start, end).selectExpr("*", f"{VALID_START} AS _start")
+        distinct = keep_first(ranged.repartitionByRange(*order), order, order)
+        time_format = f"map('timestampNTZFormat', {literal(_JSON_TIME_FORMAT)})"
+        return distinct.sortWithinPartitions(*order).select(
+            *named(
+                block="spark_partition_id()",
+                place=f"monotonically_increasing_id() % {1 << _ROW_BITS}",
+                json=f"to_json(struct(* EXCEPT (_start)), {time_format})",
+            )
         )
-        placed = shuffle_join(documents, offsets.rows(), ["record_id"], "inner")
-        # Pages are dealt out in turn; hashing so few keys would load the tasks unevenly.
-        tasks = min(keys.count // page_size + 1, parallelism(window.sparkSession))
-        return placed.select(*pieces).repartitionById(tasks, F.expr("int(page_no)"))

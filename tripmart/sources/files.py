@@ -36,11 +36,8 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
-
-    def empty_files(self, pattern: str) -> list[str]:
-        entries = self._entries(pattern)
-        return sorted(entry.getPath().getName() for entry in entries if entry.getLen() == 0)
+        entries = self._fs.globStatus(self._at(pattern)) or []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self, name: str) -> int:
         return self._fs.getFileStatus(self._at(name)).getLen()
@@ -96,9 +93,6 @@ class Folder:
             self._fs.delete(self._at(draft), False)
             raise
 
-    def _entries(self, pattern: str) -> Iterable[JavaObject]:
-        return self._fs.globStatus(self._at(pattern)) or []
-
     def _at(self, name: str) -> JavaObject:
         return self._path_class(self / name)
 

@@ -1,14 +1,14 @@
-"""The remote source over HTTP, as a Spark data source that downloads its pages in parallel.
+"""The remote source over HTTP, as a Spark data source that downloads its days in parallel.
 
-The endpoint takes ``$where``, ``$order``, ``$limit``, ``$offset`` and ``$select`` parameters and
-answers with a JSON array of records.
+The endpoint takes ``$where``, ``$order``, ``$limit`` and ``$offset`` parameters and answers with a
+JSON array of records. A trip that is published during the download shifts the offsets after it. So
+each day is paged in order by one task, where a shift can repeat a record but never skip one.
 """
 
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import datetime
-from itertools import count
+from datetime import datetime, timedelta
 from urllib.parse import urlencode
 from urllib.request import urlopen
 
@@ -24,6 +24,11 @@ from tripmart.sources.pages import raw_records, split_pages
 TIMEOUT_SECONDS = 60
 CONNECTIONS = 16
 
+# Each day of the window numbers its pages in a range of this length, in order of time.
+PAGES_PER_DAY = 1_000_000
+
+_DAY = timedelta(days=1)
+
 
 class SourceError(RuntimeError):
     """The source answered with something other than an array of records."""
@@ -72,28 +77,34 @@ class _PageReader(DataSourceReader):
     connections: int
 
     def partitions(self) -> list[InputPartition]:
-        """Deal the pages out in turn: of n tasks, the k-th takes pages k, k + n, k + 2n..."""
-        _, (answer,) = self._request(select="count(*) AS records")
-        pages = -(-int(answer["records"]) // self.page_size)
-        tasks = max(1, min(pages, self.connections))
-        return [InputPartition((first_page, tasks)) for first_page in range(1, tasks + 1)]
+        """Deal the days out in turn: of n tasks, the k-th takes days k, k + n, k + 2n..."""
+        days = (self.end - self.start) // _DAY + 1
+        tasks = max(1, min(days, self.connections))
+        return [InputPartition(range(first_day, days, tasks)) for first_day in range(tasks)]
 
     def read(self, partition: InputPartition) -> Iterator[tuple[int, str, int]]:
-        """Go on until a page comes short, which also covers records added since the count."""
-        for page_no in count(*partition.value):
+        for day in partition.value:
+            yield from self._read_day(day)
+
+    def _read_day(self, day: int) -> Iterator[tuple[int, str, int]]:
+        first = self.start + day * _DAY
+        beyond = min(first + _DAY, self.end + timedelta.resolution)
+        bounds = (f">= '{first:%FT%T.%f}'", f"< '{beyond:%FT%T.%f}'")
+        for page in range(PAGES_PER_DAY):
             body, records = self._request(
+                where=" and ".join(f"trip_start_timestamp {bound}" for bound in bounds),
                 order="trip_start_timestamp, trip_id",
                 limit=self.page_size,
-                offset=(page_no - 1) * self.page_size,
+                offset=page * self.page_size,
             )
             if records:
-                yield page_no, body, len(records)
+                yield day * PAGES_PER_DAY + page + 1, body, len(records)
             if len(records) < self.page_size:
                 return
+        raise SourceError(f"{self.url} has too many pages from {first} on; raise the page size")
 
     def _request(self, **clauses: str | int) -> tuple[str, list[dict]]:
-        window = f"trip_start_timestamp between '{self.start:%FT%T.%f}' and '{self.end:%FT%T.%f}'"
-        query = {f"${name}": value for name, value in {"where": window, **clauses}.items()}
+        query = {f"${name}": value for name, value in clauses.items()}
         body = self.fetch(f"{self.url}?{urlencode(query)}", self.timeout)
         try:
             records = json.loads(body)

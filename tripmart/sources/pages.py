@@ -1,10 +1,9 @@
 """Raw page files: ``page_NNNN.json``, each holding one JSON array of records."""
 
-import fnmatch
 import logging
-import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -17,20 +16,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.measures import total
 from tripmart.functions.sql import literal, named, one_of
-from tripmart.operators.materialize import from_records, observed
+from tripmart.operators.joins import shuffle_join
+from tripmart.operators.materialize import observed
 from tripmart.schemas import DECLARED_FIELDS, TEXT_FIELDS
 from tripmart.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
 PAGE_FILES = "page_[-0-9]*.json"
-_PAGE_NUMBER = "page_(-?[0-9]+)"
+_PAGE_NUMBER = "bigint(regexp_extract(path, 'page_(-?[0-9]+)[^/]*$'))"
 
 # Hadoop's URI schemes for which Arrow has a client, with the prefix that Arrow expects.
 _ARROW_SCHEMES = {"file": "", "hdfs": "hdfs:", "s3": "s3:", "s3a": "s3:", "gs": "gs:"}
 
+_RENAMES_AT_ONCE = 16
+
 _END_MARK = "end of page 5f0c1d7e"
 
+# Spark passes a bare JSON number through a double, which would turn 12.50 into 12.5. So on a page
+# that has such a value outside its GeoJSON, all numbers travel as strings behind this mark.
+_NUMBER_MARK = "bare number 5f0c1d7e "
+_VALUE_AT_RISK = r'"\s*+:(?<!"coordinates":)\s*+(-0|-?\d++[.eE]|\[)'
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -42,10 +53,6 @@ def page_name(page_no: int) -> str:
     return f"page_{page_no:04d}.json"
 
 
-def page_number(name: str) -> int:
-    return int(re.match(_PAGE_NUMBER, name)[1])
-
-
 def write_pages(pieces: DataFrame, folder: str) -> Landing:
     """Write page files, replacing those of the same number and leaving any others.
 
@@ -100,12 +107,15 @@ def _join_by_page(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.StringScalar]
 
 def _write_and_rename(ordered: DataFrame, target: Folder) -> None:
     """The slower way, for folders that only Hadoop can reach."""
-    with target.workspace() as work:
+
+    def rename(partition: str) -> None:
+        (part,) = target.names(f"{work}/{partition}/part-*")
+        page_no = int(partition.removeprefix("page_no="))
+        target.move(f"{work}/{partition}/{part}", page_name(page_no), replace=True)
+
+    with target.workspace() as work, ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
         ordered.write.partitionBy("page_no").text(target / work)
-        for partition in target.names(f"{work}/page_no=*"):
-            (part,) = target.names(f"{work}/{partition}/part-*")
-            page_no = int(partition.removeprefix("page_no="))
-            target.move(f"{work}/{partition}/{part}", page_name(page_no), replace=True)
+        list(pool.map(rename, target.names(f"{work}/page_no=*")))
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
@@ -114,41 +124,49 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
     log.info("restored %d pages in %s", write_pages(pieces, folder).pages, folder)
 
 
+class PageFiles:
+    """The page files of a folder, which is listed once. Raises ``FileNotFoundError`` without it."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        if not Folder(spark, folder).exists():
+            raise FileNotFoundError(f"no folder of pages at {folder}")
+        self._files = spark.read.load(folder, "binaryFile", pathGlobFilter=PAGE_FILES).select(
+            *named(
+                page_no=_PAGE_NUMBER,
+                modified="unix_millis(_metadata.file_modification_time)",
+                bytes="_metadata.file_size",
+                body="string(content)",
+            )
+        )
+        # Spark lists files without a single byte, but its readers skip them.
+        jvm, paths = spark.sparkContext._jvm, self._files._jdf.inputFiles()
+        listed = spark._jsparkSession.createDataset(
+            jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths),
+            jvm.org.apache.spark.sql.Encoders.STRING(),
+        )
+        numbers = DataFrame(listed, spark).toDF("path").select(*named(page_no=_PAGE_NUMBER))
+        self._blank = shuffle_join(numbers, self._files, ["page_no"], "left_anti")
+        self.count = len(paths)
+
+    def stamps(self) -> DataFrame:
+        """Each ``page_no`` with when it was ``modified`` and its ``bytes``; 0 for a blank file."""
+        return self._files.drop("body").union(self._blank.selectExpr("page_no", "0L", "0L"))
+
+    def read(self, modified_from: int = 0) -> DataFrame:
+        """``page_no`` and ``body`` of the blank files, and of those written since some time."""
+        recent = self._files.where(f"modified >= {modified_from}").select("page_no", "body")
+        return recent.union(self._blank.selectExpr("page_no", "''"))
+
+
 def read_page_files(spark: SparkSession, folder: str, required: bool = True) -> DataFrame:
     """One row of ``page_no`` and ``body`` per page file.
 
     Raises ``FileNotFoundError`` without the folder, or without any page if one is ``required``.
     """
-    source = Folder(spark, folder)
-    if not source.exists():
-        raise FileNotFoundError(f"no folder of pages at {folder}")
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=PAGE_FILES)
-    if required and not len(files._jdf.inputFiles()):
+    files = PageFiles(spark, folder)
+    if required and not files.count:
         raise FileNotFoundError(f"no page files in {folder}")
-    pages = _numbered(files)
-    if empty := [{"page_no": page_number(name), "body": ""} for name in _empty_files(source)]:
-        return pages.union(from_records(spark, empty, pages.schema))
-    return pages
-
-
-def stream_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_page_files``, as a stream of the non-empty files that land in the folder."""
-    schema = "path string, modificationTime timestamp, length long, content binary"
-    return _numbered(spark.readStream.load(folder, "binaryFile", schema, pathGlobFilter=PAGE_FILES))
-
-
-def _empty_files(source: Folder) -> list[str]:
-    """The pages without a single byte, which Spark's readers skip silently."""
-    if uri := _arrow_uri(source):
-        filesystem, path = fs.FileSystem.from_uri(uri)
-        entries = filesystem.get_file_info(fs.FileSelector(path))
-        return fnmatch.filter((entry.base_name for entry in entries if entry.size == 0), PAGE_FILES)
-    return source.empty_files(PAGE_FILES)
-
-
-def _numbered(files: DataFrame) -> DataFrame:
-    page_no = f"bigint(regexp_extract(path, '{_PAGE_NUMBER}[^/]*$'))"
-    return files.select(*named(page_no=page_no, body="string(content)"))
+    return files.read()
 
 
 def split_pages(pages: DataFrame) -> DataFrame:
@@ -158,9 +176,12 @@ def split_pages(pages: DataFrame) -> DataFrame:
     readable or not, keeps one row whose position and record are null. Fields are left for later:
     those of a full page would take several hundred megabytes of heap at once.
     """
+    quoted = literal(f'$1"{_NUMBER_MARK}$2"')
+    guarded = f"regexp_replace(body, {literal(_NEXT_NUMBER)}, {quoted})"
+    body = f"if(body RLIKE {literal(_VALUE_AT_RISK)}, {guarded}, body)"
     # On its own, from_json ignores trailing text. With the body nested in an array before an end
     # mark, anything but exactly one array displaces or destroys the mark.
-    nested = f"""concat('[', body, ',["{_END_MARK}"]]')"""
+    nested = f"""concat('[', {body}, ',["{_END_MARK}"]]')"""
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
     parsed = f"from_json({nested}, 'array<array<string>>', {strict})"
     # A string that begins with a brace would pass for an object, so such a page gets a second look.
@@ -183,14 +204,20 @@ def with_fields(split: DataFrame, *names: str) -> DataFrame:
     """Replace ``record`` by the text of a few of its fields, skipping over the others."""
     wanted = ", ".join(f"{name} string" for name in names)
     parsed = split.selectExpr("* EXCEPT (record)", f"from_json(record, '{wanted}') AS fields")
-    return parsed.selectExpr("* EXCEPT (fields)", "fields.*")
+    values = (f"{_unmarked(f'fields.{name}')} AS {name}" for name in names)
+    return parsed.selectExpr("* EXCEPT (fields)", *values)
 
 
 def with_entries(split: DataFrame) -> DataFrame:
     """The records of split pages, each as a map ``entries`` from its keys to their text."""
-    return split.where("record IS NOT NULL").selectExpr(
-        "page_no", "position", "from_json(record, 'map<string,string>') AS entries"
-    )
+    parsed = "from_json(record, 'map<string,string>')"
+    restored = f"transform_values({parsed}, (key, value) -> {_unmarked('value')})"
+    entries = f"if(contains(record, '{_NUMBER_MARK}'), {restored}, {parsed}) AS entries"
+    return split.where("record IS NOT NULL").selectExpr("page_no", "position", entries)
+
+
+def _unmarked(value: str) -> str:
+    return f"""regexp_replace({value}, '"?{_NUMBER_MARK}([^"]*)"?', '$1')"""
 
 
 def raw_records(split: DataFrame) -> DataFrame:

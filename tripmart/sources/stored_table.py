@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import reduce
@@ -23,21 +23,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart.functions.sql import one_of
-from tripmart.limits import DATE_FOLDER_BYTES, SMALL_TABLE_ROWS
-from tripmart.operators.dedup import overlay
+from tripmart.limits import DATE_FOLDER_BYTES, SMALL_TABLE_ROWS, parallelism
+from tripmart.operators.dedup import keep_first, overlay
 from tripmart.operators.joins import narrow_to_keys, shuffle_join
 from tripmart.operators.materialize import materialize, observed
 from tripmart.schemas import TableSpec
+from tripmart.sources.buckets import read_buckets, write_buckets
 from tripmart.sources.files import Folder
 
 Dates = Collection[date | None]
 Notes = Mapping[str, Any]
 Figures = dict[str, Any]
 
+# An undated table is rewritten once it has so many patches, or a quarter of its rows are in them.
+_MAX_PATCHES = 32
+
 
 @dataclass(frozen=True)
 class Segment:
-    """The folder of one write. Its ``replaced`` dates have been superseded by later writes."""
+    """The folder of one write. Its ``replaced`` dates have been superseded by later writes.
+
+    The rows of a ``patch`` supersede earlier rows of the same key.
+    """
 
     folder: str
     version: int
@@ -45,25 +52,48 @@ class Segment:
     date_folders: bool
     dates: frozenset[date | None]
     replaced: frozenset[date | None] = frozenset()
+    patch: bool = False
+
+
+@dataclass(frozen=True)
+class Index:
+    """Folders that hold the table's keys up to ``version``, all in the same hash buckets."""
+
+    version: int = 0
+    buckets: int = 0
+    folders: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One committed state of a table. ``notes`` is job progress that was committed with it."""
+    """One committed state of a table. ``notes`` is job progress that was committed with it.
+
+    Since version ``rewritten``, rows have only been added.
+    """
 
     version: int
     schema: StructType
     key: tuple[str, ...]
     segments: tuple[Segment, ...] = ()
     notes: Notes = field(default_factory=dict)
+    rewritten: int = 0
+    index: Index = Index()
 
     @property
     def written_rows(self) -> int:
-        """The table's row count, or an upper bound of it once dates have been replaced."""
+        """The table's row count, or an upper bound of it once rows have been replaced."""
         return sum(segment.rows for segment in self.segments)
 
+    @property
+    def dates(self) -> set[date | None]:
+        return self.dates_written_since(0)
+
     def dates_written_since(self, version: int) -> set[date | None]:
-        return {day for part in self.segments if part.version > version for day in part.dates}
+        later = (part for part in self.segments if part.version > version)
+        return {day for part in later for day in part.dates - part.replaced}
+
+    def only_grew_since(self, version: int) -> bool:
+        return 0 < version and self.rewritten <= version
 
     def to_json(self) -> str:
         content = {**asdict(self), "schema": self.schema.jsonValue()}
@@ -81,6 +111,8 @@ class Snapshot:
             tuple(content["key"]),
             tuple(Segment(**segment) for segment in content["segments"]),
             content["notes"],
+            content.get("rewritten", content["version"]),
+            Index(**content.get("index", {})),
         )
 
 
@@ -117,24 +149,42 @@ class StoredTable:
             raise FileNotFoundError(f"no table at {self.folder.path}")
         return self._scan(snapshot, dates)
 
-    def split_at(self, version: int) -> tuple[DataFrame, DataFrame] | None:
-        """An append-only table's rows as of a version, and those added since.
-
-        ``None`` if the table had no rows then, or has been compacted in the meantime.
-        """
+    def read_added(self, after: int, up_to: int | None = None) -> DataFrame:
+        """The rows that were written after one version and, if given, up to another."""
         snapshot = self.snapshot()
-        earlier = tuple(segment for segment in snapshot.segments if segment.version <= version)
-        if not earlier:
-            return None
-        added = snapshot.segments[len(earlier) :]
-        return tuple(self._scan(replace(snapshot, segments=part)) for part in (earlier, added))
+        last = snapshot.version if up_to is None else up_to
+        added = tuple(part for part in snapshot.segments if after < part.version <= last)
+        return self._scan(replace(snapshot, segments=added))
 
-    def read_for(self, batch: DataFrame, keys: Collection[str] | None = None) -> DataFrame:
+    def read_for(self, batch: DataFrame) -> DataFrame:
         """At least the stored rows that share a key with the batch, ready to be joined to it."""
-        snapshot = self.snapshot()
+        snapshot, day = self.snapshot(), self.spec.date_column
+        rows = self._scan(snapshot, distinct_dates(batch, day) if day in snapshot.key else None)
+        return rows if self.is_small() else narrow_to_keys(rows, batch, snapshot.key)
+
+    def look_up(self, batch: DataFrame) -> DataFrame:
+        """Like ``read_for``, but such that a join with the batch shuffles nothing that is stored.
+
+        Gives just the keys, or whole rows if the table is ``looked_up_by`` other fields. A large
+        table keeps a copy of these in hash buckets, which is first brought up to date.
+        """
+        keys = self.spec.looked_up_by or self.spec.key
+        columns = list(self.spec.fields if self.spec.looked_up_by else keys)
+        if self.spec.date_column in keys:
+            return self.read_for(batch).select(columns)
+        base = self.snapshot()
         if self.is_small():
-            return self._scan(snapshot)
-        return narrow_to_keys(self._scan(snapshot), batch, list(keys or snapshot.key))
+            return self._scan(base).select(columns)
+
+        index, missing = base.index, self.read_added(base.index.version).select(columns)
+        if base.segments[-1].version > index.version:
+            folders = [*index.folders, _folder_name("index", base)]
+            index = Index(base.version, index.buckets or parallelism(self.spark), folders)
+            write_buckets(missing, self.folder / folders[-1], keys, index.buckets)
+            self._commit(replace(base, index=index), base.segments, None)
+        paths = self.folder / f"{{{','.join(index.folders)}}}"
+        indexed = read_buckets(self.spark, paths, missing.schema, keys, index.buckets)
+        return narrow_to_keys(indexed, batch, keys)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -143,19 +193,26 @@ class StoredTable:
 
     def recreate(self) -> None:
         """Start over with the declared schema, and without rows or notes."""
-        self._commit(Snapshot(self.snapshot().version, self.spec.schema, self.spec.key), [], None)
+        blank = Snapshot(self.snapshot().version, self.spec.schema, self.spec.key)
+        self._commit(_rewritten(blank), [], None)
 
     def append(self, rows: DataFrame, notes: Notes | None = None, **figures: str) -> Figures:
         base = self.snapshot()
         return self._write(base, base.segments, rows, notes, figures)
 
-    def insert_new(self, rows: DataFrame, notes: Notes | None = None, **figures: str) -> Figures:
-        """Append the rows whose key is complete and not stored yet. Keys must not repeat."""
-        base, key = self.snapshot(), list(self.spec.key)
+    def insert_new(
+        self, rows: DataFrame, notes: Notes | None = None, order: Sequence[str] = (), **figures: str
+    ) -> Figures:
+        """Append the rows whose key is complete and not stored yet.
+
+        Of rows that share a key, the first in ``order`` counts, or any one without an order.
+        """
+        key = self.spec.key
         rows = rows.dropna(subset=key)
-        if base.segments:
-            rows = shuffle_join(rows, self.read_for(rows), key, "left_anti")
-        return self._write(base, base.segments, rows, notes, figures)
+        unseen = keep_first(rows, key, order or key)
+        if self.snapshot().segments:
+            unseen = shuffle_join(unseen, self.look_up(rows), key, "left_anti")
+        return self.append(unseen, notes, **figures)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None, **figures: str) -> Figures:
         return self._write(self.snapshot(), (), rows, notes, figures)
@@ -167,12 +224,18 @@ class StoredTable:
         return self._write(base, [s for s in masked if s.replaced != s.dates], rows, notes, {})
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> Figures:
-        """Insert new keys and replace stored ones. Of a large table, rewrite touched dates only."""
+        """Insert new keys and replace stored ones.
+
+        A large table has only the touched dates rewritten or, without dates, gets a patch.
+        """
         base = self.snapshot()
         if not base.segments:
             return self.replace(rows, notes)
-        if self.spec.date_column is None or self.is_small():
+        patches = [part.rows for part in base.segments if part.patch]
+        if self.is_small() or len(patches) >= _MAX_PATCHES or 4 * sum(patches) > base.written_rows:
             return self.replace(overlay(self._scan(base), rows, base.key), notes)
+        if self.spec.date_column is None:
+            return self._write(base, base.segments, rows, notes, {}, patch=True)
         rows = materialize(rows)
         dates = distinct_dates(rows, self.spec.date_column)
         return self.replace_dates(overlay(self._scan(base, dates), rows, base.key), dates, notes)
@@ -183,14 +246,18 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed writes, which only earlier readers can still need."""
-        used = {segment.folder for segment in self.snapshot().segments}
-        return [self.folder / name for name in self.folder.names("segment=*") if name not in used]
+        snapshot = self.snapshot()
+        used = {*(segment.folder for segment in snapshot.segments), *snapshot.index.folders}
+        written = self.folder.names("{segment,index}=*")
+        return [self.folder / name for name in written if name not in used]
 
     def is_small(self) -> bool:
         """Whether processing the whole table costs less than finding the part that matters."""
         return self.snapshot().written_rows <= SMALL_TABLE_ROWS.of(self.spark)
 
     def _scan(self, snapshot: Snapshot, dates: Dates | None = None) -> DataFrame:
+        if any(segment.patch for segment in snapshot.segments):
+            return self._scan_patched(snapshot)
         alike = defaultdict(list)
         for segment in snapshot.segments:
             if dates is None or not (segment.dates - segment.replaced).isdisjoint(dates):
@@ -212,6 +279,15 @@ class StoredTable:
         rows = reduce(DataFrame.union, parts)
         return rows if dates is None else rows.where(self._on_dates(dates))
 
+    def _scan_patched(self, snapshot: Snapshot) -> DataFrame:
+        reader = self.spark.read.schema(snapshot.schema)
+        parts = (
+            reader.parquet(self.folder / part.folder).selectExpr("*", f"{part.version} AS _version")
+            for part in snapshot.segments
+        )
+        rows = reduce(DataFrame.union, parts)
+        return keep_first(rows, snapshot.key, ["_version DESC"]).drop("_version")
+
     def _on_dates(self, dates: Dates) -> str:
         # Day numbers prune date folders too, and unlike dates aren't shifted by pushdown.
         numbers = (day and (day - date(1970, 1, 1)).days for day in dates)
@@ -224,6 +300,7 @@ class StoredTable:
         rows: DataFrame,
         notes: Notes | None,
         figures: dict[str, str],
+        patch: bool = False,
     ) -> Figures:
         day = self.spec.date_column
         rows = rows.selectExpr(*_typed(base.schema))
@@ -241,17 +318,19 @@ class StoredTable:
             figures = {**figures, "_dates": dates_written}
         rows, observation = observed(rows, _rows="count(*)", **figures)
 
-        folder = f"segment=v{base.version + 1}-{uuid.uuid4().hex[:12]}"
+        folder = _folder_name("segment", base)
         rows.write.parquet(self.folder / folder, partitionBy=day if date_folders else None)
 
         found = observation.get
         count = found.pop("_rows")
         dates = _parse_dates(row.day for row in found.pop("_dates", []))
-        added = [Segment(folder, base.version + 1, count, date_folders, dates)] if count else []
-        self._commit(base, [*kept, *added], notes)
+        added = Segment(folder, base.version + 1, count, date_folders, dates, patch=patch)
+        if patch or tuple(kept) != base.segments:
+            base = _rewritten(base)
+        self._commit(base, [*kept, added] if count else kept, notes)
         return {"rows": count, **found}
 
-    def _commit(self, base: Snapshot, segments: list[Segment], notes: Notes | None) -> None:
+    def _commit(self, base: Snapshot, segments: Iterable[Segment], notes: Notes | None) -> None:
         notes = {**base.notes, **(notes or {})}
         snapshot = replace(base, version=base.version + 1, segments=tuple(segments), notes=notes)
         self.folder.write_text(_commit_name(snapshot.version), snapshot.to_json(), replace=False)
@@ -263,6 +342,15 @@ def distinct_dates(rows: DataFrame, day: str) -> list[date | None]:
     return [row[0] for row in rows.selectExpr(day).distinct().collect()]
 
 
+def _rewritten(base: Snapshot) -> Snapshot:
+    """The base for a commit that removes or changes rows, and so outdates the index."""
+    return replace(base, rewritten=base.version + 1, index=Index())
+
+
+def _folder_name(kind: str, base: Snapshot) -> str:
+    return f"{kind}=v{base.version + 1}-{uuid.uuid4().hex[:12]}"
+
+
 def _parse_dates(texts: Iterable[str | None]) -> frozenset[date | None]:
     return frozenset(text and date.fromisoformat(text) for text in texts)
 

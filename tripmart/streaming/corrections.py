@@ -32,6 +32,7 @@ PAYMENT_LEDGER = TableSpec(
     {"record_id": LONG, **{name: FACT_TRIPS.fields[name] for name in _TRIP_FIELDS}, "sign": INT},
     ("record_id", "sign"),
     "trip_date",
+    looked_up_by=("trip_id",),
 )
 
 
@@ -56,7 +57,7 @@ def balances(ledger: DataFrame) -> DataFrame:
     return _movements(ledger).where("total_trips > 0")
 
 
-def _carry_forward(mart: DataFrame, earlier: DataFrame, added: DataFrame) -> DataFrame:
+def _carry_forward(mart: DataFrame, added: DataFrame) -> DataFrame:
     return add_up(PAYMENT_KPIS.key, mart, _movements(added)).where("total_trips > 0")
 
 
@@ -74,7 +75,7 @@ def track_payments(feed: DataFrame, ledger: StoredTable, mart: StoredTable) -> D
     """Post the raw feed's versions to the ledger, and rebalance the dates that they touch."""
 
     def post(batch: DataFrame, batch_id: int) -> None:
-        ledger.append(postings(batch, ledger.read_for(batch, ["trip_id"])))
+        ledger.append(postings(batch, ledger.look_up(batch)))
         refresh(mart, ledger, balances, _carry_forward)
 
     versions = from_text(feed.where("trip_id IS NOT NULL")).selectExpr(*_VERSION_FIELDS)

@@ -13,10 +13,9 @@ from tripmart.functions.dates import floor_time
 from tripmart.functions.measures import metrics
 from tripmart.functions.sql import named
 from tripmart.functions.trips import CLEAN, CORE_FIELDS
-from tripmart.operators.dedup import keep_first
-from tripmart.plans.loads import first_versions, unseen_trips
+from tripmart.plans.loads import unseen_trips
 from tripmart.plans.model import TripModel, refresh
-from tripmart.plans.staging import stage_pages
+from tripmart.plans.staging import UNREADABLE_PAGES, stage_pages
 from tripmart.schemas import DATE, FACT_TRIPS, LONG, MONEY_TOTAL, TIME, TableSpec
 from tripmart.session import scratch_folder
 from tripmart.sources.inputs import (
@@ -49,11 +48,11 @@ HOURLY_ACTIVITY = TableSpec(
 )
 
 
-def load_pages(pages: DataFrame, model: TripModel) -> DataStreamWriter:
+def load_pages(pages: DataFrame, model: TripModel, unreadable: StoredTable) -> DataStreamWriter:
     """Stage arriving pages, append their unseen trips and bring all five marts up to date."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        stage_pages(batch, model.fact.insert_new)
+        stage_pages(batch, model.fact.insert_new, unreadable)
         model.refresh_marts()
 
     return pages.writeStream.foreachBatch(load)
@@ -65,8 +64,8 @@ def append_new_trips(
     """Append each trip of the arriving loads once, unless ``history`` has it already."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        trips = first_versions(batch) if history is None else unseen_trips(batch, history)
-        table.insert_new(from_typed(trips))
+        trips = batch if history is None else unseen_trips(batch, history)
+        table.insert_new(from_typed(trips), order=["load_no"])
 
     return loads.writeStream.foreachBatch(append)
 
@@ -86,7 +85,7 @@ def track_hourly_activity(
     """Count each trip of the raw feed once, recomputing the hours of the dates that gain one."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        seen.insert_new(keep_first(batch, ["trip_id"], ["record_id"]))
+        seen.insert_new(batch, order=["record_id"])
         refresh(mart, seen, hourly_activity)
 
     trips = from_text(feed).selectExpr("record_id", *seen.spec.fields)
@@ -97,8 +96,9 @@ def stream_pages_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived pages into the model, with restarts, and return the daily mart."""
     root = scratch_folder(spark, "stream")
     model = TripModel(spark, root)
-    model.create()
-    replay(read_page_archive(spark, data_dir), "page_no", partial(load_pages, model=model), root)
+    model.create(keep_marts=True)
+    job = partial(load_pages, model=model, unreadable=StoredTable(spark, root, UNREADABLE_PAGES))
+    replay(read_page_archive(spark, data_dir), "page_no", job, root)
     return model.marts["daily_kpis"].read()
 
 

@@ -34,10 +34,11 @@ FAULTS = {
 
 _ALERT = f"100 * outlier_count >= {MAX_OUTLIER_PCT} * record_count AS alert"
 
+# Copies of a record share its date. With that in the key, a batch is checked against its days only.
 RECORD_FAULTS = TableSpec(
     "record_faults",
     {"record_id": LONG, "published_date": DATE, **dict.fromkeys(FAULTS, BOOLEAN)},
-    ("record_id",),
+    ("published_date", "record_id"),
     "published_date",
 )
 
@@ -59,7 +60,7 @@ def feed_quality(faults: DataFrame) -> DataFrame:
     return days.selectExpr("*", _ALERT)
 
 
-def _add_faults(figures: DataFrame, earlier: DataFrame, added: DataFrame) -> DataFrame:
+def _add_faults(figures: DataFrame, added: DataFrame) -> DataFrame:
     counts = (days.drop("alert") for days in (figures, feed_quality(added)))
     return add_up(FEED_QUALITY.key, *counts).selectExpr("*", _ALERT)
 
@@ -68,7 +69,7 @@ def monitor_quality(feed: DataFrame, seen: StoredTable, figures: StoredTable) ->
     """Note each record's faults once, and update the publication days that gain a record."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        seen.insert_new(drop_copies(batch, "record_id"))
+        seen.insert_new(batch)
         refresh(figures, seen, feed_quality, _add_faults)
 
     faults = from_text(feed).select(

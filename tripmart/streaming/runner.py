@@ -37,28 +37,34 @@ def replay(table: DataFrame, order: str, job: Job, root: str, deliveries: int =
     """Backfill a streaming job from a table, in consecutive ranges of the ``order`` expression.
 
     The ranges land one by one in a folder that the job watches. It stops after each and resumes
-    from its checkpoint under ``root`` for the next, as it would when run on a schedule.
+    from its checkpoint for the next, as it would when run on a schedule. The ranges, that folder
+    and the checkpoint all stay under ``root``, so after any stop, a call with the same ``root``
+    goes on from there and delivers nothing twice.
     """
-    spark = table.sparkSession
+    folder = Folder(table.sparkSession, root)
+    max_tasks = None if folder.exists("waiting") else _cut_up(table, order, folder, deliveries)
+    folder.create("inbox")
+    reader = table.sparkSession.readStream.schema(table.schema)
+    source = reader.parquet(folder / "inbox", recursiveFileLookup=True)
+    if folder.names("inbox/*"):
+        catch_up(source, job, folder / "checkpoint")
+    waiting = (int(name.removeprefix("delivery=")) for name in folder.names("waiting/delivery=*"))
+    for number in sorted(waiting):
+        folder.move(f"waiting/delivery={number}", f"inbox/{number}")
+        catch_up(source, job, folder / "checkpoint", max_tasks)
+
+
+def _cut_up(table: DataFrame, order: str, folder: Folder, deliveries: int) -> int:
+    """Publish all ranges at once as ``waiting``; return how many tasks the table is worth."""
     shares = ", ".join(literal(step / deliveries) for step in range(1, deliveries + 1))
     ends, splits = (
         table.selectExpr(f"{order} AS place", "spark_partition_id() AS split")
         .selectExpr(f"approx_percentile(place, array({shares}), 100)", "max(split) + 1")
         .first()
     )
-    if ends is None:
-        return
-    delivery = " + ".join(["0", *(f"int({order} > {literal(end)})" for end in ends[:-1])])
-    max_tasks = max(splits, spark.sparkContext.defaultParallelism)
-
-    folder = Folder(spark, root)
+    delivery = " + ".join(["0", *(f"int({order} > {literal(end)})" for end in (ends or [])[:-1])])
     with folder.workspace() as work:
         numbered = table.selectExpr("*", f"{delivery} AS delivery")
-        numbered.write.parquet(folder / f"{work}/waiting", partitionBy="delivery")
-        folder.create(inbox := f"{work}/inbox")
-        reader = spark.readStream.schema(table.schema)
-        source = reader.parquet(folder / inbox, recursiveFileLookup=True)
-        for number in range(deliveries):
-            if folder.exists(waiting := f"{work}/waiting/delivery={number}"):
-                folder.move(waiting, f"{inbox}/{number}")
-                catch_up(source, job, folder / "checkpoint", max_tasks)
+        numbered.write.parquet(folder / work, partitionBy="delivery")
+        folder.move(work, "waiting")
+    return max(splits or 0, table.sparkSession.sparkContext.defaultParallelism)
