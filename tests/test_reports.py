@@ -27,7 +27,11 @@ TRIPS = [
 
 EXPECTED = {
     "scorecards": [(52, 4, approx(40 / 3), 3, 13_500, 10, 20.0)],
-    "daily_trend": [(WEDNESDAY, 52, approx(40 / 3), 2), (THURSDAY, 0, None, 0), (SUNDAY, 13, 10, 1)],
+    "daily_trend": [
+        (WEDNESDAY, 52, approx(40 / 3), 2),
+        (THURSDAY, 0, None, 0),
+        (SUNDAY, 13, 10, 1),
+    ],
     "revenue_components": [
         (WEDNESDAY, "extras", 2, 2 / 52),
         (WEDNESDAY, "fare", 40, 40 / 52),

@@ -78,7 +78,7 @@ def test_life_of_a_warehouse(spark, tmp_path, capsys):
 
     corrected = feed_folder(tmp_path / "corrected", record("a", trip_total="20"))
     main(["backfill", "--root", str(root), "--data", corrected])
-    assert csv_files(root / "exports")["daily_kpis"].splitlines()[1].startswith("2025-12-03,3,2,46.")
+    assert "\n2025-12-03,3,2,46.00," in csv_files(root / "exports")["daily_kpis"]
 
 
 def test_updates_go_on_from_the_first_load_and_past_its_period(spark, tmp_path, monkeypatch):

@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.sql import named
+from tripmart.functions.sql import fan_out, named, record
 from tripmart.limits import TASK_ROWS, parallelism
 from tripmart.operators.materialize import observed
 
@@ -49,11 +48,13 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | Non
         return None
     fair_share = overall.get["total"] / partitions
     heavy = [
-        {"_key_hash": key_hash, PIECES: int(PIECES_PER_TASK * size / fair_share)}
+        record(_key_hash=f"{key_hash}L", **{PIECES: str(int(PIECES_PER_TASK * size / fair_share))})
         for key_hash, size in candidates
         if size > fair_share
     ]
-    return HeavyGroups(keys, spark.createDataFrame(pa.Table.from_pylist(heavy))) if heavy else None
+    if not heavy:
+        return None
+    return HeavyGroups(keys, spark.range(1, numPartitions=1).select(fan_out(heavy)))
 
 
 def _key_hash(keys: Sequence[str]) -> list[Column]:

@@ -18,7 +18,6 @@ from tripmart.schemas import (
     ROUTE_TAXIS,
     ZONE_COORDS,
     ZONE_KPIS,
-    ZONE_POINT_SUMS,
     TableSpec,
 )
 from tripmart.settings import OUTSIDE_CITY

@@ -8,7 +8,6 @@ from itertools import accumulate
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripmart.functions.parsing import parse_timestamp
 from tripmart.functions.sql import literal, named, one_of
