@@ -42,7 +42,7 @@ def test_search_finds_what_scoring_every_item_would(threshold):
     terms = [index.look_up(np.array([*query], np.uint64))[1] for query in queries]
     numbers = np.repeat(np.arange(len(queries)), [*map(len, terms)])
 
-    found = {(q, i): score for q, i, score in index.search(numbers, np.concatenate(terms), threshold)}
+    found = {(q, i): s for q, i, s in index.search(numbers, np.concatenate(terms), threshold)}
 
     assert found and found == pytest.approx({k: s for k, s in scores.items() if s >= threshold})
 
@@ -82,7 +82,8 @@ def test_question_and_answer_are_verified_apart(spark):
         documents(spark, enumerate(map(" ".join, texts))),
         table(spark, "item_id long, question string, answer string", items),
     )
-    assert rows_of(verdicts.where("contaminated"), "doc_id", "question_overlap", "answer_overlap") == [
+    leaks = verdicts.where("contaminated")
+    assert rows_of(leaks, "doc_id", "question_overlap", "answer_overlap") == [
         (0, 1, 1),
         (1, 1, 0),
         (3, 0.95, 1),

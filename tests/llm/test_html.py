@@ -17,7 +17,7 @@ LONG = "a much longer stretch of text than the article has " * 30
 MARKUP = {
     "plain  text\n": "plain text",
     "<p>a &amp;lt; &#233;&#xE9;&nbsp; b<br>c</p><p> </p>": "a &lt; éé b c",
-    "<P><b>un<i>clo</b>sed<p>next<UL><li>one<li>two</ul>end": "unclosed\n\nnext\n\none\n\ntwo\n\nend",
+    "<P><b>un<i>clo</b>sed<p>next<UL><li>a<li>b</ul>end": "unclosed\n\nnext\n\na\n\nb\n\nend",
     "<p title='a > b'>1 < 2</p></div><!-- <p>no</p> --><p>3<!-- open": "1 < 2\n\n3",
     '<title>no</title><style>p{}</style><script>"</p><p>no"</script>yes<script>no': "yes",
     "<table><tr><td>a<td>b<tr><td>c</table><a href=": "a\n\nb\n\nc",
@@ -28,7 +28,7 @@ MARKUP = {
     '<div><a href="/">Home</a> | <a href="/b">About</a></div><p>see <a href="/c">it</a>': "see it",
     "<p>no</p><article><header><h1>Title</h1></header><p>yes<button>no</button>": "Title\n\nyes",
     "<form><nav>no</nav><main><p>yes</p></main></form>": "yes",
-    '<div id="header">no</div><div><div><h1>Title</h1></div><p>long yes</div>no': "Title\n\nlong yes",
+    '<div id="header">no</div><div><div><h1>Top</h1></div><p>story</div>no': "Top\n\nstory",
     "<div><section><h1>Title</h1></section><section>yes</section></div>no": "Title\n\nyes",
     '<pre>x = 1 <span class="comment"># one</span></pre>': "x = 1 # one",
     "<nav>only furniture</nav>": "",

@@ -41,7 +41,7 @@ def library_encode(rank_file):
 def test_encoding_equals_the_librarys_and_decodes_back(spark, rank_file, library_encode):
     rows = odd_rows()
     decoded = bpe.decode(bpe.encode(documents(spark, rows), rank_file), rank_file)
-    expected = [(doc_id, library_encode(text or ""), (text or "").encode()) for doc_id, text in rows]
+    expected = [(n, library_encode(text or ""), (text or "").encode()) for n, text in rows]
     assert rows_of(decoded) == in_order(expected)
 
 
@@ -54,8 +54,8 @@ def test_encoder_that_must_forget_gives_the_same_ids(spark, rank_file, library_e
 
 def test_decoding_odd_ids(spark, rank_file):
     half_a_letter = read_ranks(rank_file)[b"\xc3"]
-    sequences = [None, [], [half_a_letter], [0, None], [0, 10**6]]
-    decoded = bpe.decode(table(spark, "doc_id long, ids array<int>", enumerate(sequences)), rank_file)
+    sequences = enumerate([None, [], [half_a_letter], [0, None], [0, 10**6]])
+    decoded = bpe.decode(table(spark, "doc_id long, ids array<int>", sequences), rank_file)
     assert rows_of(decoded.drop("ids")) == [*enumerate([b"", b"", b"\xc3", None, None])]
 
 

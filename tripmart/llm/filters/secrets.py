@@ -136,12 +136,13 @@ def scan_secrets(
     found = record(start="end - length", finder="finder", end="end")
     kinds = f"array({', '.join(literal(finder.kind) for finder in finders)})"
     span = record(kind=f"{kinds}[s.finder]", start="s.start", end="s.end")
+    spans = f"transform(spans, s -> {span})"
     return (
         scanned.selectExpr("doc_id", "version", "copies", "inline_outer(steps)")
         .selectExpr("*", f"sum(gap + length) OVER ({so_far}) AS end")
         .groupBy("doc_id", "version", "copies")
         .agg(*named(spans=f"sort_array(collect_list({found}) FILTER (WHERE accepted))"))
-        .select("doc_id", *named(spans=f"explode(array_repeat(transform(spans, s -> {span}), copies))"))
+        .select("doc_id", *named(spans=f"explode(array_repeat({spans}, copies))"))
     )
 
 
@@ -166,5 +167,5 @@ def _steps(finder: int, pattern: str, test: str) -> str:
     placed = record(
         finder=str(finder), place="place", gap="m.gap", length="m.length", accepted="m.accepted"
     )
-    steps = f"transform(zip_with({gaps}, {matches}, (gap, found) -> {measured}), (m, place) -> {placed})"
-    return f"if(size({matches}) = 0, array(), {steps})"
+    steps = f"zip_with({gaps}, {matches}, (gap, found) -> {measured})"
+    return f"if(size({matches}) = 0, array(), transform({steps}, (m, place) -> {placed}))"

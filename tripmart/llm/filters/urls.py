@@ -116,7 +116,7 @@ def _expand(urls: DataFrame, host_length: int, path_lengths: list[int]) -> DataF
         urls.selectExpr("page", f"split({tail}, '[.]') AS labels")
         .selectExpr("page", f"explode({domains}) AS domain")
         .selectExpr("*", f"explode(filter({lengths}, n -> n <= length(page.path))) AS cut")
-        .select("page", *named(rule_host="array_join(domain, '.')", rule_path="left(page.path, cut)"))
+        .selectExpr("page", "array_join(domain, '.') rule_host", "left(page.path, cut) rule_path")
     )
 
 
