@@ -6,9 +6,9 @@ table and contracts each word's leftmost pair of lowest rank until no pair is le
 ids with the vocabulary and aggregates the pieces in order.
 """
 
-import hashlib
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import duckdb
@@ -34,7 +34,10 @@ _CACHE_BYTES = 16 << 20
 # The recursion rereads a word for each of its merges, so a longer word is contracted with a heap.
 _LONG_WORD_BYTES = 256
 
-_IDS_PER_SLICE = 500_000
+# Bytes of text, or ids, that one query takes.
+_SLICE_SIZE = 1 << 20
+
+_DECODED = "doc_id long, ids array<int>, bytes binary"
 
 # A row is a token at bytes [start, stop) of its word, beside the token that starts at "before".
 _CONTRACT_SQL = """
@@ -73,16 +76,12 @@ def encode(docs: DataFrame, rank_file: Path | str) -> DataFrame:
     Null and empty texts have no ids. The names of special tokens are ordinary text. Rows are
     encoded independently, so repeated rows and null ids pass through as they are.
     """
-    vocabulary = share(docs.sparkSession, read_ranks(rank_file))
-
-    def encode_slices(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encoder = None
-        with _connect() as database:
-            for rows in slices:
-                encoder = encoder or _Encoder(database, vocabulary())
-                yield [rows["doc_id"], encoder.encode(rows["text"])]
-
-    return map_slices(spread(texts_of(docs)), encode_slices, "doc_id long, ids array<int>")
+    return _map_with_codec(
+        spread(texts_of(docs)),
+        rank_file,
+        lambda codec, rows: [rows["doc_id"], codec.encode(rows["text"])],
+        "doc_id long, ids array<int>",
+    )
 
 
 def decode(encoded: DataFrame, rank_file: Path | str) -> DataFrame:
@@ -91,44 +90,51 @@ def decode(encoded: DataFrame, rank_file: Path | str) -> DataFrame:
     Null ids decode like none. A sequence that holds a null or an unknown id has null bytes. The
     result is bytes because part of an encoding may end inside a character.
     """
-    vocabulary = share(encoded.sparkSession, read_ranks(rank_file))
+    return _map_with_codec(
+        encoded.selectExpr("CAST(doc_id AS long)", "CAST(ids AS array<int>)"),
+        rank_file,
+        lambda codec, rows: [rows["doc_id"], rows["ids"], codec.decode(rows["ids"])],
+        _DECODED,
+    )
+
 
-    def decode_slices(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        decoder = None
-        with _connect() as database:
-            for rows in slices:
-                decoder = decoder or _Decoder(database, vocabulary())
-                yield [rows["doc_id"], rows["ids"], decoder.decode(rows["ids"])]
+def round_trip(docs: DataFrame, rank_file: Path | str) -> DataFrame:
+    """The same as ``decode`` after ``encode``, but with one Python worker to a task, not two."""
 
-    rows = encoded.selectExpr("CAST(doc_id AS long)", "CAST(ids AS array<int>)")
-    schema = "doc_id long, ids array<int>, bytes binary"
-    return map_slices(rows, decode_slices, schema, sized_by="ids", size=_IDS_PER_SLICE)
+    def there_and_back(codec: _Codec, rows: pa.RecordBatch) -> list:
+        ids = codec.encode(rows["text"])
+        return [rows["doc_id"], ids, codec.decode(ids)]
+
+    return _map_with_codec(spread(texts_of(docs)), rank_file, there_and_back, _DECODED)
 
 
 def bpe_round_trip_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
-    rank_file = tokenizer_file(RANK_FILE)
+    decoded = round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(RANK_FILE))
+    return decoded.selectExpr(
+        "doc_id",
+        "CAST(size(ids) AS long) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(bytes, 256) AS decoded_sha256",
+    )
 
-    def digest(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for rows in slices:
-            spelled = pc.binary_join(rows["ids"].cast(pa.list_(pa.string())), " ")
-            digests = (
-                [hashlib.sha256(value).hexdigest() for value in as_bytes(column)]
-                for column in (spelled, rows["bytes"])
-            )
-            yield [rows["doc_id"], rows["ids"].value_lengths(), *digests]
 
-    decoded = decode(encode(read_table(spark, data_dir, "documents"), rank_file), rank_file)
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return map_slices(decoded, digest, schema, sized_by="bytes")
+def _map_with_codec(
+    rows: DataFrame, rank_file: Path | str, work: Callable[..., list], schema: str
+) -> DataFrame:
+    """Each task that has rows opens a database in its own memory, on the one core that it has."""
+    vocabulary = share(rows.sparkSession, read_ranks(rank_file))
 
+    def work_on_slices(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        if (first := next(slices, None)) is not None:
+            with duckdb.connect(config={"threads": 1}) as database:
+                codec = _Codec(database, vocabulary())
+                yield from (work(codec, some) for some in chain([first], slices))
 
-def _connect() -> duckdb.DuckDBPyConnection:
-    """A database in the task's own memory, using the one core that Spark gave the task."""
-    return duckdb.connect(config={"threads": 1})
+    return map_slices(rows, work_on_slices, schema, sized_by=rows.columns[-1], size=_SLICE_SIZE)
 
 
-class _Encoder:
+class _Codec:
     """Encodes texts as series of *stretches*, each of which it works out only once."""
 
     def __init__(self, database: duckdb.DuckDBPyConnection, ranks: dict[bytes, int]) -> None:
@@ -145,17 +151,29 @@ class _Encoder:
         ]
         columns = np.array(merges, np.int32).reshape(-1, 3).T
         database.from_arrow(pa.table([*columns], ["previous", "token", "merged"])).create("merges")
+        pieces = {"token": np.int32([*ranks.values()]), "piece": [token.hex() for token in ranks]}
+        database.from_arrow(pa.table(pieces)).create("pieces")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         stretches = cut_words(texts, _starts_stretch)
         if self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
             self._known, self._known_ids = self._known[:0], self._known_ids[:0]
-        new = stretches.vocabulary.filter(pc.invert(pc.is_in(stretches.vocabulary, self._known)))
+        places = pc.index_in(stretches.vocabulary, self._known).fill_null(-1).to_numpy()
+        new = stretches.vocabulary.filter(places < 0)
+        places = np.where(places < 0, len(self._known) + np.cumsum(places < 0) - 1, places)
         self._known = pa.concat_arrays([self._known, new])
         self._known_ids = pa.concat_arrays([self._known_ids, self._encode_stretches(new)])
-        places = pc.index_in(stretches.vocabulary, self._known).to_numpy()
         return _joined(self._known_ids.take(places[stretches.codes]), stretches.bounds)
 
+    def decode(self, sequences: pa.ListArray) -> pa.Array:
+        lengths = sequences.value_lengths().fill_null(0).to_numpy()
+        sequence, position = np.int32(expand_ranges(np.zeros_like(lengths), lengths))
+        ids = pa.table({"sequence": sequence, "position": position, "token": sequences.flatten()})
+        found = self._database.register("ids", ids).sql(_DECODE_SQL).fetchall()
+        whole = {number: value for number, value, known in found if known == lengths[number]}
+        values = [whole.get(number) if length else b"" for number, length in enumerate(lengths)]
+        return pa.array(values, pa.binary())
+
     def _encode_stretches(self, stretches: pa.Array) -> pa.ListArray:
         parts = pa.array(map(self._split, stretches.to_pylist()), pa.list_(pa.string()))
         words = Words.of(parts.flatten(), parts.offsets.to_numpy())
@@ -200,22 +218,6 @@ class _Encoder:
         return [self._ranks[word[start:stop]] for start, stop in stops.items()]
 
 
-class _Decoder:
-    def __init__(self, database: duckdb.DuckDBPyConnection, ranks: dict[bytes, int]) -> None:
-        self._database = database
-        pieces = {"token": np.int32([*ranks.values()]), "piece": [token.hex() for token in ranks]}
-        database.from_arrow(pa.table(pieces)).create("pieces")
-
-    def decode(self, sequences: pa.ListArray) -> pa.Array:
-        lengths = sequences.value_lengths().fill_null(0).to_numpy()
-        sequence, position = np.int32(expand_ranges(np.zeros_like(lengths), lengths))
-        ids = pa.table({"sequence": sequence, "position": position, "token": sequences.flatten()})
-        found = self._database.register("ids", ids).sql(_DECODE_SQL).fetchall()
-        whole = {number: value for number, value, known in found if known == lengths[number]}
-        values = [whole.get(number) if length else b"" for number, length in enumerate(lengths)]
-        return pa.array(values, pa.binary())
-
-
 def _starts_stretch(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """No word of ``SPLIT_PATTERN`` runs from a visible ASCII character on into a space."""
     return (after == ord(" ")) & (before > ord(" ")) & (before < 0x80)
