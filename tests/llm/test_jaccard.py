@@ -50,11 +50,13 @@ def test_crowd_of_near_copies_loses_no_link(spark, any_route):
     rng.shuffle(texts)
     sets = [set(zip(words, words[1:], words[2:])) for words in texts]
     expected = groups_by_brute_force(sets, Fraction(4, 5))
+    links = [sum(5 * len(a & b) >= 4 * len(a | b) for b in sets) - 1 for a in sets]
 
-    groups = similar_groups(documents(spark, enumerate(map(" ".join, texts))), 3, 0.8)
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    groups = similar_groups(docs, width=3, threshold=0.8, count_links=True)
 
     assert 10 < len(set(expected)) < 80
-    assert rows_of(groups) == [(n, len(sets[n]), label) for n, label in enumerate(expected)]
+    assert rows_of(groups) == [*zip(range(len(sets)), map(len, sets), expected, links)]
 
 
 def test_odd_rows(spark):
@@ -62,7 +64,7 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "Two words"), (5, "two\r\nWORDS"), (6, "two")]
     rows += [(7, " ".join(words)), (-8, " ".join(words[:11])), (9, " ".join(words[2:]))]
     rows += [(10, " ".join(long)), (11, " ".join(long[50:])), (None, "two words")]
-    rows += [(12, "É É É É É"), (12, "É É É É É"), (13, "é é é"), (14, "two\N{NO-BREAK SPACE}words")]
+    rows += [(12, "É É É É"), (12, "É É É É"), (13, "é é é"), (14, "two\N{NO-BREAK SPACE}words")]
 
     assert rows_of(similar_groups(documents(spark, rows), 3, 0.9)) == [
         (None, 1, None),

@@ -11,7 +11,7 @@
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -36,6 +36,8 @@ from tripmart.operators.materialize import materialize, measure
 TREE_SETS = Limit("spark.tripmart.llm.treeSets", 256)
 _SET_SHINGLES = 4096
 
+_TreeWork = Callable[[PrefixTree, list[dict]], Iterable[tuple[int, int]]]
+
 JACCARD_GROUPS_SQL = r"""
 WITH RECURSIVE
 words AS (
@@ -63,7 +65,9 @@ FROM reached GROUP BY doc_id
 """
 
 
-def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def similar_groups(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles reach a Jaccard ``threshold``.
 
     Returns, for every row, ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that a
@@ -71,6 +75,9 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
     is one shingle; one without words links with nothing. Repeated rows get the same result. A row
     without an id links with nothing and has no component. Links are between ids, so different
     texts under one id can join their groups.
+
+    ``count_links`` adds ``n_links``, the number of other rows that each links with directly. That
+    takes a comparison for each pair of near copies, which finding the groups does not.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("the width must be positive and the threshold in (0, 1]")
@@ -78,17 +85,18 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
     join = _Join(texts_of(docs), ShingleOrder.learn(texts, width), Fraction(str(threshold)))
     sets = materialize(join.describe(texts))
     linkable = sets.where("size > 0 AND doc_id IS NOT NULL")
-    roots = join.roots(join.gather(keep_first(linkable, ["digest"], ["doc_id"])))
+    members = join.gather(keep_first(linkable, ["digest"], ["doc_id"]))
 
     firsts = linkable.groupBy("digest").agg(*named(node="min(doc_id)", copies="count(*)"))
-    grouped = (
-        shuffle_join(firsts, roots, ["node"], "left")
-        .where("copies > 1 OR root IS NOT NULL")
-        .selectExpr("digest", "coalesce(root, node) AS root")
-    )
-    return attach(sets.select("doc_id", "size", "digest"), grouped, ["digest"], "left").select(
-        "doc_id", *named(n_shingles="size", component_id="nvl2(doc_id, nvl(root, doc_id), NULL)")
-    )
+    grouped = shuffle_join(firsts, join.roots(members), ["node"], "left")
+    component = "nvl2(doc_id, coalesce(root, node, doc_id), NULL)"
+    results = {"n_shingles": "size", "component_id": component}
+    if count_links:
+        grouped = shuffle_join(grouped, join.partners(members, firsts), ["node"], "left")
+        results["n_links"] = "nvl2(doc_id, nvl(copies - 1, 0) + nvl(partners, 0), 0)"
+    linked = grouped.where(f"copies > 1 OR {'partners' if count_links else 'root'} IS NOT NULL")
+    rows = attach(sets.select("doc_id", "size", "digest"), linked, ["digest"], "left")
+    return rows.select("doc_id", *named(**results))
 
 
 def jaccard_join_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +177,18 @@ class _Join:
         missed = measure(self._links(self._stray_seats(dealt.where("blocks > 1"), roots)))
         return smallest_reachable(roots.union(missed.rows)) if missed.count else roots
 
+    def partners(self, members: DataFrame, firsts: DataFrame) -> DataFrame:
+        """For each set, as ``node``, the number of rows whose different set it links with."""
+        anchors = members.groupBy("doc_id").agg(*named(anchors="collect_set(anchor)"))
+        copies = firsts.groupBy(*named(doc_id="node")).agg(*named(copies="sum(copies)"))
+        crowds = attach(members, self._block_counts(members, "blocks"), ["anchor"])
+        for facts in (anchors, copies):
+            crowds = shuffle_join(crowds, facts, ["doc_id"], "inner")
+        crowds = materialize(crowds.selectExpr("*", "doc_id AS label"))
+        seats, schema = self._visits(crowds, crowds), "node long, partners long"
+        counts = self._in_trees(seats, _count_partners, schema, "anchors", "copies")
+        return counts.groupBy("node").agg(*named(partners="sum(partners)"))
+
     def _stray_seats(self, crowds: DataFrame, roots: DataFrame) -> DataFrame:
         """Have the members outside a crowd's largest group visit all blocks of that crowd."""
         labelled = materialize(
@@ -179,36 +199,44 @@ class _Join:
         sizes = labelled.groupBy("anchor", "label").count()
         largest = sizes.groupBy("anchor").agg(*named(largest="max(struct(count, label)).label"))
         strays = attach(labelled, largest, ["anchor"]).where("label != largest").drop("largest")
-        visits = measure(self._block_counts(strays, "visits"))
+        return self._visits(strays, labelled)
 
+    def _visits(self, visitors: DataFrame, crowds: DataFrame) -> DataFrame:
+        """Seats that let each party of ``visitors`` probe each block of its crowd."""
+        visits = measure(self._block_counts(visitors, "visits"))
         own, every = "pmod(xxhash64(doc_id), {})".format, "explode(sequence(0, {} - 1))".format
         guests = named(block=every("blocks"), visit=own("visits"), probes="true", stays="false")
         hosts = named(block=own("blocks"), visit=every("visits"), probes="false", stays="true")
-        visiting = attach(strays, visits, ["anchor"]).select("*", *guests)
-        return visiting.unionByName(attach(labelled, visits, ["anchor"]).select("*", *hosts))
+        visiting = attach(visitors, visits, ["anchor"]).select("*", *guests)
+        return visiting.unionByName(attach(crowds, visits, ["anchor"]).select("*", *hosts))
 
     def _block_counts(self, members: DataFrame, name: str) -> DataFrame:
         capacity = TREE_SETS.of(members.sparkSession)
         return members.groupBy("anchor").agg(*named(**{name: f"ceil(sum(weight) / {capacity})"}))
 
     def _links(self, seats: DataFrame) -> DataFrame:
-        """Send each text to the trees in which it has a seat, and join the sets there."""
+        return self._in_trees(seats, _find_links, "node long, root long")
+
+    def _in_trees(self, seats: DataFrame, work: _TreeWork, schema: str, *facts: str) -> DataFrame:
+        """Send each text to the trees in which it has a seat, and do some work on the sets there.
+
+        A set ``probes`` the tree, or ``stays`` in it, or both.
+        """
         order, threshold = self.order, self.threshold
-        by_document = seats.groupBy("doc_id").agg(
-            *named(seats="collect_set(struct(anchor, block, visit, label, probes, stays))")
-        )
+        seat = ", ".join(["anchor", "block", "visit", "label", "probes", "stays", *facts])
+        by_document = seats.groupBy("doc_id").agg(*named(seats=f"collect_set(struct({seat}))"))
         seated = attach(self.texts, by_document, ["doc_id"]).selectExpr("inline(seats)", "text")
         return map_groups(
             seated,
             ["anchor", "block", "visit"],
             ["probes", "label"],
-            lambda members: _join_in_tree(list(members), order, threshold),
-            "node long, root long",
+            lambda members: work(*_paths(list(members), order, threshold)),
+            schema,
         )
 
 
 def _size_bands(entries: DataFrame) -> DataFrame:
-    """Line a shingle's holders up by size, and start a new ``band`` where no earlier one reaches."""
+    """Line a shingle's holders up by size, and start a ``band`` where no earlier one reaches."""
     by_size = "PARTITION BY shingle ORDER BY size, doc_id ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return (
         entries.select("*", *named(holders="count(*) OVER (PARTITION BY shingle)"))
@@ -218,18 +246,39 @@ def _size_bands(entries: DataFrame) -> DataFrame:
     )
 
 
-def _join_in_tree(members: list[dict], order: ShingleOrder, threshold: Fraction) -> list[tuple]:
+def _paths(
+    members: list[dict], order: ShingleOrder, threshold: Fraction
+) -> tuple[PrefixTree, list[dict]]:
+    """An empty tree for some members, and those members with their ``path`` and ``size``."""
     sets = shingle_sets(pa.array([member["text"] for member in members]), order.width)
     keys, items, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     # Paths run from common to rare, so that near copies share as much of theirs as possible.
     numbers = np.empty(len(keys), np.int64)
     numbers[order.rarest_first(keys)[::-1]] = np.arange(len(keys))
-
-    tree = PrefixTree(len(keys), threshold)
     for member, own in zip(members, np.split(items, offsets_of(list(map(len, sets)))[1:-1])):
-        path = np.sort(numbers[own[holders[own] > 1]])
+        member.update(path=np.sort(numbers[own[holders[own] > 1]]), size=len(own))
+    return PrefixTree(len(keys), threshold), members
+
+
+def _find_links(tree: PrefixTree, members: list[dict]) -> list[tuple[int, int]]:
+    for member in members:
         if member["probes"]:
-            tree.link(path, len(own), member["label"])
+            tree.link(member["path"], member["size"], member["label"])
         if member["stays"]:
-            tree.insert(path, len(own), member["label"])
+            tree.insert(member["path"], member["size"], member["label"])
     return tree.classes.links()
+
+
+def _count_partners(tree: PrefixTree, members: list[dict]) -> Iterator[tuple[int, int]]:
+    """Two sets may meet at several anchors. They count each other at the smallest only."""
+    for number, member in enumerate(members):
+        if member["stays"]:
+            tree.insert(member["path"], member["size"], number)
+            continue
+        earlier = {anchor for anchor in member["anchors"] if anchor < member["anchor"]}
+        others = (members[other] for other in tree.similar(member["path"], member["size"]))
+        yield member["label"], sum(
+            other["copies"]
+            for other in others
+            if other["label"] != member["label"] and earlier.isdisjoint(other["anchors"])
+        )

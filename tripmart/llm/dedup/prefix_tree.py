@@ -1,5 +1,6 @@
 """A prefix tree of ordered sets that links a probing set to the similar ones it holds."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from fractions import Fraction
 
@@ -71,17 +72,22 @@ class PrefixTree:
             siblings = node.children
 
     def link(self, path: np.ndarray, size: int, label: int) -> None:
-        """Join the class of ``label`` with that of every stored set that is similar enough.
+        """Join the class of ``label`` with that of every stored set that is similar enough."""
+        for other in self.similar(path, size, outside=label):
+            self.classes.join(label, other)
+
+    def similar(self, path: np.ndarray, size: int, outside: int | None = None) -> Iterator[int]:
+        """The labels of the stored sets that are similar enough.
 
         The overlap with an edge is counted once for all sets below it. A subtree is skipped if
         the items that remain on either side can't make up for what is missing, or if all its sets
-        are in the probe's class already.
+        are in the class that the search is to stay ``outside`` of.
         """
         self._probed[path] = True
         waiting = [(node, 0) for node in self._tops.values()]
         while waiting:
             node, overlap = waiting.pop()
-            if self._is_settled(node, label):
+            if outside is not None and self._is_settled(node, outside):
                 continue
             overlap += int(np.count_nonzero(self._probed[node.edge]))
             ahead = len(path) - int(path.searchsorted(node.edge[-1], "right"))
@@ -89,7 +95,7 @@ class PrefixTree:
                 continue
             for other_size, other in node.ending:
                 if self._is_similar(overlap, size, other_size):
-                    self.classes.join(label, other)
+                    yield other
             waiting.extend((child, overlap) for child in node.children.values())
         self._probed[path] = False
 
