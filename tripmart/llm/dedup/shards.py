@@ -3,7 +3,7 @@
 Streaming every document through every shard would take time that grows with the square of the
 corpus. So each window of words gets a *mark*, the least hash among its shorter runs (winnowing:
 Schleimer et al., 2003). Equal windows have equal marks, and neighbouring ones mostly do. A window
-whose mark is in no other document repeats nothing. Any other goes to the shard named after the
+whose mark is in no other document repeats nothing. Any other goes to the shard of its *owner*, the
 first document with that mark, and neighbouring windows with one shard go there as one passage.
 """
 
@@ -23,7 +23,10 @@ from tripmart.operators.materialize import materialize, measure, store
 # Text of which one automaton is built. The automaton takes about fifty times as much memory.
 SHARD_BYTES = Limit("spark.tripmart.llm.referenceShardBytes", 1 << 20)
 
-_PASSAGES = "shard long, doc_id long, version long, start int, text string"
+# A long document owns one shard for each section, which is a word for so many of a shard's bytes.
+_SHARD_BYTES_PER_WORD = 64
+
+_PASSAGES = "shard long, owner long, doc_id long, version long, start int, text string"
 
 
 def shard_passages(texts: DataFrame, window: int) -> DataFrame:
@@ -34,8 +37,8 @@ def shard_passages(texts: DataFrame, window: int) -> DataFrame:
     marked as ``reference`` in the same shard.
 
     A shard that outgrows ``SHARD_BYTES``, as that of a licence text would, is divided anew with
-    whole windows as marks. Every window of such a shard occurs in the document it is named after,
-    so that document alone is its reference, however many others read it.
+    whole windows as marks. Every window of such a shard occurs in one section of its owner, so
+    that section alone is its reference, however many others read it.
     """
     wholes = spread(texts).selectExpr("doc_id", "0 AS start", "text")
     passages = _cut(texts, _marks(wholes, window, (window + 1) // 2), window)
@@ -46,11 +49,21 @@ def shard_passages(texts: DataFrame, window: int) -> DataFrame:
     if not crowded.count:
         return fitting
     divided = _cut(texts, _marks(sized.where("bytes IS NOT NULL"), window, window), window)
-    return fitting.unionByName(divided.selectExpr("*", "doc_id = shard AS reference"))
+    return fitting.unionByName(divided.selectExpr("*", f"{_own_shard(texts)} = shard AS reference"))
+
+
+def _section_words(rows: DataFrame) -> int:
+    return max(SHARD_BYTES.of(rows.sparkSession) // _SHARD_BYTES_PER_WORD, 16)
+
+
+def _own_shard(rows: DataFrame) -> str:
+    """The shard of the section in which a row starts."""
+    return f"xxhash64(doc_id, start DIV {_section_words(rows)})"
 
 
 def _marks(passages: DataFrame, window: int, run: int) -> DataFrame:
     """One row for each series of ``count`` windows, from word ``start`` on, with one ``mark``."""
+    section = _section_words(passages)
 
     def mark_slices(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for rows in slices:
@@ -59,13 +72,11 @@ def _marks(passages: DataFrame, window: int, run: int) -> DataFrame:
             windows = np.maximum(np.diff(words.bounds) - window + 1, 0)
             row, place = expand_ranges(np.zeros_like(windows), windows)
             marks = least[words.bounds[row] + place].view(np.int64)
-            firsts = np.flatnonzero((place == 0) | (marks != np.roll(marks, 1)))
-            yield [
-                marks[firsts],
-                rows["doc_id"].take(row[firsts]),
-                rows["start"].to_numpy()[row[firsts]] + place[firsts],
-                np.diff(firsts, append=len(marks)),
-            ]
+            starts = rows["start"].to_numpy()[row] + place
+            is_first = (place == 0) | (starts % section == 0) | (marks != np.roll(marks, 1))
+            firsts = np.flatnonzero(is_first)
+            counts = np.diff(firsts, append=len(marks))
+            yield [marks[firsts], rows["doc_id"].take(row[firsts]), starts[firsts], counts]
 
     rows = passages.select("doc_id", "start", "text")
     return store(map_slices(rows, mark_slices, "mark long, doc_id long, start int, count int"))
@@ -73,19 +84,22 @@ def _marks(passages: DataFrame, window: int, run: int) -> DataFrame:
 
 def _cut(texts: DataFrame, marks: DataFrame, window: int) -> DataFrame:
     """Cut out the passages whose marks are shared. Adaptive execution splits a popular mark."""
-    holders = marks.groupBy("mark").agg(*named(shard="min(doc_id)", last="max(doc_id)"))
-    shared = materialize(holders.where("shard < last").drop("last"))
+    own = _own_shard(marks)
+    holders = marks.groupBy("mark").agg(
+        *named(shard=f"min_by({own}, doc_id)", owner="min(doc_id)", last="max(doc_id)")
+    )
+    shared = materialize(holders.where("owner < last").drop("last"))
     in_order = "PARTITION BY doc_id ORDER BY shard, start"
     follows = f"lag(shard) OVER ({in_order}) = shard AND lag(stop) OVER ({in_order}) = start"
     series = (
         shuffle_join(marks, shared, ["mark"], "inner")
-        .selectExpr("doc_id", "shard", "start", "start + count AS stop")
+        .selectExpr("doc_id", "shard", "owner", "start", "start + count AS stop")
         .selectExpr("*", f"if({follows}, 0, 1) AS opens")
         .selectExpr("*", f"sum(opens) OVER ({in_order}) AS passage")
-        .groupBy("doc_id", "shard", "passage")
+        .groupBy("doc_id", "shard", "owner", "passage", *named(section=own))
         .agg(*named(start="min(start)", stop=f"max(stop) + {window - 1}"))
         .groupBy("doc_id")
-        .agg(*named(cuts="collect_list(struct(shard, start, stop))"))
+        .agg(*named(cuts="collect_list(struct(shard, owner, start, stop))"))
     )
     rows = attach(texts, series, ["doc_id"]).select("*", *named(version="xxhash64(text)"))
     return store(map_slices(rows, _cut_slices, _PASSAGES))
@@ -96,7 +110,7 @@ def _cut_slices(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
         passages = []
         for row, text in zip(rows.drop_columns("text").to_pylist(), as_bytes(rows["text"])):
             words = text.split()
-            for cut in row["cuts"]:
-                passage = b" ".join(words[cut["start"] : cut["stop"]])
-                passages.append((cut["shard"], row["doc_id"], row["version"], cut["start"], passage))
+            for shard, owner, start, stop in map(dict.values, row["cuts"]):
+                passage = b" ".join(words[start:stop])
+                passages.append((shard, owner, row["doc_id"], row["version"], start, passage))
         yield list(zip(*passages))

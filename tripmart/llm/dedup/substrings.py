@@ -88,14 +88,14 @@ def _repeated_spans(passages: DataFrame, window: int) -> DataFrame:
         passages.groupBy("shard").agg(
             *named(
                 reference_bytes="sum(if(reference, octet_length(text), 0))",
-                read_bytes="sum(if(doc_id > shard, octet_length(text), 0))",
+                read_bytes="sum(if(doc_id > owner, octet_length(text), 0))",
                 last_reader="max(doc_id)",
             )
         )
     )
     sized = attach(passages, shards, ["shard"])
     references = sized.where("reference AND doc_id < last_reader")
-    readers = sized.where("doc_id > shard")
+    readers = sized.where("doc_id > owner")
     popular = one_of("shard", _most_read(shards))
     in_place = _read_broadcast(references.where(popular), readers.where(popular), window)
     rest = f"NOT {popular}"
