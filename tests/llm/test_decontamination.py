@@ -15,7 +15,8 @@ ITEMS = "item_id long, text string"
 
 
 @pytest.mark.parametrize("threshold", [0.11, 0.37, 0.83])
-def test_search_finds_what_scoring_every_item_would(threshold):
+def test_search_finds_what_scoring_every_item_would(threshold, monkeypatch):
+    monkeypatch.setattr("tripmart.llm.filters.bm25._CELLS_AT_ONCE", 500)
     rng = random.Random(1)
 
     def draw(most: int) -> list[int]:

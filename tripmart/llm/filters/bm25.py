@@ -19,6 +19,9 @@ _B = 0.75
 
 _SLOTS = 1 << 22
 
+# Block maxima that are summed at a time, which bounds the memory of a search.
+_CELLS_AT_ONCE = 1 << 20
+
 
 class Bm25Index:
     """Postings of 64-bit terms, with the greatest weight of each term in each block of items."""
@@ -63,20 +66,26 @@ class Bm25Index:
         """Every (query, item, score) that reaches the threshold.
 
         The arrays list the distinct term numbers of many queries, sorted by query. Most queries
-        can't reach the threshold in any block, which is found for all of them at once.
+        can't reach the threshold in any block, which is found for many of them at once.
         """
         hopeful = np.bincount(queries, self.term_max[terms])[queries] >= threshold
         queries, terms = queries[hopeful], terms[hopeful]
+        cells = np.bincount(queries, self._cell_bounds[terms + 1] - self._cell_bounds[terms])
+        cuts = np.flatnonzero(np.diff(np.cumsum(cells)[queries] // _CELLS_AT_ONCE)) + 1
+        for some in zip(np.split(queries, cuts), np.split(terms, cuts)):
+            for query in self._live_queries(*some, threshold):
+                start, stop = np.searchsorted(queries, [query, query + 1])
+                for item, score in self._wand(terms[start:stop].tolist(), threshold):
+                    yield query, item, score
+
+    def _live_queries(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> list[int]:
         starts = self._cell_bounds[terms]
         pair, cell = expand_ranges(starts, self._cell_bounds[terms + 1] - starts)
         blocks, block_of = np.unique(
             queries[pair] * self._block_count + self._cell_block[cell], return_inverse=True
         )
         live = blocks[np.bincount(block_of, self.cell_max[cell]) >= threshold]
-        for query in np.unique(live // self._block_count).tolist():
-            start, stop = np.searchsorted(queries, [query, query + 1])
-            for item, score in self._wand(terms[start:stop].tolist(), threshold):
-                yield query, item, score
+        return np.unique(live // self._block_count).tolist()
 
     def _wand(self, terms: list[int], threshold: float) -> Iterator[tuple[int, float]]:
         cursors = [_Cursor(self, term) for term in terms]
