@@ -28,7 +28,7 @@ from tripmart.llm.corpus import keep_documents, read_table, texts_of
 from tripmart.llm.dedup.fuse_filter import FuseFilter
 from tripmart.llm.tasks import map_slices
 from tripmart.llm.words import as_bytes
-from tripmart.operators.joins import attach
+from tripmart.operators.joins import attach, narrow_to_keys
 from tripmart.operators.materialize import Measured, materialize, measure
 from tripmart.session import scratch_folder
 from tripmart.sources.buckets import read_buckets, write_buckets
@@ -99,7 +99,8 @@ class Snapshot:
         wanted = texts.select(*named(wanted_digest="digest", wanted="text"))
         # With "=", the text would become a join key, by which the buckets aren't laid out.
         same = F.expr("digest = wanted_digest AND text BETWEEN wanted AND wanted")
-        return self.texts.join(wanted.hint("merge"), same, "left_semi")
+        likely = narrow_to_keys(self.texts, texts, ["digest"])
+        return likely.join(wanted.hint("merge"), same, "left_semi")
 
 
 def judge_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFrame:
