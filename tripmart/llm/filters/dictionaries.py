@@ -5,20 +5,25 @@ in both classes, since a toxic text is ordinary but for a few words. So the trai
 each class greedily with the strings that set it apart from the other.
 """
 
+import heapq
+import math
+from collections import defaultdict
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from tripmart.llm.words import Words, as_bytes
+from tripmart.llm.words import Words
 
 # A rate is taken over so many more words than a text has, lest one word decide a tiny text.
 EXTRA_WORDS = 50
 
 _ENTRIES = 2000
 _STEM_BYTES = (7, 8, 9)
+_WORD_BYTES = 64
 _MATCH_BYTES = 6
 
 # A string at this rate counts for a whole text, and a rarer one in proportion.
@@ -38,6 +43,14 @@ _WINDOW_MARGIN = b"\1" * 24
 _DICTIONARY_MARGIN = b"\0" * 8
 
 
+class _Candidate(NamedTuple):
+    """The toxic ``texts`` that have a string, its ``presence`` in each, and that in all others."""
+
+    texts: np.ndarray
+    presence: np.ndarray
+    cost: float
+
+
 @dataclass(frozen=True)
 class DictionaryPair:
     toxic: bytes = b""
@@ -46,11 +59,9 @@ class DictionaryPair:
     @classmethod
     def train(cls, words: Words, is_toxic: np.ndarray) -> "DictionaryPair":
         """Cover the toxic texts, then the common ordinary words that this would make look toxic."""
-        spaced = [b" " + word + b" " for word in as_bytes(words.vocabulary)]
-        text_of = np.repeat(np.arange(len(is_toxic)), np.diff(words.bounds))
-        pair = cls(b"\0".join(_cover(spaced, words, text_of, is_toxic)))
+        pair = cls(b"\0".join(_cover(words, is_toxic)))
 
-        counts = np.bincount(words.codes[~is_toxic[text_of]], minlength=len(spaced))
+        counts = np.bincount(words.filter(~is_toxic).codes)
         common = np.argsort(-counts, kind="stable")[: np.sum(counts >= _LEAST_ORDINARY_COUNT)]
         mistaken = words.vocabulary.take(common)
         for _ in range(_ENTRIES):
@@ -68,7 +79,7 @@ class DictionaryPair:
 
         Most windows have nothing in common with the toxic one and need not be compressed.
         """
-        spaced = pc.binary_join_element_wise(" ", windows, " ", "").cast(pa.binary())
+        spaced = _spaced(windows)
         matches = pc.match_substring_regex(spaced, self._matches()).to_numpy(zero_copy_only=False)
         framed = [b"\n" + window + _WINDOW_MARGIN for window in spaced.filter(matches).to_pylist()]
         toxic, ordinary = (_compressed_lengths(framed, own) for own in (self.toxic, self.ordinary))
@@ -103,33 +114,49 @@ def _compressed_lengths(windows: list[bytes], content: bytes) -> np.ndarray:
     return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
 
 
-def _cover(
-    spaced: list[bytes], words: Words, text_of: np.ndarray, is_toxic: np.ndarray
-) -> list[bytes]:
+def _spaced(texts: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(" ", texts, " ", "").cast(pa.binary())
+
+
+def _cover(words: Words, is_toxic: np.ndarray) -> list[bytes]:
     """Choose the words and stems that account for the most toxic and the fewest ordinary texts."""
-    forms = [word[:length] for length in (*_STEM_BYTES, None) for word in spaced]
-    strings = pa.array(forms, pa.binary()).dictionary_encode()
-    forms = strings.indices.to_numpy().astype(np.int64).reshape(len(_STEM_BYTES) + 1, -1)
-    is_new = np.diff(forms, axis=0, prepend=-1) != 0
-    texts = len(is_toxic)
-    occurrences = (forms[:, words.codes] * texts + text_of)[is_new[:, words.codes]]
-    pairs, counts = np.unique(occurrences, return_counts=True)
-    string, text = np.divmod(pairs, texts)
-    presence = np.minimum(counts / (np.diff(words.bounds)[text] + EXTRA_WORDS) / _TELLING_RATE, 1)
-
-    cost = np.bincount(string, presence * ~is_toxic[text])
-    promising = np.bincount(string, presence * is_toxic[text]) - cost > _LEAST_GAIN
-    useful = promising[string] & is_toxic[text]
-    candidates, string = np.unique(string[useful], return_inverse=True)
-    text, presence, cost = text[useful], presence[useful], cost[candidates]
-
-    chosen, weight = [], np.ones(texts)
-    for _ in range(min(len(candidates), _ENTRIES)):
-        gains = np.bincount(string, presence * weight[text]) - cost
-        best = gains.argmax()
-        if gains[best] <= _LEAST_GAIN:
-            break
-        chosen.append(strings.dictionary[candidates[best]].as_py())
-        weight[text[string == best]] *= _COVERED_WEIGHT
-        cost[best] = np.inf
+    candidates: dict[bytes, _Candidate] = {}
+    for length in (*_STEM_BYTES, _WORD_BYTES):
+        candidates.update(_candidates(words, is_toxic, length))
+
+    chosen, weight = [], np.ones(len(is_toxic))
+    # Gains only ever fall, so a candidate's is worked out anew only when it comes to the top.
+    queue = [(-math.inf, string) for string in sorted(candidates)]
+    while queue and len(chosen) < _ENTRIES:
+        loss, string = heapq.heappop(queue)
+        texts, presence, cost = candidates[string]
+        gain = (presence * weight[texts]).sum() - cost
+        if gain == -loss:
+            chosen.append(string)
+            weight[texts] *= _COVERED_WEIGHT
+        elif gain > _LEAST_GAIN:
+            heapq.heappush(queue, (-gain, string))
     return chosen
+
+
+def _candidates(words: Words, is_toxic: np.ndarray, length: int) -> dict[bytes, _Candidate]:
+    """The starts of words, ``length`` bytes long, that might be worth an entry."""
+    strings = pc.binary_slice(_spaced(words.vocabulary), 0, length).dictionary_encode()
+    string_of = strings.indices.to_numpy()
+    totals, in_toxic = np.zeros((2, len(strings.dictionary))), []
+    for text, (start, stop) in enumerate(words.ranges()):
+        own, counts = np.unique(string_of[words.codes[start:stop]], return_counts=True)
+        presence = np.minimum(counts / (stop - start + EXTRA_WORDS) / _TELLING_RATE, 1)
+        totals[int(is_toxic[text]), own] += presence
+        if is_toxic[text]:
+            in_toxic.append((text, own, presence))
+
+    cost, worth = totals
+    promising, found = worth - cost > _LEAST_GAIN, defaultdict(list)
+    for text, own, presence in in_toxic:
+        for place in np.flatnonzero(promising[own]):
+            found[own[place]].append((text, presence[place]))
+    return {
+        strings.dictionary[string].as_py(): _Candidate(*map(np.array, zip(*uses)), cost[string])
+        for string, uses in found.items()
+    }

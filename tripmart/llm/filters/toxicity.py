@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.sql import named
 from tripmart.llm.corpus import read_table, texts_of
 from tripmart.llm.filters.dictionaries import EXTRA_WORDS, DictionaryPair
-from tripmart.llm.tasks import map_slices, spread
+from tripmart.llm.tasks import SLICE_SIZE, map_slices, slices_of, spread
 from tripmart.llm.words import Words, expand_ranges, folded_words
 from tripmart.operators.dedup import keep_first
 from tripmart.operators.joins import shuffle_join
@@ -48,21 +48,20 @@ class ToxicityModel:
         """Learn from a sample in which each text ``stands_for`` some number of labelled ones."""
         if is_toxic.all() or not is_toxic.any():
             return cls()
-
-        def trained_on(chosen: np.ndarray) -> DictionaryPair:
-            return DictionaryPair.train(folded_words(texts.filter(chosen)), is_toxic[chosen])
-
+        words = Words.concat([folded_words(texts[part]) for part in slices_of(texts, SLICE_SIZE)])
         evidence = np.empty((len(texts), len(THRESHOLDS) + 1))
         for fold in range(_FOLDS):
             unseen = np.arange(len(texts)) % _FOLDS == fold
-            evidence[unseen] = _evidence(trained_on(~unseen), texts.filter(unseen))
+            dictionaries = DictionaryPair.train(words.filter(~unseen), is_toxic[~unseen])
+            evidence[unseen] = _evidence(dictionaries, words.filter(unseen))
         weights = _fit_logistic(evidence, is_toxic, stands_for / stands_for.mean())
-        return cls(trained_on(np.ones(len(texts), bool)), tuple(weights.tolist()))
+        return cls(DictionaryPair.train(words, is_toxic), tuple(weights.tolist()))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         if self.weights is None:
             return np.zeros(len(texts))
-        return _logistic((_evidence(self.dictionaries, texts) * self.weights).sum(axis=1))
+        evidence = _evidence(self.dictionaries, folded_words(texts))
+        return _logistic((evidence * self.weights).sum(axis=1))
 
 
 def train(
@@ -129,14 +128,14 @@ def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", *verdict)
 
 
-def _evidence(dictionaries: DictionaryPair, texts: pa.Array) -> np.ndarray:
+def _evidence(dictionaries: DictionaryPair, words: Words) -> np.ndarray:
     """For each text, its damped rate of windows that reach each threshold, and a constant."""
-    words = folded_words(texts)
+    lengths = np.diff(words.bounds)
     windows, text = _windows(words)
     savings = dictionaries.savings(windows)
-    counts = [np.bincount(text[savings >= least], minlength=len(texts)) for least in THRESHOLDS]
-    rates = np.stack(counts, axis=1) / (np.diff(words.bounds)[:, None] + EXTRA_WORDS)
-    return np.column_stack([np.log1p(rates / _RATE_UNIT), np.ones(len(texts))])
+    counts = [np.bincount(text[savings >= least], minlength=len(lengths)) for least in THRESHOLDS]
+    rates = np.stack(counts, axis=1) / (lengths[:, None] + EXTRA_WORDS)
+    return np.column_stack([np.log1p(rates / _RATE_UNIT), np.ones(len(lengths))])
 
 
 def _windows(words: Words) -> tuple[pa.Array, np.ndarray]:

@@ -1,6 +1,6 @@
 """Splitting a batch of texts into words and hashing runs of them, without a loop over words."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -31,6 +31,20 @@ class Words:
         encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
+    @classmethod
+    def concat(cls, parts: Sequence["Words"]) -> "Words":
+        merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+        recoded, starts = merged.indices.to_numpy(), offsets_of([len(p.vocabulary) for p in parts])
+        codes = np.concatenate([recoded[start:][part.codes] for part, start in zip(parts, starts)])
+        lengths = np.concatenate([np.diff(part.bounds) for part in parts])
+        return cls(merged.dictionary, codes, offsets_of(lengths))
+
+    def filter(self, chosen: np.ndarray) -> "Words":
+        """The words of some of the texts, with the same vocabulary."""
+        lengths = np.diff(self.bounds)
+        codes = self.codes[np.repeat(chosen, lengths)]
+        return Words(self.vocabulary, codes, offsets_of(lengths[chosen]))
+
     def ranges(self) -> Iterator[tuple[int, int]]:
         return pairwise(self.bounds.tolist())
 
