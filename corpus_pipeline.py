@@ -2,8 +2,9 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that holds the labels
 and the benchmark. The four filters return the rows that they keep, unchanged and with all their
-columns. Null texts count as empty, repeated rows leave as one, rows without an id are never
-dropped, and an empty table stays empty.
+columns. Null texts count as empty, and an empty table stays empty. Toxicity and encoding take each
+row by itself. The other three name documents by id, so repeated rows leave them as one, and rows
+without an id always pass.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,7 @@ from tripmart.session import scratch_folder
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are at least as likely to be toxic as not."""
-    scores = toxicity.score(docs, toxicity.train_on_folder(spark, sf_dir))
-    return keep_documents(docs, scores.selectExpr("doc_id", "score < 0.5 AS kept"))
+    return toxicity.drop_toxic(docs, toxicity.train_on_folder(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def test_filter_drops_its_own_cases_and_nothing_else(spark, data_dir, planted, n
     docs = documents(spark, planted)
     kept = STAGES[name](spark, docs, data_dir)
     assert kept.dtypes == docs.dtypes
-    expected = {row for row in planted if row[0] not in DROPPED[name]}
+    rows = planted if name == "toxicity" else set(planted)
+    expected = [row for row in rows if row[0] not in DROPPED[name]]
     assert rows_of(kept, "doc_id", "text") == in_order(expected)
 
 

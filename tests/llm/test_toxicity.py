@@ -67,6 +67,13 @@ def test_odd_rows(spark, examples):
     ]
 
 
+def test_a_toxic_passage_is_not_drowned_by_a_long_text(spark, examples):
+    ordinary = text(1000, False, 100_000)
+    docs = documents(spark, enumerate([ordinary, f"{ordinary} {text(1001, True, 300)}"]))
+    (_, without), (_, with_passage) = rows_of(score(docs, train(*examples)))
+    assert with_passage > 5 * without
+
+
 def test_sample_is_bounded_and_does_not_depend_on_the_partitions(examples, monkeypatch):
     docs, labels = examples
     monkeypatch.setattr("tripmart.llm.filters.toxicity.ToxicityModel.fit", lambda *sample: sample)

@@ -2,17 +2,17 @@
 
 A text is cut into short windows of words, and each is compressed with a toxic and with an ordinary
 zstandard dictionary. For each of several thresholds, the text has a rate of windows that come out
-at least that many bytes shorter with the toxic one. A logistic curve weighs those thresholds and
-turns the rates into a probability. It is calibrated on texts that the dictionaries haven't seen.
+at least that many bytes shorter with the toxic one: over all of it, and over its worst passage. A
+logistic curve weighs those rates and turns them into a probability. It is calibrated on texts that
+the dictionaries haven't seen.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.sql import named
@@ -25,6 +25,7 @@ from tripmart.operators.joins import shuffle_join
 from tripmart.operators.materialize import measure
 
 WINDOW_WORDS = 4
+PASSAGE_WINDOWS = 64
 
 # Bytes that the toxic dictionary must save for a window to count.
 THRESHOLDS = (1, 2, 3, 4, 5)
@@ -38,7 +39,7 @@ _RIDGE = 1.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, and the curve's weights: one for each threshold, then the intercept."""
+    """Two dictionaries, and the curve's weights: two for each threshold, then the intercept."""
 
     dictionaries: DictionaryPair = DictionaryPair()
     weights: tuple[float, ...] | None = None
@@ -49,7 +50,7 @@ class ToxicityModel:
         if is_toxic.all() or not is_toxic.any():
             return cls()
         words = Words.concat([folded_words(texts[part]) for part in slices_of(texts, SLICE_SIZE)])
-        evidence = np.empty((len(texts), len(THRESHOLDS) + 1))
+        evidence = np.empty((len(texts), 2 * len(THRESHOLDS) + 1))
         for fold in range(_FOLDS):
             unseen = np.arange(len(texts)) % _FOLDS == fold
             dictionaries = DictionaryPair.train(words.filter(~unseen), is_toxic[~unseen])
@@ -102,17 +103,27 @@ def train(
     return ToxicityModel.fit(sample["text"].combine_chunks(), is_toxic, stands_for)
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Give every row its ``doc_id`` and ``score``, the probability that its whole text is toxic.
+def toxicity_of(text: str, model: ToxicityModel) -> Column:
+    """The probability that the whole text in a column is toxic.
 
-    Null and empty texts score like any text without a toxic window. Rows are scored
-    independently, so repeated rows and null ids pass through as they are.
+    Null and empty texts score like any text without a toxic window.
     """
 
-    def score_slices(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        return ([rows["doc_id"], model.scores(rows["text"])] for rows in slices)
+    def scores(texts: pa.Array) -> pa.Array:
+        parts = [model.scores(texts[part]) for part in slices_of(texts, SLICE_SIZE)]
+        return pa.array(np.concatenate([[], *parts]))
+
+    return F.arrow_udf(scores, "double")(F.coalesce(text, F.lit("")))
+
+
+def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Give every row its ``doc_id`` and ``score``, also if it is repeated or has no id."""
+    return spread(texts_of(docs)).select("doc_id", toxicity_of("text", model).alias("score"))
+
 
-    return map_slices(spread(texts_of(docs)), score_slices, "doc_id long, score double")
+def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows that score below ``limit``, with all their columns. No join is needed for that."""
+    return spread(docs).where(toxicity_of("text", model) < limit)
 
 
 def train_on_folder(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -129,13 +140,20 @@ def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _evidence(dictionaries: DictionaryPair, words: Words) -> np.ndarray:
-    """For each text, its damped rate of windows that reach each threshold, and a constant."""
+    """For each text, its damped rates of windows that reach each threshold, and a constant."""
     lengths = np.diff(words.bounds)
+    passage_lengths = np.minimum(lengths, PASSAGE_WINDOWS * WINDOW_WORDS)
     windows, text = _windows(words)
-    savings = dictionaries.savings(windows)
-    counts = [np.bincount(text[savings >= least], minlength=len(lengths)) for least in THRESHOLDS]
-    rates = np.stack(counts, axis=1) / (lengths[:, None] + EXTRA_WORDS)
-    return np.column_stack([np.log1p(rates / _RATE_UNIT), np.ones(len(lengths))])
+    savings, rates = dictionaries.savings(windows), []
+    for least in THRESHOLDS:
+        hits = np.flatnonzero(savings >= least)
+        # With the texts set a passage apart, no passage reaches from one into the next.
+        places, worst = hits + text[hits] * PASSAGE_WINDOWS, np.zeros(len(lengths))
+        in_passage = np.searchsorted(places, places + PASSAGE_WINDOWS) - np.arange(len(hits))
+        np.maximum.at(worst, text[hits], in_passage)
+        rates.append(np.bincount(text[hits], minlength=len(lengths)) / (lengths + EXTRA_WORDS))
+        rates.append(worst / (passage_lengths + EXTRA_WORDS))
+    return np.column_stack([*np.log1p(np.divide(rates, _RATE_UNIT)), np.ones(len(lengths))])
 
 
 def _windows(words: Words) -> tuple[pa.Array, np.ndarray]:
