@@ -31,6 +31,8 @@ MARKUP = {
     '<div id="header">no</div><div><div><h1>Top</h1></div><p>story</div>no': "Top\n\nstory",
     "<div><section><h1>Title</h1></section><section>yes</section></div>no": "Title\n\nyes",
     '<pre>x = 1 <span class="comment"># one</span></pre>': "x = 1 # one",
+    '<ul><li><a href="/">never closed</ul><p>yes': "yes",
+    f"&#{'9' * 5000};": "\N{REPLACEMENT CHARACTER}",
     "<nav>only furniture</nav>": "",
     "<div>" * 5000 + "deep" + "</p>" * 5000: "deep",
 }
@@ -83,6 +85,8 @@ def test_odd_rows(spark):
         (None, "no host", "<p>no id", "no id"),
         *[(4, "x://b/", copied, "Title\n\nthe only article of its host")] * 3,
         *[(5, "x://c/", f"<p>no<article>{copied}", "Title\n\nthe only article of its host")] * 3,
+        *((7, "x://e/", f"<p>story number {n}", f"story number {n}") for n in range(5)),
+        *[(8, "x://e/", "<p>a story with<ul><li>a list", "a story with\n\na list")] * 2,
         (6, "x://d/", "<p>".join(long), "\n\n".join(long)),
     ]
     extracted = extract_main_text(table(spark, PAGES, [case[:3] for case in cases]))

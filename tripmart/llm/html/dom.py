@@ -13,6 +13,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_BEYOND_UNICODE = re.compile(r"&#[0-9]{20,};?")
 _DIGITS = re.compile(r"\d+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -78,7 +79,8 @@ class Page:
         self.blocks: list[tuple[Branch, str]] = []
         self._open = [("", self.branches[0])]
         self._pieces: list[str] = []
-        self._in_link = False
+        # How many elements were open when the current link began; 0 outside links.
+        self._link_depth = 0
         # The tag of a piece of inline furniture, once for each time that it is open.
         self._muted: list[str] = []
 
@@ -102,8 +104,8 @@ class Page:
     def _text(self, text: str) -> None:
         if self._muted:
             return
-        self._pieces.append(unescape(text))
-        if self._in_link:
+        self._pieces.append(unescape(_BEYOND_UNICODE.sub("\N{REPLACEMENT CHARACTER}", text)))
+        if self._link_depth:
             self._open[-1][1].link_chars += len(text.strip())
 
     def _finish_block(self) -> None:
@@ -120,7 +122,7 @@ class Page:
         if tag in _PARAGRAPHS or tag in _CONTAINERS:
             self._finish_block()
             while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS_SIBLINGS.get(tag, ()):
-                self._open.pop()
+                self._close(len(self._open) - 1)
             self._enter(tag, attributes)
             if tag == "h1":
                 self._mark_titled(self._open[-1][1])
@@ -132,7 +134,8 @@ class Page:
         elif tag == "hr":
             self._finish_block()
         elif tag not in _VOID and tag not in _WRAPPERS:
-            self._in_link |= tag == "a" and "href" in attributes.lower()
+            if tag == "a" and "href" in attributes.lower():
+                self._link_depth = len(self._open)
             if tag in self._muted[:1] if self._muted else self._is_inline_furniture(attributes):
                 self._muted.append(tag)
 
@@ -152,14 +155,19 @@ class Page:
         if tag in self._muted[:1]:
             self._muted.pop()
         if tag == "a":
-            self._in_link = False
+            self._link_depth = 0
         elif tag in _PARAGRAPHS or tag in _CONTAINERS or tag in _CONTROLS:
             self._finish_block()
             for depth in range(len(self._open) - 1, 0, -1):
                 if self._open[depth][0] == tag:
-                    del self._open[depth:]
+                    self._close(depth)
                     break
 
+    def _close(self, depth: int) -> None:
+        del self._open[depth:]
+        if self._link_depth > depth:
+            self._link_depth = 0
+
     def _enter(self, tag: str, attributes: str) -> None:
         if len(self._open) > _MAX_DEPTH:
             return

@@ -117,9 +117,13 @@ def main_text(page: Page, tree: StyleTree) -> str:
     # If even the core is no news, the host has nothing but copies, and its entropy says nothing.
     noise = NOISE_LEVEL if own[core] > NOISE_LEVEL else 0
 
-    standing = {top}
+    standing, in_core = {top}, {core}
     for branch in page.branches:
-        if branch.parent in standing and (branch in on_spine or composite[branch] > noise):
+        if branch.parent in in_core:
+            in_core.add(branch)
+        # A list or quote in an article may repeat only because the article has a copy or two.
+        limit = noise / 2 if branch in in_core else noise
+        if branch.parent in standing and (branch in on_spine or composite[branch] > limit):
             standing.add(branch)
     standing -= {branch for branch in spine if own[branch] <= noise}
     return "\n\n".join(text for branch, text in page.blocks if branch in standing)
