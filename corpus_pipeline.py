@@ -5,8 +5,12 @@ and the benchmark. The four filters return the rows that they keep, unchanged an
 columns. Null texts count as empty, and an empty table stays empty. Toxicity and encoding take each
 row by itself. The other three name documents by id, so repeated rows leave them as one, and rows
 without an id always pass.
+
+To run it: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.llm.corpus import keep_documents, read_table
@@ -14,7 +18,7 @@ from tripmart.llm.dedup import exact, jaccard
 from tripmart.llm.filters import decontamination, toxicity
 from tripmart.llm.tokens import bpe
 from tripmart.llm.tokens.vocabularies import tokenizer_file
-from tripmart.session import scratch_folder
+from tripmart.session import build_session, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{output_dir}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean a corpus and encode it as token ids.")
+    parser.add_argument("sf_dir", metavar="DATA_DIR", help="folder of the corpus tables")
+    parser.add_argument("output_dir", metavar="OUTPUT_DIR", help="new folder for the stages")
+    options = parser.parse_args()
+    run(build_session(), options.sf_dir, options.output_dir)

@@ -81,8 +81,8 @@ def similar_groups(
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("the width must be positive and the threshold in (0, 1]")
-    texts = spread(texts_of(docs))
-    join = _Join(texts_of(docs), ShingleOrder.learn(texts, width), Fraction(str(threshold)))
+    texts, exact_threshold = spread(texts_of(docs)), Fraction(threshold).limit_denominator()
+    join = _Join(texts_of(docs), ShingleOrder.learn(texts, width), exact_threshold)
     sets = materialize(join.describe(texts))
     linkable = sets.where("size > 0 AND doc_id IS NOT NULL")
     members = join.gather(keep_first(linkable, ["digest"], ["doc_id"]))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.sql import named
 from tripmart.llm.corpus import read_table, texts_of
 from tripmart.llm.filters.dictionaries import EXTRA_WORDS, DictionaryPair
-from tripmart.llm.tasks import SLICE_SIZE, map_slices, slices_of, spread
+from tripmart.llm.tasks import SLICE_SIZE, slices_of, spread
 from tripmart.llm.words import Words, expand_ranges, folded_words
 from tripmart.operators.dedup import keep_first
 from tripmart.operators.joins import shuffle_join
