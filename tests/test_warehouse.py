@@ -169,6 +169,16 @@ def test_backfill_restates_the_marts_and_their_mirror(spark, tmp_path, either_ro
     assert not any(mirror_model(model, database).values())
 
 
+def test_mirror_of_a_new_model_keeps_the_trips_that_the_database_has(spark, tmp_path):
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    for name in ("old", "new"):
+        model = TripModel(spark, str(tmp_path / name))
+        model.create()
+        model.fact.append(staged(spark, trip(name)))
+        assert mirror_model(model, database)["fact_trips"] == 1
+    assert rows_of(database.read(model.fact.spec), "trip_id") == [("new",), ("old",)]
+
+
 def test_large_zone_marts_stay_right_through_appends_loads_and_compaction(spark, tmp_path):
     model = TripModel(spark, str(tmp_path))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+import zlib
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -84,6 +85,12 @@ class Snapshot:
         """The table's row count, or an upper bound of it once rows have been replaced."""
         return sum(segment.rows for segment in self.segments)
 
+    @property
+    def mark(self) -> str:
+        """Names this state, and no state with rows of any other table."""
+        folders = ",".join(segment.folder for segment in self.segments)
+        return f"{self.version}:{zlib.crc32(folders.encode()):x}"
+
     @property
     def dates(self) -> set[date | None]:
         return self.dates_written_since(0)
@@ -142,6 +149,13 @@ class StoredTable:
             self._latest = Snapshot.from_json(self.folder.read_text(_commit_name(version)))
         return self._latest
 
+    def snapshot_with(self, mark: str | None) -> Snapshot | None:
+        """The earlier state that has a mark, unless the mark is not this table's."""
+        if mark and self.folder.exists(name := _commit_name(int(mark.partition(":")[0]))):
+            snapshot = Snapshot.from_json(self.folder.read_text(name))
+            return snapshot if snapshot.mark == mark else None
+        return None
+
     def read(self, dates: Dates | None = None) -> DataFrame:
         """All rows, or those of some dates. Raises ``FileNotFoundError`` without a table."""
         snapshot = self.snapshot()
