@@ -74,6 +74,14 @@ def test_a_toxic_passage_is_not_drowned_by_a_long_text(spark, examples):
     assert with_passage > 5 * without
 
 
+def test_a_crowd_of_near_copies_teaches_no_more_than_one_text(spark, examples):
+    docs, labels = examples
+    crowd = range(1000, 1100)
+    copies = documents(spark, [(n, f"{text(1000, True)} copy {n}") for n in crowd])
+    model = train(docs.union(copies), labels.union(table(spark, LABELS, [(n, 1) for n in crowd])))
+    assert not any(f" {word} ".encode() in model.dictionaries.toxic for word in prose(1000, 120))
+
+
 def test_sample_is_bounded_and_does_not_depend_on_the_partitions(examples, monkeypatch):
     docs, labels = examples
     monkeypatch.setattr("tripmart.llm.filters.toxicity.ToxicityModel.fit", lambda *sample: sample)
@@ -83,7 +91,7 @@ def test_sample_is_bounded_and_does_not_depend_on_the_partitions(examples, monke
     assert (len(texts), is_toxic.sum()) == (20, 10)
     assert stands_for.sum() == pytest.approx(151)
     assert train(docs.repartition(7), labels, sample_texts=10)[0] == texts
-    assert sum(map(len, train(docs, labels, sample_bytes=2000)[0].to_pylist())) <= 4000
+    assert 9000 < sum(map(len, train(docs, labels, sample_bytes=9000)[0].to_pylist())) <= 18_000
 
 
 @pytest.mark.parametrize("labelled", ["false", "toxic = 0", "toxic = 1"])

@@ -19,7 +19,7 @@ from tripmart.functions.sql import named
 from tripmart.llm.corpus import read_table, texts_of
 from tripmart.llm.filters.dictionaries import EXTRA_WORDS, DictionaryPair
 from tripmart.llm.tasks import SLICE_SIZE, slices_of, spread
-from tripmart.llm.words import Words, expand_ranges, folded_words
+from tripmart.llm.words import Words, expand_ranges, folded_words, gram_hashes, sorted_distinct
 from tripmart.operators.dedup import keep_first
 from tripmart.operators.joins import shuffle_join
 from tripmart.operators.materialize import measure
@@ -33,6 +33,8 @@ THRESHOLDS = (1, 2, 3, 4, 5)
 HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
 
 _FOLDS = 4
+_SHINGLE_WORDS = 5
+_SKETCH_SHINGLES = 8
 _RATE_UNIT = 1 / 200
 _RIDGE = 1.0
 
@@ -50,12 +52,15 @@ class ToxicityModel:
         if is_toxic.all() or not is_toxic.any():
             return cls()
         words = Words.concat([folded_words(texts[part]) for part in slices_of(texts, SLICE_SIZE)])
-        evidence = np.empty((len(texts), 2 * len(THRESHOLDS) + 1))
+        distinct = _without_near_copies(words, is_toxic)
+        words, is_toxic, counts = words.filter(distinct), is_toxic[distinct], stands_for[distinct]
+
+        evidence = np.empty((len(is_toxic), 2 * len(THRESHOLDS) + 1))
         for fold in range(_FOLDS):
-            unseen = np.arange(len(texts)) % _FOLDS == fold
+            unseen = np.arange(len(is_toxic)) % _FOLDS == fold
             dictionaries = DictionaryPair.train(words.filter(~unseen), is_toxic[~unseen])
             evidence[unseen] = _evidence(dictionaries, words.filter(unseen))
-        weights = _fit_logistic(evidence, is_toxic, stands_for / stands_for.mean())
+        weights = _fit_logistic(evidence, is_toxic, counts / counts.mean())
         return cls(DictionaryPair.train(words, is_toxic), tuple(weights.tolist()))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -71,15 +76,15 @@ def train(
     """Fit a model to the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
     From each class, at most ``sample_texts`` distinct whole texts of ``sample_bytes`` in all are
-    drawn by their hash, so the same input always gives the same model. Null labels are ignored,
-    and a text with both labels counts as toxic. Without examples of both classes there is nothing
-    to learn, and every text scores 0.
+    drawn by their hash, so the same input always gives the same model. No text is drawn that would
+    fill over a tenth of that. Null labels are ignored, and a text with both labels counts as toxic.
+    Without examples of both classes there is nothing to learn, and every text scores 0.
     """
     texts = texts_of(docs).select("*", *named(key="xxhash64(text)", bytes="octet_length(text)"))
     known = labels.select("doc_id", *named(toxic="int(toxic) != 0")).where("toxic IS NOT NULL")
     labelled = measure(
         shuffle_join(texts.drop("text"), known, ["doc_id"], "inner")
-        .where(f"bytes <= {sample_bytes}")
+        .where(f"bytes <= {sample_bytes // 10}")
         .groupBy("key")
         .agg(*named(toxic="max(toxic)", bytes="max(bytes)")),
         toxic="count_if(toxic)",
@@ -139,6 +144,17 @@ def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", *verdict)
 
 
+def _without_near_copies(words: Words, is_toxic: np.ndarray) -> np.ndarray:
+    """Choose the texts whose least shingles are mostly new, lest a copied text teach its words."""
+    hashes, seen, chosen = words.hashes(), set(), []
+    for label, (start, stop) in zip(is_toxic.tolist(), words.ranges()):
+        shingles = sorted_distinct(gram_hashes(hashes[start:stop], _SHINGLE_WORDS))
+        sketch = {(label, shingle) for shingle in shingles[:_SKETCH_SHINGLES].tolist()}
+        chosen.append(2 * len(sketch & seen) <= len(sketch))
+        seen |= sketch
+    return np.array(chosen)
+
+
 def _evidence(dictionaries: DictionaryPair, words: Words) -> np.ndarray:
     """For each text, its damped rates of windows that reach each threshold, and a constant."""
     lengths = np.diff(words.bounds)
@@ -167,15 +183,20 @@ def _windows(words: Words) -> tuple[pa.Array, np.ndarray]:
 
 def _fit_logistic(evidence: np.ndarray, outcomes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Newton's method. The ridge keeps the weights finite when the classes don't overlap."""
+
+    def loss(weights: np.ndarray) -> float:
+        odds = evidence @ weights
+        return counts @ (np.logaddexp(0, odds) - outcomes * odds) + _RIDGE * weights @ weights / 2
+
     weights = np.zeros(evidence.shape[1])
     for _ in range(100):
         expected = _logistic(evidence @ weights)
         slope = evidence.T @ (counts * (outcomes - expected)) - _RIDGE * weights
         bend = (evidence.T * (counts * expected * (1 - expected))) @ evidence
         step = np.linalg.solve(bend + _RIDGE * np.eye(len(weights)), slope)
-        weights += step
-        if np.abs(step).max() < 1e-8:
-            return weights
+        if slope @ step < 1e-9:
+            return weights + step
+        weights = min((weights + step / 2**halvings for halvings in range(10)), key=loss)
     raise ArithmeticError("the calibration did not converge")
 
 
