@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 
 from tests.support import assert_same_rows, rows_of, staged, trip
+from tripmart.limits import SMALL_TABLE_ROWS
 from tripmart.plans.marts import (
     MARTS,
     daily_kpis,
@@ -12,6 +13,8 @@ from tripmart.plans.marts import (
     zone_coords,
     zone_kpis,
 )
+from tripmart.plans.model import TripModel
+from tripmart.session import settings
 from tripmart.sources.inputs import read_trips
 
 DAY = date(2025, 12, 3)
@@ -64,11 +67,14 @@ def test_trips_without_company_are_kept_only_on_request(spark):
     assert rows_of(payment_kpis(trips, keep_null_company=True), "total_trips") == [(2,)]
 
 
-@pytest.mark.parametrize("name", [name for name, mart in MARTS.items() if mart.extend])
-def test_extending_a_mart_equals_rebuilding_it(spark, awkward, name):
-    mart, trips = MARTS[name], read_trips(spark, awkward)
-    earlier, added = trips.where("trip_id < 't2'"), trips.where("trip_id >= 't2'")
-    assert_same_rows(mart.extend(mart.build(earlier), earlier, added), mart.build(trips))
+def test_extending_the_marts_equals_rebuilding_them(spark, awkward, tmp_path):
+    model, trips = TripModel(spark, str(tmp_path)), read_trips(spark, awkward)
+    with settings(spark, {SMALL_TABLE_ROWS.setting: 0}):
+        for part in ("trip_id < 't2'", "trip_id >= 't2'"):
+            model.fact.append(trips.where(part))
+            model.refresh_marts()
+    for name, mart in MARTS.items():
+        assert_same_rows(model.marts[name].read(), mart.build(trips))
 
 
 def test_hours_add_up_to_their_day(spark, awkward):
