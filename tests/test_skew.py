@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_same_rows, physical_plan, rows_of
 from tripmart.limits import BROADCAST_BYTES
-from tripmart.operators.joins import attach, narrow_to_keys
+from tripmart.operators.joins import attach, attach_to_few, narrow_to_keys
 from tripmart.operators.materialize import collect_if_small, measure
 from tripmart.operators.ordering import (
     BLOCK,
@@ -92,3 +92,12 @@ def test_narrowing_keeps_every_match_and_little_else(spark):
 def test_only_small_results_are_collected(spark):
     assert collect_if_small(spark.range(3), 3).num_rows == 3
     assert collect_if_small(spark.range(4), 3) is None
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_rows_that_bypass_a_large_lookup_are_those_without_a_match(spark, how):
+    rows = spark.range(2000).selectExpr("nullif(id, 0) AS key", "id AS value")
+    lookup = rows.where("value % 50 = 0").toDF("key", "found")
+    with settings(spark, {BROADCAST_BYTES.setting: 200}):
+        spared = rows_of(attach_to_few(rows, lookup, ["key"], how))
+    assert spared == rows_of(attach(rows, lookup, ["key"], how))

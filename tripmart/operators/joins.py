@@ -33,6 +33,25 @@ def attach(
     return joined.drop("_salt")
 
 
+def attach_to_few(
+    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left ``attach`` for wide rows of which few have a match.
+
+    Even if the lookup is too large to broadcast, most rows without one are spared the shuffle.
+    The keys must have the same types on both sides.
+    """
+    if not isinstance(lookup, Measured):
+        lookup = measure(lookup)
+    if lookup.size <= BROADCAST_BYTES.of(rows.sparkSession):
+        return attach(rows, lookup, keys, how)
+    matched = attach(narrow_to_keys(rows, lookup.rows, keys), lookup, keys, how)
+    if how == "inner":
+        return matched
+    others = _screen(rows, lookup.rows, keys, "left_anti")
+    return matched.unionByName(others, allowMissingColumns=True)
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
@@ -55,9 +74,13 @@ def narrow_to_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     broadcast as a Bloom filter: each sets three bits in one of a fixed number of words. That
     number bounds the broadcast; a batch too large for it only lets more rows through.
     """
+    return _screen(stored, batch, keys, "left_semi")
+
+
+def _screen(rows: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     key_hash = f"xxhash64({', '.join(keys)})"
     word = f"pmod({key_hash}, {max(BROADCAST_BYTES.of(batch.sparkSession) // 16, 1)})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {n}) & 63))" for n in (40, 46, 52))
     bloom_filter = batch.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
     may_match = F.expr(f"{word} = _word AND (_bits | {bits}) = _bits")
-    return stored.join(F.broadcast(bloom_filter), may_match, "left_semi")
+    return rows.join(F.broadcast(bloom_filter), may_match, how)
