@@ -111,6 +111,16 @@ def test_updates_go_on_from_the_first_load_and_past_its_period(spark, tmp_path,
     assert update.exports["daily_kpis"].rows == 3
 
 
+def test_a_source_without_records_changes_nothing(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), TableFeed(input_table(spark, "trip_feed", [])))
+
+    update = warehouse.update()
+
+    assert (update.staging.records, update.exports["daily_kpis"].rows) == (0, 0)
+    assert update.cursor.latest_start == datetime(2025, 12, 3)
+    assert warehouse.backfill().isEmpty()
+
+
 def test_page_that_is_fetched_again_is_loaded_once(spark, tmp_path):
     warehouse, raw = Warehouse(spark, str(tmp_path)), tmp_path / "raw"
     raw.mkdir()
