@@ -7,7 +7,14 @@ import pytest
 
 from tests.llm.support import documents, prose, table
 from tests.support import rows_of, sample_dir
-from tripmart.llm.filters.toxicity import score, toxicity_query, train, train_on_folder
+from tripmart.llm.filters.dictionaries import DictionaryPair
+from tripmart.llm.filters.toxicity import (
+    ToxicityModel,
+    score,
+    toxicity_query,
+    train,
+    train_on_folder,
+)
 
 LABELS = "doc_id long, toxic int"
 
@@ -83,15 +90,18 @@ def test_a_crowd_of_near_copies_teaches_no_more_than_one_text(spark, examples):
 
 
 def test_sample_is_bounded_and_does_not_depend_on_the_partitions(examples, monkeypatch):
+    def describing_the_sample(texts, is_toxic, stands_for) -> ToxicityModel:
+        figures = (len(texts), int(is_toxic.sum()), stands_for.sum())
+        return ToxicityModel(DictionaryPair("".join(texts.to_pylist()).encode()), figures)
+
     docs, labels = examples
-    monkeypatch.setattr("tripmart.llm.filters.toxicity.ToxicityModel.fit", lambda *sample: sample)
+    monkeypatch.setattr(ToxicityModel, "fit", describing_the_sample)
 
-    texts, is_toxic, stands_for = train(docs, labels, sample_texts=10)
+    model = train(docs, labels, sample_texts=10)
 
-    assert (len(texts), is_toxic.sum()) == (20, 10)
-    assert stands_for.sum() == pytest.approx(151)
-    assert train(docs.repartition(7), labels, sample_texts=10)[0] == texts
-    assert 9000 < sum(map(len, train(docs, labels, sample_bytes=9000)[0].to_pylist())) <= 18_000
+    assert model.weights == pytest.approx((20, 10, 151))
+    assert train(docs.repartition(7), labels, sample_texts=10) == model
+    assert 9000 < len(train(docs, labels, sample_bytes=9000).dictionaries.toxic) <= 18_000
 
 
 @pytest.mark.parametrize("labelled", ["false", "toxic = 0", "toxic = 1"])

@@ -41,6 +41,9 @@ _TEXTS = "doc_id long, digest binary, text string"
 _FILTERS = "bucket int, seed int, segment int, cells binary"
 _MANIFEST = "snapshot.json"
 
+# With "=", the text would become a join key: held twice, and not what buckets are laid out by.
+_IS_WANTED = "text BETWEEN wanted AND wanted"
+
 EQUAL_TEXTS_SQL = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
        doc_id = max(doc_id) OVER same AS kept, sha256(plain) AS text_sha256
@@ -97,8 +100,7 @@ class Snapshot:
     def look_up(self, texts: DataFrame) -> DataFrame:
         """The stored rows that equal one of some distinct texts. The buckets aren't shuffled."""
         wanted = texts.select(*named(wanted_digest="digest", wanted="text"))
-        # With "=", the text would become a join key, by which the buckets aren't laid out.
-        same = F.expr("digest = wanted_digest AND text BETWEEN wanted AND wanted")
+        same = F.expr(f"digest = wanted_digest AND {_IS_WANTED}")
         likely = narrow_to_keys(self.texts, texts, ["digest"])
         return likely.join(wanted.hint("merge"), same, "left_semi")
 
@@ -122,7 +124,8 @@ def judge_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFra
     )
 
     doubtful = marked.where("text IS NOT NULL")
-    owned = attach(doubtful, _owners(doubtful, snapshots), ["digest", "text"])
+    owners = _owners(doubtful, snapshots).withColumnRenamed("text", "wanted")
+    owned = attach(doubtful, owners, ["digest"]).where(_IS_WANTED)
     unique = marked.where("text IS NULL").selectExpr("doc_id", "digest", "doc_id", "false")
     return owned.select("doc_id", "digest", "keep_id", "stored").union(unique)
 

@@ -7,7 +7,7 @@ logistic curve weighs those rates and turns them into a probability. It is calib
 the dictionaries haven't seen.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.sql import named
 from tripmart.llm.corpus import read_table, texts_of
 from tripmart.llm.filters.dictionaries import EXTRA_WORDS, DictionaryPair
-from tripmart.llm.tasks import SLICE_SIZE, slices_of, spread
+from tripmart.llm.tasks import SLICE_SIZE, prefer_small_batches, slices_of, spread
 from tripmart.llm.words import Words, expand_ranges, folded_words, gram_hashes, sorted_distinct
 from tripmart.operators.dedup import keep_first
 from tripmart.operators.joins import shuffle_join
@@ -32,6 +32,8 @@ THRESHOLDS = (1, 2, 3, 4, 5)
 
 HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
 
+_MODEL = "toxic binary, ordinary binary, weights array<double>"
+
 _FOLDS = 4
 _SHINGLE_WORDS = 5
 _SKETCH_SHINGLES = 8
@@ -44,7 +46,7 @@ class ToxicityModel:
     """Two dictionaries, and the curve's weights: two for each threshold, then the intercept."""
 
     dictionaries: DictionaryPair = DictionaryPair()
-    weights: tuple[float, ...] | None = None
+    weights: tuple[float, ...] = ()
 
     @classmethod
     def fit(cls, texts: pa.Array, is_toxic: np.ndarray, stands_for: np.ndarray) -> "ToxicityModel":
@@ -64,7 +66,7 @@ class ToxicityModel:
         return cls(DictionaryPair.train(words, is_toxic), tuple(weights.tolist()))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        if self.weights is None:
+        if not self.weights:
             return np.zeros(len(texts))
         evidence = _evidence(self.dictionaries, folded_words(texts))
         return _logistic((evidence * self.weights).sum(axis=1))
@@ -89,46 +91,34 @@ def train(
         .agg(*named(toxic="max(toxic)", bytes="max(bytes)")),
         toxic="count_if(toxic)",
     )
-    toxic, ordinary = (
-        labelled.rows.where(label).orderBy("key").limit(sample_texts)
-        for label in ("toxic", "NOT toxic")
-    )
+    classes = (labelled.rows.where(label) for label in ("toxic", "NOT toxic"))
     drawn = (
-        toxic.union(ordinary)
+        DataFrame.union(*(rows.orderBy("key").limit(sample_texts) for rows in classes))
         .select("key", "toxic", *named(filled="sum(bytes) OVER (PARTITION BY toxic ORDER BY key)"))
         .where(f"filled <= {sample_bytes}")
     )
     sample = keep_first(texts.join(F.broadcast(drawn), "key"), ["key"], ["key"])
-    sample = sample.select("key", "text", "toxic").toArrow().sort_by("key")
-
-    is_toxic = sample["toxic"].to_numpy()
     class_sizes = np.array([labelled.count - labelled.figures["toxic"], labelled.figures["toxic"]])
-    classes = is_toxic.astype(int)
-    stands_for = class_sizes[classes] / np.bincount(classes)[classes]
-    return ToxicityModel.fit(sample["text"].combine_chunks(), is_toxic, stands_for)
+    together = sample.select("key", "text", "toxic").groupBy()
+    fitted = together.applyInArrow(lambda rows: _fit_in_task(rows, class_sizes), _MODEL).collect()
+    if not fitted:
+        return ToxicityModel()
+    toxic, ordinary, weights = fitted[0]
+    return ToxicityModel(DictionaryPair(bytes(toxic), bytes(ordinary)), tuple(weights))
 
 
-def toxicity_of(text: str, model: ToxicityModel) -> Column:
-    """The probability that the whole text in a column is toxic.
+def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Give every row its ``doc_id`` and ``score``, the probability that its whole text is toxic.
 
-    Null and empty texts score like any text without a toxic window.
+    Null and empty texts score like any text without a toxic window. Rows are scored
+    independently, so repeated rows and null ids pass through as they are.
     """
-
-    def scores(texts: pa.Array) -> pa.Array:
-        parts = [model.scores(texts[part]) for part in slices_of(texts, SLICE_SIZE)]
-        return pa.array(np.concatenate([[], *parts]))
-
-    return F.arrow_udf(scores, "double")(F.coalesce(text, F.lit("")))
-
-
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Give every row its ``doc_id`` and ``score``, also if it is repeated or has no id."""
-    return spread(texts_of(docs)).select("doc_id", toxicity_of("text", model).alias("score"))
+    return spread(texts_of(docs)).select("doc_id", _scores(docs.sparkSession, model).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
     """The rows that score below ``limit``, with all their columns. No join is needed for that."""
-    return spread(docs).where(toxicity_of("text", model) < limit)
+    return spread(docs).where(_scores(docs.sparkSession, model) < limit)
 
 
 def train_on_folder(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -144,6 +134,25 @@ def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", *verdict)
 
 
+def _scores(spark: SparkSession, model: ToxicityModel) -> Column:
+    def score_batch(texts: pa.Array) -> pa.Array:
+        parts = [model.scores(texts[part]) for part in slices_of(texts, SLICE_SIZE)]
+        return pa.array(np.concatenate([[], *parts]))
+
+    prefer_small_batches(spark)
+    return F.arrow_udf(score_batch, "double")(F.coalesce("text", F.lit("")))
+
+
+def _fit_in_task(sample: pa.Table, class_sizes: np.ndarray) -> pa.Table:
+    sample = sample.sort_by("key")
+    is_toxic = sample["toxic"].to_numpy()
+    classes = is_toxic.astype(int)
+    stands_for = class_sizes[classes] / np.bincount(classes)[classes]
+    model = ToxicityModel.fit(sample["text"].combine_chunks(), is_toxic, stands_for)
+    weights = pa.array([model.weights], pa.list_(pa.float64()))
+    return pa.Table.from_pylist([asdict(model.dictionaries)]).append_column("weights", weights)
+
+
 def _without_near_copies(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     """Choose the texts whose least shingles are mostly new, lest a copied text teach its words."""
     hashes, seen, chosen = words.hashes(), set(), []

@@ -19,6 +19,18 @@ SLICE_SIZE = 2 << 20
 
 _ROWS_PER_BATCH = 4096
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send Python a few slices at a time, unless the session has chosen a batch size itself.
+
+    Both sides keep buffers of several times that size, and Spark's own is 64 MB. The setting is
+    read when a plan runs, so it has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_SIZE)
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a table that has too few partitions to occupy the cluster; leave any other."""
@@ -40,6 +52,7 @@ def map_slices(
     size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Give each partition to ``work`` in slices; it yields lists of the columns of ``schema``."""
+    prefer_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,6 +82,7 @@ def map_groups(
 
     Many groups share an Arrow batch here, so a group of two rows costs next to nothing.
     """
+    prefer_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
