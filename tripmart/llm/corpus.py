@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.sql import named
 from tripmart.operators.dedup import keep_first
-from tripmart.operators.joins import attach
+from tripmart.operators.joins import attach_to_few
 from tripmart.operators.materialize import measure
 
 TABLES = {
@@ -49,7 +49,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         repeated="count_if(kept)",
     )
     rows = docs.select(*named(doc_id="CAST(doc_id AS long)"), F.struct("*").alias("row"))
-    judged = attach(rows, exceptions, ["doc_id"], "left")
+    judged = attach_to_few(rows, exceptions, ["doc_id"], "left")
     kept = judged.where("kept IS NULL")
     if exceptions.figures["repeated"]:
         kept = kept.union(keep_first(judged.where("kept"), ["doc_id", "row.text"], ["doc_id"]))

@@ -28,7 +28,7 @@ from tripmart.llm.corpus import keep_documents, read_table, texts_of
 from tripmart.llm.dedup.fuse_filter import FuseFilter
 from tripmart.llm.tasks import map_slices
 from tripmart.llm.words import as_bytes
-from tripmart.operators.joins import attach, narrow_to_keys
+from tripmart.operators.joins import attach, attach_to_few, narrow_to_keys
 from tripmart.operators.materialize import Measured, materialize, measure
 from tripmart.session import scratch_folder
 from tripmart.sources.buckets import read_buckets, write_buckets
@@ -118,7 +118,7 @@ def judge_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFra
         reasons.append(snapshot.screen(digests).select("digest", F.lit(number)))
     suspects = _union(reasons).groupBy("digest").agg(*named(positive_in="collect_list(snapshot)"))
     marked = materialize(
-        attach(rows, suspects, ["digest"], "left").selectExpr(
+        attach_to_few(rows, suspects, ["digest"], "left").selectExpr(
             "doc_id", "digest", "positive_in", "if(positive_in IS NULL, NULL, text) AS text"
         )
     )

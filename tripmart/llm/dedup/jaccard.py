@@ -29,7 +29,7 @@ from tripmart.llm.dedup.shingles import ShingleOrder, shingle_sets
 from tripmart.llm.tasks import map_groups, map_slices, spread
 from tripmart.llm.words import offsets_of
 from tripmart.operators.dedup import keep_first
-from tripmart.operators.joins import attach, shuffle_join
+from tripmart.operators.joins import attach, attach_to_few, shuffle_join
 from tripmart.operators.materialize import materialize, measure
 
 # Sets in one prefix tree. A long set counts once for every ``_SET_SHINGLES`` shingles.
@@ -225,9 +225,9 @@ class _Join:
         order, threshold = self.order, self.threshold
         seat = ", ".join(["anchor", "block", "visit", "label", "probes", "stays", *facts])
         by_document = seats.groupBy("doc_id").agg(*named(seats=f"collect_set(struct({seat}))"))
-        seated = attach(self.texts, by_document, ["doc_id"]).selectExpr("inline(seats)", "text")
+        seated = attach_to_few(self.texts, by_document, ["doc_id"])
         return map_groups(
-            seated,
+            seated.selectExpr("inline(seats)", "text"),
             ["anchor", "block", "visit"],
             ["probes", "label"],
             lambda members: work(*_paths(list(members), order, threshold)),

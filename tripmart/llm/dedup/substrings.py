@@ -19,7 +19,7 @@ from tripmart.llm.dedup.shards import SHARD_BYTES, shard_passages
 from tripmart.llm.dedup.suffix_automaton import SuffixAutomaton
 from tripmart.llm.tasks import map_groups, map_slices, share
 from tripmart.llm.words import as_bytes
-from tripmart.operators.joins import attach
+from tripmart.operators.joins import attach, attach_to_few
 from tripmart.operators.materialize import Measured, measure
 
 _BROADCAST_SHARDS = 1000
@@ -70,7 +70,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     )
     versions = texts.select("*", *named(version="xxhash64(text)"))
     return map_slices(
-        attach(versions, by_row, ["doc_id", "version"], "left"),
+        attach_to_few(versions, by_row, ["doc_id", "version"], "left"),
         _remove_spans,
         "doc_id long, n_words long, n_removed long, removed array<struct<start: int, stop: int>>, "
         "text string",
