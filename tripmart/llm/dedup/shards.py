@@ -17,15 +17,18 @@ from tripmart.functions.sql import named
 from tripmart.limits import Limit
 from tripmart.llm.tasks import map_slices, spread
 from tripmart.llm.words import as_bytes, expand_ranges, gram_hashes, slide, split_words
-from tripmart.operators.joins import attach, shuffle_join
+from tripmart.operators.joins import attach, attach_to_few, shuffle_join
 from tripmart.operators.materialize import materialize, measure, store
+from tripmart.session import shared_folder
+from tripmart.sources.files import Folder
 
 # Text of which one automaton is built. The automaton takes about fifty times as much memory.
 SHARD_BYTES = Limit("spark.tripmart.llm.referenceShardBytes", 1 << 20)
 
-# A long document owns one shard for each section, which is a word for so many of a shard's bytes.
+# A long document owns one shard for each of its sections, of ``SHARD_BYTES`` over this many words.
 _SHARD_BYTES_PER_WORD = 64
 
+_MARKS = "mark long, doc_id long, start int, count int"
 _PASSAGES = "shard long, owner long, doc_id long, version long, start int, text string"
 
 
@@ -41,17 +44,26 @@ def shard_passages(texts: DataFrame, window: int) -> DataFrame:
     that section alone is its reference, however many others read it.
     """
     wholes = spread(texts).selectExpr("doc_id", "0 AS start", "text")
-    passages = _cut(texts, _marks(wholes, window, (window + 1) // 2), window)
+    passages = _shared_parts(texts, wholes, window, run=(window + 1) // 2)
     sizes = passages.groupBy("shard").agg(*named(bytes="sum(octet_length(text))"))
     crowded = measure(sizes.where(f"bytes > {SHARD_BYTES.of(texts.sparkSession)}"))
     sized = attach(passages, crowded, ["shard"], "left")
     fitting = sized.where("bytes IS NULL").drop("bytes").selectExpr("*", "true AS reference")
     if not crowded.count:
         return fitting
-    divided = _cut(texts, _marks(sized.where("bytes IS NOT NULL"), window, window), window)
+    divided = _shared_parts(texts, sized.where("bytes IS NOT NULL"), window, run=window)
     return fitting.unionByName(divided.selectExpr("*", f"{_own_shard(texts)} = shard AS reference"))
 
 
+def _shared_parts(texts: DataFrame, passages: DataFrame, window: int, run: int) -> DataFrame:
+    """The marks are read twice, so they are written down for as long as that takes."""
+    spark = texts.sparkSession
+    folder = Folder(spark, shared_folder(spark))
+    with folder.workspace() as work:
+        _marks(passages, window, run).write.parquet(path := folder / f"{work}/marks")
+        return store(_cut(texts, spark.read.schema(_MARKS).parquet(path), window))
+
+
 def _section_words(rows: DataFrame) -> int:
     return max(SHARD_BYTES.of(rows.sparkSession) // _SHARD_BYTES_PER_WORD, 16)
 
@@ -78,8 +90,7 @@ def _marks(passages: DataFrame, window: int, run: int) -> DataFrame:
             counts = np.diff(firsts, append=len(marks))
             yield [marks[firsts], rows["doc_id"].take(row[firsts]), starts[firsts], counts]
 
-    rows = passages.select("doc_id", "start", "text")
-    return store(map_slices(rows, mark_slices, "mark long, doc_id long, start int, count int"))
+    return map_slices(passages.select("doc_id", "start", "text"), mark_slices, _MARKS)
 
 
 def _cut(texts: DataFrame, marks: DataFrame, window: int) -> DataFrame:
@@ -101,8 +112,8 @@ def _cut(texts: DataFrame, marks: DataFrame, window: int) -> DataFrame:
         .groupBy("doc_id")
         .agg(*named(cuts="collect_list(struct(shard, owner, start, stop))"))
     )
-    rows = attach(texts, series, ["doc_id"]).select("*", *named(version="xxhash64(text)"))
-    return store(map_slices(rows, _cut_slices, _PASSAGES))
+    rows = attach_to_few(texts, series, ["doc_id"]).select("*", *named(version="xxhash64(text)"))
+    return map_slices(rows, _cut_slices, _PASSAGES)
 
 
 def _cut_slices(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
