@@ -13,6 +13,8 @@ PAGES = "page_id long, url string, html string"
 
 LONG = "a much longer stretch of text than the article has " * 30
 
+STORY = "<h1>Title</h1><p>yes</p><div class='share'>no</div>"
+
 # Made-up pages, some broken on purpose, and their articles.
 MARKUP = {
     "plain  text\n": "plain text",
@@ -33,6 +35,15 @@ MARKUP = {
     '<pre>x = 1 <span class="comment"># one</span></pre>': "x = 1 # one",
     '<ul><li><a href="/">never closed</ul><p>yes': "yes",
     f"&#{'9' * 5000};": "\N{REPLACEMENT CHARACTER}",
+    f"<form><nav>no</nav><article>{STORY}</article><p>no</form>": "Title\n\nyes",
+    f'<div class="content-sidebar-wrap"><article>{STORY}</article><aside>{LONG}': "Title\n\nyes",
+    f'<main><article class="post comments-open">{STORY}</article></main>': "Title\n\nyes",
+    f'<nav><a href="/">never closed</a><article>{STORY}</article>': "Title\n\nyes",
+    f'<div class="related"><article>{STORY}</article></div><p>a longer story': "a longer story",
+    f'<div class="related"><article>{STORY}</article></div><article></article>': "",
+    f"<aside><article>{STORY}</article></aside><div hidden><article>{STORY}": "",
+    f"<article>{STORY}<section><article><p>no</article></section></article>": "Title\n\nyes",
+    '<p>one</p><svg><title/></svg><script src="a.js"/><p>two': "one\n\ntwo",
     "<nav>only furniture</nav>": "",
     "<div>" * 5000 + "deep" + "</p>" * 5000: "deep",
 }

@@ -1,6 +1,7 @@
 """Reading one page, however badly it is written, into a tree of branches and its blocks of text."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -36,7 +37,8 @@ _ENDS_SIBLINGS = {
 _END_OF = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _UNRENDERED}
 
 # The tags, and the words in classes, ids and roles, by which authors mark what isn't the article.
-_FURNITURE_TAGS = set("nav aside footer form menu dialog".split()) | _CONTROLS
+_SIDE_TAGS = set("aside footer dialog".split())
+_FURNITURE_TAGS = set("nav form menu".split()) | _SIDE_TAGS | _CONTROLS
 _FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies footer masthead menu modal nav "
@@ -58,12 +60,16 @@ class Branch:
 
     path: int
     parent: "Branch | None"
+    tag: str = ""
+    # Whether its own markup calls it furniture, and whether that of it or an ancestor does.
+    marked: bool = False
     furniture: bool = False
+    # Whether it lies in something hidden or set aside, which never merely wraps the article.
+    aside: bool = False
     # The nearest element at or above this one that declares itself the article or main content.
     declared: "Branch | None" = None
     # Whether a top-level heading lies at or below it.
     titled: bool = False
-    is_section: bool = False
     # The labels of its child elements in order, which make up its presentation style.
     style: list[str] = field(default_factory=list)
     label_counts: dict[str, int] = field(default_factory=dict)
@@ -83,6 +89,8 @@ class Page:
         self._link_depth = 0
         # The tag of a piece of inline furniture, once for each time that it is open.
         self._muted: list[str] = []
+        # The first article that has a top-level heading and yet counts as furniture.
+        self._wrapped: Branch | None = None
 
         position = 0
         while markup := _MARKUP.search(html, position):
@@ -94,12 +102,31 @@ class Page:
                 self._end(tag.lower())
             elif tag:
                 tag = tag.lower()
-                if tag in _END_OF:
-                    position = _END_OF[tag].search(html, position).start()
-                else:
+                if tag not in _END_OF:
                     self._start(tag, attributes)
+                elif not attributes.endswith("/"):
+                    position = _END_OF[tag].search(html, position).start()
         self._text(html[position:])
         self._finish_block()
+        if self._wrapped:
+            self._unwrap(self._wrapped)
+
+    def _unwrap(self, article: Branch) -> None:
+        """Let an article stand if the page has no other, and less text outside furniture.
+
+        Its mark then comes from a form around the whole page, an unclosed menu, or a class such as
+        "content-sidebar-wrap". What is marked within the article remains furniture.
+        """
+        others = [branch for branch in self.branches if not branch.furniture]
+        if any(branch.tag == "article" or (branch.declared and branch.titled) for branch in others):
+            return
+        freed = {article}
+        for branch in self.branches:
+            if branch.parent in freed and not branch.marked:
+                freed.add(branch)
+        if _prose_chars(freed) > _prose_chars(others):
+            for branch in freed:
+                branch.furniture = False
 
     def _text(self, text: str) -> None:
         if self._muted:
@@ -146,8 +173,9 @@ class Page:
         names, hidden = _names(attributes)
         return hidden or _is_furniture("span", names, in_article=True)
 
-    @staticmethod
-    def _mark_titled(branch: Branch | None) -> None:
+    def _mark_titled(self, branch: Branch) -> None:
+        if branch.declared and branch.declared.furniture and not branch.aside:
+            self._wrapped = self._wrapped or branch.declared
         while branch and not branch.furniture and not branch.titled:
             branch.titled, branch = True, branch.parent
 
@@ -179,9 +207,10 @@ class Page:
             # Anonymous containers differ only by their place; named ones of one name are merged.
             place = parent.label_counts[label] = parent.label_counts.get(label, 0) + (not names)
             path = xxhash.xxh3_64_intdigest(f"{label} {place}".encode(), parent.path) >> 1
-            furniture = hidden or _is_furniture(tag, names, in_article=bool(parent.declared))
-            branch = Branch(path, parent, parent.furniture or furniture, parent.declared)
-            branch.is_section = tag == "section"
+            marked = hidden or _is_furniture(tag, names, in_article=bool(parent.declared))
+            aside = parent.aside or hidden or tag in _SIDE_TAGS
+            furniture = parent.furniture or marked
+            branch = Branch(path, parent, tag, marked, furniture, aside, parent.declared)
             if tag == "main" or "role=main" in names:
                 branch.furniture, branch.declared = hidden, branch
             elif tag == "article":
@@ -190,6 +219,10 @@ class Page:
         self._open.append((tag, branch))
 
 
+def _prose_chars(branches: Iterable[Branch]) -> int:
+    return sum(max(branch.chars - branch.link_chars, 0) for branch in branches)
+
+
 def _names(attributes: str) -> tuple[list[str], bool]:
     """An element's classes, id and role, without digits, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

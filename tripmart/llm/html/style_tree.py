@@ -107,18 +107,21 @@ def main_text(page: Page, tree: StyleTree) -> str:
     """Prune a page from the top of its article down, sparing the way to its core.
 
     The top is the declared article around the core, or else the nearest branch with a title.
+    Another article inside that one is a comment on it, as the HTML standard has it.
     """
     own, composite = _importance(page, tree)
     spine = [_core(page, own)]
     while spine[-1].parent:
         spine.append(spine[-1].parent)
     core, on_spine = spine[0], set(spine)
-    top = core.declared or next((b for b in spine if b.titled and not b.is_section), spine[-1])
+    top = core.declared or next((b for b in spine if b.titled and b.tag != "section"), spine[-1])
     # If even the core is no news, the host has nothing but copies, and its entropy says nothing.
     noise = NOISE_LEVEL if own[core] > NOISE_LEVEL else 0
 
     standing, in_core = {top}, {core}
     for branch in page.branches:
+        if branch.tag == top.tag == "article" and branch not in on_spine:
+            continue
         if branch.parent in in_core:
             in_core.add(branch)
         # A list or quote in an article may repeat only because the article has a copy or two.
