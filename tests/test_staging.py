@@ -11,7 +11,7 @@ from tripmart.plans.staging import UNREADABLE_PAGES, StagingReport, stage_folder
 from tripmart.schemas import STAGING
 from tripmart.settings import OutlierLimits
 from tripmart.sources.inputs import from_text
-from tripmart.sources.pages import raw_records, split_pages, with_fields
+from tripmart.sources.pages import raw_records, read_page_files, split_pages, with_fields
 from tripmart.sources.stored_table import StoredTable
 
 # A change to the standard record, and what staging must derive from it.
@@ -134,6 +134,16 @@ def test_every_unreadable_page_is_stored(spark, tmp_path, monkeypatch, name):
     assert stored == [(page["page_no"],) for page in broken]
 
 
+def test_asking_for_some_pages_opens_no_others(spark, tmp_path):
+    for name, body in {"page_0001.json": "[]", "page_0002.json": "[", "page_0003.json": ""}.items():
+        (tmp_path / name).write_text(body)
+    pages = read_page_files(spark, str(tmp_path))
+    # From here on, opening the first page would fail.
+    (tmp_path / "page_0001.json").unlink()
+
+    assert rows_of(pages.where("pmod(page_no, 4) IN (2, 3)")) == [(2, "["), (3, "")]
+
+
 def test_values_that_are_not_strings_keep_their_json_text(spark):
     values = ["12.50", "1.2E+01", "17031081500.0", "1.10", "1.1", "-0", "1e999", "7", "true"]
     values += ['{"a":1.50,"b":"2.50"}', '["x",1.50]']

@@ -24,7 +24,7 @@ from tripmart.sources.files import Folder
 log = logging.getLogger(__name__)
 
 PAGE_FILES = "page_[-0-9]*.json"
-_PAGE_NUMBER = "bigint(regexp_extract(path, 'page_(-?[0-9]+)[^/]*$'))"
+_PAGE_NUMBER = "bigint(regexp_extract({}, 'page_(-?[0-9]+)[^/]*$'))"
 
 # Hadoop's URI schemes for which Arrow has a client, with the prefix that Arrow expects.
 _ARROW_SCHEMES = {"file": "", "hdfs": "hdfs:", "s3": "s3:", "s3a": "s3:", "gs": "gs:"}
@@ -125,14 +125,17 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
 
 
 class PageFiles:
-    """The page files of a folder, which is listed once. Raises ``FileNotFoundError`` without it."""
+    """The page files of a folder, which is listed once. Raises ``FileNotFoundError`` without it.
+
+    Numbers and times come from that listing, so a filter on them opens no other file.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         if not Folder(spark, folder).exists():
             raise FileNotFoundError(f"no folder of pages at {folder}")
         self._files = spark.read.load(folder, "binaryFile", pathGlobFilter=PAGE_FILES).select(
             *named(
-                page_no=_PAGE_NUMBER,
+                page_no=_PAGE_NUMBER.format("_metadata.file_name"),
                 modified="unix_millis(_metadata.file_modification_time)",
                 bytes="_metadata.file_size",
                 body="string(content)",
@@ -144,7 +147,7 @@ class PageFiles:
             jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths),
             jvm.org.apache.spark.sql.Encoders.STRING(),
         )
-        numbers = DataFrame(listed, spark).toDF("path").select(*named(page_no=_PAGE_NUMBER))
+        numbers = DataFrame(listed, spark).select(*named(page_no=_PAGE_NUMBER.format("value")))
         self._blank = shuffle_join(numbers, self._files, ["page_no"], "left_anti")
         self.count = len(paths)
 
