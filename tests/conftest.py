@@ -2,6 +2,7 @@ import pytest
 
 from tests.awkward_data import awkward_tables
 from tests.support import CLUSTER_ROUTES, sample_dir, write_inputs
+from tripmart.limits import BULKY_BYTES
 from tripmart.session import build_session, settings
 
 
@@ -49,6 +50,12 @@ def cluster_routes(spark):
         yield
 
 
+@pytest.fixture
+def bulky_routes(spark):
+    with settings(spark, {BULKY_BYTES.setting: 0}):
+        yield
+
+
 @pytest.fixture(params=["small routes", "cluster routes"])
 def either_route(request, spark):
     with settings(spark, CLUSTER_ROUTES if request.param == "cluster routes" else {}):

@@ -28,6 +28,7 @@ CLUSTER_ROUTES = {
     limits.BROADCAST_BYTES.setting: 0,
     limits.SMALL_TABLE_ROWS.setting: 0,
     limits.DATE_FOLDER_BYTES.setting: 0,
+    limits.BULKY_BYTES.setting: 0,
     limits.SMALL_FILE_BYTES.setting: 0,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.measures import total
 from tripmart.functions.sql import named, one_of
-from tripmart.operators.dedup import keep_first
+from tripmart.limits import BULKY_BYTES
+from tripmart.operators.dedup import keep_first, keep_first_in_place
 from tripmart.operators.joins import shuffle_join
-from tripmart.operators.materialize import observed
+from tripmart.operators.materialize import COMPACT_PARQUET, file_bytes, observed, store
 from tripmart.schemas import INT, LONG, STAGING, TEXT, TEXT_FIELDS, TEXT_MAP, TableSpec
 from tripmart.session import scratch_folder
 from tripmart.settings import OUTLIER_LIMITS, OutlierLimits
@@ -39,6 +40,9 @@ UNREADABLE_PAGES = TableSpec("unreadable_pages", {"page_no": LONG}, ("page_no",)
 # Staging notes which of these groups hold a broken page, and only those are parsed a second time.
 _PAGE_GROUP = "pmod(page_no, 16384)"
 
+# A page is split by one task, so fewer than these need the shuffle to spread the typing.
+_FEW_PAGES = 8
+
 
 @dataclass(frozen=True)
 class StagingReport:
@@ -61,8 +65,21 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 
 
 def stage_records(records: DataFrame, limits: OutlierLimits = OUTLIER_LIMITS) -> DataFrame:
-    """Keep each trip's first record in page order, then type and flag it."""
-    return from_text(keep_first(records, ["trip_id"], ["page_no", "position"]), limits)
+    """Each trip's first record in page order, typed and flagged.
+
+    Large pages are parsed once, into Parquet, from where only repeated trips need a shuffle.
+    """
+    order = ["page_no", "position"]
+    if _on_large_pages(records):
+        typed = store(from_text(records, limits), **COMPACT_PARQUET)
+        return keep_first_in_place(typed, ["trip_id"], order)
+    return from_text(keep_first(records, ["trip_id"], order), limits)
+
+
+def _on_large_pages(records: DataFrame) -> bool:
+    """Small pages don't count however many they are: they would make as many tiny files."""
+    size, limit = file_bytes(records, "binaryFile"), BULKY_BYTES.of(records.sparkSession)
+    return size > limit * _FEW_PAGES and size > limit * len(records._jdf.inputFiles())
 
 
 def stage_pages(

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from tripmart.functions.parsing import parse_timestamp
 from tripmart.functions.sql import literal, named, one_of
 from tripmart.operators.dedup import keep_first
-from tripmart.operators.materialize import materialize
+from tripmart.operators.joins import attach
+from tripmart.operators.materialize import is_bulky, materialize
 
 VALID_START = parse_timestamp("trip_start_timestamp")
 
+_ORDER = ("_start", "record_id")
+
 _JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # Spark's increasing ids hold the row's number within its partition in so many low bits.
@@ -52,41 +55,76 @@ class TableFeed:
     def pages(self, start: datetime, end: datetime, page_size: int) -> DataFrame:
         """Answer all offset-and-limit requests at once, by giving every record its offset.
 
-        One range shuffle sorts the records into blocks, whose sizes give the offsets. Only a page
-        that straddles two blocks has to move again. Ties go by ``record_id``, so no record can be
-        skipped or repeated at the edge of a page.
+        Ties go by ``record_id``, so no record can be skipped or repeated at the edge of a page.
         """
-        # Range boundaries come from sampling, so the blocks are stored before they are counted.
-        blocks = materialize(self._sorted_blocks(start, end))
-        sizes = dict(blocks.groupBy("block").count().collect())
-        lengths = [sizes.get(block, 0) for block in range(max(sizes, default=0) + 1)]
-        *firsts, count = accumulate(lengths, initial=0)
-
-        first_offset = f"array({', '.join(f'{first}L' for first in firsts)})[block]"
-        position = f"offset % {page_size} + 1"
-        closes_page = f"{position} = {page_size} OR offset = {count - 1}"
-        pieces = blocks.selectExpr("json", f"{first_offset} + place AS offset").select(
-            *named(
-                page_no=f"offset div {page_size} + 1",
-                position=position,
-                text=f"concat(if({position} = 1, '[', ','), json, if({closes_page}, ']', ''))",
-                records="1",
-            )
+        records = self.records(start, end).selectExpr("*", f"{VALID_START} AS _start")
+        return (_deal_to_pages if is_bulky(records) else _sort_into_pages)(records, page_size)
+
+
+def _sort_into_pages(records: DataFrame, page_size: int) -> DataFrame:
+    """Sort whole records into blocks. Only a page that straddles two blocks has to move again."""
+    numbered, firsts, count = _with_offsets(records, json=_json_of(records))
+    pieces = _pieces(numbered, page_size, count)
+    straddling = one_of("page_no", {n // page_size + 1 for n in firsts if n % page_size})
+    moved = pieces.where(straddling).repartition("page_no")
+    return pieces.where(f"NOT {straddling}").union(moved)
+
+
+def _deal_to_pages(records: DataFrame, page_size: int) -> DataFrame:
+    """Sort the keys alone to learn which open a page; each record then moves once, to its page."""
+    key, hour = f"struct({', '.join(_ORDER)})", "unix_date(date(_start)) * 24 + hour(_start)"
+    keys, _, count = _with_offsets(records.select(*_ORDER), _key=key, _hour=hour)
+    hours = keys.groupBy("_hour").agg(
+        *named(
+            _pages_before=f"(min(offset) + {page_size - 1}) div {page_size}",
+            _openers=f"sort_array(collect_list(if(offset % {page_size} = 0, _key, NULL)))",
         )
-        straddling = one_of("page_no", {n // page_size + 1 for n in firsts if n % page_size})
-        moved = pieces.where(straddling).repartition("page_no")
-        return pieces.where(f"NOT {straddling}").union(moved)
-
-    def _sorted_blocks(self, start: datetime, end: datetime) -> DataFrame:
-        """Each record once, as ``json``, with its ``block`` and its ``place`` there from 0."""
-        order = ["_start", "record_id"]
-        ranged = self.records(start, end).selectExpr("*", f"{VALID_START} AS _start")
-        distinct = keep_first(ranged.repartitionByRange(*order), order, order)
-        time_format = f"map('timestampNTZFormat', {literal(_JSON_TIME_FORMAT)})"
-        return distinct.sortWithinPartitions(*order).select(
-            *named(
-                block="spark_partition_id()",
-                place=f"monotonically_increasing_id() % {1 << _ROW_BITS}",
-                json=f"to_json(struct(* EXCEPT (_start)), {time_format})",
-            )
+    )
+    # A binary search, since a busy hour can open any number of pages.
+    steps = (str(1 << bit) for bit in reversed(range((count // page_size + 1).bit_length())))
+    opened = f"""aggregate(array({', '.join(steps)}), 0,
+        (passed, step) -> if(get(_openers, passed + step - 1) <= {key}, passed + step, passed))"""
+    paged = attach(records.selectExpr("*", f"{hour} AS _hour"), hours, ["_hour"]).selectExpr(
+        "* EXCEPT (_hour, _pages_before, _openers)", f"_pages_before + {opened} AS _page"
+    )
+    distinct = keep_first(paged.repartition("_page"), ["_page", *_ORDER], _ORDER)
+    place = f"row_number() OVER (PARTITION BY _page ORDER BY {', '.join(_ORDER)}) - 1"
+    numbered = distinct.selectExpr("*", f"(_page - 1) * {page_size} + {place} AS _offset")
+    texts = numbered.select(*named(json=_json_of(records), offset="_offset"))
+    return _pieces(texts, page_size, count)
+
+
+def _with_offsets(records: DataFrame, **values: str) -> tuple[DataFrame, list[int], int]:
+    """Each record once, as ``values`` and an ``offset``; each block's first offset; the count.
+
+    One range shuffle sorts the records into blocks, whose sizes give the offsets.
+    """
+    distinct = keep_first(records.repartitionByRange(*_ORDER), _ORDER, _ORDER)
+    place = f"monotonically_increasing_id() % {1 << _ROW_BITS}"
+    columns = named(block="spark_partition_id()", place=place, **values)
+    # Range boundaries come from sampling, so the blocks are stored before they are counted.
+    blocks = materialize(distinct.sortWithinPartitions(*_ORDER).select(*columns))
+    sizes = dict(blocks.groupBy("block").count().collect())
+    lengths = [sizes.get(block, 0) for block in range(max(sizes, default=0) + 1)]
+    *firsts, count = accumulate(lengths, initial=0)
+    first_offset = f"array({', '.join(f'{first}L' for first in firsts)})[block]"
+    return blocks.selectExpr(*values, f"{first_offset} + place AS offset"), firsts, count
+
+
+def _json_of(records: DataFrame) -> str:
+    fields = (f"`{name.replace('`', '``')}`" for name in records.columns if name != "_start")
+    time_format = f"map('timestampNTZFormat', {literal(_JSON_TIME_FORMAT)})"
+    return f"to_json(struct({', '.join(fields)}), {time_format})"
+
+
+def _pieces(numbered: DataFrame, page_size: int, count: int) -> DataFrame:
+    position = f"offset % {page_size} + 1"
+    closes_page = f"{position} = {page_size} OR offset = {count - 1}"
+    return numbered.select(
+        *named(
+            page_no=f"offset div {page_size} + 1",
+            position=position,
+            text=f"concat(if({position} = 1, '[', ','), json, if({closes_page}, ']', ''))",
+            records="1",
         )
+    )
