@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.sql import named, names_where
 from tripmart.operators.dedup import keep_first
-from tripmart.operators.joins import narrow_to_keys, shuffle_join
+from tripmart.operators.joins import narrow_to_keys, shuffle_join, split_by_keys
 from tripmart.schemas import FACT_TRIPS, LONG, TEXT, TRIP_FIELDS
 from tripmart.session import scratch_folder
 from tripmart.sources.inputs import read_loads, read_trips
@@ -20,13 +20,15 @@ def merge_corrections(table: StoredTable, loads: DataFrame) -> None:
     """Give each trip in a ``CORRECTED_TRIPS`` table the whole row of its latest load.
 
     A first pass over ids and dates alone finds the dates that gain or lose a trip, and only those
-    are rewritten. A load older than the one a stored row came from leaves that row alone.
+    are rewritten. Their trips that no load names are copied without a shuffle. A load older than
+    the one a stored row came from leaves that row alone.
     """
     loads = loads.where("trip_id IS NOT NULL")
     known = shuffle_join(table.read_for(loads), loads, ["trip_id"], "left_semi")
     dates = distinct_dates(loads.select("trip_date").union(known.select("trip_date")), "trip_date")
 
-    stored = table.read(dates).selectExpr("trip_id", "struct(*) AS old", f"{_VALUES} AS old_values")
+    concerned, others = split_by_keys(table.read(dates), loads, ["trip_id"])
+    stored = concerned.selectExpr("trip_id", "struct(*) AS old", f"{_VALUES} AS old_values")
     latest = keep_first(loads, ["trip_id"], ["load_no DESC"])
     incoming = ", ".join([*FACT_TRIPS.fields, "load_no"])
     action = f"""CASE
@@ -36,7 +38,7 @@ def merge_corrections(table: StoredTable, loads: DataFrame) -> None:
     winner = f"""if(load_no IS NULL OR load_no <= old.load_no,
         old, struct({incoming}, {action} AS merge_action))"""
     merged = shuffle_join(stored, latest, ["trip_id"], "full").select(*named(winner=winner))
-    table.replace_dates(merged.select("winner.*"), dates)
+    table.replace_dates(merged.select("winner.*").unionByName(others), dates)
 
 
 def ignored_corrections(trips: DataFrame, loads: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from tripmart.functions.sql import one_of
 from tripmart.limits import DATE_FOLDER_BYTES, SMALL_TABLE_ROWS, parallelism
 from tripmart.operators.dedup import keep_first, keep_first_in_place, overlay
 from tripmart.operators.joins import narrow_to_keys, shuffle_join
-from tripmart.operators.materialize import materialize, observed
+from tripmart.operators.materialize import COMPACT_PARQUET, materialize, observed
 from tripmart.schemas import TableSpec
 from tripmart.sources.buckets import read_buckets, write_buckets
 from tripmart.sources.files import Folder
@@ -335,7 +335,8 @@ class StoredTable:
         rows, observation = observed(rows, _rows="count(*)", **figures)
 
         folder = _folder_name("segment", base)
-        rows.write.parquet(self.folder / folder, partitionBy=day if date_folders else None)
+        writer = rows.write.options(**COMPACT_PARQUET)
+        writer.parquet(self.folder / folder, partitionBy=day if date_folders else None)
 
         found = observation.get
         count = found.pop("_rows")
