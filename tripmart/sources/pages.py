@@ -19,6 +19,7 @@ from tripmart.functions.sql import literal, named, one_of
 from tripmart.operators.joins import shuffle_join
 from tripmart.operators.materialize import observed
 from tripmart.schemas import DECLARED_FIELDS, TEXT_FIELDS
+from tripmart.session import settings
 from tripmart.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -31,6 +32,9 @@ _ARROW_SCHEMES = {"file": "", "hdfs": "hdfs:", "s3": "s3:", "s3a": "s3:", "gs":
 
 _RENAMES_AT_ONCE = 16
 
+# A task's Python holds several copies of a batch, which Spark would let grow to 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 << 20}
+
 _END_MARK = "end of page 5f0c1d7e"
 
 # Spark passes a bare JSON number through a double, which would turn 12.50 into 12.5. So on a page
@@ -66,7 +70,8 @@ def write_pages(pieces: DataFrame, folder: str) -> Landing:
 
     if uri := _arrow_uri(target):
         written = ordered.mapInArrow(partial(_write_in_task, uri), "page_no long")
-        written.write.save(format="noop", mode="append")
+        with settings(pieces.sparkSession, _SMALL_BATCHES):
+            written.write.save(format="noop", mode="append")
     else:
         _write_and_rename(ordered, target)
     return Landing(**landed.get)
