@@ -27,7 +27,7 @@ from tripmart.functions.sql import one_of
 from tripmart.limits import DATE_FOLDER_BYTES, SMALL_TABLE_ROWS, parallelism
 from tripmart.operators.dedup import keep_first, keep_first_in_place, overlay
 from tripmart.operators.joins import narrow_to_keys, shuffle_join
-from tripmart.operators.materialize import COMPACT_PARQUET, materialize, observed
+from tripmart.operators.materialize import COMPACT_PARQUET, is_bulky, materialize, observed
 from tripmart.schemas import TableSpec
 from tripmart.sources.buckets import read_buckets, write_buckets
 from tripmart.sources.files import Folder
@@ -220,6 +220,7 @@ class StoredTable:
         """Append the rows whose key is complete and not stored yet.
 
         Of rows that share a key, the first in ``order`` counts, or any one without an order.
+        A bulky batch is first sifted by its keys alone, so what is stored already isn't moved.
         """
         key = self.spec.key
         rows, has_values = rows.dropna(subset=key), len(self.spec.fields) > len(key)
@@ -227,6 +228,9 @@ class StoredTable:
             firsts = (keep_first_in_place if has_values else keep_first)(rows, key, order or key)
             return self.append(firsts, notes, **figures)
         stored = self.look_up(rows)
+        if has_values and is_bulky(rows):
+            new_keys = shuffle_join(rows.select(*key).distinct(), stored, key, "left_anti")
+            rows = narrow_to_keys(rows, new_keys, key)
         unseen = shuffle_join(keep_first(rows, key, order or key), stored, key, "left_anti")
         return self.append(unseen, notes, **figures)
 
