@@ -1,6 +1,7 @@
 """Wide trips, and how many bytes a job shuffles over them."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -29,16 +30,22 @@ def wide_trips(make: Callable[..., dict], **changes) -> list[dict]:
 
 
 def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
-    """The size of the shuffle files that a job leaves in a local session."""
+    """The size of the shuffle files that a job writes in a local session."""
     blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
     folders = [Path(folder) for folder in blocks.localDirsString()]
-
-    def files() -> set[Path]:
-        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
-
-    earlier, size = files(), 0
-    job()
-    for path in files() - earlier:
-        with suppress(FileNotFoundError):
-            size += path.stat().st_size
-    return size
+    sizes = {}
+
+    def look() -> int:
+        for path in (path for folder in folders for path in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+        return sum(sizes.values())
+
+    earlier = look()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job)
+        # Spark may remove a shuffle's files before the job ends.
+        while wait([running], timeout=0.1).not_done:
+            look()
+        running.result()
+    return look() - earlier

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.sql import named
 from tripmart.functions.trips import starts_in
-from tripmart.operators.dedup import keep_first
-from tripmart.operators.joins import attach, narrow_to_keys, shuffle_join
-from tripmart.operators.materialize import materialize
+from tripmart.operators.dedup import keep_first_in_place
+from tripmart.operators.joins import narrow_to_keys, shuffle_join, split_by_keys
+from tripmart.operators.materialize import COMPACT_PARQUET, store
 from tripmart.plans.marts import add_up
 from tripmart.plans.model import TripModel
 from tripmart.schemas import DAILY_KPIS, FACT_TRIPS, TRIP_FIELDS
@@ -41,9 +41,10 @@ def backfill(
     """
     fact, daily = model.fact, model.marts[DAILY_KPIS.name]
     trips_before, daily_before = fact.read(), daily.read()
-    changes = materialize(_changes(fact, from_text(records, limits), period))
+    changes = store(_changes(fact, from_text(records, limits), period), **COMPACT_PARQUET)
     if dates := distinct_dates(changes, "explode(touched_dates)"):
-        unchanged = attach(fact.read(dates), changes.select("trip_id"), ["trip_id"], "left_anti")
+        concerned, others = split_by_keys(fact.read(dates), changes, ["trip_id"])
+        unchanged = others.unionByName(shuffle_join(concerned, changes, ["trip_id"], "left_anti"))
         fact.replace_dates(unchanged.unionByName(changes.select(*FACT_TRIPS.fields)), dates)
     model.refresh_marts()
 
@@ -62,7 +63,8 @@ def _changes(fact: StoredTable, versions: DataFrame, period: Period) -> DataFram
     versions = versions.where("trip_id IS NOT NULL").select("record_id", *FACT_TRIPS.fields)
     ids = [rows.where(in_period).select("trip_id") for rows in (versions, fact.read(period.days))]
     concerned = narrow_to_keys(versions, DataFrame.union(*ids), ["trip_id"])
-    latest = materialize(keep_first(concerned, ["trip_id"], ["record_id DESC"]))
+    latest = keep_first_in_place(concerned, ["trip_id"], ["record_id DESC"])
+    latest = store(latest, **COMPACT_PARQUET)
     stored = fact.read_for(latest).select(
         "trip_id", *named(old=_VALUES, old_date="trip_date", was_in_period=in_period)
     )
